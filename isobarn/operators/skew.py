@@ -1,0 +1,61 @@
+"""Joining per-key facts onto rows when one key may hold a large share of them."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_SETTING = "spark.isobarn.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = 64 << 20
+
+# What a hash table spends on a row and on each of its columns, besides the characters of strings.
+_ROW_BYTES = 48
+_COLUMN_BYTES = 24
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join `lookup`, which has one row per key, onto `rows`. Null keys match each other.
+
+    The lookup is measured first, so it should be cached or stored. Up to `spark.isobarn.broadcastLimitBytes` it is
+    broadcast and the rows stay where they are. Beyond that both sides are shuffled, and every key with more rows than
+    an even share of a partition is salted over as many partitions as it needs.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    if _size_bytes(lookup) <= limit:
+        return _join(rows, F.broadcast(lookup), keys)
+
+    key_hash = f"xxhash64({', '.join(keys)})"
+    ways = F.broadcast(_ways_to_split(rows, key_hash))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(ways, F.expr(f"{key_hash} = hot_hash"), "left")
+        return marked.selectExpr("* EXCEPT (hot_hash, ways)", f"{salt} AS salt")
+
+    # The salt is the input partition, so copies of one row are split too and a retried task salts as before.
+    left = salted(rows, "pmod(spark_partition_id(), coalesce(ways, 1))")
+    right = salted(lookup, "explode(sequence(0, coalesce(ways, 1) - 1))")
+    return _join(left, right.hint("merge"), [*keys, "salt"]).drop("salt")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = {key: f"lookup_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
+
+
+def _size_bytes(lookup: DataFrame) -> int:
+    columns = lookup.dtypes
+    # A key is held twice: as the key, and within the row.
+    strings = [f"2L * coalesce(octet_length({name}), 0)" for name, kind in columns if kind == "string"]
+    row_bytes = " + ".join([str(_ROW_BYTES + _COLUMN_BYTES * len(columns)), *strings])
+    return lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def _ways_to_split(rows: DataFrame, key_hash: str) -> DataFrame:
+    """hot_hash and ways for the keys above an even share: there are fewer of those than shuffle partitions."""
+    spark = rows.sparkSession
+    share = max(1, math.ceil(rows.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    counts = rows.groupBy(F.expr(f"{key_hash} AS hot_hash")).count()
+    hot = counts.where(f"count > {share}").selectExpr("hot_hash", f"CAST(ceil(count / {share}) AS INT) AS ways")
+    return spark.createDataFrame(hot.toArrow())
