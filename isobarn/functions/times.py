@@ -78,3 +78,6 @@ class DailySchedule:
 FLAT_SCHEDULE = DailySchedule(1, 0, "America/Los_Angeles")
 HISTORY_SCHEDULE = DailySchedule(1, 20, "America/Los_Angeles")
 TASK_SCHEDULES = {"flat_load": FLAT_SCHEDULE, "history_load": HISTORY_SCHEDULE}
+
+# The run time of a flat load that is merged on its own: as long after it as the one task is due after the other.
+RUN_AFTER_LOAD = "dw_createts + INTERVAL 20 MINUTES"

@@ -1,6 +1,6 @@
 """Validating the all-text flat rows and giving them the history's types."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -48,6 +48,11 @@ def convert_leniently(timed_rows: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return numbers.selectExpr(*_forecast_columns(typed), f"{failures} AS bad_values", *keep)
 
 
+def correct_numbers(rows: DataFrame, corrections: Mapping[str, str | None]) -> DataFrame:
+    """Replace whole texts in the number columns, such as '12,5' by '12.5' or 'N/A' by null."""
+    return rows.replace(dict(corrections), subset=list(NUMBER_COLUMNS))
+
+
 def failing_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """column_name, raw_value and `keep` for every value of a complete row that cannot be converted."""
     readers = {"time": to_time, **dict.fromkeys(NUMBER_COLUMNS, to_decimal)}

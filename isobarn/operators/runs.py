@@ -6,18 +6,24 @@ from isobarn.functions import exprs
 from isobarn.functions.times import timestamp
 from isobarn.operators.conform import VERDICT
 
+_LISTED_LOADS = 100
+
 
 def work_set(new: DataFrame, parked: DataFrame, run_time: str) -> DataFrame | None:
     """New and parked flat rows with `run_ts` and `is_new`; None if there are no new rows, and hence no run.
 
-    `run_time` is SQL that gives a new row's run from its dw_createts. Parked rows join the first run.
+    `run_time` is SQL that gives a new row's run from its dw_createts, never an earlier run for a later load. Parked
+    rows join the first run.
     """
-    first_run = new.selectExpr("min(dw_createts) AS dw_createts").where("dw_createts IS NOT NULL").selectExpr(run_time)
-    found = first_run.first()
-    if found is None:
+    load_times = new.select("dw_createts").distinct().orderBy("dw_createts")
+    loads = load_times.selectExpr("dw_createts", f"{run_time} AS run_ts").take(_LISTED_LOADS)
+    if not loads:
         return None
-    return new.selectExpr("*", f"{run_time} AS run_ts", "true AS is_new").unionByName(
-        parked.selectExpr("*", f"{timestamp(found[0])} AS run_ts", "false AS is_new")
+    # A schedule costs several time zone conversions. For the listed loads, nearly always all, a comparison does.
+    last_loads = {run: load for load, run in loads}
+    listed = " ".join(f"WHEN dw_createts <= {timestamp(load)} THEN {timestamp(run)}" for run, load in last_loads.items())
+    return new.selectExpr("*", f"CASE {listed} ELSE {run_time} END AS run_ts", "true AS is_new").unionByName(
+        parked.selectExpr("*", f"{timestamp(loads[0].run_ts)} AS run_ts", "false AS is_new")
     )
 
 

@@ -60,10 +60,16 @@ def text_at(value: str, path: str) -> str:
     return rf"CASE WHEN json_type({value}, '{path}') = 'DOUBLE' THEN regexp_replace({text}, '\.0$', '') ELSE {text} END"
 
 
-def is_sound(text: str) -> str:
-    """Whether the text is one JSON value in which no object repeats a key."""
-    return f"""(json_valid({text}) AND (
-        SELECT count(*) = count(DISTINCT (parent, key)) FROM json_tree(if(json_valid({text}), {text}, '0'))))"""
+def with_soundness(rows: str, text: str) -> str:
+    """The rows with `sound`: whether their text is one JSON value in which no object repeats a key."""
+    return f"""(
+        WITH candidates AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM {rows}
+        ), repeating AS (
+            SELECT row_id FROM (SELECT row_id, {text} AS content FROM candidates WHERE json_valid({text})), json_tree(content)
+            GROUP BY row_id, parent, key HAVING count(*) > 1
+        )
+        SELECT * EXCLUDE (row_id), json_valid({text}) AND row_id NOT IN (FROM repeating) AS sound FROM candidates
+    )"""
 
 
 BAD_VALUES = " + ".join(f"({name} IS NOT NULL AND {decimal_of(name)} IS NULL)::INT" for name in NUMBER_COLUMNS)
@@ -80,17 +86,12 @@ TYPED_COLUMNS = ", ".join(f"{_CONVERSIONS.get(name, f'flat.{name}')} AS {name}"
 
 def file_records(files: str) -> str:
     """Each file's records (doc_no, text, sound): the whole body if that is sound, else its non-blank lines."""
-    return rf"""(
-        WITH listed AS (
-            SELECT *, CASE WHEN {is_sound("body")} THEN [body]
-                ELSE list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^ \t\r]')) END AS texts
-            FROM {files}
-        ), numbered AS (
-            SELECT * EXCLUDE (body, texts), generate_subscripts(texts, 1)::INT AS doc_no, unnest(texts) AS text
-            FROM listed
-        )
-        SELECT *, {is_sound("text")} AS sound FROM numbered
+    lines = r"list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^ \t\r]'))"
+    listed = f"(SELECT * EXCLUDE (body, sound), if(sound, [body], {lines}) AS texts FROM {with_soundness(files, 'body')})"
+    numbered = f"""(
+        SELECT * EXCLUDE (texts), generate_subscripts(texts, 1)::INT AS doc_no, unnest(texts) AS text FROM {listed}
     )"""
+    return with_soundness(numbered, "text")
 
 
 def file_documents(files: str) -> str:
@@ -178,6 +179,18 @@ def merged_history(run_rows: str, *, from_empty: bool = False) -> str:
     )"""
 
 
+def undone_history(history: str, cut: str) -> str:
+    """A history as it stood just before the cut."""
+    return f"""(
+        WITH remaining AS (FROM {history} WHERE dw_create_ts < TIMESTAMP '{cut}')
+        FROM remaining WHERE dw_last_update_ts IS NULL OR dw_last_update_ts < TIMESTAMP '{cut}'
+        UNION ALL
+        SELECT * REPLACE (NULL AS dw_last_update_ts, {OPEN_END} AS dw_last_effective_dt,
+            false AS dw_logical_delete_ind, true AS dw_current_version_ind)
+        FROM remaining WHERE dw_last_update_ts >= TIMESTAMP '{cut}'
+    )"""
+
+
 def daily_history(documents: str) -> str:
     """The history that strict daily runs build from nothing, each at the end of a created_ts day."""
     run_rows = f"(SELECT *, created_ts::DATE + TIME '23:59:59.999999' AS run_ts FROM {flat_rows(documents)})"

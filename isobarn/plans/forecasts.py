@@ -1,12 +1,12 @@
 """Reading the history: the forecast now, on a past day, by version, by hour and by day."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
 from isobarn.functions.conversion import clock_minutes, to_epoch
-from isobarn.functions.times import at_minute, epoch_seconds, seconds_between
+from isobarn.functions.times import at_minute, epoch_seconds, seconds_between, timestamp
 from isobarn.functions.zones import to_utc
 from isobarn.operators.profile import profile_columns
 from isobarn.operators.versions import ACTIVE, as_of
@@ -14,6 +14,7 @@ from isobarn.schemas import FORECAST, POINT, POINT_HOUR, VERSION
 from isobarn.sources.tables import Tables, read_table
 
 PAST_DAY = date(2024, 3, 13)
+LAST_SYNC = datetime(2024, 3, 24)
 
 _QUANTILE_MEASURES = ("temp_c", "wind_kph", "precip_mm")
 _PERCENTS = (1, 50, 95, 99)
@@ -36,6 +37,27 @@ def forecast_as_of_date(spark: SparkSession, data: Tables, day: date = PAST_DAY)
     return in_force.selectExpr(*FORECAST, "dw_first_effective_dt", "dw_last_effective_dt", "dw_source_create_nm")
 
 
+def active_forecast_changes(spark: SparkSession, data: Tables, since: datetime = LAST_SYNC) -> DataFrame:
+    """List the net changes to the active forecast from a moment on, so that a copy of it can catch up.
+
+    `metadata_action` is 'INSERT' for active rows added since, and 'DELETE' for older rows closed since. Rows that came
+    and went in between are left out. The history's own timestamps say all this, so no two states are compared.
+    """
+    added = f"dw_create_ts >= {timestamp(since)} AND {ACTIVE}"
+    closed = f"dw_create_ts < {timestamp(since)} AND dw_last_update_ts >= {timestamp(since)} AND NOT {ACTIVE}"
+    return (
+        read_table(spark, data, "forecast_history")
+        .where(f"({added}) OR ({closed})")
+        .selectExpr(
+            f"if({ACTIVE}, 'INSERT', 'DELETE') AS metadata_action",
+            f"if({ACTIVE}, dw_create_ts, dw_last_update_ts) AS changed_ts",
+            *FORECAST,
+            "dw_create_ts",
+            "dw_source_create_nm",
+        )
+    )
+
+
 def location_version_timeline(spark: SparkSession, data: Tables) -> DataFrame:
     """List each location's loads in order, with what each covered and how long it stood before the next."""
     in_load_order = "OVER (PARTITION BY country, region ORDER BY dw_create_ts)"

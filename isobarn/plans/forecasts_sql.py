@@ -1,6 +1,6 @@
 """The results of the jobs in `forecasts`, in DuckDB SQL."""
 
-from isobarn.plans.common_sql import IS_ACTIVE, seconds, utc_of
+from isobarn.plans.common_sql import IS_ACTIVE, seconds, undone_history, utc_of
 from isobarn.schemas import FORECAST
 
 _POINT = "country, region, latitude, longitude"
@@ -21,6 +21,17 @@ SELECT {", ".join(FORECAST)}, dw_first_effective_dt, dw_last_effective_dt, dw_so
 FROM forecast_history WHERE DATE '2024-03-13' BETWEEN dw_first_effective_dt AND dw_last_effective_dt - 1
 """
 
+_ROW = f"{', '.join(FORECAST)}, dw_create_ts, dw_source_create_nm"
+
+ACTIVE_FORECAST_CHANGES = f"""
+WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM forecast_history
+), active_then AS (SELECT row_id FROM {undone_history("numbered", "2024-03-24")} WHERE {IS_ACTIVE})
+SELECT 'INSERT' AS metadata_action, dw_create_ts AS changed_ts, {_ROW}
+FROM numbered WHERE {IS_ACTIVE} AND row_id NOT IN (FROM active_then)
+UNION ALL
+SELECT 'DELETE', dw_last_update_ts, {_ROW} FROM numbered WHERE NOT {IS_ACTIVE} AND row_id IN (FROM active_then)
+"""
+
 LOCATION_VERSION_TIMELINE = f"""
 SELECT country, region, dw_create_ts, (row_number() OVER loads)::INT AS version_no, count(*) AS version_rows,
     count(*) FILTER {IS_ACTIVE} AS active_rows, count(DISTINCT dw_source_create_nm) AS files,

@@ -12,7 +12,9 @@ from isobarn.plans.common_sql import (
     scheduled_rows,
     time_of,
     unblocked,
+    undone_history,
 )
+from isobarn.schemas import NUMBER_COLUMNS
 
 _HOUR = "country, region, latitude, longitude, time"
 _GREATEST_MEASURES = "temp_c DESC NULLS LAST, precip_mm DESC NULLS LAST, wind_kph DESC NULLS LAST"
@@ -36,14 +38,17 @@ SELECT {_HOUR}, temp_c, dw_first_effective_dt, dw_last_effective_dt, dw_source_c
 FROM {merged_history(_LATEST_FILES)}
 """
 
-UNDO_HISTORY_LOADS = f"""
-WITH remaining AS (FROM forecast_history WHERE dw_create_ts < TIMESTAMP '2024-03-20')
-FROM remaining WHERE dw_last_update_ts IS NULL OR dw_last_update_ts < TIMESTAMP '2024-03-20'
-UNION ALL
-SELECT * REPLACE (NULL AS dw_last_update_ts, {OPEN_END} AS dw_last_effective_dt,
-    false AS dw_logical_delete_ind, true AS dw_current_version_ind)
-FROM remaining WHERE dw_last_update_ts >= TIMESTAMP '2024-03-20'
-"""
+_WITHOUT_PLACEHOLDERS = ", ".join(
+    f"if({name} IN ('', '--', 'N/A', 'NaN'), NULL, {name}) AS {name}" for name in NUMBER_COLUMNS
+)
+_CORRECTED_FROM_THE_START = f"""(
+    FROM (SELECT * REPLACE ({_WITHOUT_PLACEHOLDERS}), dw_createts + INTERVAL 20 MINUTE AS run_ts FROM {WAITING_FLAT_ROWS})
+    WHERE {IS_COMPLETE} AND NOT {IS_UNCONVERTIBLE}
+)"""
+
+RELEASE_QUARANTINED_ROWS = f"FROM {merged_history(_CORRECTED_FROM_THE_START)}"
+
+UNDO_HISTORY_LOADS = f"FROM {undone_history('forecast_history', '2024-03-20')}"
 
 REPAIR_HISTORY_INTERVALS = f"""
 WITH followed AS (

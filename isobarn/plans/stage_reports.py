@@ -153,3 +153,33 @@ def file_lineage(spark: SparkSession, data: Tables) -> DataFrame:
         .agg(*exprs(*counts, "count_if(active) AS active_rows"))
         .selectExpr("*", f"{furthest} AS furthest_layer")
     )
+
+
+def ignored_deletes_report(spark: SparkSession, data: Tables) -> DataFrame:
+    """Name the files that had rows deleted from the landing or flat table, which the loads never pass on.
+
+    Per layer and file name, `inserted_rows` tells a replacement from a plain removal, and `active_rows` counts the
+    rows of that name that the history still serves.
+    """
+    load_times = {"landing": ("forecast_landing", "created_ts"), "flat": ("forecast_flat", "dw_createts")}
+    changes = [
+        read_table(spark, data, table).selectExpr(
+            "filename", f"'{layer}' AS layer", "metadata_action = 'DELETE' AS deleted", f"{load_time} AS changed_ts"
+        )
+        for layer, (table, load_time) in load_times.items()
+    ]
+    active = read_table(spark, data, "forecast_history").where(ACTIVE)
+    per_layer = ", ".join(
+        f"""struct('{layer}' AS layer,
+            count_if(layer = '{layer}' AND deleted) AS deleted_rows,
+            count_if(layer = '{layer}' AND NOT deleted) AS inserted_rows,
+            max(if(layer = '{layer}' AND deleted, changed_ts, NULL)) AS last_deleted)"""
+        for layer in load_times
+    )
+    return (
+        reduce(DataFrame.union, [*changes, active.selectExpr("dw_source_create_nm", "'history'", "NULL", "NULL")])
+        .groupBy("filename")
+        .agg(*exprs(f"array({per_layer}) AS layers", "count_if(layer = 'history') AS active_rows"))
+        .selectExpr("filename", "inline_outer(layers)", "active_rows")
+        .where("deleted_rows > 0")
+    )

@@ -77,3 +77,13 @@ SELECT *, CASE WHEN history_rows > 0 THEN 'history' WHEN flat_rows > 0 OR flat_p
     WHEN landing_rows > 0 OR landing_parked_rows > 0 THEN 'landing' ELSE 'stage' END AS furthest_layer
 FROM counted
 """
+
+IGNORED_DELETES_REPORT = f"""
+SELECT filename, layer, count(*) FILTER (metadata_action = 'DELETE') AS deleted_rows,
+    count(*) FILTER (metadata_action = 'INSERT') AS inserted_rows,
+    max(changed_ts) FILTER (metadata_action = 'DELETE') AS last_deleted,
+    (SELECT count(*) FROM forecast_history WHERE dw_source_create_nm = filename AND {IS_ACTIVE}) AS active_rows
+FROM (SELECT filename, 'landing' AS layer, metadata_action, created_ts AS changed_ts FROM forecast_landing
+    UNION ALL SELECT filename, 'flat', metadata_action, dw_createts FROM forecast_flat)
+GROUP BY filename, layer HAVING deleted_rows > 0
+"""

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
-from isobarn.functions.times import TASK_SCHEDULES, seconds_between, timestamp
+from isobarn.functions.times import FLAT_SCHEDULE, HISTORY_SCHEDULE, TASK_SCHEDULES, seconds_between, timestamp
 from isobarn.operators.streaks import failure_streaks
 from isobarn.sources.tables import Tables, read_table
 
@@ -92,3 +92,40 @@ def missed_task_runs(spark: SparkSession, data: Tables) -> DataFrame:
         .selectExpr(*task, "date_add(run_date, days_later) AS due_date", "if(days_later = 0, runs, 0) AS other_runs")
         .selectExpr(*task, "due_date", f"{due_on('due_date')} AS due_ts", "other_runs")
     )
+
+
+def task_handover_margins(spark: SparkSession, data: Tables) -> DataFrame:
+    """Show per day how safely the flat task finished before the history task started.
+
+    Nothing but the clock links the two. A `handover` is a feed's pair of runs at their due times, the history run
+    having started. It is `overtaken` if the flat run had not ended by then, so that its rows waited a day. The margin
+    is the time from the one's end to the other's start.
+    """
+    on_time = f"""CASE task_name
+        WHEN 'flat_load' THEN scheduled_ts = {FLAT_SCHEDULE.due_on("run_date")}
+        WHEN 'history_load' THEN scheduled_ts = {HISTORY_SCHEDULE.due_on("run_date")}
+    END"""
+    return (
+        read_table(spark, data, "task_runs")
+        .selectExpr("*", f"{FLAT_SCHEDULE.local_date('scheduled_ts')} AS run_date", "task_name = 'flat_load' AS is_flat")
+        .where(on_time)
+        .groupBy("feed_name", "run_date")
+        .agg(
+            *exprs(
+                "bool_or(is_flat) AS has_flat",
+                "max(if(is_flat, completed_ts, NULL)) AS flat_ended",
+                "min(if(is_flat, NULL, started_ts)) AS history_started",
+            )
+        )
+        .where("has_flat AND history_started IS NOT NULL")
+        .selectExpr("run_date", f"{seconds_between('flat_ended', 'history_started')} AS margin")
+        .groupBy("run_date")
+        .agg(
+            *exprs(
+                "count(*) AS handovers",
+                "count_if(margin IS NULL OR margin < 0) AS overtaken",
+                "min(margin) AS least_margin_seconds",
+                "avg(margin) AS mean_margin_seconds",
+            )
+        )
+    )

@@ -42,3 +42,17 @@ SELECT feed_name, task_name, due_date, due_ts, count(run_id) AS other_runs
 FROM (SELECT *, {_DUE} AS due_ts FROM calendar) LEFT JOIN dated USING (feed_name, task_name, due_date)
 GROUP BY ALL HAVING count(*) FILTER (scheduled_ts = due_ts) = 0
 """
+
+TASK_HANDOVER_MARGINS = f"""
+WITH on_time AS (
+    FROM (SELECT *, {pacific_date("scheduled_ts")} AS due_date FROM task_runs) WHERE scheduled_ts = {_DUE}
+), handovers AS (
+    SELECT due_date, {seconds("max(f.completed_ts)", "min(h.started_ts)")} AS margin
+    FROM on_time f JOIN on_time h USING (feed_name, due_date)
+    WHERE f.task_name = 'flat_load' AND h.task_name = 'history_load' AND h.started_ts IS NOT NULL
+    GROUP BY feed_name, due_date
+)
+SELECT due_date AS run_date, count(*) AS handovers, count(*) - count(*) FILTER (margin >= 0) AS overtaken,
+    min(margin) AS least_margin_seconds, avg(margin) AS mean_margin_seconds
+FROM handovers GROUP BY due_date
+"""

@@ -61,8 +61,7 @@ def read_bodies(files: DataFrame, folder: str) -> DataFrame:
         return map(unpack, _concurrently(read, filenames))
 
     # A list of names is tiny next to the files, so Spark would size these tasks far too large.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return with_body(files.repartition(tasks, "filename"), "filename", fetch)
+    return with_body(files.repartition(spark.sparkContext.defaultParallelism, "filename"), "filename", fetch)
 
 
 def write_files(files: DataFrame, folder: str, render: Callable[[str], str] = str) -> None:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isobarn.schemas import INPUT_TABLES, ddl
 from isobarn.sources.folders import Folder, literal_path
@@ -15,6 +16,7 @@ Tables = str | Mapping[str, DataFrame]
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed input that is worth a task of its own when every row is parsed or converted.
 _BUSY_TASK_BYTES = 128 << 10
+_DEALT_ROWS = 16
 
 
 def table_path(data: str, name: str) -> str:
@@ -76,4 +78,7 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     size = Folder(spark, path).size_bytes()
     tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _BUSY_TASK_BYTES))
-    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
+    if tasks <= 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES):
+        return rows
+    # Dealing by position in the file is even and repeatable, without the sort that a round-robin shuffle needs.
+    return rows.repartitionById(tasks, F.expr(f"CAST(_metadata.row_index DIV {_DEALT_ROWS} % {tasks} AS INT)"))

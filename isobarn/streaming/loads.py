@@ -5,16 +5,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isobarn.functions.times import end_of_day
+from isobarn.functions.times import RUN_AFTER_LOAD, end_of_day
 from isobarn.operators.uploads import first_uploads
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import inserts, read_stream, read_table, table_path
 from isobarn.streaming.follow import CATCH_UP, Pace, follow
 from isobarn.warehouse import BlockedRunError, Warehouse
 
-# The history task is due this long after the flat task.
-_AFTER_FLAT_LOAD = "dw_createts + INTERVAL 20 MINUTES"
-
 
 def auto_ingest_stream(
     spark: SparkSession, data: str, warehouse: str | None = None, pace: Pace = CATCH_UP
@@ -56,13 +53,15 @@ def load_forecast_history_stream(
 ) -> DataFrame:
     """Follow the flat changes, merge every load into the history once, and return the history.
 
+    A load is the rows that share a dw_createts, and its run is 20 minutes later.
+
     Unconvertible rows are quarantined, so the stream keeps moving. A load that comes late or in pieces still takes
     its proper place among the others.
     """
     history = Warehouse(spark, warehouse).history
     history.adopt(table_path(data, "forecast_history"))
     changes = _inserted(spark, data, "forecast_flat", pace)
-    follow(changes, "forecast_flat", history, lambda batch: history.load_with_quarantine(batch, _AFTER_FLAT_LOAD), pace)
+    follow(changes, "forecast_flat", history, lambda batch: history.load_with_quarantine(batch, RUN_AFTER_LOAD), pace)
     return history.rows()
 
 

@@ -56,7 +56,7 @@ class FlatLayer(QueuedLayer):
         if documents.applied_in(self.snapshot):
             return Outcome.SKIPPED
         with step("build work set"):
-            work = documents.rows.selectExpr(*LANDING).unionByName(self.parked())
+            work = self._new_rows(documents).unionByName(self.parked())
         with self._parking_on_failure(documents), step("load table"):
             added = self._with_new_keys(work) if widen else self.added_columns
             stamped = work.selectExpr("filename", "src_json", f"{load_time or timestamp(utc_now())} AS dw_createts")

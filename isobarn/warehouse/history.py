@@ -5,6 +5,7 @@ the size of the batch and of the present forecast, not the length of the history
 last time any of its rows changed, which lets an undo or a late load leave older parts unread.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,16 +14,24 @@ from pyspark.sql import DataFrame, Observation
 from isobarn.functions import exprs
 from isobarn.functions.times import HISTORY_SCHEDULE, DailySchedule, timestamp
 from isobarn.operators import runs, versions
-from isobarn.operators.conform import COMPLETE, CONVERTIBLE, convert_checked, convert_leniently, with_real_time
+from isobarn.operators.conform import (
+    COMPLETE,
+    CONVERTIBLE,
+    convert_checked,
+    convert_leniently,
+    correct_numbers,
+    with_real_time,
+)
 from isobarn.operators.skew import join_lookup
 from isobarn.operators.versions import ACTIVE, STATE_COLUMNS
-from isobarn.schemas import FLAT, HISTORY, LOCATION, POINT, VERSION
+from isobarn.schemas import FLAT, HISTORY, LOCATION, POINT, TIMESTAMP, VERSION
 from isobarn.session import cached
 from isobarn.sources.changes import Changes
 from isobarn.sources.snapshots import Part, labelled
-from isobarn.warehouse.layer import QueuedLayer, Tables, logged
+from isobarn.warehouse.layer import QueuedLayer, TableParts, logged
 from isobarn.warehouse.run_log import BlockedRunError, Outcome, step
 
+QUARANTINE = {**FLAT, "run_ts": TIMESTAMP}
 REPAIRS = {
     **{name: HISTORY[name] for name in (*VERSION, *STATE_COLUMNS)},
     "version_rows": "BIGINT",
@@ -77,8 +86,8 @@ class HistoryLayer(QueuedLayer):
         return self.snapshot.read("active", HISTORY).where(ACTIVE)
 
     def quarantined(self) -> DataFrame:
-        """The flat rows that were set aside as unconvertible, unchanged."""
-        return self.snapshot.read("quarantine", FLAT)
+        """The flat rows that were set aside as unconvertible, unchanged, with the time of the run they missed."""
+        return self.snapshot.read("quarantine", QUARANTINE)
 
     def last_repair(self) -> DataFrame:
         """Per version, the values that the last `repair` found right and the number of rows it had to change."""
@@ -108,7 +117,7 @@ class HistoryLayer(QueuedLayer):
         if changes.applied_in(self.snapshot):
             return Outcome.SKIPPED
         with step("build work set"):
-            work = runs.work_set(changes.rows, self.parked(), run_time)
+            work = runs.work_set(self._new_rows(changes), self.parked(), run_time)
         if work is None:
             return Outcome.SKIPPED
 
@@ -138,7 +147,7 @@ class HistoryLayer(QueuedLayer):
         if changes.applied_in(self.snapshot):
             return Outcome.SKIPPED
         with step("build work set"):
-            work = changes.rows.unionByName(self.parked()).where(COMPLETE).selectExpr("*", f"{run_time} AS run_ts")
+            work = self._new_rows(changes).unionByName(self.parked()).where(COMPLETE).selectExpr("*", f"{run_time} AS run_ts")
 
         tables = {"parked": []}
         with self._parking_on_failure(changes), cached(runs.tally(work)) as tally:
@@ -165,7 +174,7 @@ class HistoryLayer(QueuedLayer):
         if changes.applied_in(self.snapshot):
             return Outcome.SKIPPED
         with step("build work set"):
-            work = with_real_time(changes.rows.unionByName(self.parked()))
+            work = with_real_time(self._new_rows(changes).unionByName(self.parked()))
             newest_files = (
                 work.groupBy(*POINT)
                 .agg(*exprs("max(struct(dw_createts AS newest_load, filename AS newest_file)) AS newest"))
@@ -181,6 +190,27 @@ class HistoryLayer(QueuedLayer):
         self._publish_run(tables, changes, run_ts)
         return Outcome.DONE
 
+    @logged("quarantine_release")
+    def release_quarantine(self, corrections: Mapping[str, str | None]) -> Outcome:
+        """Load the quarantined rows that convert once bad number texts are replaced as `corrections` says.
+
+        They join the runs they missed, so the history ends up as if they had been right from the start. The other rows
+        stay in quarantine, unchanged.
+        """
+        waiting = self.quarantined().selectExpr("*", "struct(*) AS original")
+        with cached(correct_numbers(waiting, corrections).selectExpr("*", f"{CONVERTIBLE} AS mended")) as checked:
+            mended = checked.where("mended")
+            with step("convert rows"):
+                first_run = mended.selectExpr("min(run_ts)").first()[0]
+            if first_run is None:
+                return Outcome.SKIPPED
+            loaded = mended.selectExpr(*LOCATION, "run_ts AS dw_create_ts").distinct()
+            tables = self._merge(convert_checked(mended, keep=["run_ts"]), loaded, first_run)
+            with step("quarantine rows"):
+                remaining = self.snapshot.write(checked.where("NOT mended").selectExpr("original.*"))
+        self._publish({**tables, "quarantine": [remaining]})
+        return Outcome.DONE
+
     @logged("history_undo")
     def undo(self, cut: datetime) -> Outcome:
         """Take back everything that was added or closed at or after the cut."""
@@ -203,7 +233,7 @@ class HistoryLayer(QueuedLayer):
         self._publish({**tables, "last repair": report})
         return Outcome.DONE
 
-    def _merge(self, typed: DataFrame, loaded: DataFrame, first_run: datetime) -> Tables:
+    def _merge(self, typed: DataFrame, loaded: DataFrame, first_run: datetime) -> TableParts:
         """Write, but do not publish, the history after the runs in `typed`, whose versions are `loaded`."""
         with step("load table"):
             standing, opened, touched = self.active(), versions.open_versions(typed), []
@@ -224,7 +254,7 @@ class HistoryLayer(QueuedLayer):
             return self.snapshot.read_parts(parts, HISTORY)
         return self.active().union(self.snapshot.read_parts(parts, HISTORY).where(f"NOT {ACTIVE}"))
 
-    def _write(self, rows: DataFrame, replacing: list[Part]) -> Tables:
+    def _write(self, rows: DataFrame, replacing: list[Part]) -> TableParts:
         """Write rows that take the place of all active rows and of some closed parts."""
         seen = Observation()
         last_change = exprs("CAST(max(greatest(dw_create_ts, dw_last_update_ts)) AS STRING) AS last_change")
@@ -233,7 +263,7 @@ class HistoryLayer(QueuedLayer):
         closed = [Part(part.path, seen.get["last_change"]) for part in labelled(written, "closed")]
         return {"active": labelled(written, "active"), "closed": kept + closed}
 
-    def _publish_run(self, tables: Tables, changes: Changes, run_ts: datetime | None) -> None:
+    def _publish_run(self, tables: TableParts, changes: Changes, run_ts: datetime | None) -> None:
         latest = max(filter(None, (self.last_run, run_ts)), default=None)
         self._publish(tables, {**changes.notes, "last run": latest and latest.isoformat()})
 

@@ -14,7 +14,7 @@ from isobarn.sources.folders import Folder
 from isobarn.sources.snapshots import Part, Snapshot
 from isobarn.warehouse.run_log import Outcome, RunLog, StepError, step
 
-Tables = Mapping[str, list[Part]]
+TableParts = Mapping[str, list[Part]]
 
 
 class Layer:
@@ -25,7 +25,7 @@ class Layer:
         self.run_log = run_log
         self.snapshot = Snapshot.latest(spark, folder)
 
-    def _publish(self, tables: Tables, notes: Mapping[str, Any] | None = None) -> None:
+    def _publish(self, tables: TableParts, notes: Mapping[str, Any] | None = None) -> None:
         with step("publish"):
             self.snapshot = self.snapshot.publish(tables, notes)
 
@@ -68,6 +68,14 @@ class QueuedLayer(Layer):
         if self.snapshot.version == 0:
             self._publish({table: [Part(Folder(self.spark, path).path)] for table, path in paths.items() if path})
 
+    def _new_rows(self, changes: Changes) -> DataFrame:
+        """The changes in the queue's columns. Other types are refused: a zoned timestamp would shift runs unseen."""
+        rows = changes.rows.selectExpr(*self.QUEUE_SCHEMA)
+        for name, kind in rows.dtypes:
+            if kind != self.QUEUE_SCHEMA[name].lower():
+                raise TypeError(f"{name} is {kind.upper()}, not {self.QUEUE_SCHEMA[name]}")
+        return rows
+
     def _write_parked(self, rows: DataFrame) -> Part:
         with step("park rows"):
             return self.snapshot.write(rows.selectExpr(*self.QUEUE_SCHEMA))
