@@ -118,6 +118,9 @@ _HISTORY = [
     history_row("Edited", "2024-03-04 08:20", "2024-03-21 08:20", dw_current_version_ind=True),
     history_row("Edited", "2024-03-09 08:20", "2024-03-02 08:20"),
     history_row("Edited", "2024-03-11 08:20", dw_last_update_ts="2024-03-22 00:00", dw_logical_delete_ind=True),
+    history_row("Synced", "2024-03-23 08:20", "2024-03-24 00:00"),
+    history_row("Synced", "2024-03-24 00:00", "2024-03-25 08:20"),
+    history_row("Synced", "2024-03-25 08:20", time="2024-03-25 00:00"),
     history_row("Stale", latitude=None, longitude=None, temp_c=None),
     history_row("Stale", latitude=None, longitude=None, temp_c=None),
     history_row("Stale", country="Bland", temp_c="-9999", humidity="100.01", latitude="-90", wind_degree="361"),
@@ -157,6 +160,14 @@ _RUNS = [
     task_run(11, "SUCCEEDED", "2024-11-03 08:00", "west"),
     task_run(12, "FAILED", "2024-04-03 07:30", "west", "other", error_message="unlabelled: truly"),
     task_run(13, "EXECUTING", "2024-04-03 08:30:00.000001", "west", "other"),
+    *(
+        run
+        for n, ended in enumerate(["2024-03-10 09:05", "2024-03-10 09:20:00.5", None])
+        for run in (
+            task_run(40 + n, "SUCCEEDED", "2024-03-10 09:00", f"pair {n}", completed_ts=ended),
+            task_run(50 + n, "SKIPPED", "2024-03-10 09:20", f"pair {n}", "history_load", started_ts="2024-03-10 09:20"),
+        )
+    ),
     *(task_run(20 + n, "EXECUTING", "2024-04-03 08:30", f"feed {n}") for n in range(12)),
 ]
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from isobarn.schemas import DECIMAL, FLAT, INPUT_TABLES, LANDING, TIMESTAMP
+from isobarn.schemas import DECIMAL, FLAT, INPUT_TABLES, LANDING, TIMESTAMP, ddl
 
 OPEN_END = date(9999, 12, 31)
 
@@ -41,14 +41,16 @@ def arrow_table(schema, rows):
 
 def frame(spark, schema, rows):
     """Rows as a DataFrame; `schema` may be the name of an input table."""
-    return spark.createDataFrame(arrow_table(INPUT_TABLES[schema] if isinstance(schema, str) else schema, rows))
+    schema = INPUT_TABLES[schema] if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def add_file(folder, table, rows):
-    """Add one Parquet file to a table's folder."""
+    """Add one Parquet file to a table's folder, so that a running stream never sees it half written."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(INPUT_TABLES[table], rows), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(INPUT_TABLES[table], rows), path / "_draft")
+    (path / "_draft").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder, **tables):

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         session_builder("isobarn tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")

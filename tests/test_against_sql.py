@@ -40,6 +40,7 @@ STATEMENTS = {
     stage_reports.missing_daily_files: stage_reports_sql.MISSING_DAILY_FILES,
     stage_reports.notice_delivery_audit: stage_reports_sql.NOTICE_DELIVERY_AUDIT,
     stage_reports.file_lineage: stage_reports_sql.FILE_LINEAGE,
+    stage_reports.ignored_deletes_report: stage_reports_sql.IGNORED_DELETES_REPORT,
     flat_loads.load_flat_table: flat_loads_sql.LOAD_FLAT_TABLE,
     flat_loads.flatten_by_day: flat_loads_sql.FLATTEN_BY_DAY,
     document_reports.document_sections: document_reports_sql.DOCUMENT_SECTIONS,
@@ -56,6 +57,7 @@ STATEMENTS = {
     history_loads.load_forecast_history: history_loads_sql.LOAD_FORECAST_HISTORY,
     history_loads.merge_batch_with_quarantine: history_loads_sql.MERGE_BATCH_WITH_QUARANTINE,
     history_loads.merge_latest_file_only: history_loads_sql.MERGE_LATEST_FILE_ONLY,
+    history_loads.release_quarantined_rows: history_loads_sql.RELEASE_QUARANTINED_ROWS,
     history_loads.undo_history_loads: history_loads_sql.UNDO_HISTORY_LOADS,
     history_loads.repair_history_intervals: history_loads_sql.REPAIR_HISTORY_INTERVALS,
     history_loads.merge_changed_hours: history_loads_sql.MERGE_CHANGED_HOURS,
@@ -65,6 +67,7 @@ STATEMENTS = {
     flows.api_replies_to_history: flows_sql.API_REPLIES_TO_HISTORY,
     forecasts.active_forecast: forecasts_sql.ACTIVE_FORECAST,
     forecasts.forecast_as_of_date: forecasts_sql.FORECAST_AS_OF_DATE,
+    forecasts.active_forecast_changes: forecasts_sql.ACTIVE_FORECAST_CHANGES,
     forecasts.location_version_timeline: forecasts_sql.LOCATION_VERSION_TIMELINE,
     forecasts.forecast_revisions: forecasts_sql.FORECAST_REVISIONS,
     forecasts.daily_forecast_summary: forecasts_sql.DAILY_FORECAST_SUMMARY,
@@ -85,6 +88,7 @@ STATEMENTS = {
     task_reports.task_failures_by_step: task_reports_sql.TASK_FAILURES_BY_STEP,
     task_reports.task_outages: task_reports_sql.TASK_OUTAGES,
     task_reports.missed_task_runs: task_reports_sql.MISSED_TASK_RUNS,
+    task_reports.task_handover_margins: task_reports_sql.TASK_HANDOVER_MARGINS,
     loads.auto_ingest_stream: loads_sql.AUTO_INGEST_STREAM,
     loads.load_flat_table_stream: loads_sql.LOAD_FLAT_TABLE_STREAM,
     loads.load_forecast_history_stream: loads_sql.LOAD_FORECAST_HISTORY_STREAM,
