@@ -69,8 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     _, data, *parameters = inspect.signature(job).parameters.values()
-    command.add_argument("data", help="the folder of input files" if data.name == "folder" else "the folder of input tables")
-    command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+    command.add_argument("data", help=f"the folder of input {'files' if data.name == 'folder' else 'tables'}")
+    command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
     if data.annotation == Tables:
         command.add_argument("--from-warehouse", action="store_true", help="read the tables of the warehouse at DATA")
     for parameter in parameters:
@@ -78,7 +78,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
             command.add_argument("--warehouse", help="the warehouse to write to (default: a new one)")
         elif parameter.name == "pace":
             command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
-            command.add_argument("--every", help="keep running and look for new files at this interval, e.g. '1 minute'")
+            command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
         else:
             option = "--" + parameter.name.replace("_", "-")
             read = _OPTION_READERS[type(parameter.default)]

@@ -11,7 +11,6 @@ from isobarn.functions import exprs
 
 _JSON_TYPES = {
     str: "string",
-    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -29,7 +28,7 @@ _BATCH_ROWS = 50_000
 def count_leaves(text: str) -> Counter[tuple[str, str]]:
     """How often a document has each (path, JSON type) at a scalar, a null or an empty array or object."""
     leaves = []
-    pending = [("$", json.loads(text))]
+    pending = [("$", json.loads(text, parse_int=float))]
     while pending:
         path, value = pending.pop()
         kind = type(value)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from isobarn.functions import exprs
 from isobarn.functions.conversion import to_decimal
 from isobarn.operators.conform import with_real_time
-from isobarn.schemas import POINT_HOUR
+from isobarn.schemas import LOCATION, POINT_HOUR
 
 TRACKED_MEASURES = ("temp_c", "precip_mm", "wind_kph")
 
@@ -16,7 +16,7 @@ _SAME_HOUR = f"PARTITION BY {', '.join(POINT_HOUR)}"
 def flat_readings(flat: DataFrame) -> DataFrame:
     """The point, hour, tracked measures, loaded_ts and filename of flat rows; unreadable numbers become null."""
     numbers = (f"{to_decimal(name)} AS {name}" for name in ("latitude", "longitude", *TRACKED_MEASURES))
-    return with_real_time(flat).selectExpr("country", "region", "time", *numbers, "dw_createts AS loaded_ts", "filename")
+    return with_real_time(flat).selectExpr(*LOCATION, "time", *numbers, "dw_createts AS loaded_ts", "filename")
 
 
 def history_readings(history: DataFrame) -> DataFrame:

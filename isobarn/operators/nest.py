@@ -13,20 +13,31 @@ _OUTLINE = f"""
 
 
 def nest(history: DataFrame) -> DataFrame:
-    """forecast_date and `body`, a one-line JSON document, for each point and date. Its hours ascend by time."""
-    # With the time as their first field, the hours sort by it.
+    """forecast_date and `body`, a one-line JSON document, for each point and date. Its hours ascend by time.
+
+    Copies of an hour are counted first and written out last, so only a document's distinct hours are gathered.
+    """
+    # With the time as their first field, the hours sort by it even as text.
     hour = ", ".join([f"{minute_text('time')} AS time", *(name for name in HOUR_FIELDS if name != "time")])
-    document = """named_struct(
-        'location', struct(country, region, latitude AS lat, longitude AS lon),
-        'forecast', named_struct('forecastday', array(named_struct(
-            'date', CAST(forecast_date AS STRING), 'hour', hour_list))))"""
+    hour_texts = "transform(sort_array(hours), item -> concat(item.text, repeat(concat(',', item.text), item.repeats)))"
+    body = f"""concat(
+        '{{"location":', {_to_json("country, region, latitude AS lat, longitude AS lon")},
+        ',"forecast":{{"forecastday":[{{"date":"', CAST(forecast_date AS STRING),
+        '","hour":[', array_join({hour_texts}, ','), ']}}]}}}}')"""
     return (
-        history.groupBy(*POINT, "forecast_date")
-        .agg(*exprs(f"sort_array(collect_list(struct({hour}))) AS hour_list"))
-        .selectExpr("forecast_date", f"to_json({document}) AS body")
+        history.selectExpr(*POINT, "forecast_date", f"{_to_json(hour)} AS text")
+        .groupBy(*POINT, "forecast_date", "text")
+        .agg(*exprs("CAST(count(*) - 1 AS INT) AS repeats"))
+        .groupBy(*POINT, "forecast_date")
+        .agg(*exprs("collect_list(struct(text, repeats)) AS hours"))
+        .selectExpr("forecast_date", f"{body} AS body")
     )
 
 
+def _to_json(fields: str) -> str:
+    return f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
+
+
 def describe(documents: DataFrame) -> DataFrame:
     """The point, date, file name and number of hours of each `body` that `nest` made, beside the body."""
     return (

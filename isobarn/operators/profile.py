@@ -20,4 +20,5 @@ def profile_columns(
         return f"struct('{column}' AS column_name, {fields})"
 
     profiles = f"array({', '.join(map(profile, columns))}) AS profiles"
-    return rows.groupBy(*exprs(*groups)).agg(*exprs(profiles)).selectExpr("* EXCEPT (profiles)", "inline_outer(profiles)")
+    wide = rows.groupBy(*exprs(*groups)).agg(*exprs(profiles))
+    return wide.selectExpr("* EXCEPT (profiles)", "inline_outer(profiles)")

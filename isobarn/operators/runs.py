@@ -20,8 +20,8 @@ def work_set(new: DataFrame, parked: DataFrame, run_time: str) -> DataFrame | No
     if not loads:
         return None
     # A schedule costs several time zone conversions. For the listed loads, nearly always all, a comparison does.
-    last_loads = {run: load for load, run in loads}
-    listed = " ".join(f"WHEN dw_createts <= {timestamp(load)} THEN {timestamp(run)}" for run, load in last_loads.items())
+    last_loads = {timestamp(run): timestamp(load) for load, run in loads}
+    listed = " ".join(f"WHEN dw_createts <= {load} THEN {run}" for run, load in last_loads.items())
     return new.selectExpr("*", f"CASE {listed} ELSE {run_time} END AS run_ts", "true AS is_new").unionByName(
         parked.selectExpr("*", f"{timestamp(loads[0].run_ts)} AS run_ts", "false AS is_new")
     )

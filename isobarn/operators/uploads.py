@@ -43,8 +43,8 @@ def check_files(files: DataFrame) -> DataFrame:
     fetch_time = as_string(at("parsed", "$.location.localtime"))
 
     def record(text: str) -> str:
-        described = f"""named_struct(
-            'text', {text}, 'sound', parsed IS NOT NULL, 'is_object', {is_object("parsed")}, 'local_time', {fetch_time})"""
+        described = f"""named_struct('text', {text}, 'sound', parsed IS NOT NULL,
+            'is_object', {is_object("parsed")}, 'local_time', {fetch_time})"""
         return f"transform(array({parse_exact(text)}), parsed -> {described})[0]"
 
     by_line = f"transform({filled_lines('utf8')}, single -> {record('single')})"

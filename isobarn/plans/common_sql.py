@@ -65,7 +65,8 @@ def with_soundness(rows: str, text: str) -> str:
     return f"""(
         WITH candidates AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM {rows}
         ), repeating AS (
-            SELECT row_id FROM (SELECT row_id, {text} AS content FROM candidates WHERE json_valid({text})), json_tree(content)
+            SELECT row_id
+            FROM (SELECT row_id, {text} AS content FROM candidates WHERE json_valid({text})), json_tree(content)
             GROUP BY row_id, parent, key HAVING count(*) > 1
         )
         SELECT * EXCLUDE (row_id), json_valid({text}) AND row_id NOT IN (FROM repeating) AS sound FROM candidates
@@ -87,7 +88,9 @@ TYPED_COLUMNS = ", ".join(f"{_CONVERSIONS.get(name, f'flat.{name}')} AS {name}"
 def file_records(files: str) -> str:
     """Each file's records (doc_no, text, sound): the whole body if that is sound, else its non-blank lines."""
     lines = r"list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^ \t\r]'))"
-    listed = f"(SELECT * EXCLUDE (body, sound), if(sound, [body], {lines}) AS texts FROM {with_soundness(files, 'body')})"
+    listed = f"""(
+        SELECT * EXCLUDE (body, sound), if(sound, [body], {lines}) AS texts FROM {with_soundness(files, "body")}
+    )"""
     numbered = f"""(
         SELECT * EXCLUDE (texts), generate_subscripts(texts, 1)::INT AS doc_no, unnest(texts) AS text FROM {listed}
     )"""
@@ -133,10 +136,11 @@ def scheduled_rows() -> str:
     due = utc_of(f"({pacific_date('dw_createts')} + later + TIME '01:20')", "'America/Los_Angeles'")
     return f"""(
         WITH due_times AS (
-            SELECT dw_createts, {due} AS due FROM (SELECT DISTINCT dw_createts FROM forecast_flat), (VALUES (0), (1)) t(later)
+            SELECT dw_createts, {due} AS due
+            FROM (SELECT DISTINCT dw_createts FROM forecast_flat), (VALUES (0), (1)) t(later)
         ), taken AS (
-            SELECT *, true AS is_new,
-                (SELECT min(due) FROM due_times d WHERE d.dw_createts = n.dw_createts AND due >= n.dw_createts) AS run_ts
+            SELECT *, true AS is_new, (SELECT min(due) FROM due_times d
+                WHERE d.dw_createts = n.dw_createts AND due >= n.dw_createts) AS run_ts
             FROM {NEW_FLAT_ROWS} n
         )
         FROM taken

@@ -85,6 +85,7 @@ def forecast_error_vs_current(spark: SparkSession, data: Tables) -> DataFrame:
     """Score temperature forecasts per country against the conditions that later documents report for their points."""
     return (
         forecast_errors(landed_documents(spark, data))
+        .selectExpr("country", "abs(error) AS miss")
         .groupBy("country")
-        .agg(*exprs("count(*) AS observations", "avg(abs(error)) AS mean_abs_error", "max(abs(error)) AS max_abs_error"))
+        .agg(*exprs("count(*) AS observations", "avg(miss) AS mean_abs_error", "max(miss) AS max_abs_error"))
     )

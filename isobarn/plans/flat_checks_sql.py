@@ -44,7 +44,8 @@ GROUP BY column_name, raw_value
 
 FLAT_NULL_PROFILE = f"""
 SELECT dw_createts::DATE AS load_date, column_name, count(*) AS total_rows,
-    count(*) FILTER (raw_value IS NULL) AS null_rows, count(*) FILTER (regexp_full_match(raw_value, ' *')) AS blank_rows,
+    count(*) FILTER (raw_value IS NULL) AS null_rows,
+    count(*) FILTER (regexp_full_match(raw_value, ' *')) AS blank_rows,
     column_name IN ('country', 'region', 'local_time', 'time') AS is_required
 FROM {_EXTRACTED_VALUES} GROUP BY load_date, column_name
 """
@@ -66,8 +67,8 @@ SELECT country, region, coalesce(b.n, 0) AS batch_rows, coalesce(a.n, 0) AS acti
     CASE WHEN a.n IS NULL THEN 'new' WHEN b.n IS NULL THEN 'untouched' ELSE 'replaced' END AS effect,
     if(effect = 'replaced', lost, 0) AS hours_lost
 FROM (SELECT country, region, count(*) AS n FROM batch GROUP BY ALL) b
-FULL JOIN (SELECT country, region, count(*) AS n, count(DISTINCT time) FILTER (NOT covered) AS lost FROM active GROUP BY ALL) a
-    USING (country, region)
+FULL JOIN (SELECT country, region, count(*) AS n, count(DISTINCT time) FILTER (NOT covered) AS lost
+    FROM active GROUP BY ALL) a USING (country, region)
 """
 
 RERUN_QUEUE_LEDGER = f"""

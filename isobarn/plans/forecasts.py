@@ -141,7 +141,7 @@ def astro_calendar(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def forecast_hours_in_utc(spark: SparkSession, data: Tables) -> DataFrame:
-    """Turn each forecast hour's wall-clock time into UTC by its own zone, and measure how far the API's epoch is off."""
+    """Turn each forecast hour's wall-clock time into UTC by its own zone, and check the API's epoch against it."""
     utc_time = to_utc(spark, "time", "timezone_id")
     return (
         read_table(spark, data, "forecast_history")

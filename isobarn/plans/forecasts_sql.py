@@ -44,7 +44,8 @@ WINDOW loads AS (PARTITION BY country, region ORDER BY dw_create_ts)
 FORECAST_REVISIONS = f"""
 WITH per_load AS (
     SELECT {_POINT}, time, dw_create_ts, temp_c FROM forecast_history WHERE temp_c IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY {_POINT}, time, dw_create_ts ORDER BY dw_source_create_nm DESC, temp_c DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY {_POINT}, time, dw_create_ts
+        ORDER BY dw_source_create_nm DESC, temp_c DESC) = 1
 )
 SELECT *, lag(dw_create_ts) OVER loads AS previous_create_ts, lag(temp_c) OVER loads AS previous_temp_c,
     temp_c - lag(temp_c) OVER loads AS change_c
@@ -67,7 +68,8 @@ FROM used GROUP BY ALL
 ASTRO_CALENDAR = f"""
 WITH timed AS (
     SELECT {_POINT}, forecast_date, {", ".join(map(_on_forecast_date, ("sunrise", "sunset", "moonrise", "moonset")))}
-    FROM (SELECT DISTINCT {_POINT}, forecast_date, sunrise, sunset, moonrise, moonset FROM forecast_history WHERE {IS_ACTIVE})
+    FROM (SELECT DISTINCT {_POINT}, forecast_date, sunrise, sunset, moonrise, moonset
+        FROM forecast_history WHERE {IS_ACTIVE})
 )
 SELECT *, (date_diff('minute', sunrise_ts, sunset_ts) + if(sunset_ts < sunrise_ts, 1440, 0))::INT AS daylight_minutes
 FROM timed

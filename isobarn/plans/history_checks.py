@@ -106,7 +106,9 @@ def stale_active_locations(spark: SparkSession, data: Tables) -> DataFrame:
         .groupBy(*LOCATION)
         .agg(
             *exprs(
-                "max(forecast_date) AS last_forecast_date", "max(dw_create_ts) AS last_loaded", "count(*) AS active_rows"
+                "max(forecast_date) AS last_forecast_date",
+                "max(dw_create_ts) AS last_loaded",
+                "count(*) AS active_rows",
             )
         )
         .withColumn("days_stale", F.datediff(today, "last_forecast_date"))

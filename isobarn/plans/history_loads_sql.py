@@ -42,7 +42,8 @@ _WITHOUT_PLACEHOLDERS = ", ".join(
     f"if({name} IN ('', '--', 'N/A', 'NaN'), NULL, {name}) AS {name}" for name in NUMBER_COLUMNS
 )
 _CORRECTED_FROM_THE_START = f"""(
-    FROM (SELECT * REPLACE ({_WITHOUT_PLACEHOLDERS}), dw_createts + INTERVAL 20 MINUTE AS run_ts FROM {WAITING_FLAT_ROWS})
+    FROM (SELECT * REPLACE ({_WITHOUT_PLACEHOLDERS}), dw_createts + INTERVAL 20 MINUTE AS run_ts
+        FROM {WAITING_FLAT_ROWS})
     WHERE {IS_COMPLETE} AND NOT {IS_UNCONVERTIBLE}
 )"""
 

@@ -107,8 +107,9 @@ def task_handover_margins(spark: SparkSession, data: Tables) -> DataFrame:
     END"""
     return (
         read_table(spark, data, "task_runs")
-        .selectExpr("*", f"{FLAT_SCHEDULE.local_date('scheduled_ts')} AS run_date", "task_name = 'flat_load' AS is_flat")
+        .selectExpr("*", f"{FLAT_SCHEDULE.local_date('scheduled_ts')} AS run_date")
         .where(on_time)
+        .selectExpr("*", "task_name = 'flat_load' AS is_flat")
         .groupBy("feed_name", "run_date")
         .agg(
             *exprs(

@@ -10,7 +10,8 @@ QUALIFY run_rank <= 10
 """
 
 TASK_FAILURES_BY_STEP = """
-SELECT task_name, CASE WHEN error_message LIKE '%: %' THEN split_part(error_message, ': ', 1) ELSE 'unlabelled' END AS step,
+SELECT task_name,
+    CASE WHEN error_message LIKE '%: %' THEN split_part(error_message, ': ', 1) ELSE 'unlabelled' END AS step,
     count(*) AS failed_runs, count(DISTINCT feed_name) AS feeds, min(scheduled_ts) AS first_failure,
     max(scheduled_ts) AS last_failure, last(error_message ORDER BY scheduled_ts, run_id) AS last_message
 FROM task_runs WHERE run_state = 'FAILED' GROUP BY task_name, step

@@ -40,15 +40,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def size_bytes(self) -> int:
-        """The size of all files at or below the path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def measure(self) -> tuple[int, int]:
+        """The number of files at or below the path, and their size in bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def fingerprint(self) -> str:
         """A text that changes when the files at the path are written anew, found without visiting each of them."""
         files = self._files.listFiles(self._path, True)
         modified = files.next().getModificationTime() if files.hasNext() else 0
-        return f"{self.path}, {self.size_bytes()} bytes, modified {modified}"
+        count, size = self.measure()
+        return f"{self.path}, {count} files, {size} bytes, modified {modified}"
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""

@@ -49,7 +49,10 @@ class Snapshot:
         if not names:
             return cls(spark, root)
         stored = json.loads(versions.read_text(names[-1]))
-        tables = {table: [Part(*part) for part in parts] for table, parts in stored["tables"].items()}
+        tables = {
+            table: [Part(path if ":/" in path else f"{root}/{path}", label) for path, label in parts]
+            for table, parts in stored["tables"].items()
+        }
         return cls(spark, root, int(names[-1].removesuffix(".json")), tables, stored["notes"])
 
     def parts(self, table: str) -> list[Part]:
@@ -75,11 +78,17 @@ class Snapshot:
         return Part(path)
 
     def write_split(
-        self, rows: DataFrame, label: str, *, name: str = "part", file_format: str = "parquet"
+        self, rows: DataFrame, label: str, *, name: str = "part", file_format: str = "parquet", gather: bool = False
     ) -> list[Part]:
-        """Write rows in one pass to one new part per value of the SQL expression `label`, which takes few values."""
+        """Write rows in one pass to one new part per value of the SQL expression `label`: a state, a date or a week.
+
+        Every task writes a file for each label it meets. `gather` is for labels with more than a handful of values:
+        it first brings a label's rows together, and adaptive execution splits the large ones again.
+        """
         path = self._new_path()
-        rows.withColumn(name, F.expr(label)).write.partitionBy(name).format(file_format).save(path)
+        marked = rows.withColumn(name, F.expr(label))
+        arranged = marked.hint("rebalance", name) if gather else marked
+        arranged.write.partitionBy(name).format(file_format).save(path)
         prefix = f"{name}="
         written = [entry for entry in Folder(self.spark, path).names() if entry.startswith(prefix)]
         return [Part(f"{path}/{entry}", unquote(entry.removeprefix(prefix))) for entry in written]
@@ -89,7 +98,12 @@ class Snapshot:
         following = replace(
             self, version=self.version + 1, tables={**self.tables, **tables}, notes={**self.notes, **(notes or {})}
         )
-        text = json.dumps({"tables": following.tables, "notes": following.notes}, indent=1)
+        # Folders below the root are listed relative to it, so that the whole can be moved.
+        listed = {
+            table: [(part.path.removeprefix(f"{self.root}/"), part.label) for part in parts]
+            for table, parts in following.tables.items()
+        }
+        text = json.dumps({"tables": listed, "notes": following.notes}, indent=1)
         try:
             Folder(self.spark, f"{self.root}/versions").create_text(f"{following.version:010d}.json", text)
         except FileExistsError as error:

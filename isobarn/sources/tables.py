@@ -1,6 +1,5 @@
 """The input tables, read with their declared schemas as batches or streams."""
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,8 @@ Tables = str | Mapping[str, DataFrame]
 # Spark never cuts a file into splits smaller than this (the default of spark.sql.files.openCostInBytes).
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed input that is worth a task of its own when every row is parsed or converted.
-_BUSY_TASK_BYTES = 128 << 10
+_BUSY_TASK_BYTES = 320 << 10
+_MOST_SPREAD_TASKS = 64
 _DEALT_ROWS = 16
 
 
@@ -76,9 +76,10 @@ def waiting_flat_rows(spark: SparkSession, data: Tables, *, spread: bool = False
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    size = Folder(spark, path).size_bytes()
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _BUSY_TASK_BYTES))
-    if tasks <= 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES):
+    files, size = Folder(spark, path).measure()
+    tasks = min(spark.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS, size // _BUSY_TASK_BYTES)
+    if tasks <= 2 * (files + size // _SMALLEST_SPLIT_BYTES):
         return rows
-    # Dealing by position in the file is even and repeatable, without the sort that a round-robin shuffle needs.
-    return rows.repartitionById(tasks, F.expr(f"CAST(_metadata.row_index DIV {_DEALT_ROWS} % {tasks} AS INT)"))
+    # Dealing by position in the file is even and repeatable, without the sort that a plain `repartition` needs.
+    hand = f"_metadata.file_size + _metadata.row_index DIV {_DEALT_ROWS}"
+    return rows.repartitionById(tasks, F.expr(f"CAST(({hand}) % {tasks} AS INT)"))

@@ -5,8 +5,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isobarn.functions import exprs
 from isobarn.functions.times import RUN_AFTER_LOAD, end_of_day
-from isobarn.operators.uploads import first_uploads
+from isobarn.operators.uploads import as_uploads, first_uploads
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import inserts, read_stream, read_table, table_path
 from isobarn.streaming.follow import CATCH_UP, Pace, follow
@@ -24,16 +25,17 @@ def auto_ingest_stream(
     landing = Warehouse(spark, warehouse).landing
 
     def ingest(notices: Changes) -> None:
-        stage = read_table(spark, data, "stage_files").withColumnRenamed("put_id", "upload_id")
-        # Redeliveries are folded first, and bodies are fetched last, for the chosen uploads only.
-        first_notices = notices.rows.groupBy("upload_id").agg({"sent_ts": "min"}).toDF("upload_id", "arrived_ts")
+        # Upload ids grow with time, so the batch's range of ids lets the scan skip the rest of the stage.
+        lowest, highest = notices.rows.selectExpr("min(upload_id)", "max(upload_id)").first()
+        stage = as_uploads(read_table(spark, data, "stage_files")).where(f"upload_id BETWEEN {lowest}L AND {highest}L")
+        # Redeliveries are folded first, and bodies are joined last, to the chosen uploads only.
+        first_notices = notices.rows.groupBy("upload_id").agg(*exprs("min(sent_ts) AS arrived_ts"))
         announced = first_uploads(first_notices.join(stage.select("upload_id", "filename"), "upload_id"))
-        bodies = stage.select("upload_id", "body")
-        landing.ingest(replace(notices, rows=announced), lambda chosen: bodies.join(chosen, "upload_id"))
+        landing.ingest(replace(notices, rows=announced), lambda chosen: _with_bodies(chosen, stage))
 
     notices = read_stream(spark, data, "file_notices", files_per_batch=pace.files_per_batch)
-    created = notices.where("event_name = 'created'").selectExpr("put_id AS upload_id", "sent_ts")
-    follow(created, "file_notices", landing, ingest, pace)
+    created = notices.where("event_name = 'created' AND put_id IS NOT NULL")
+    follow(created.selectExpr("put_id AS upload_id", "sent_ts"), "file_notices", landing, ingest, pace)
     return landing.documents().selectExpr(
         "filename", "upload_id AS put_id", "doc_no", "src_json", "local_time", "arrived_ts AS notified_ts"
     )
@@ -53,10 +55,8 @@ def load_forecast_history_stream(
 ) -> DataFrame:
     """Follow the flat changes, merge every load into the history once, and return the history.
 
-    A load is the rows that share a dw_createts, and its run is 20 minutes later.
-
-    Unconvertible rows are quarantined, so the stream keeps moving. A load that comes late or in pieces still takes
-    its proper place among the others.
+    A load is the rows that share a dw_createts, and its run is 20 minutes later. Unconvertible rows are quarantined,
+    so the stream keeps moving. A load that comes late or in pieces still takes its proper place among the others.
     """
     history = Warehouse(spark, warehouse).history
     history.adopt(table_path(data, "forecast_history"))
@@ -89,5 +89,11 @@ def landing_to_history_stream(
     return store.history.rows()
 
 
+def _with_bodies(chosen: DataFrame, stage: DataFrame) -> DataFrame:
+    # Bodies compress so well that Spark would take them for the small side; the hint hashes the names instead.
+    return stage.select("upload_id", "body").join(chosen.hint("shuffle_hash"), "upload_id")
+
+
 def _inserted(spark: SparkSession, data: str, name: str, pace: Pace) -> DataFrame:
-    return inserts(read_stream(spark, data, name, files_per_batch=pace.files_per_batch, spread=True))
+    # A table that is small now may not stay so while a stream keeps running.
+    return inserts(read_stream(spark, data, name, files_per_batch=pace.files_per_batch, spread=not pace.every))

@@ -35,7 +35,8 @@ class FlatLayer(QueuedLayer):
 
     def wide_rows(self) -> DataFrame:
         """The flat table with the columns that widening loads have added; they are null in rows loaded before."""
-        return self.snapshot.read("flat", {**FLAT, **dict.fromkeys([*self.added_columns, "other_hour_fields"], "STRING")})
+        added = dict.fromkeys([*self.added_columns, "other_hour_fields"], "STRING")
+        return self.snapshot.read("flat", {**FLAT, **added})
 
     @property
     def added_columns(self) -> dict[str, str]:
@@ -56,7 +57,7 @@ class FlatLayer(QueuedLayer):
         if documents.applied_in(self.snapshot):
             return Outcome.SKIPPED
         with step("build work set"):
-            work = self._new_rows(documents).unionByName(self.parked())
+            work = self._work_set(documents)
         with self._parking_on_failure(documents), step("load table"):
             added = self._with_new_keys(work) if widen else self.added_columns
             stamped = work.selectExpr("filename", "src_json", f"{load_time or timestamp(utc_now())} AS dw_createts")

@@ -147,7 +147,7 @@ class HistoryLayer(QueuedLayer):
         if changes.applied_in(self.snapshot):
             return Outcome.SKIPPED
         with step("build work set"):
-            work = self._new_rows(changes).unionByName(self.parked()).where(COMPLETE).selectExpr("*", f"{run_time} AS run_ts")
+            work = self._work_set(changes).where(COMPLETE).selectExpr("*", f"{run_time} AS run_ts")
 
         tables = {"parked": []}
         with self._parking_on_failure(changes), cached(runs.tally(work)) as tally:
@@ -174,7 +174,7 @@ class HistoryLayer(QueuedLayer):
         if changes.applied_in(self.snapshot):
             return Outcome.SKIPPED
         with step("build work set"):
-            work = with_real_time(self._new_rows(changes).unionByName(self.parked()))
+            work = with_real_time(self._work_set(changes))
             newest_files = (
                 work.groupBy(*POINT)
                 .agg(*exprs("max(struct(dw_createts AS newest_load, filename AS newest_file)) AS newest"))
@@ -183,7 +183,7 @@ class HistoryLayer(QueuedLayer):
 
         with self._parking_on_failure(changes), cached(newest_files) as newest:
             with step("convert rows"):
-                kept = join_lookup(work, newest, POINT).where("dw_createts <=> newest_load AND filename <=> newest_file")
+                kept = join_lookup(work, newest, POINT).where("dw_createts = newest_load AND filename = newest_file")
                 typed = convert_leniently(kept).selectExpr("* EXCEPT (bad_values)", f"{timestamp(run_ts)} AS run_ts")
             loaded = newest.selectExpr(*LOCATION, f"{timestamp(run_ts)} AS dw_create_ts").distinct()
             tables = {**self._merge(typed, loaded, run_ts), "parked": []}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from isobarn.operators import hours
 from isobarn.schemas import HISTORY, POINT_HOUR, TIMESTAMP
 from isobarn.sources.changes import Changes
-from isobarn.sources.snapshots import Part
+from isobarn.sources.snapshots import Part, Snapshot
 from isobarn.warehouse.layer import Layer, logged
 from isobarn.warehouse.run_log import Outcome, step
 
@@ -42,7 +42,7 @@ class LatestHoursLayer(Layer):
                 old = hours.history_readings(history)
             else:
                 old = self.snapshot.read_parts(touched, READINGS)
-            rewritten = self.snapshot.write_split(hours.upsert(old, new), _WEEK, name="week")
+            rewritten = _write_weeks(self.snapshot, hours.upsert(old, new))
         self._publish({"untouched": untouched, "rewritten": rewritten}, flat.notes)
         return Outcome.DONE
 
@@ -63,7 +63,7 @@ class ChangedHoursLayer(Layer):
             new = hours.flat_readings(flat.rows)
             untouched, touched = _split_weeks(self.snapshot.parts("versions"), new)
             old = hours.version_readings(self.snapshot.read_parts(touched, {**HOUR_VERSIONS, **_SIGHTINGS}))
-            rewritten = self.snapshot.write_split(hours.changed_versions(new.unionByName(old)), _WEEK, name="week")
+            rewritten = _write_weeks(self.snapshot, hours.changed_versions(new.unionByName(old)))
         self._publish({"versions": untouched + rewritten}, flat.notes)
         return Outcome.DONE
 
@@ -72,3 +72,7 @@ def _split_weeks(parts: list[Part], batch: DataFrame) -> tuple[list[Part], list[
     """The parts in whose week the batch has no hour, and the others."""
     weeks = {row[0] for row in batch.selectExpr(_WEEK).distinct().collect()} if parts else set()
     return [part for part in parts if part.label not in weeks], [part for part in parts if part.label in weeks]
+
+
+def _write_weeks(snapshot: Snapshot, rows: DataFrame) -> list[Part]:
+    return snapshot.write_split(rows, _WEEK, name="week", gather=True)

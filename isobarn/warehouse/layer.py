@@ -76,6 +76,9 @@ class QueuedLayer(Layer):
                 raise TypeError(f"{name} is {kind.upper()}, not {self.QUEUE_SCHEMA[name]}")
         return rows
 
+    def _work_set(self, changes: Changes) -> DataFrame:
+        return self._new_rows(changes).union(self.parked())
+
     def _write_parked(self, rows: DataFrame) -> Part:
         with step("park rows"):
             return self.snapshot.write(rows.selectExpr(*self.QUEUE_SCHEMA))

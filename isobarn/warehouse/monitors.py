@@ -85,7 +85,7 @@ class NewestLoadMonitor(Layer):
 
 
 class ArrivalMonitor(Layer):
-    """Notices per clock hour. The state is the notices seen; a batch recounts only the span of hours that it touches."""
+    """Notices per clock hour. The state is the notices seen; a batch recounts only the span of hours it touches."""
 
     def rows(self) -> DataFrame:
         """One row per hour with notices."""

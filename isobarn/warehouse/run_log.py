@@ -30,7 +30,7 @@ class StepError(RuntimeError):
 
 
 class BlockedRunError(StepError):
-    """A strict history run met values that it cannot convert. Earlier runs are loaded; its rows and later ones are parked."""
+    """A strict history run met unconvertible values. Earlier runs are loaded; it and later ones are parked."""
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Input tables made of edge cases. Every row, including the broken JSON and the error texts, is made up for the tests."""
+"""Input tables made of edge cases. All of it, the broken JSON and error texts too, is made up for the tests."""
 
 import json
 
@@ -7,6 +7,7 @@ from tests.builders import call, day, document, flat_row, history_row, hour, lan
 _GOOD = document()
 _PLACE = {"country": "Aland", "region": "Shapes", "localtime": "2024-03-28 9:00"}
 _HOUR_START = 1711670400
+_UNSAFE_PLACES = ["", "../out", "_a:b*", "ü" * 300]
 
 
 def _shaped(**sections):
@@ -141,7 +142,7 @@ _HISTORY = [
     ),
     *(history_row("Whole", time=f"2024-03-11 {n:02}:00", dw_source_create_nm="whole.json") for n in range(24)),
     *(
-        history_row(f"Climate {n}", time=f"2024-03-{15 + n} 00:00", temp_c=n * n, humidity=50, wind_kph=n, feelslike_c=n)
+        history_row(f"Zone {n}", time=f"2024-03-{15 + n} 00:00", temp_c=n * n, humidity=50, wind_kph=n, feelslike_c=n)
         for n in range(7)
     ),
 ]
@@ -179,7 +180,7 @@ TABLES = {
         call(202, "twice", document(region="Tied"), "2024-03-29 23:59:59.9"),
         call(201, "twice", document(region="Lost"), "2024-03-29 23:59:59.9"),
         call(203, "twice", None, "2024-03-29 23:59:59.99", http_status=None, error_text="no reply within 30 s"),
-        *(call(210 + n, place, _GOOD, "2024-03-30 00:00") for n, place in enumerate(["", "../out", "_a:b*", "ü" * 300])),
+        *(call(210 + n, place, _GOOD, "2024-03-30 00:00") for n, place in enumerate(_UNSAFE_PLACES)),
         call(220, "poisoned", _UNCONVERTIBLE, "2024-04-02 07:00", http_status=400),
         call(221, "after", _GOOD, "2024-04-03 07:00"),
     ],

@@ -75,8 +75,8 @@ def document(*days, region="North", current=None, **place):
     return json.dumps(sections)
 
 
-def landed(src_json, filename="a.json", created_ts="2024-03-28 07:00", **columns):
-    return {"filename": filename, "src_json": src_json, "created_ts": created_ts, "metadata_action": "INSERT", **columns}
+def landed(src_json, filename="a.json", created_ts="2024-03-28 07:00", metadata_action="INSERT"):
+    return {"filename": filename, "src_json": src_json, "created_ts": created_ts, "metadata_action": metadata_action}
 
 
 def flat_row(region="North", loaded="2024-03-28 08:00", **columns):
@@ -121,7 +121,8 @@ def upload(put_id, filename, body, put_ts="2024-03-28 07:00"):
 
 
 def notice(notice_id, put_id, sent_ts, event_name="created", filename="a.json"):
-    return {"notice_id": notice_id, "put_id": put_id, "sent_ts": sent_ts, "event_name": event_name, "filename": filename}
+    event = {"event_name": event_name, "filename": filename}
+    return {"notice_id": notice_id, "put_id": put_id, "sent_ts": sent_ts, **event}
 
 
 def call(call_id, place, body, called_ts="2024-03-28 07:00", **columns):

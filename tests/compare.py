@@ -51,5 +51,5 @@ def _comparable(name, value):
     if isinstance(value, list):
         return tuple(value)
     if isinstance(value, str) and name in _JSON_COLUMNS:
-        return json.dumps(json.loads(value, parse_int=float, parse_float=lambda text: float(text) + 0.0), sort_keys=True)
+        return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
     return value

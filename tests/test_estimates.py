@@ -16,18 +16,21 @@ MEANS = ["avg_temp_c", "avg_humidity", "avg_wind_kph"]
 
 def test_distinct_estimates_are_close(spark, any_data):
     exact = run_sql(any_data, flat_checks_sql.EXACT_FLAT_CARDINALITY).to_pylist()
-    found = {(row.load_date, row.column_name): row for row in flat_checks.approx_flat_cardinality(spark, any_data).collect()}
+    estimates = flat_checks.approx_flat_cardinality(spark, any_data).collect()
+    found = {(row.load_date, row.column_name): row for row in estimates}
     assert len(found) == len(exact)
     for truth in exact:
         row = found[truth["load_date"], truth["column_name"]]
         assert row.filled_rows == truth["filled_rows"]
-        assert row.distinct_estimate == pytest.approx(truth["distinct_values"], rel=0.05, abs=2 if row.filled_rows else 0)
+        slack = 2 if row.filled_rows else 0
+        assert row.distinct_estimate == pytest.approx(truth["distinct_values"], rel=0.05, abs=slack)
 
 
 def test_distinct_estimates_count_empty_text_and_hold_for_many_values(spark):
     one = frame(spark, "forecast_flat", [flat_row(wind_dir="")])
     many = one.selectExpr("* EXCEPT (uv)", "explode(CAST(sequence(1, 100000) AS ARRAY<STRING>)) AS uv")
-    found = dict(values(flat_checks.approx_flat_cardinality(spark, {"forecast_flat": many}), "column_name", "distinct_estimate"))
+    estimates = flat_checks.approx_flat_cardinality(spark, {"forecast_flat": many})
+    found = dict(values(estimates, "column_name", "distinct_estimate"))
     assert (found["wind_dir"], found["cloud"], found["uv"]) == (1, 0, pytest.approx(100_000, rel=0.05))
 
 
@@ -61,8 +64,13 @@ def test_locations_lie_nearest_to_their_own_centre(spark, sample_data):
 
 @pytest.mark.parametrize(
     "temperatures",
-    [[1], [1, 1, 2], [1, 2, 3, 4, 5, 5], [0] * 200 + [0.01, 0.02, 0.03, 0.04, 60], [n % 997 / 20 for n in range(0, 9000, 7)]],
-    ids=["one", "two kinds", "five kinds", "nearly all alike", "no natural groups"],
+    [
+        pytest.param([1], id="one"),
+        pytest.param([1, 1, 2], id="two kinds"),
+        pytest.param([1, 2, 3, 4, 5, 5], id="five kinds"),
+        pytest.param([0] * 200 + [0.01, 0.02, 0.03, 0.04, 60], id="nearly all alike"),
+        pytest.param([n % 997 / 20 for n in range(0, 9000, 7)], id="no natural groups"),
+    ],
 )
 def test_odd_sets_of_climates_are_clustered(spark, temperatures):
     rows = [history_row(str(n), temp_c=temp, humidity="0.1", wind_kph=3) for n, temp in enumerate(temperatures)]

@@ -76,7 +76,7 @@ def test_only_real_times_in_the_one_format_are_read(spark):
 
 
 def test_clock_texts(spark):
-    expected = {"12:05 AM": 5, "12:00 PM": 720, "11:59 PM": 1439, "13:00 PM": None, "06:12 am": None, "No moonset": None}
+    expected = {"12:05 AM": 5, "12:00 PM": 720, "11:59 PM": 1439, "13:00 PM": None, "06:12 am": None, "No set": None}
     assert dict(evaluate(spark, "STRING", expected, conversion.clock_minutes("x"))) == expected
 
 

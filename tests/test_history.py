@@ -34,11 +34,12 @@ def spans(history):
 
 def by_update_and_insert(rows):
     """The history that one UPDATE and one INSERT per load give."""
+    varied = ("country", "region", "temp_c")
     with duckdb.connect() as connection:
         connection.from_arrow(arrow_table(HISTORY, [])).create("history")
         for loaded in sorted({row["dw_createts"] for row in rows}):
             added = [
-                history_row(row["region"], loaded, None, "2024-03-29 00:00", temp_c=row["temp_c"], country=row["country"])
+                history_row(loaded=loaded, time="2024-03-29 00:00", **{name: row[name] for name in varied})
                 for row in rows
                 if row["dw_createts"] == loaded
             ]
@@ -56,8 +57,8 @@ def by_update_and_insert(rows):
 def test_any_batching_gives_the_history_of_one_update_and_insert_per_load(spark, store, in_order):
     chance = random.Random(7)
     rows = [
-        on(chance.randint(10, 19), chance.choice("abcd"), country=chance.choice("xy"), temp_c=str(n), filename="old.json")
-        for n in range(60)
+        on(chance.randint(10, 19), chance.choice("abcd"), country=country, temp_c=str(n), filename="old.json")
+        for n, country in enumerate(chance.choices("xy", k=60))
     ]
     arrivals = sorted(rows, key=lambda row: row["dw_createts"]) if in_order else rows
     for start in range(0, len(rows), 15):
@@ -144,7 +145,8 @@ def test_a_backlog_of_many_loads_is_divided_into_daily_runs(spark, store):
     rows = [flat_row(loaded=f"2024-04-{1 + n // 24:02} {n % 24:02}:00") for n in range(24 * 6)]
     store.history.load_on_schedule(batch(spark, *rows))
     per_run = store.history.rows().groupBy("dw_first_effective_dt").count()
-    assert dict(per_run.collect()) == {date(2024, 4, 1 + n): count for n, count in enumerate([9, 24, 24, 24, 24, 24, 15])}
+    expected = [9, 24, 24, 24, 24, 24, 15]
+    assert dict(per_run.collect()) == {date(2024, 4, 1 + n): count for n, count in enumerate(expected)}
 
 
 def test_a_failed_write_leaves_the_history_and_parks_the_rows(spark, store, monkeypatch):

@@ -75,7 +75,8 @@ def test_bad_archives_are_set_aside_with_their_reasons(spark, store):
         archive(6, "half.json.bz2", bz2.compress(TEXT + b"\n{")),
         archive(7, "junk.json", b"junk"),
     ]
-    result = ingest.ingest_compressed_files(spark, {"stage_archives": frame(spark, "stage_archives", files)}, store.folder)
+    tables = {"stage_archives": frame(spark, "stage_archives", files)}
+    result = ingest.ingest_compressed_files(spark, tables, store.folder)
     assert values(result, "archive_id", "doc_no", "local_time") == [(1, 1, "2024-03-28 9:00"), (1, 2, None)]
     assert values(store.landing.skipped(), "upload_id", "skip_reason") == [
         (2, "damaged"),

@@ -39,6 +39,12 @@ def test_the_second_of_two_writers_fails_and_changes_nothing(spark, empty):
     assert Snapshot.latest(spark, empty.root) == winner
 
 
+def test_tables_can_be_moved(spark, empty, tmp_path):
+    empty.publish({"a": [empty.write(spark.range(2))]})
+    moved = (tmp_path / "tables").rename(tmp_path / "moved")
+    assert values(Snapshot.latest(spark, str(moved)).read("a", IDS), "id") == [0, 1]
+
+
 def test_a_split_write_labels_its_parts(spark, empty):
     parts = empty.write_split(spark.range(5), "if(id < 2, 'low: 0/1', 'high')")
     assert values(empty.read_parts(labelled(parts, "low: 0/1"), IDS), "id") == [0, 1]
