@@ -1,7 +1,5 @@
 """The whole way from replies or files to the history, every layer written and fed by the one before."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
@@ -9,7 +7,7 @@ from isobarn.operators.uploads import as_uploads, first_uploads
 from isobarn.schemas import FORECAST, LOCATION
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import Tables, read_table
-from isobarn.warehouse import BlockedRunError, Warehouse
+from isobarn.warehouse import Warehouse, tolerating_blocked_runs
 
 
 def files_to_active_forecast(spark: SparkSession, data: Tables, warehouse: str | None = None) -> DataFrame:
@@ -43,7 +41,7 @@ def api_replies_to_history(spark: SparkSession, data: Tables, warehouse: str | N
         read_table(spark, data, "api_responses"),
         on_new_files=lambda files: store.landing.ingest_folder(store.stage_folder, files),
     )
-    with suppress(BlockedRunError):
+    with tolerating_blocked_runs():
         store.advance()
     return (
         store.history.rows()
@@ -60,6 +58,6 @@ def api_replies_to_history(spark: SparkSession, data: Tables, warehouse: str | N
 
 
 def _active_after_runs(store: Warehouse) -> DataFrame:
-    with suppress(BlockedRunError):
+    with tolerating_blocked_runs():
         store.advance()
     return store.history.active().selectExpr(*FORECAST, "dw_first_effective_dt", "dw_source_create_nm")

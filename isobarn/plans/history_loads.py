@@ -1,7 +1,6 @@
 """The second hop, flat rows to the type 2 history, in its several modes, and the history's upkeep."""
 
 from collections.abc import Mapping
-from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 
@@ -12,7 +11,7 @@ from isobarn.operators.versions import ACTIVE
 from isobarn.schemas import POINT_HOUR
 from isobarn.sources.changes import extracted_changes
 from isobarn.sources.tables import Tables, parked_flat_rows, read_table, table_path
-from isobarn.warehouse import BlockedRunError, Warehouse
+from isobarn.warehouse import Warehouse, tolerating_blocked_runs
 from isobarn.warehouse.history import HistoryLayer
 
 BACKLOG_RUN = datetime(2024, 4, 4, 8, 20)
@@ -26,10 +25,10 @@ def load_forecast_history(spark: SparkSession, data: str, warehouse: str | None
     """Merge waiting flat rows into the history in the scheduled daily runs, and return the history.
 
     Each run closes the active rows of the locations it holds and adds its own. A run with an unconvertible value is
-    parked whole, and so is every later one; that shows in the run log and the rerun queue, not as an error.
+    parked whole, and so is every later one; that is logged as a failed run and a warning, not raised.
     """
     history = _continued_history(spark, data, warehouse)
-    with suppress(BlockedRunError):
+    with tolerating_blocked_runs():
         history.load_on_schedule(extracted_changes(spark, data, "forecast_flat", spread=True))
     return history.rows()
 

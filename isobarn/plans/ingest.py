@@ -34,12 +34,23 @@ def ingest_stage_files(spark: SparkSession, data: Tables, warehouse: str | None
     """Load the first upload of every staged name into the landing table, and return that table.
 
     A file with any bad record is set aside whole, with its reason. Later uploads of a name are never loaded.
+    `ingest_folder` does the same for a folder of files.
     """
     landing = Warehouse(spark, warehouse).landing
     landing.ingest(Changes(first_uploads(as_uploads(read_table(spark, data, "stage_files")))))
     return _landed(landing.documents(), "put_id")
 
 
+def ingest_folder(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the JSON files below a folder, compressed or not, into the landing table, and return that table.
+
+    A file's name is its path within the folder. Names that were tried before are not opened again.
+    """
+    landing = Warehouse(spark, warehouse).landing
+    landing.ingest_folder(folder)
+    return landing.documents().select("filename", "doc_no", "src_json", "local_time", "created_ts")
+
+
 def ingest_compressed_files(spark: SparkSession, data: Tables, warehouse: str | None = None) -> DataFrame:
     """Load archived uploads of mixed compression into the landing table, and return that table.
 

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loads split their output a few ways (active or closed, loaded or skipped); open writers spare them a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Fifty-column projections outgrow what the JVM will compile as one method; Spark then splits them instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

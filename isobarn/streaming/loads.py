@@ -1,6 +1,5 @@
 """The ingest and the two hops, run incrementally."""
 
-from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from isobarn.operators.uploads import as_uploads, first_uploads
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import inserts, read_stream, read_table, table_path
 from isobarn.streaming.follow import CATCH_UP, Pace, follow
-from isobarn.warehouse import BlockedRunError, Warehouse
+from isobarn.warehouse import Warehouse, tolerating_blocked_runs
 
 
 def auto_ingest_stream(
@@ -76,7 +75,7 @@ def landing_to_history_stream(
     store = Warehouse(spark, warehouse)
 
     def second_hop() -> None:
-        with suppress(BlockedRunError):
+        with tolerating_blocked_runs():
             store.history.load(store.flat.changes_for(store.history))
 
     def first_hop(documents: Changes) -> None:

@@ -15,10 +15,10 @@ from isobarn.warehouse.hourly import ChangedHoursLayer, LatestHoursLayer
 from isobarn.warehouse.landing import LandingLayer
 from isobarn.warehouse.monitors import ArrivalMonitor, NewestLoadMonitor, ValidationMonitor
 from isobarn.warehouse.producer import Producer
-from isobarn.warehouse.run_log import BlockedRunError, Outcome, RunLog, StepError
+from isobarn.warehouse.run_log import BlockedRunError, Outcome, RunLog, StepError, tolerating_blocked_runs
 from isobarn.warehouse.work import WorkLayer
 
-__all__ = ["BlockedRunError", "Outcome", "StepError", "Warehouse"]
+__all__ = ["BlockedRunError", "Outcome", "StepError", "Warehouse", "tolerating_blocked_runs"]
 
 
 class Warehouse:

@@ -54,7 +54,8 @@ class FlatLayer(QueuedLayer):
         `load_time` is SQL over a document's columns for dw_createts; the default is now. With `widen`, every hour key
         that has no column yet gets one. Once added, a column is filled by all later loads.
         """
-        if documents.applied_in(self.snapshot):
+        documents = self._untaken(documents)
+        if documents is None:
             return Outcome.SKIPPED
         with step("build work set"):
             work = self._work_set(documents)

@@ -144,7 +144,8 @@ class HistoryLayer(QueuedLayer):
 
         `run_time` is SQL for a row's run: an expression over dw_createts, or a literal to make it all one run.
         """
-        if changes.applied_in(self.snapshot):
+        changes = self._untaken(changes)
+        if changes is None:
             return Outcome.SKIPPED
         with step("build work set"):
             work = self._work_set(changes).where(COMPLETE).selectExpr("*", f"{run_time} AS run_ts")
@@ -171,7 +172,8 @@ class HistoryLayer(QueuedLayer):
 
         Unreadable numbers become null; rows without a readable time are dropped.
         """
-        if changes.applied_in(self.snapshot):
+        changes = self._untaken(changes)
+        if changes is None:
             return Outcome.SKIPPED
         with step("build work set"):
             work = with_real_time(self._work_set(changes))

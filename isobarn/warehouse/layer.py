@@ -68,6 +68,12 @@ class QueuedLayer(Layer):
         if self.snapshot.version == 0:
             self._publish({table: [Part(Folder(self.spark, path).path)] for table, path in paths.items() if path})
 
+    def _untaken(self, changes: Changes) -> Changes | None:
+        """The changes; no rows in their place if they were taken before; None if nothing is parked either."""
+        if not changes.applied_in(self.snapshot):
+            return changes
+        return Changes(changes.rows.limit(0), replayed=True) if self.snapshot.parts("parked") else None
+
     def _new_rows(self, changes: Changes) -> DataFrame:
         """The changes in the queue's columns. Other types are refused: a zoned timestamp would shift runs unseen."""
         rows = changes.rows.selectExpr(*self.QUEUE_SCHEMA)

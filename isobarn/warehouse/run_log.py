@@ -1,6 +1,7 @@
 """How loads report: an outcome, errors that name the failed step, and a log of every run."""
 
 import json
+import logging
 import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -44,6 +45,15 @@ def step(name: str) -> Iterator[None]:
         raise StepError(name, error) from error
 
 
+@contextmanager
+def tolerating_blocked_runs() -> Iterator[None]:
+    """Turn a blocked run into a warning. Its rows are safe in the rerun queue and the history is sound."""
+    try:
+        yield
+    except BlockedRunError as error:
+        logging.getLogger(__name__).warning("history load blocked at %s", error)
+
+
 class RunLog:
     """One small JSON file per run, in the layout of the `task_runs` table, so the task reports can read it."""
 

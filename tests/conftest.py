@@ -15,6 +15,8 @@ from tests.builders import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone with clock changes, so that any dependence on the session's zone shows."""
+    # Thousands of tiny jobs run sooner on a JVM that does not stop to optimise them.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
     session = (
         session_builder("isobarn tests")
         .master("local[*]")

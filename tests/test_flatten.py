@@ -83,6 +83,15 @@ def test_failed_loads_park_their_documents_for_the_next_one(spark, store):
     assert values(store.run_log.runs(), "run_state") == ["FAILED", "FAILED", "SUCCEEDED"]
 
 
+def test_giving_a_failed_batch_again_loads_it_once(spark, store):
+    batch = Changes(landed_frame(spark, landed(document())), "feed")
+    for _ in range(2):
+        with pytest.raises(StepError):
+            store.flat.load(batch, FAILING_LOAD_TIME)
+    assert [store.flat.load(batch), store.flat.load(batch)] == [Outcome.DONE, Outcome.SKIPPED]
+    assert store.flat.rows().count() == 1
+
+
 def test_a_feed_that_replays_is_not_parked(spark, store):
     batch = replace(Changes(landed_frame(spark, landed(document())), "feed"), replayed=True)
     with pytest.raises(StepError):

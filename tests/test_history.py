@@ -111,6 +111,15 @@ def test_a_bad_value_blocks_until_the_backlog_is_cleared(spark, store):
     assert_same_rows(history.quarantined().select(*FLAT), flat_frame(spark, on(11, uv="12,5")))
 
 
+@pytest.mark.parametrize("job", [history_loads.merge_batch_with_quarantine, history_loads.merge_latest_file_only])
+def test_a_backlog_can_be_cleared_without_a_new_extract(spark, tmp_path, store, job):
+    data = write_tables(tmp_path / "data", forecast_flat=[on(28), on(29, uv="N/A"), on(29, "South")])
+    history_loads.load_forecast_history(spark, data, store.folder)
+    for _ in range(2):
+        assert job(spark, data, store.folder).where("region = 'South'").count() == 1
+    assert store.history.parked().isEmpty()
+
+
 def test_released_rows_join_the_run_they_missed_and_the_rest_stay_unchanged(spark, store):
     history = store.history
     hopeless = on(11, "South", uv="12,5", cloud="many")
