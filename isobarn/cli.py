@@ -69,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     _, data, *parameters = inspect.signature(job).parameters.values()
-    command.add_argument("data", help=f"the folder of input {'files' if data.name == 'folder' else 'tables'}")
+    command.add_argument("data", help="the folder to work on" if data.name == "folder" else "the folder of tables")
     command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
     if data.annotation == Tables:
         command.add_argument("--from-warehouse", action="store_true", help="read the tables of the warehouse at DATA")

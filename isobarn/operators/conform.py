@@ -22,6 +22,12 @@ MISSING_COLUMNS = "concat_ws(',', {})".format(
 )
 """The required columns that the row lacks, joined by commas."""
 
+Corrections = Mapping[str, str | None]
+"""What to read in place of a number text that cannot be converted."""
+
+NO_VALUE_TEXTS: Corrections = dict.fromkeys(("", "--", "N/A", "NaN"))
+"""Corrections that turn the usual placeholders for a missing number into null."""
+
 
 def convert_checked(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed forecast columns, dw_source_create_nm and `keep`, for rows already known to be loadable."""
@@ -48,7 +54,7 @@ def convert_leniently(timed_rows: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return numbers.selectExpr(*_forecast_columns(typed), f"{failures} AS bad_values", *keep)
 
 
-def correct_numbers(rows: DataFrame, corrections: Mapping[str, str | None]) -> DataFrame:
+def correct_numbers(rows: DataFrame, corrections: Corrections) -> DataFrame:
     """Replace whole texts in the number columns, such as '12,5' by '12.5' or 'N/A' by null."""
     return rows.replace(dict(corrections), subset=list(NUMBER_COLUMNS))
 

@@ -1,5 +1,8 @@
 """Dividing waiting flat rows into runs of the history load, and finding out how each run fares."""
 
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from isobarn.functions import exprs
@@ -40,6 +43,43 @@ def tally(work: DataFrame) -> DataFrame:
     )
 
 
+class Findings(NamedTuple):
+    """What a `tally` says of the whole work set. A time is None where there is no such row."""
+
+    first_run: datetime | None
+    last_run: datetime | None
+    bad_rows: int
+    first_bad_run: datetime | None
+    # The earliest load in the first bad run: the strict rule parks all new rows from it on.
+    first_blocked_load: datetime | None
+    # The span of the loads that hold bad rows.
+    first_bad_load: datetime | None
+    last_bad_load: datetime | None
+
+
+def findings(tallied: DataFrame) -> Findings:
+    """Sum a `tally` up to one row."""
+    bad = "FILTER (WHERE verdict = 'unconvertible')"
+    per_run = tallied.groupBy("run_ts").agg(
+        *exprs(
+            f"sum(flat_rows) {bad} AS bad_rows",
+            "min(first_load) AS first_load",
+            f"min(first_load) {bad} AS first_bad_load",
+            f"max(last_load) {bad} AS last_bad_load",
+        )
+    )
+    whole = per_run.selectExpr(
+        "min(run_ts) AS first_run",
+        "max(run_ts) AS last_run",
+        "coalesce(sum(bad_rows), 0) AS bad_rows",
+        "min(run_ts) FILTER (WHERE bad_rows > 0) AS first_bad_run",
+        "min(first_load) FILTER (WHERE bad_rows > 0) AS first_blocked_load",
+        "min(first_bad_load) AS first_bad_load",
+        "max(last_bad_load) AS last_bad_load",
+    )
+    return Findings(**whole.first().asDict())
+
+
 def ledger(work: DataFrame) -> DataFrame:
     """Account for a `work_set` run by run under the strict rule: one bad value parks the whole run.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
+from isobarn.operators.conform import NO_VALUE_TEXTS, Corrections
 from isobarn.operators.uploads import as_uploads, first_uploads
 from isobarn.schemas import FORECAST, LOCATION
 from isobarn.sources.changes import Changes
@@ -57,6 +58,18 @@ def api_replies_to_history(spark: SparkSession, data: Tables, warehouse: str | N
     )
 
 
+def clear_backlog(spark: SparkSession, folder: str, corrections: Corrections = NO_VALUE_TEXTS) -> DataFrame:
+    """Unblock the history of the warehouse in a folder, and return the rows that are left in quarantine.
+
+    Parked rows are loaded, each load as its own run. Unconvertible ones go to the quarantine, from which all that
+    `corrections` mends are loaded too. Run it again with more corrections as the remaining values are explained.
+    """
+    store = Warehouse(spark, folder)
+    store.history.load_with_quarantine(store.flat.changes_for(store.history), "dw_createts")
+    store.history.release_quarantine(corrections)
+    return store.history.quarantined()
+
+
 def _active_after_runs(store: Warehouse) -> DataFrame:
     with tolerating_blocked_runs():
         store.advance()

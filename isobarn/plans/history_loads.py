@@ -1,12 +1,12 @@
 """The second hop, flat rows to the type 2 history, in its several modes, and the history's upkeep."""
 
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions.times import RUN_AFTER_LOAD, timestamp
+from isobarn.operators.conform import NO_VALUE_TEXTS, Corrections
 from isobarn.operators.versions import ACTIVE
 from isobarn.schemas import POINT_HOUR
 from isobarn.sources.changes import extracted_changes
@@ -17,9 +17,6 @@ from isobarn.warehouse.history import HistoryLayer
 BACKLOG_RUN = datetime(2024, 4, 4, 8, 20)
 UNDO_CUT = datetime(2024, 3, 20)
 
-# Texts that stand in a number field when there is no value.
-NO_VALUE_TEXTS = dict.fromkeys(("", "--", "N/A", "NaN"))
-
 
 def load_forecast_history(spark: SparkSession, data: str, warehouse: str | None = None) -> DataFrame:
     """Merge waiting flat rows into the history in the scheduled daily runs, and return the history.
@@ -63,7 +60,7 @@ def merge_latest_file_only(
 
 
 def release_quarantined_rows(
-    spark: SparkSession, data: str, warehouse: str | None = None, corrections: Mapping[str, str | None] = NO_VALUE_TEXTS
+    spark: SparkSession, data: str, warehouse: str | None = None, corrections: Corrections = NO_VALUE_TEXTS
 ) -> DataFrame:
     """Bring quarantined rows into the history once their bad texts are explained, and return the history.
 

@@ -41,12 +41,15 @@ def read_stream(
     spark: SparkSession, data: str, name: str, *, files_per_batch: int | None = None, spread: bool = False
 ) -> DataFrame:
     """One input table as a stream that picks up each of its Parquet files once."""
+    path = table_path(data, name)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A pattern, unlike a plain path, may name either one file or a folder.
     rows = reader.parquet(table_path(literal_path(str(data)), f"{{{name}}}"))
-    return _spread(rows, table_path(data, name)) if spread else rows
+    return _spread(rows, path) if spread else rows
 
 
 def inserts(changes: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ the size of the batch and of the present forecast, not the length of the history
 last time any of its rows changed, which lets an undo or a late load leave older parts unread.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation
@@ -17,6 +15,7 @@ from isobarn.operators import runs, versions
 from isobarn.operators.conform import (
     COMPLETE,
     CONVERTIBLE,
+    Corrections,
     convert_checked,
     convert_leniently,
     correct_numbers,
@@ -39,32 +38,6 @@ REPAIRS = {
 }
 
 
-@dataclass(frozen=True)
-class _Findings:
-    """What a tally says of the whole work set. The times are None where there is no such row."""
-
-    first_run: datetime | None
-    last_run: datetime | None
-    bad_rows: int
-    first_bad_run: datetime | None
-    first_bad_load: datetime | None
-    last_bad_load: datetime | None
-
-    @classmethod
-    def of(cls, tally: DataFrame) -> "_Findings":
-        bad = "FILTER (WHERE verdict = 'unconvertible')"
-        with step("convert rows"):
-            found = tally.selectExpr(
-                "min(run_ts)",
-                "max(run_ts)",
-                f"coalesce(sum(flat_rows) {bad}, 0)",
-                f"min(run_ts) {bad}",
-                f"min(first_load) {bad}",
-                f"max(last_load) {bad}",
-            )
-            return cls(*found.first())
-
-
 class HistoryLayer(QueuedLayer):
     """The history, the second hop's rerun queue and its quarantine."""
 
@@ -122,15 +95,18 @@ class HistoryLayer(QueuedLayer):
             return Outcome.SKIPPED
 
         with self._parking_on_failure(changes), cached(runs.tally(work)) as tally:
-            found = _Findings.of(tally)
-            blocked = f"run_ts >= {timestamp(found.first_bad_run)}" if found.bad_rows else "false"
+            with step("convert rows"):
+                found = runs.findings(tally)
             tables = {"parked": self.snapshot.parts("parked")}
+            blocked, loaded = "false", _loaded_versions(tally)
+            if found.bad_rows:
+                blocked = f"(is_new AND dw_createts >= {timestamp(found.first_blocked_load)})"
+                loaded = loaded.where(f"dw_create_ts < {timestamp(found.first_bad_run)}")
             if found.first_bad_run != found.first_run:
                 typed = convert_checked(work.where(f"{COMPLETE} AND NOT {blocked}"), keep=["run_ts"])
-                loaded = _loaded_versions(tally.where(f"NOT {blocked}"))
                 tables = {**self._merge(typed, loaded, found.first_run), "parked": []}
             if found.bad_rows:
-                tables["parked"].append(self._write_parked(work.where(f"is_new AND {blocked}")))
+                tables["parked"].append(self._write_parked(work.where(blocked)))
         self._publish_run(tables, changes, found.last_run)
 
         if found.bad_rows:
@@ -152,7 +128,8 @@ class HistoryLayer(QueuedLayer):
 
         tables = {"parked": []}
         with self._parking_on_failure(changes), cached(runs.tally(work)) as tally:
-            found = _Findings.of(tally)
+            with step("convert rows"):
+                found = runs.findings(tally)
             bad = "false"
             if found.bad_rows:
                 # Only the loads in which the tally saw bad rows are checked a second time.
@@ -193,7 +170,7 @@ class HistoryLayer(QueuedLayer):
         return Outcome.DONE
 
     @logged("quarantine_release")
-    def release_quarantine(self, corrections: Mapping[str, str | None]) -> Outcome:
+    def release_quarantine(self, corrections: Corrections) -> Outcome:
         """Load the quarantined rows that convert once bad number texts are replaced as `corrections` says.
 
         They join the runs they missed, so the history ends up as if they had been right from the start. The other rows

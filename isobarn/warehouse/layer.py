@@ -64,9 +64,16 @@ class QueuedLayer(Layer):
         return self.snapshot.read("parked", self.QUEUE_SCHEMA)
 
     def _adopt(self, paths: Mapping[str, str | None]) -> None:
-        """Start a new layer from Parquet tables that stay where they are; a layer with a past is left alone."""
-        if self.snapshot.version == 0:
-            self._publish({table: [Part(Folder(self.spark, path).path)] for table, path in paths.items() if path})
+        """Start a new layer from Parquet tables that stay where they are; those that don't exist start empty.
+
+        A layer with a past is left alone.
+        """
+        if self.snapshot.version > 0:
+            return
+        folders = {table: Folder(self.spark, path) for table, path in paths.items() if path}
+        tables = {table: [Part(folder.path)] for table, folder in folders.items() if folder.exists()}
+        if tables:
+            self._publish(tables)
 
     def _untaken(self, changes: Changes) -> Changes | None:
         """The changes; no rows in their place if they were taken before; None if nothing is parked either."""

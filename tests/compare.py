@@ -31,6 +31,8 @@ def assert_same_rows(actual, expected):
     """Two DataFrames or Arrow tables have the same columns, types and rows, in any order of rows."""
     actual, expected = (side.toArrow() if hasattr(side, "toArrow") else side for side in (actual, expected))
     assert _columns(actual) == _columns(expected)
+    if _identical_once_sorted(actual, expected):
+        return
     found, wanted = _row_counts(actual), _row_counts(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"{actual.column_names}\nsurplus: {surplus[:3]}\nmissing: {missing[:3]}"
@@ -40,6 +42,12 @@ def _columns(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
+def _identical_once_sorted(actual, expected):
+    """A quick proof of equality for large results; where it fails, the rows are compared one by one."""
+    order = [(field.name, "ascending") for field in actual.schema if field.type.num_fields == 0]
+    return actual.sort_by(order).columns == expected.sort_by(order).columns
+
+
 def _row_counts(table):
     columns = [[_comparable(name, value) for value in table[name].to_pylist()] for name in table.column_names]
     return Counter(zip(*columns, strict=True))

@@ -15,7 +15,7 @@ from isobarn.sources.changes import Changes
 from isobarn.sources.snapshots import Snapshot
 from isobarn.sources.tables import read_table
 from isobarn.warehouse import BlockedRunError, Outcome, StepError, Warehouse
-from tests.builders import OPEN_END, arrow_table, flat_frame, flat_row, history_row, write_tables
+from tests.builders import OPEN_END, add_file, arrow_table, flat_frame, flat_row, history_row, write_tables
 from tests.compare import assert_same_rows, values
 
 
@@ -133,6 +133,11 @@ def test_released_rows_join_the_run_they_missed_and_the_rest_stay_unchanged(spar
     assert_same_rows(history.quarantined().select(*FLAT), flat_frame(spark, hopeless))
 
 
+def test_a_first_load_needs_neither_history_nor_queue(spark, tmp_path):
+    add_file(tmp_path, "forecast_flat", [flat_row()])
+    assert values(history_loads.load_forecast_history(spark, str(tmp_path)), "region") == ["North"]
+
+
 def test_parked_rows_wait_for_new_ones(spark, tmp_path, store):
     tables = {"flat_parked": [flat_row()], "forecast_flat": [flat_row(metadata_action="DELETE")]}
     data = write_tables(tmp_path / "data", forecast_history=[history_row()], **tables)

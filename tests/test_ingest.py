@@ -143,6 +143,10 @@ def test_daily_runs_over_a_growing_folder(spark, tmp_path):
     assert (store.flat.rows().count(), store.history.rows().count()) == (4, 3)
     assert values(store.history.parked(), "filename") == ["south/3.json"]
 
+    assert values(flows.clear_backlog(spark, warehouse, {}), "uv") == ["N/A"]
+    assert flows.clear_backlog(spark, warehouse).isEmpty()
+    assert active() == [("North", "north/2.json"), ("South", "south/3.json")]
+
 
 def test_no_name_leaves_the_stage_and_every_name_comes_back(spark, tmp_path):
     names = ["plain/a.json", "../up.json", "/root.json", "a//b", "./a", "nul\0", "é" * 200, ".isobarn/escaped/61.json"]

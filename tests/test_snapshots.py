@@ -51,6 +51,11 @@ def test_a_split_write_labels_its_parts(spark, empty):
     assert empty.write_split(spark.range(0), "'none'") == []
 
 
+def test_gathering_gives_a_small_label_one_file(spark, empty):
+    parts = empty.write_split(spark.range(0, 100, 1, 5), "id % 10", gather=True)
+    assert len(empty.read_parts(parts, IDS).inputFiles()) == len(parts) == 10
+
+
 def test_unused_folders_are_listed_but_not_removed(spark, empty):
     old = empty.write(spark.range(1))
     first = empty.publish({"a": [old]})

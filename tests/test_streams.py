@@ -64,6 +64,11 @@ def test_batch_boundaries_and_crashes_do_not_change_the_result(spark, tmp_path,
     assert sorted(warehouse.glob("*/versions/*.json")) == commits
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="file_notices"):
+        monitors.stream_file_arrivals(spark, str(tmp_path))
+
+
 def test_rows_are_routed_to_one_output_per_verdict(spark, tmp_path, store):
     rows = [flat_row("a"), flat_row("b", time=None), flat_row("c", uv="x"), flat_row("d", metadata_action="DELETE")]
     monitors.stream_validation_counts(spark, write_tables(tmp_path / "data", forecast_flat=rows), store.folder)
