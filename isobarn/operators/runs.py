@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from isobarn.functions import exprs
 from isobarn.functions.times import timestamp
 from isobarn.operators.conform import VERDICT
+from isobarn.schemas import LOCATION, POINT
 
 _LISTED_LOADS = 100
 
@@ -30,6 +31,12 @@ def work_set(new: DataFrame, parked: DataFrame, run_time: str) -> DataFrame | No
     )
 
 
+def newest_files(work: DataFrame) -> DataFrame:
+    """Per forecast point its `newest_load` and, of the files in that load, the greatest name, `newest_file`."""
+    newest = "max(struct(dw_createts AS newest_load, filename AS newest_file)) AS newest"
+    return work.groupBy(*POINT).agg(*exprs(newest)).selectExpr(*POINT, "newest.*")
+
+
 def tally(work: DataFrame) -> DataFrame:
     """Check every row once, and sum up per location, run and verdict.
 
@@ -37,8 +44,8 @@ def tally(work: DataFrame) -> DataFrame:
     writes: which runs are blocked, where the bad rows lie and which versions there will be.
     """
     return (
-        work.selectExpr("country", "region", "run_ts", "dw_createts", f"{VERDICT} AS verdict")
-        .groupBy("country", "region", "run_ts", "verdict")
+        work.selectExpr(*LOCATION, "run_ts", "dw_createts", f"{VERDICT} AS verdict")
+        .groupBy(*LOCATION, "run_ts", "verdict")
         .agg(*exprs("count(*) AS flat_rows", "min(dw_createts) AS first_load", "max(dw_createts) AS last_load"))
     )
 

@@ -17,9 +17,9 @@ _COLUMN_BYTES = 24
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `lookup`, which has one row per key, onto `rows`. Null keys match each other.
 
-    The lookup is measured first, so it should be cached or stored. Up to `spark.isobarn.broadcastLimitBytes` it is
-    broadcast and the rows stay where they are. Beyond that both sides are shuffled, and every key with more rows than
-    an even share of a partition is salted over as many partitions as it needs.
+    The lookup is measured first, so it should be checkpointed or stored. Up to `spark.isobarn.broadcastLimitBytes`
+    it is broadcast and the rows stay where they are. Beyond that both sides are shuffled, and every key with more rows
+    than an even share of a partition is salted over as many partitions as it needs.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     if _size_bytes(lookup) <= limit:

@@ -2,14 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# These settings only affect speed: every job gives the same result in any session, whatever its time zone.
+# None of these is required: every job gives the same result in any session, whatever its time zone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loads split their output a few ways (active or closed, loaded or skipped); open writers spare them a sort.
@@ -49,13 +48,3 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that are costly to make and read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. The lineage stays, so blocks lost with an executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -24,7 +24,7 @@ from isobarn.operators.conform import (
 from isobarn.operators.skew import join_lookup
 from isobarn.operators.versions import ACTIVE, STATE_COLUMNS
 from isobarn.schemas import FLAT, HISTORY, LOCATION, POINT, TIMESTAMP, VERSION
-from isobarn.session import cached
+from isobarn.session import checkpointed
 from isobarn.sources.changes import Changes
 from isobarn.sources.snapshots import Part, labelled
 from isobarn.warehouse.layer import QueuedLayer, TableParts, logged
@@ -94,9 +94,8 @@ class HistoryLayer(QueuedLayer):
         if work is None:
             return Outcome.SKIPPED
 
-        with self._parking_on_failure(changes), cached(runs.tally(work)) as tally:
-            with step("convert rows"):
-                found = runs.findings(tally)
+        with self._parking_on_failure(changes):
+            tally, found = _check(work)
             tables = {"parked": self.snapshot.parts("parked")}
             blocked, loaded = "false", _loaded_versions(tally)
             if found.bad_rows:
@@ -127,9 +126,8 @@ class HistoryLayer(QueuedLayer):
             work = self._work_set(changes).where(COMPLETE).selectExpr("*", f"{run_time} AS run_ts")
 
         tables = {"parked": []}
-        with self._parking_on_failure(changes), cached(runs.tally(work)) as tally:
-            with step("convert rows"):
-                found = runs.findings(tally)
+        with self._parking_on_failure(changes):
+            tally, found = _check(work)
             bad = "false"
             if found.bad_rows:
                 # Only the loads in which the tally saw bad rows are checked a second time.
@@ -154,14 +152,10 @@ class HistoryLayer(QueuedLayer):
             return Outcome.SKIPPED
         with step("build work set"):
             work = with_real_time(self._work_set(changes))
-            newest_files = (
-                work.groupBy(*POINT)
-                .agg(*exprs("max(struct(dw_createts AS newest_load, filename AS newest_file)) AS newest"))
-                .selectExpr(*POINT, "newest.*")
-            )
 
-        with self._parking_on_failure(changes), cached(newest_files) as newest:
+        with self._parking_on_failure(changes):
             with step("convert rows"):
+                newest = checkpointed(runs.newest_files(work))
                 kept = join_lookup(work, newest, POINT).where("dw_createts = newest_load AND filename = newest_file")
                 typed = convert_leniently(kept).selectExpr("* EXCEPT (bad_values)", f"{timestamp(run_ts)} AS run_ts")
             loaded = newest.selectExpr(*LOCATION, f"{timestamp(run_ts)} AS dw_create_ts").distinct()
@@ -176,17 +170,17 @@ class HistoryLayer(QueuedLayer):
         They join the runs they missed, so the history ends up as if they had been right from the start. The other rows
         stay in quarantine, unchanged.
         """
-        waiting = self.quarantined().selectExpr("*", "struct(*) AS original")
-        with cached(correct_numbers(waiting, corrections).selectExpr("*", f"{CONVERTIBLE} AS mended")) as checked:
+        with step("convert rows"):
+            corrected = correct_numbers(self.quarantined().selectExpr("*", "struct(*) AS original"), corrections)
+            checked = checkpointed(corrected.selectExpr("*", f"{CONVERTIBLE} AS mended"))
             mended = checked.where("mended")
-            with step("convert rows"):
-                first_run = mended.selectExpr("min(run_ts)").first()[0]
-            if first_run is None:
-                return Outcome.SKIPPED
-            loaded = mended.selectExpr(*LOCATION, "run_ts AS dw_create_ts").distinct()
-            tables = self._merge(convert_checked(mended, keep=["run_ts"]), loaded, first_run)
-            with step("quarantine rows"):
-                remaining = self.snapshot.write(checked.where("NOT mended").selectExpr("original.*"))
+            first_run = mended.selectExpr("min(run_ts)").first()[0]
+        if first_run is None:
+            return Outcome.SKIPPED
+        loaded = mended.selectExpr(*LOCATION, "run_ts AS dw_create_ts").distinct()
+        tables = self._merge(convert_checked(mended, keep=["run_ts"]), loaded, first_run)
+        with step("quarantine rows"):
+            remaining = self.snapshot.write(checked.where("NOT mended").selectExpr("original.*"))
         self._publish({**tables, "quarantine": [remaining]})
         return Outcome.DONE
 
@@ -204,7 +198,8 @@ class HistoryLayer(QueuedLayer):
     def repair(self) -> Outcome:
         """Set every row's end dates and flags from the order of its location's loads; see `last_repair`."""
         history = self.rows()
-        with step("check versions"), cached(versions.stored_states(history)) as stored:
+        with step("check versions"):
+            stored = checkpointed(versions.stored_states(history))
             report = [self.snapshot.write(versions.right_states(stored))]
         with step("repair versions"):
             repaired = versions.repair(history, self.snapshot.read_parts(report, REPAIRS))
@@ -247,6 +242,13 @@ class HistoryLayer(QueuedLayer):
         self._publish(tables, {**changes.notes, "last run": latest and latest.isoformat()})
 
 
+def _check(work: DataFrame) -> tuple[DataFrame, runs.Findings]:
+    """The pass over a work set that comes before any writing."""
+    with step("convert rows"):
+        tally = checkpointed(runs.tally(work))
+        return tally, runs.findings(tally)
+
+
 def _loaded_versions(tally: DataFrame) -> DataFrame:
     return tally.where("verdict = 'loadable'").selectExpr(*LOCATION, "run_ts AS dw_create_ts")
 
