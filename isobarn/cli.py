@@ -43,9 +43,6 @@ _JOB_MODULES = (
     models,
 )
 
-# How to read an option, by the type of its default.
-_OPTION_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, dict: json.loads}
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
@@ -81,8 +78,13 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
             command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
         else:
             option = "--" + parameter.name.replace("_", "-")
-            read = _OPTION_READERS[type(parameter.default)]
-            command.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
+            kind = type(parameter.default)
+            if kind in (date, datetime):
+                # No day or moment is a safe default for real tables, least of all the cut of an undo.
+                command.add_argument(option, type=kind.fromisoformat, required=True, help=f"like '{parameter.default}'")
+            else:
+                shown = json.dumps(parameter.default)
+                command.add_argument(option, type=json.loads, default=parameter.default, help=f"default: {shown}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -91,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, data, output = options.pop("job"), options.pop("data"), options.pop("output")
     spark = session_builder(f"isobarn {name}").getOrCreate()
     if options.pop("from_warehouse", False):
-        data = Warehouse(spark, data).tables()
+        data = Warehouse.existing(spark, data).tables()
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
     if "warehouse" in options:

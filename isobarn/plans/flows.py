@@ -64,7 +64,7 @@ def clear_backlog(spark: SparkSession, folder: str, corrections: Corrections = N
     Parked rows are loaded, each load as its own run. Unconvertible ones go to the quarantine, from which all that
     `corrections` mends are loaded too. Run it again with more corrections as the remaining values are explained.
     """
-    store = Warehouse(spark, folder)
+    store = Warehouse.existing(spark, folder)
     store.history.load_with_quarantine(store.flat.changes_for(store.history), "dw_createts")
     store.history.release_quarantine(corrections)
     return store.history.quarantined()

@@ -64,6 +64,15 @@ def read_bodies(files: DataFrame, folder: str) -> DataFrame:
     return with_body(files.repartition(spark.sparkContext.defaultParallelism, "filename"), "filename", fetch)
 
 
+def as_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's files in the columns of the `stage_files` table, for the stage reports.
+
+    A folder shows only the last upload of each name, so the hash of the name serves as its put_id.
+    """
+    files = read_bodies(list_files(spark, folder), folder)
+    return files.selectExpr("xxhash64(filename) AS put_id", "filename", "put_ts", "CAST(body AS STRING) AS body")
+
+
 def write_files(files: DataFrame, folder: str, render: Callable[[str], str] = str) -> None:
     """Store each row's `body`, passed through `render`, under its `filename`, replacing a file of that name.
 

@@ -31,6 +31,8 @@ def read_table(spark: SparkSession, data: Tables, name: str, *, spread: bool = F
     over them. Larger tables are never shuffled by it.
     """
     if isinstance(data, Mapping):
+        if name not in data:
+            raise LookupError(f"this job needs the table {name}, which is not among {', '.join(data)}")
         return data[name]
     path = table_path(data, name)
     rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(literal_path(path))

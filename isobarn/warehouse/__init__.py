@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from isobarn.functions.times import end_of_day
 from isobarn.schemas import LANDING
 from isobarn.session import new_folder
+from isobarn.sources import stage
+from isobarn.sources.folders import Folder
 from isobarn.warehouse.exports import ExportLayer
 from isobarn.warehouse.flat import FlatLayer
 from isobarn.warehouse.history import HistoryLayer
@@ -34,6 +36,13 @@ class Warehouse:
         self.stage_folder = f"{self.folder}/stage"
         self.run_log = RunLog(spark, f"{self.folder}/run_log", feed_name=self.folder.rsplit("/", 1)[-1])
 
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str) -> "Warehouse":
+        """A warehouse that has been written to, so that a mistyped path does not pass for an empty one."""
+        if not Folder(spark, f"{folder}/run_log").exists():
+            raise FileNotFoundError(f"no warehouse at {folder}")
+        return cls(spark, folder)
+
     @cached_property
     def producer(self) -> Producer:
         """The stage's files and the log of API calls."""
@@ -109,6 +118,7 @@ class Warehouse:
             "flat_parked": self.history.parked(),
         }
         return {
+            "stage_files": stage.as_table(self.spark, self.stage_folder),
             **{name: rows.selectExpr("*", "'INSERT' AS metadata_action") for name, rows in inserted.items()},
             "forecast_history": self.history.rows(),
             "task_runs": self.run_log.runs(),

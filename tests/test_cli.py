@@ -9,12 +9,24 @@ from tests.builders import document, history_row, landed, write_tables
 from tests.compare import values
 
 
-def test_every_job_has_a_subcommand_and_a_line_in_the_readme():
-    parser = cli.build_parser()
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    for name in cli.jobs():
-        assert parser.parse_args([name, "folder"]).job == name
-        assert f"`{name}`" in readme
+@pytest.mark.parametrize("name", cli.jobs())
+def test_every_job_has_help_and_a_line_in_the_readme(name, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([name, "--help"])
+    assert f"usage: isobarn {name}" in capsys.readouterr().out
+    assert f"`{name}`" in (Path(__file__).parents[1] / "README.md").read_text()
+
+
+def test_an_undo_must_be_told_its_cut(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["undo_history_loads", "tables"])
+    assert "required: --cut" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_warehouse_is_an_error(tmp_path):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        cli.main(["active_forecast", str(tmp_path), "--from-warehouse"])
 
 
 def test_a_report_takes_its_options_and_never_overwrites_its_output(spark, tmp_path):

@@ -11,7 +11,7 @@ import pytest
 
 from isobarn.functions.compression import unpack
 from isobarn.operators import bodies
-from isobarn.plans import flows, ingest
+from isobarn.plans import flows, ingest, stage_reports
 from isobarn.sources import stage
 from isobarn.warehouse import Warehouse
 from tests.builders import call, day, document, frame, hour, landed, upload, write_tables
@@ -176,6 +176,7 @@ def test_landing_a_date_again_replaces_that_file_only(spark, store):
         "a/forecast_details_2024-03-30.json": "3",
     }
     assert values(store.producer.calls(), "call_id", "status_code") == [*((n, 200) for n in range(1, 6)), (6, 500)]
+    assert values(stage_reports.list_stage_files(spark, store.tables()), "size_bytes") == [1, 1, 1]
 
 
 def test_the_first_reply_is_loaded_although_the_last_stays_in_the_stage(spark, store):
