@@ -1,4 +1,8 @@
-"""Joining per-key facts onto rows when one key may hold a large share of them."""
+"""Joins between large rows and a narrow side that grows with them.
+
+The narrow side is measured first. Up to `spark.isobarn.broadcastLimitBytes` it is broadcast and the large rows stay
+where they are; beyond that they are shuffled once, evenly.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobarn.session import checkpointed
+
 BROADCAST_LIMIT_SETTING = "spark.isobarn.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 
@@ -17,12 +23,10 @@ _COLUMN_BYTES = 24
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `lookup`, which has one row per key, onto `rows`. Null keys match each other.
 
-    The lookup is measured first, so it should be checkpointed or stored. Up to `spark.isobarn.broadcastLimitBytes`
-    it is broadcast and the rows stay where they are. Beyond that both sides are shuffled, and every key with more rows
-    than an even share of a partition is salted over as many partitions as it needs.
+    The lookup is read twice, so it should be checkpointed or stored. If it is too large to broadcast, every key with
+    more rows than an even share of a shuffle partition is salted over as many partitions as it needs.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if _size_bytes(lookup) <= limit:
+    if lookup.selectExpr(_size_bytes(lookup)).first()[0] <= _broadcast_limit(rows):
         return _join(rows, F.broadcast(lookup), keys)
 
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -38,18 +42,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return _join(left, right.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
+def fetch_by_id(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` whose whole-number `key` is in `wanted`, with its other columns. The key is unique in both.
+
+    This lets rows be chosen on their small columns and their bodies be touched last. Ids mostly grow with time, so
+    the range of the wanted ids also lets the scan skip the table's older files.
+    """
+    wanted = checkpointed(wanted)
+    size, lowest, highest = wanted.selectExpr(_size_bytes(wanted), f"min({key})", f"max({key})").first()
+    nearby = table.where("false" if lowest is None else f"{key} >= {lowest}L AND {key} <= {highest}L")
+    return nearby.join(wanted.hint("broadcast" if size <= _broadcast_limit(table) else "shuffle_hash"), key)
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {key: f"lookup_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
 
 
-def _size_bytes(lookup: DataFrame) -> int:
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def _size_bytes(lookup: DataFrame) -> str:
+    """A SQL aggregate for the size of the rows as a hash table."""
     columns = lookup.dtypes
     # A key is held twice: as the key, and within the row.
     strings = [f"2L * coalesce(octet_length({name}), 0)" for name, kind in columns if kind == "string"]
     row_bytes = " + ".join([str(_ROW_BYTES + _COLUMN_BYTES * len(columns)), *strings])
-    return lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return f"coalesce(sum({row_bytes}), 0)"
 
 
 def _ways_to_split(rows: DataFrame, key_hash: str) -> DataFrame:

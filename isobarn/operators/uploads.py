@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from isobarn.functions import exprs
 from isobarn.functions.json import as_string, at, filled_lines, is_object, parse_exact
+from isobarn.operators.joins import fetch_by_id
 
 
 def as_uploads(files: DataFrame, upload_id: str = "put_id") -> DataFrame:
@@ -12,22 +13,26 @@ def as_uploads(files: DataFrame, upload_id: str = "put_id") -> DataFrame:
 
 
 def first_uploads(uploads: DataFrame) -> DataFrame:
-    """Each filename's earliest upload, by arrived_ts and then upload_id."""
-    return _one_per_name(uploads, "min_by")
+    """filename, arrived_ts and upload_id of each name's earliest upload; ties go to the lowest id."""
+    return _one_per_name(uploads, "min")
 
 
 def standing_uploads(uploads: DataFrame) -> DataFrame:
-    """Each filename's latest upload, which has overwritten the others."""
-    return _one_per_name(uploads, "max_by")
+    """The same of each name's latest upload, which has overwritten the others."""
+    return _one_per_name(uploads, "max")
 
 
 def _one_per_name(uploads: DataFrame, choose: str) -> DataFrame:
-    # An aggregate, not a window: however often a name is uploaded, each task sends on only one body for it.
-    others = ", ".join(name for name in uploads.columns if name != "filename")
-    chosen = f"{choose}(struct({others}), struct(arrived_ts, upload_id)) AS upload"
+    # An aggregate, not a window: however often a name is uploaded, each task sends on only one row for it.
+    chosen = f"{choose}(struct(arrived_ts, upload_id)) AS upload"
     return uploads.groupBy("filename").agg(*exprs(chosen)).selectExpr("filename", "upload.*")
 
 
+def attach_bodies(chosen: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The chosen uploads with their bodies, which are read here for the first time."""
+    return fetch_by_id(uploads.drop("arrived_ts"), chosen.select("upload_id", "arrived_ts"), "upload_id")
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Parse each `body`, text or bytes, once, and add `records`, `good_lines` and `skip_reason`.
 

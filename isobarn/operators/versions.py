@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from isobarn.functions import exprs
 from isobarn.functions.times import timestamp
-from isobarn.operators.skew import join_lookup
+from isobarn.operators.joins import join_lookup
 from isobarn.schemas import LOCATION, TIMESTAMP
 
 # The end date of a version that is still open.

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
 from isobarn.operators.conform import NO_VALUE_TEXTS, Corrections
-from isobarn.operators.uploads import as_uploads, first_uploads
+from isobarn.operators.uploads import as_uploads
 from isobarn.schemas import FORECAST, LOCATION
-from isobarn.sources.changes import Changes
 from isobarn.sources.tables import Tables, read_table
 from isobarn.warehouse import Warehouse, tolerating_blocked_runs
 
@@ -18,7 +17,7 @@ def files_to_active_forecast(spark: SparkSession, data: Tables, warehouse: str |
     is the forecast of the last day before it. `folder_to_active_forecast` does the same for a folder of files.
     """
     store = Warehouse(spark, warehouse)
-    store.landing.ingest(Changes(first_uploads(as_uploads(read_table(spark, data, "stage_files")))))
+    store.landing.ingest_first_uploads(as_uploads(read_table(spark, data, "stage_files", spread=True)))
     return _active_after_runs(store)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isobarn.functions.json import as_string
 from isobarn.operators.bodies import unpack_bodies
 from isobarn.operators.replies import call_status
-from isobarn.operators.uploads import as_uploads, first_uploads, standing_uploads
+from isobarn.operators.uploads import as_uploads, attach_bodies, first_uploads, standing_uploads
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import Tables, read_table
 from isobarn.warehouse import Warehouse
@@ -37,7 +37,7 @@ def ingest_stage_files(spark: SparkSession, data: Tables, warehouse: str | None
     `ingest_folder` does the same for a folder of files.
     """
     landing = Warehouse(spark, warehouse).landing
-    landing.ingest(Changes(first_uploads(as_uploads(read_table(spark, data, "stage_files")))))
+    landing.ingest_first_uploads(as_uploads(read_table(spark, data, "stage_files", spread=True)))
     return _landed(landing.documents(), "put_id")
 
 
@@ -54,12 +54,12 @@ def ingest_folder(spark: SparkSession, folder: str, warehouse: str | None = None
 def ingest_compressed_files(spark: SparkSession, data: Tables, warehouse: str | None = None) -> DataFrame:
     """Load archived uploads of mixed compression into the landing table, and return that table.
 
-    As `ingest_stage_files`; archives that are damaged or not UTF-8 are set aside too. They stay packed until the
-    upload that counts has been chosen, so the shuffle moves compressed bytes.
+    As `ingest_stage_files`; archives that are damaged or not UTF-8 are set aside too. Only the uploads that count are
+    unpacked.
     """
     landing = Warehouse(spark, warehouse).landing
-    uploads = as_uploads(read_table(spark, data, "stage_archives"), "archive_id")
-    landing.ingest(Changes(first_uploads(uploads)), unpack_bodies)
+    uploads = as_uploads(read_table(spark, data, "stage_archives", spread=True), "archive_id")
+    landing.ingest(Changes(first_uploads(uploads)), lambda untried: unpack_bodies(attach_bodies(untried, uploads)))
     return _landed(landing.documents(), "archive_id")
 
 
@@ -71,9 +71,10 @@ def backfill_stage_files(spark: SparkSession, data: Tables, warehouse: str | Non
     """
     known = read_table(spark, data, "forecast_landing").select("filename")
     known = known.union(read_table(spark, data, "landing_parked").select("filename")).distinct()
-    standing = standing_uploads(as_uploads(read_table(spark, data, "stage_files")))
+    uploads = as_uploads(read_table(spark, data, "stage_files", spread=True))
+    missed = standing_uploads(uploads).join(known, "filename", "left_anti")
     landing = Warehouse(spark, warehouse).landing
-    landing.ingest(Changes(standing.join(known, "filename", "left_anti")))
+    landing.ingest(Changes(missed), lambda untried: attach_bodies(untried, uploads))
     return _landed(landing.documents(), "put_id")
 
 

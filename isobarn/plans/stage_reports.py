@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
 from isobarn.functions.times import seconds_between
+from isobarn.operators.joins import join_lookup
 from isobarn.operators.replies import FILE_PREFIX, FILE_SUFFIX
-from isobarn.operators.skew import join_lookup
 from isobarn.operators.uploads import check_files
 from isobarn.operators.versions import ACTIVE
 from isobarn.session import checkpointed

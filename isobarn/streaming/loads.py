@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
 from isobarn.functions.times import RUN_AFTER_LOAD, end_of_day
-from isobarn.operators.uploads import as_uploads, first_uploads
+from isobarn.operators.joins import fetch_by_id
+from isobarn.operators.uploads import as_uploads, attach_bodies, first_uploads
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import inserts, read_stream, read_table, table_path
 from isobarn.streaming.follow import CATCH_UP, Pace, follow
@@ -24,13 +25,11 @@ def auto_ingest_stream(
     landing = Warehouse(spark, warehouse).landing
 
     def ingest(notices: Changes) -> None:
-        # Upload ids grow with time, so the batch's range of ids lets the scan skip the rest of the stage.
-        lowest, highest = notices.rows.selectExpr("min(upload_id)", "max(upload_id)").first()
-        stage = as_uploads(read_table(spark, data, "stage_files")).where(f"upload_id BETWEEN {lowest}L AND {highest}L")
-        # Redeliveries are folded first, and bodies are joined last, to the chosen uploads only.
+        uploads = as_uploads(read_table(spark, data, "stage_files", spread=True))
+        # Redeliveries are folded before the join, however many one notice has.
         first_notices = notices.rows.groupBy("upload_id").agg(*exprs("min(sent_ts) AS arrived_ts"))
-        announced = first_uploads(first_notices.join(stage.select("upload_id", "filename"), "upload_id"))
-        landing.ingest(replace(notices, rows=announced), lambda chosen: _with_bodies(chosen, stage))
+        announced = first_uploads(fetch_by_id(uploads.select("upload_id", "filename"), first_notices, "upload_id"))
+        landing.ingest(replace(notices, rows=announced), lambda untried: attach_bodies(untried, uploads))
 
     notices = read_stream(spark, data, "file_notices", files_per_batch=pace.files_per_batch)
     created = notices.where("event_name = 'created' AND put_id IS NOT NULL")
@@ -88,11 +87,6 @@ def landing_to_history_stream(
     return store.history.rows()
 
 
-def _with_bodies(chosen: DataFrame, stage: DataFrame) -> DataFrame:
-    # Bodies compress so well that Spark would take them for the small side; the hint hashes the names instead.
-    return stage.select("upload_id", "body").join(chosen.hint("shuffle_hash"), "upload_id")
-
-
 def _inserted(spark: SparkSession, data: str, name: str, pace: Pace) -> DataFrame:
     # A table that is small now may not stay so while a stream keeps running.
     return inserts(read_stream(spark, data, name, files_per_batch=pace.files_per_batch, spread=not pace.every))

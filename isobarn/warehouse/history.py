@@ -21,7 +21,7 @@ from isobarn.operators.conform import (
     correct_numbers,
     with_real_time,
 )
-from isobarn.operators.skew import join_lookup
+from isobarn.operators.joins import join_lookup
 from isobarn.operators.versions import ACTIVE, STATE_COLUMNS
 from isobarn.schemas import FLAT, HISTORY, LOCATION, POINT, TIMESTAMP, VERSION
 from isobarn.session import checkpointed

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from isobarn.functions.times import timestamp, utc_now
-from isobarn.operators.uploads import split_documents
+from isobarn.operators.uploads import attach_bodies, first_uploads, split_documents
 from isobarn.schemas import LANDING, TIMESTAMP
 from isobarn.sources import stage
 from isobarn.sources.changes import Changes, appended_changes
@@ -34,17 +34,17 @@ class LandingLayer(Layer):
         return appended_changes(self.snapshot, "documents", DOCUMENTS, consumer.snapshot)
 
     @logged("ingest")
-    def ingest(self, uploads: Changes, fetch: Callable[[DataFrame], DataFrame] | None = None) -> Outcome:
-        """Load uploads (filename, upload_id, arrived_ts, body; one per name) whose names were never tried.
+    def ingest(self, uploads: Changes, fetch: Callable[[DataFrame], DataFrame]) -> Outcome:
+        """Load those of the uploads (filename, upload_id, arrived_ts; one per name) whose names were never tried.
 
-        `fetch` adds or unpacks the bodies. It sees only the untried uploads, so no work is spent on the others.
+        `fetch` adds the `body`. It sees only the untried uploads, so the bodies of the others are left alone.
         """
         if uploads.applied_in(self.snapshot):
             return Outcome.SKIPPED
         loaded_names = self.documents().where("doc_no = 1").select("filename")
         untried = uploads.rows.join(loaded_names.union(self.skipped().select("filename")), "filename", "left_anti")
         with step("load files"):
-            rows = split_documents(fetch(untried) if fetch else untried)
+            rows = split_documents(fetch(untried))
             written = self.snapshot.write_split(
                 rows.selectExpr("*", f"{timestamp(utc_now())} AS created_ts"),
                 "if(skip_reason IS NULL, 'documents', 'skipped')",
@@ -55,6 +55,10 @@ class LandingLayer(Layer):
         self._publish(tables, uploads.notes)
         return Outcome.DONE
 
+    def ingest_first_uploads(self, uploads: DataFrame) -> Outcome:
+        """Load the first upload of each untried name from a table of uploads with their bodies."""
+        return self.ingest(Changes(first_uploads(uploads)), lambda untried: attach_bodies(untried, uploads))
+
     def ingest_folder(self, folder: str, files: DataFrame | None = None) -> Outcome:
         """Load the untried files of a folder, compressed or not: all of them, or the uploads that `files` names."""
         if files is None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from isobarn.functions import exprs
 from isobarn.functions.times import start_of_hour, timestamp
 from isobarn.operators.conform import COMPLETE, VERDICT
-from isobarn.operators.skew import join_lookup
+from isobarn.operators.joins import join_lookup
 from isobarn.schemas import FLAT, LOCATION, TIMESTAMP
 from isobarn.sources.changes import Changes
 from isobarn.sources.snapshots import Part, labelled

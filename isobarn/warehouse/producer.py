@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
+from isobarn.operators.joins import fetch_by_id
 from isobarn.operators.replies import call_status, with_target_file, without_repeated_keys
 from isobarn.schemas import TIMESTAMP
 from isobarn.sources import stage
@@ -51,8 +52,8 @@ class Producer(Layer):
 
         The calls are logged last, so after a failure the same files are simply written again.
         """
-        unseen = responses.join(self.calls().select("call_id"), "call_id", "left_anti")
         with step("check replies"):
+            unseen = self._unseen(responses)
             written = self.snapshot.write_split(call_status(unseen), "status")
         if not written:
             return Outcome.SKIPPED
@@ -71,9 +72,15 @@ class Producer(Layer):
         self._publish({"calls": calls})
         return Outcome.DONE
 
+    def _unseen(self, responses: DataFrame) -> DataFrame:
+        if self.snapshot.version == 0:
+            return responses
+        call_ids = responses.select("call_id").join(self.calls(), "call_id", "left_anti")
+        return fetch_by_id(responses, call_ids, "call_id")
+
     def _store(self, responses: DataFrame, call_ids: DataFrame) -> None:
         with step("store files"):
-            chosen = with_target_file(responses.join(call_ids, "call_id", "left_semi"))
+            chosen = with_target_file(fetch_by_id(responses, call_ids, "call_id"))
             stage.write_files(chosen, self.stage_folder, without_repeated_keys)
 
 

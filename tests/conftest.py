@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from isobarn.operators.skew import BROADCAST_LIMIT_SETTING
+from isobarn.operators.joins import BROADCAST_LIMIT_SETTING
 from isobarn.session import session_builder
 from isobarn.warehouse import Warehouse
 from tests import awkward

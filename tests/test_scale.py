@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 
 from isobarn.operators.flatten import flatten
-from isobarn.operators.skew import join_lookup
+from isobarn.operators.joins import fetch_by_id, join_lookup
 from isobarn.operators.streaks import failure_streaks
 from isobarn.operators.uploads import split_documents
 from isobarn.plans import document_reports, flat_checks, forecasts, history_checks, stage_reports, task_reports
@@ -51,6 +51,21 @@ def test_a_large_lookup_spreads_hot_keys_over_partitions(spark, hot_rows):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_bodies_are_fetched_from_a_range_of_ids_without_a_shuffle(spark, sample_data):
+    files = read_table(spark, sample_data, "stage_files")
+    wanted = files.select("put_id").orderBy("put_id").limit(3)
+    fetched = fetch_by_id(files, wanted, "put_id")
+    plan = plan_of(fetched)
+    assert f"LessThanOrEqual(put_id,{max(values(wanted, 'put_id'))})" in plan
+    assert "hashpartitioning" not in plan
+    assert values(fetched, "put_id") == values(wanted, "put_id")
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_too_many_wanted_ids_are_not_broadcast(spark):
+    assert "Broadcast" not in plan_of(fetch_by_id(spark.range(10), spark.range(5), "id"))
+
+
 @pytest.mark.parametrize("slices", [1, 7, 60])
 def test_streaks_are_stitched_across_slices(spark, slices):
     chance = random.Random(slices)
