@@ -50,7 +50,8 @@ def flatten_wide(documents: DataFrame, extra_columns: Mapping[str, str], keep: S
     `extra_columns` maps further column names to hour keys. Keys that have no column at all go to
     `other_hour_fields`, a JSON object that is null when there are none.
     """
-    named = F.lit([*HOUR_FIELDS, *extra_columns.values()])
+    # Keys come from the data, so they are passed as literals and never spliced into SQL text.
+    named = F.concat(F.expr(f"array{HOUR_FIELDS}"), F.lit(list(extra_columns.values())))
     fields = F.col("all_fields")
     others = F.map_filter(fields, lambda key, _: ~F.array_contains(named, key))
     added = {name: F.try_element_at(fields, F.lit(key)).cast("string") for name, key in extra_columns.items()}

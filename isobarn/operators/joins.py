@@ -43,7 +43,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
 
 def fetch_by_id(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of `table` whose whole-number `key` is in `wanted`, with its other columns. The key is unique in both.
+    """Inner-join `table` with `wanted` on a whole-number `key` that is unique in both.
 
     This lets rows be chosen on their small columns and their bodies be touched last. Ids mostly grow with time, so
     the range of the wanted ids also lets the scan skip the table's older files.
@@ -76,7 +76,8 @@ def _size_bytes(lookup: DataFrame) -> str:
 def _ways_to_split(rows: DataFrame, key_hash: str) -> DataFrame:
     """hot_hash and ways for the keys above an even share: there are fewer of those than shuffle partitions."""
     spark = rows.sparkSession
-    share = max(1, math.ceil(rows.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    counts = rows.groupBy(F.expr(f"{key_hash} AS hot_hash")).count()
+    counts = checkpointed(rows.groupBy(F.expr(f"{key_hash} AS hot_hash")).count())
+    total = counts.selectExpr("coalesce(sum(count), 1)").first()[0]
+    share = math.ceil(total / int(spark.conf.get("spark.sql.shuffle.partitions")))
     hot = counts.where(f"count > {share}").selectExpr("hot_hash", f"CAST(ceil(count / {share}) AS INT) AS ways")
     return spark.createDataFrame(hot.toArrow())

@@ -10,6 +10,7 @@ from isobarn.functions.times import timestamp
 from isobarn.operators.conform import VERDICT
 from isobarn.schemas import LOCATION, POINT
 
+# How many load times `work_set` looks up in advance; the runs of any further ones are computed row by row.
 _LISTED_LOADS = 100
 
 
@@ -23,7 +24,7 @@ def work_set(new: DataFrame, parked: DataFrame, run_time: str) -> DataFrame | No
     loads = load_times.selectExpr("dw_createts", f"{run_time} AS run_ts").take(_LISTED_LOADS)
     if not loads:
         return None
-    # A schedule costs several time zone conversions. For the listed loads, nearly always all, a comparison does.
+    # A schedule would cost every row several time zone conversions; for the listed loads a comparison is enough.
     last_loads = {timestamp(run): timestamp(load) for load, run in loads}
     listed = " ".join(f"WHEN dw_createts <= {load} THEN {run}" for run, load in last_loads.items())
     return new.selectExpr("*", f"CASE {listed} ELSE {run_time} END AS run_ts", "true AS is_new").unionByName(

@@ -109,7 +109,8 @@ def rerun_queue_ledger(spark: SparkSession, data: Tables, warehouse: str | None
     tables = Warehouse(spark, warehouse).work
     work = runs.work_set(new, parked, HISTORY_SCHEDULE.next_due("dw_createts"))
     if work is None:
-        ledger = runs.ledger(new.selectExpr("*", "dw_createts AS run_ts", "true AS is_new"))
+        # Without new rows there is no run: the ledger is empty and the queue stays as it is.
+        ledger = tables.replace("ledger", runs.ledger(new.selectExpr("*", "dw_createts AS run_ts", "true AS is_new")))
     else:
         ledger = tables.replace("ledger", runs.ledger(work))
         blocked_from = ledger.where("run_state = 'FAILED'").selectExpr("min(run_ts)").first()[0]

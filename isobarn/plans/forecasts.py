@@ -59,7 +59,10 @@ def active_forecast_changes(spark: SparkSession, data: Tables, since: datetime =
 
 
 def location_version_timeline(spark: SparkSession, data: Tables) -> DataFrame:
-    """List each location's loads in order, with what each covered and how long it stood before the next."""
+    """List each location's loads in order, with what each covered and how long it stood before the next.
+
+    The window comes after the aggregate, so it holds one row per load however many rows a location has.
+    """
     in_load_order = "OVER (PARTITION BY country, region ORDER BY dw_create_ts)"
     return (
         read_table(spark, data, "forecast_history")
@@ -83,7 +86,11 @@ def location_version_timeline(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def forecast_revisions(spark: SparkSession, data: Tables) -> DataFrame:
-    """Show how the temperature forecast for the same point and hour moved from one load to the next."""
+    """Show how the temperature forecast for the same point and hour moved from one load to the next.
+
+    Of several values in one load, that of the greatest file name counts, then the warmest. The window thus holds one
+    row per load.
+    """
     in_load_order = f"OVER (PARTITION BY {', '.join(POINT_HOUR)} ORDER BY dw_create_ts)"
     return (
         read_table(spark, data, "forecast_history")
@@ -101,7 +108,10 @@ def forecast_revisions(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def daily_forecast_summary(spark: SparkSession, data: Tables) -> DataFrame:
-    """Roll the history up to one line per point and day, from the last forecast loaded for each hour."""
+    """Roll the history up to one line per point and day, from the last forecast loaded for each hour.
+
+    Ties within a load go to the greatest file name, then the greatest measures, so repeated rows change nothing.
+    """
     return (
         read_table(spark, data, "forecast_history")
         .groupBy(*POINT_HOUR, "forecast_date")
@@ -141,7 +151,10 @@ def astro_calendar(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def forecast_hours_in_utc(spark: SparkSession, data: Tables) -> DataFrame:
-    """Turn each forecast hour's wall-clock time into UTC by its own zone, and check the API's epoch against it."""
+    """Turn each forecast hour's wall-clock time into UTC by its own zone, and check the API's epoch against it.
+
+    `drift_seconds` is the epoch minus that instant. An unknown zone gives null for both, never an error.
+    """
     utc_time = to_utc(spark, "time", "timezone_id")
     return (
         read_table(spark, data, "forecast_history")
@@ -153,7 +166,10 @@ def forecast_hours_in_utc(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, data: Tables) -> DataFrame:
-    """Estimate each country's typical and extreme forecast temperature, wind and precipitation."""
+    """Estimate each country's typical and extreme forecast temperature, wind and precipitation.
+
+    The 1st, 50th, 95th and 99th percentiles come from mergeable summaries, so no country's values are sorted together.
+    """
     shares = ", ".join(str(percent / 100) for percent in _PERCENTS)
     profile = profile_columns(
         read_table(spark, data, "forecast_history"),

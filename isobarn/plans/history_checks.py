@@ -118,7 +118,10 @@ def stale_active_locations(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def late_file_takeovers(spark: SparkSession, data: Tables) -> DataFrame:
-    """Find loads in which late files replaced a forecast that had been fetched more recently."""
+    """Find loads in which late files replaced a forecast that had been fetched more recently.
+
+    A load's fetch time is its greatest readable localtime_epoch. The window holds one row per load of a location.
+    """
     in_load_order = "OVER (PARTITION BY country, region ORDER BY dw_create_ts)"
     return (
         read_table(spark, data, "forecast_history")

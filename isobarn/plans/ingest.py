@@ -26,7 +26,10 @@ def land_api_responses(spark: SparkSession, data: Tables, warehouse: str | None
 
 
 def producer_call_status(spark: SparkSession, data: Tables) -> DataFrame:
-    """Give every API call the producer's status, and flag successes that stored something other than a forecast."""
+    """Give every API call the producer's status, and flag successes that stored something other than a forecast.
+
+    A call succeeds, with status 200, if its body is JSON, whatever the HTTP status; any other gives 500.
+    """
     return call_status(read_table(spark, data, "api_responses")).drop("called_ts", "filename")
 
 

@@ -82,7 +82,10 @@ def overwritten_file_report(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def missing_daily_files(spark: SparkSession, data: Tables) -> DataFrame:
-    """Find the stretches of forecast dates for which a place has no file, between dates for which it has one."""
+    """Find the stretches of forecast dates for which a place has no file, between dates for which it has one.
+
+    Only names are read, and the window holds one row per date of a place.
+    """
     return (
         read_table(spark, data, "stage_files")
         .selectExpr(

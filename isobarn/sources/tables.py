@@ -74,9 +74,9 @@ def parked_flat_rows(spark: SparkSession, data: Tables) -> DataFrame:
     return read_table(spark, data, "flat_parked").drop("metadata_action")
 
 
-def waiting_flat_rows(spark: SparkSession, data: Tables, *, spread: bool = False) -> DataFrame:
+def waiting_flat_rows(spark: SparkSession, data: Tables) -> DataFrame:
     """Everything that the next history load would take: new rows and parked ones."""
-    return new_flat_rows(spark, data, spread=spread).unionByName(parked_flat_rows(spark, data))
+    return new_flat_rows(spark, data).unionByName(parked_flat_rows(spark, data))
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:

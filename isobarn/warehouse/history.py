@@ -7,9 +7,8 @@ last time any of its rows changed, which lets an undo or a late load leave older
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
-from isobarn.functions import exprs
 from isobarn.functions.times import HISTORY_SCHEDULE, DailySchedule, timestamp
 from isobarn.operators import runs, versions
 from isobarn.operators.conform import (
@@ -230,13 +229,15 @@ class HistoryLayer(QueuedLayer):
 
     def _write(self, rows: DataFrame, replacing: list[Part]) -> TableParts:
         """Write rows that take the place of all active rows and of some closed parts."""
-        seen = Observation()
-        last_change = exprs("CAST(max(greatest(dw_create_ts, dw_last_update_ts)) AS STRING) AS last_change")
-        written = self.snapshot.write_split(rows.observe(seen, *last_change), f"if({ACTIVE}, 'active', 'closed')")
+        written = self.snapshot.write_split(rows, f"if({ACTIVE}, 'active', 'closed')")
         kept = [part for part in self.snapshot.parts("closed") if part not in replacing]
-        closed = [Part(part.path, seen.get["last_change"]) for part in labelled(written, "closed")]
+        closed = [Part(part.path, self._last_change(part).isoformat()) for part in labelled(written, "closed")]
         return {"active": labelled(written, "active"), "closed": kept + closed}
 
+    def _last_change(self, part: Part) -> datetime:
+        rows = self.snapshot.read_parts([part], dict.fromkeys(("dw_create_ts", "dw_last_update_ts"), TIMESTAMP))
+        return rows.selectExpr("max(greatest(dw_create_ts, dw_last_update_ts))").first()[0]
+
     def _publish_run(self, tables: TableParts, changes: Changes, run_ts: datetime | None) -> None:
         latest = max(filter(None, (self.last_run, run_ts)), default=None)
         self._publish(tables, {**changes.notes, "last run": latest and latest.isoformat()})
