@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Fifty-column projections outgrow what the JVM will compile as one method; Spark then splits them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One pass through all layers generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -47,7 +47,7 @@ def appended_changes(source: Snapshot, table: str, schema: Schema, consumer: Sna
     """The committed rows of an append-only table that the consumer has not taken yet. Older parts are not read."""
     feed = f"table {table}"
     parts = source.parts(table)
-    return Changes(source.read_parts(parts[_position(consumer, feed) :], schema), feed, len(parts))
+    return Changes(source.read_parts(parts[_position(consumer, feed) :], schema), feed, len(parts), replayed=True)
 
 
 def _note(feed: str) -> str:

@@ -45,7 +45,8 @@ class HistoryLayer(QueuedLayer):
     def adopt(self, history_path: str, parked_path: str | None = None) -> None:
         """Let a new layer continue an existing history and rerun queue.
 
-        The files are read where they lie, never copied or changed, so they must stay there.
+        The files are read where they lie, never copied or changed, so they must stay there. Later loads may come late
+        among themselves, but should be newer than every change in the adopted history.
         """
         self._adopt({"active": history_path, "closed": history_path, "parked": parked_path})
 

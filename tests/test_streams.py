@@ -7,10 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from isobarn.operators import versions
 from isobarn.sources.snapshots import Snapshot
 from isobarn.streaming import loads, monitors
 from isobarn.streaming.follow import Pace
-from isobarn.warehouse import Warehouse
+from isobarn.warehouse import StepError, Warehouse
 from tests import awkward
 from tests.builders import add_file, document, flat_row, landed, write_tables
 from tests.compare import values
@@ -64,6 +65,17 @@ def test_batch_boundaries_and_crashes_do_not_change_the_result(spark, tmp_path,
     assert sorted(warehouse.glob("*/versions/*.json")) == commits
 
 
+def test_the_chain_resumes_after_a_failure_in_its_second_hop(spark, awkward_data, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    job = loads.landing_to_history_stream
+    with monkeypatch.context() as patch, pytest.raises(StepError, match="^load table: made-up failure"):
+        patch.setattr(versions, "apply_loads", fail)
+        job(spark, awkward_data, str(tmp_path))
+    assert_matches_sql(job(spark, awkward_data, str(tmp_path)), job, awkward_data)
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="file_notices"):
         monitors.stream_file_arrivals(spark, str(tmp_path))
