@@ -1,7 +1,13 @@
-"""Strict JSON checks and schema-free access to parsed documents (VARIANT values)."""
+"""Strict JSON checks and schema-free access to parsed documents (VARIANT values).
+
+Taking part of a variant as a variant copies that part, so the helpers take a path and, where it helps, a target type.
+"""
 
 from collections.abc import Iterable
 
+UNREAD = "STRUCT< >"
+"""The type for values that are only counted: it reads nothing of them. The space keeps it from lexing as `<>`."""
+
 _NO_EXTENSIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -15,10 +21,12 @@ def _sealed(text: str) -> str:
 
 
 def parse_exact(text: str) -> str:
-    """The text as a variant if it is exactly one JSON value and repeats no key within an object, else null."""
+    """A variant with the text's value at the path `$[0]`.
+
+    It is null unless the text is exactly one JSON value and repeats no key within an object.
+    """
     intact = f"try_variant_get(pair, '$[1]', 'BIGINT') = xxhash64({text})"
-    unsealed = f"CASE WHEN {intact} THEN {at('pair', '$[0]')} END"
-    return f"transform(array(try_parse_json({_sealed(text)})), pair -> {unsealed})[0]"
+    return f"get(filter(array(try_parse_json({_sealed(text)})), pair -> {intact}), 0)"
 
 
 def is_json(text: str) -> str:
@@ -52,30 +60,38 @@ def at(value: str, path: str) -> str:
     return f"try_variant_get({value}, '{path}')"
 
 
-def members(value: str, path: str = "$") -> str:
-    """The elements of the array or the values of the object at a path; anything else has none."""
-    elements = f"try_variant_get({value}, '{path}', 'ARRAY<VARIANT>')"
-    return f"coalesce({elements}, map_values({entries(value, path)}), array())"
+def read_as(value: str, path: str, kind: str) -> str:
+    """The value at a path as a Spark type. Whatever does not fit the type, at any depth, is null."""
+    return f"try_variant_get({value}, '{path}', '{kind}')"
+
+
+def members(value: str, path: str = "$", kind: str = "VARIANT") -> str:
+    """The elements of the array or the values of the object at a path, read as `kind`; anything else has none."""
+    return f"coalesce({read_as(value, path, f'ARRAY<{kind}>')}, map_values({entries(value, path, kind)}), array())"
+
+
+def member_count(value: str) -> str:
+    """The number of `members`."""
+    return f"size({members(value, kind=UNREAD)})"
 
 
-def entries(value: str, path: str = "$") -> str:
-    """The object at a path as a map of variants; null for anything else."""
-    return f"try_variant_get({value}, '{path}', 'MAP<STRING, VARIANT>')"
+def entries(value: str, path: str = "$", kind: str = "VARIANT") -> str:
+    """The object at a path as a map; null for anything else."""
+    return read_as(value, path, f"MAP<STRING, {kind}>")
 
 
-def text_fields(value: str, path: str, keys: Iterable[str]) -> str:
-    """A struct with the named keys of the object at a path, each as text.
+def text_struct(keys: Iterable[str]) -> str:
+    """The type that reads the named keys of an object as text.
 
     Strings stay as they are, numbers lose trailing fractional zeros, booleans and nested values give JSON text, and a
     missing key or a JSON null gives null.
     """
-    fields = ", ".join(f"{key}: STRING" for key in keys)
-    return f"try_variant_get({value}, '{path}', 'STRUCT<{fields}>')"
+    return "STRUCT<{}>".format(", ".join(f"{key}: STRING" for key in keys))
 
 
-def is_object(value: str) -> str:
-    """Whether the variant is a JSON object. Never null."""
-    return f"(try_variant_get({value}, '$', 'STRUCT<>') IS NOT NULL)"
+def is_object(value: str, path: str = "$") -> str:
+    """Whether a JSON object is at the path. Never null."""
+    return f"({read_as(value, path, UNREAD)} IS NOT NULL)"
 
 
 def as_string(value: str) -> str:

@@ -11,18 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from isobarn.functions.json import at, entries, members, parse, parse_for_text, text_fields
+from isobarn.functions.json import UNREAD, at, entries, members, parse, parse_for_text, read_as, text_struct
 from isobarn.schemas import ASTRO_FIELDS, HOUR_FIELDS, LOCATION_FIELDS, SOURCE_NAME
 
 Pairing = Literal["document", "day"]
 
-DAYS = members("document", "$.forecast.forecastday")
+DAYS_PATH = "$.forecast.forecastday"
 HAS_LOCATION = f"{at('document', '$.location')} IS NOT NULL"
 
+# The flat columns that come before the hour's own.
+_LEADING_COLUMNS = (
+    "filename",
+    f"'{SOURCE_NAME}' AS source",
+    *(f"place.{key} AS {name}" for name, key in LOCATION_FIELDS.items()),
+    "astro.*",
+)
 
-def hours_of(days: str) -> str:
-    """SQL for the hours of all the days, as one array."""
-    return f"flatten(transform({days}, one_day -> {members('one_day', '$.hour')}))"
+
+def forecast_days(hour_type: str, astro_type: str = UNREAD) -> str:
+    """SQL for the days of `document`, each with `astro` and the array `hours`, read as the given types.
+
+    Days and hours are the elements of an array or, rarely, the values of an object.
+    """
+    listed = members("document", DAYS_PATH, f"STRUCT<astro: {astro_type}, hour: ARRAY<{hour_type}>>")
+    keyed = members("document", DAYS_PATH, f"STRUCT<hour: MAP<STRING, {hour_type}>>")
+    day = "named_struct('astro', listed.astro, 'hours', coalesce(listed.hour, map_values(keyed.hour), array()))"
+    return f"zip_with({listed}, {keyed}, (listed, keyed) -> {day})"
+
+
+def forecast_hours(hour_type: str) -> str:
+    """SQL for the hours of all days of `document`, as one array."""
+    return f"flatten({forecast_days(hour_type)}.hours)"
 
 
 def parse_documents(documents: DataFrame, *, for_text: bool = False) -> DataFrame:
@@ -41,7 +60,8 @@ def flatten(documents: DataFrame, pairing: Pairing = "document", keep: Sequence[
     `pairing` says which astronomy an hour gets. With "document" it is paired with that of every day of its document,
     so two days of 24 hours give 96 rows; that is how the flat table is defined. With "day" it gets its own day's.
     """
-    return _hour_rows(documents, pairing, keep).drop("hour_value")
+    rows = _hour_rows(documents, pairing, text_struct(HOUR_FIELDS), keep)
+    return rows.selectExpr(*_LEADING_COLUMNS, "one_hour.*", *keep)
 
 
 def flatten_wide(documents: DataFrame, extra_columns: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
@@ -56,8 +76,9 @@ def flatten_wide(documents: DataFrame, extra_columns: Mapping[str, str], keep: S
     others = F.map_filter(fields, lambda key, _: ~F.array_contains(named, key))
     added = {name: F.try_element_at(fields, F.lit(key)).cast("string") for name, key in extra_columns.items()}
     return (
-        _hour_rows(documents, "document", keep)
-        .selectExpr("* EXCEPT (hour_value)", f"{entries('hour_value')} AS all_fields")
+        _hour_rows(documents, "document", "VARIANT", keep)
+        .selectExpr("*", f"{read_as('one_hour', '$', text_struct(HOUR_FIELDS))} AS measures")
+        .selectExpr(*_LEADING_COLUMNS, "measures.*", *keep, f"{entries('one_hour')} AS all_fields")
         .withColumns({**added, "other_hour_fields": F.nullif(F.to_json(others), F.lit("{}"))})
         .drop("all_fields")
     )
@@ -65,40 +86,27 @@ def flatten_wide(documents: DataFrame, extra_columns: Mapping[str, str], keep: S
 
 def hour_keys(documents: DataFrame) -> DataFrame:
     """Every `key` that the hours of flattenable documents use, with the number of `documents` that use it."""
-    keys_of_hour = f"coalesce(map_keys({entries('one_hour')}), array())"
-    keys = f"array_distinct(flatten(transform({hours_of(DAYS)}, one_hour -> {keys_of_hour})))"
+    hours = forecast_hours(f"MAP<STRING, {UNREAD}>")
+    keys = f"array_distinct(flatten(transform({hours}, one_hour -> coalesce(map_keys(one_hour), array()))))"
     used = parse_documents(documents).where(HAS_LOCATION).selectExpr(f"explode({keys}) AS key")
     return used.groupBy("key").agg(F.expr("count(*) AS documents"))
 
 
-def _hour_rows(documents: DataFrame, pairing: Pairing, keep: Sequence[str]) -> DataFrame:
-    """The flat columns, the kept columns and `hour_value`, the whole hour as a variant."""
+def _hour_rows(documents: DataFrame, pairing: Pairing, hour_type: str, keep: Sequence[str]) -> DataFrame:
+    """filename, the kept columns, the structs `place` and `astro`, and `one_hour`, for every flat row."""
     if pairing not in ("document", "day"):
         raise ValueError(f"pairing must be 'document' or 'day', not {pairing!r}")
     carried = ("filename", *keep)
-    hours = "all_hours" if pairing == "document" else members("day_value", "$.hour")
+    paired = "all_hours" if pairing == "document" else "one_day.hours"
     return (
         parse_documents(documents, for_text=True)
         .where(HAS_LOCATION)
         .selectExpr(
             *carried,
-            f"{text_fields('document', '$.location', LOCATION_FIELDS.values())} AS place",
-            f"{DAYS} AS all_days",
-        )
-        .selectExpr(*carried, "place", "all_days", f"{hours_of('all_days')} AS all_hours")
-        .selectExpr(*carried, "place", "all_hours", "explode_outer(all_days) AS day_value")
-        .selectExpr(
-            *carried, "place", f"{text_fields('day_value', '$.astro', ASTRO_FIELDS)} AS astro", f"{hours} AS paired"
-        )
-        .selectExpr(*carried, "place", "astro", "explode_outer(paired) AS hour_value")
-        .selectExpr("*", f"{text_fields('hour_value', '$', HOUR_FIELDS)} AS measures")
-        .selectExpr(
-            "filename",
-            f"'{SOURCE_NAME}' AS source",
-            *(f"place.{key} AS {name}" for name, key in LOCATION_FIELDS.items()),
-            "astro.*",
-            "measures.*",
-            *keep,
-            "hour_value",
+            f"{read_as('document', '$.location', text_struct(LOCATION_FIELDS.values()))} AS place",
+            f"{forecast_days(hour_type, text_struct(ASTRO_FIELDS))} AS all_days",
         )
+        .selectExpr("*", "flatten(all_days.hours) AS all_hours")
+        .selectExpr(*carried, "place", "all_hours", "explode_outer(all_days) AS one_day")
+        .selectExpr(*carried, "place", "one_day.astro", f"explode_outer({paired}) AS one_hour")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from isobarn.functions import exprs
 from isobarn.functions.json import as_number, as_string, at
-from isobarn.operators.flatten import DAYS, hours_of, parse_documents
+from isobarn.operators.flatten import forecast_hours, parse_documents
 
 _POINT = ("country", "region", "lat", "lon")
 _HOUR_SECONDS = 3600
@@ -53,9 +53,10 @@ def _events(documents: DataFrame) -> DataFrame:
     observation = f"""named_struct('hour_start', CAST(NULL AS DOUBLE),
         'epoch', {number("document", "$.current.last_updated_epoch")},
         'temp_c', {number("document", "$.current.temp_c")})"""
+    hours = forecast_hours("STRUCT<time_epoch: VARIANT, temp_c: VARIANT>")
     forecasts = f"""filter(
-        transform({hours_of(DAYS)}, one_hour -> named_struct('hour_start', {number("one_hour", "$.time_epoch")},
-            'epoch', fetched, 'temp_c', {number("one_hour", "$.temp_c")})),
+        transform({hours}, one_hour -> named_struct('hour_start', {as_number("one_hour.time_epoch")},
+            'epoch', fetched, 'temp_c', {as_number("one_hour.temp_c")})),
         event -> event.hour_start IS NOT NULL)"""
     return (
         parse_documents(documents)

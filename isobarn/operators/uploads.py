@@ -45,11 +45,11 @@ def check_files(files: DataFrame) -> DataFrame:
     * 'partly_valid': some lines, `good_lines` of them, are sound objects;
     * 'invalid'.
     """
-    fetch_time = as_string(at("parsed", "$.location.localtime"))
+    fetch_time = as_string(at("parsed", "$[0].location.localtime"))
 
     def record(text: str) -> str:
         described = f"""named_struct('text', {text}, 'sound', parsed IS NOT NULL,
-            'is_object', {is_object("parsed")}, 'local_time', {fetch_time})"""
+            'is_object', {is_object("parsed", "$[0]")}, 'local_time', {fetch_time})"""
         return f"transform(array({parse_exact(text)}), parsed -> {described})[0]"
 
     by_line = f"transform({filled_lines('utf8')}, single -> {record('single')})"

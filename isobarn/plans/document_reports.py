@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
-from isobarn.functions.json import as_string, at, entries, is_object, json_type, members
+from isobarn.functions.json import UNREAD, as_string, entries, is_object, json_type, member_count, members
 from isobarn.operators.census import path_census
-from isobarn.operators.flatten import DAYS, HAS_LOCATION, hours_of, parse_documents
+from isobarn.operators.flatten import DAYS_PATH, HAS_LOCATION, forecast_days, parse_documents
 from isobarn.operators.scoring import forecast_errors
 from isobarn.sources.tables import Tables, landed_documents
 
@@ -16,7 +16,7 @@ def document_sections(spark: SparkSession, data: Tables) -> DataFrame:
         parse_documents(landed_documents(spark, data))
         .selectExpr("filename", "created_ts", f"explode({entries('document')}) AS (section, content)")
         .where("section != 'current'")
-        .selectExpr("*", f"size({members('content')}) AS members", "to_json(content) AS value_json")
+        .selectExpr("*", f"{member_count('content')} AS members", "to_json(content) AS value_json")
         .selectExpr(
             "filename", "created_ts", "section", f"{json_type('value_json')} AS json_type", "members", "value_json"
         )
@@ -25,18 +25,17 @@ def document_sections(spark: SparkSession, data: Tables) -> DataFrame:
 
 def tagged_day_payloads(spark: SparkSession, data: Tables) -> DataFrame:
     """Turn each forecast day into two rows of one shape: its astronomy, tagged 'astro', and its hours, 'hourly'."""
-    payloads = f"stack(2, 'astro', {at('day_value', '$.astro')}, 'hourly', {at('day_value', '$.hour')})"
+    days = members("document", DAYS_PATH, "STRUCT<date: VARIANT, astro: VARIANT, hour: VARIANT>")
+    payloads = "stack(2, 'astro', one_day.astro, 'hourly', one_day.hour) AS (tag, payload)"
     return (
         parse_documents(landed_documents(spark, data))
-        .selectExpr("filename", f"explode({DAYS}) AS day_value")
-        .selectExpr(
-            "filename", f"{as_string(at('day_value', '$.date'))} AS day_date", f"{payloads} AS (tag, payload)"
-        )
+        .selectExpr("filename", f"explode({days}) AS one_day")
+        .selectExpr("filename", f"{as_string('one_day.date')} AS day_date", payloads)
         .selectExpr(
             "filename",
             "day_date",
             "tag",
-            f"size({members('payload')}) AS members",
+            f"{member_count('payload')} AS members",
             "if(is_variant_null(payload), NULL, to_json(payload)) AS payload_json",
         )
     )
@@ -54,13 +53,13 @@ def document_shape_audit(spark: SparkSession, data: Tables) -> DataFrame:
     END"""
     return (
         parse_documents(landed_documents(spark, data))
-        .selectExpr("*", f"{DAYS} AS all_days")
+        .selectExpr("*", f"{forecast_days(UNREAD)} AS all_days")
         .selectExpr(
             "CAST(created_ts AS DATE) AS load_date",
             f"{is_object('document')} AS is_object",
             f"{HAS_LOCATION} AS has_location",
             "CAST(size(all_days) AS BIGINT) AS day_count",
-            f"size({hours_of('all_days')}) AS hour_count",
+            "size(flatten(all_days.hours)) AS hour_count",
         )
         .groupBy(*exprs("load_date", f"{shape} AS shape"))
         .agg(
