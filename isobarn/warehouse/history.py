@@ -2,7 +2,7 @@
 
 Active and closed rows are kept apart. A load rewrites the active rows and appends those it closes, so its cost follows
 the size of the batch and of the present forecast, not the length of the history. Each closed part is labelled with the
-last time any of its rows changed, which lets an undo or a late load leave older parts unread.
+last time any of its rows changed, which lets an undo, a repair or a late load leave older parts as they are.
 """
 
 from datetime import datetime, timedelta
@@ -187,8 +187,7 @@ class HistoryLayer(QueuedLayer):
     @logged("history_undo")
     def undo(self, cut: datetime) -> Outcome:
         """Take back everything that was added or closed at or after the cut."""
-        closed = self.snapshot.parts("closed")
-        touched = [part for part in closed if part.label is None or _changed_since(part, cut)]
+        touched = self._closed_since(cut)
         with step("undo loads"):
             tables = self._write(versions.undo_since(self._with_closed(touched), cut), replacing=touched)
         self._publish(tables)
@@ -197,14 +196,16 @@ class HistoryLayer(QueuedLayer):
     @logged("history_repair")
     def repair(self) -> Outcome:
         """Set every row's end dates and flags from the order of its location's loads; see `last_repair`."""
-        history = self.rows()
         with step("check versions"):
-            stored = checkpointed(versions.stored_states(history))
-            report = [self.snapshot.write(versions.right_states(stored))]
-        with step("repair versions"):
-            repaired = versions.repair(history, self.snapshot.read_parts(report, REPAIRS))
-            tables = self._write(repaired, replacing=self.snapshot.parts("closed"))
-        self._publish({**tables, "last repair": report})
+            stored = checkpointed(versions.stored_states(self.rows()))
+            tables = {"last repair": [self.snapshot.write(versions.right_states(stored))]}
+            states = self.snapshot.read_parts(tables["last repair"], REPAIRS)
+            first_fault = states.where("repaired_rows > 0").selectExpr("min(dw_create_ts)").first()[0]
+        if first_fault is not None:
+            touched = self._closed_since(first_fault)
+            with step("repair versions"):
+                tables.update(self._write(versions.repair(self._with_closed(touched), states), replacing=touched))
+        self._publish(tables)
         return Outcome.DONE
 
     def _merge(self, typed: DataFrame, loaded: DataFrame, first_run: datetime) -> TableParts:
@@ -213,14 +214,18 @@ class HistoryLayer(QueuedLayer):
             standing, opened, touched = self.active(), versions.open_versions(typed), []
             if self.last_run is not None and first_run <= self.last_run:
                 # Late rows: wind the history back to their run, and merge what was added since along with them.
-                closed = self.snapshot.parts("closed")
-                touched = [part for part in closed if part.label is not None and _changed_since(part, first_run)]
+                touched = [part for part in self._closed_since(first_run) if part.label is not None]
                 recent = self._with_closed(touched)
                 again = versions.added_since(recent, first_run)
                 standing, opened = versions.undo_since(recent, first_run), opened.unionByName(again)
                 loaded = loaded.unionByName(again.select(*VERSION)).distinct()
             return self._write(versions.apply_loads(standing, opened, loaded), replacing=touched)
 
+    def _closed_since(self, moment: datetime) -> list[Part]:
+        """The closed parts that may hold rows added or closed since the moment. An adopted one has no label to tell."""
+        closed = self.snapshot.parts("closed")
+        return [part for part in closed if part.label is None or datetime.fromisoformat(part.label) >= moment]
+
     def _with_closed(self, parts: list[Part]) -> DataFrame:
         """The active rows and those of some closed parts."""
         if parts == self.snapshot.parts("active"):
@@ -253,7 +258,3 @@ def _check(work: DataFrame) -> tuple[DataFrame, runs.Findings]:
 
 def _loaded_versions(tally: DataFrame) -> DataFrame:
     return tally.where("verdict = 'loadable'").selectExpr(*LOCATION, "run_ts AS dw_create_ts")
-
-
-def _changed_since(part: Part, moment: datetime) -> bool:
-    return datetime.fromisoformat(part.label) >= moment

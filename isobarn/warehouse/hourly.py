@@ -69,7 +69,7 @@ class ChangedHoursLayer(Layer):
 
 
 def _split_weeks(parts: list[Part], batch: DataFrame) -> tuple[list[Part], list[Part]]:
-    """The parts in whose week the batch has no hour, and the others."""
+    """The parts in whose week the batch has no hour, and the others. Only the list of weeks leaves the executors."""
     weeks = {row[0] for row in batch.selectExpr(_WEEK).distinct().collect()} if parts else set()
     return [part for part in parts if part.label not in weeks], [part for part in parts if part.label in weeks]
 

@@ -207,3 +207,11 @@ def test_a_repair_changes_only_state_columns_and_leaves_nothing_to_repair(spark,
     assert set(values(history_checks.history_integrity_audit(spark, store.tables()), "bad_rows")) == {0}
     original = read_table(spark, awkward_data, "forecast_history")
     assert_same_rows(store.history.rows().drop(*STATE_COLUMNS), original.drop(*STATE_COLUMNS))
+
+
+def test_a_sound_history_is_not_rewritten_by_a_repair(spark, store):
+    store.history.load(batch(spark, on(10), on(11)))
+    before = sorted(store.history.rows().inputFiles())
+    store.history.repair()
+    assert sorted(store.history.rows().inputFiles()) == before
+    assert values(store.history.last_repair(), "version_rows", "repaired_rows") == [(1, 0), (1, 0)]
