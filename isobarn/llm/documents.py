@@ -4,11 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+TEXT = "coalesce(make_valid_utf8(text), '') AS text"
+
+
+def spaced(text: str) -> str:
+    """SQL for the text with all white space but line feeds made a space."""
+    for blank in (r"\t", r"\u000b", r"\u000c", r"\r"):
+        text = f"replace({text}, '{blank}', ' ')"
+    return text
+
+
+def words_of(line: str) -> str:
+    """SQL for the words of a `spaced` line. Splitting at one character costs a third of matching `WORD`."""
+    return f"array_remove(split({line}, ' '), '')"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """doc_id and text alone. A null text is empty, and bytes that are no UTF-8 become replacement characters."""
-    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(make_valid_utf8(text), '') AS text")
+    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", TEXT)
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -24,6 +37,12 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return ranked.groupBy(key).agg(F.max_by("row", "rank").alias("row")).select("row.*")
 
 
+def quality_labels(labels: DataFrame) -> DataFrame:
+    """doc_id and `good` for each id with a `quality` of 0 or 1. Where its labels disagree, it is not good."""
+    given = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    return given.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+
+
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose doc_id is among the chosen ones, with all their columns."""
     return docs.join(chosen.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs["*"])

@@ -5,17 +5,20 @@ token within a short prefix of each. That holds for any order, so it is used twi
 which needs no counts, to set aside the lines that match nothing; then in the order of rarity, to pair the rest.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobarn.functions import exprs
-from isobarn.llm.documents import WORD, one_per_id
+from isobarn.llm.documents import WORD, one_per_id, spaced, words_of
 from isobarn.llm.scratch import Scratch
 from isobarn.session import checkpointed
 
-_LINES = r"split(text, r'\n')"
+# Up to 1,000, Spark cuts a ranking short in every task before it shuffles, so no task gets a whole long list.
+_DEPTHS = (0, 2, 8, 32, 128, 512)
 
 
 def dedup_lines(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -35,15 +38,17 @@ def dedup_lines(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8)
 def without_repeated_lines(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents, with all their columns, after `dedup_lines`. Those that lose all their words are dropped."""
     cleaned = _cleaned(one_per_id(docs), _Join(shingle_words, threshold))
-    left = cleaned.where(f"size(removed_lines) = 0 OR text RLIKE r'{WORD}'")
-    return left.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
+    # Exploding the one-element array keeps the optimizer from rebuilding each text again for the filter.
+    row = F.explode(F.array(F.col("original").withField("text", F.col("text")))).alias("row")
+    stays = f"size(removed_lines) = 0 OR row.text RLIKE r'{WORD}'"
+    return cleaned.select("removed_lines", row).where(stays).select("row.*")
 
 
 def _cleaned(docs: DataFrame, join: "_Join") -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
-        repeats = checkpointed(_by_document(join.repeated_lines(docs.select("doc_id", "text"), scratch)))
+        repeats = checkpointed(scratch.keep(_by_document(join.repeated_lines(docs.select("doc_id", "text"), scratch))))
     rows = docs.select("doc_id", F.struct("*").alias("original")).join(repeats.hint("shuffle_hash"), "doc_id", "left")
-    split = rows.selectExpr("*", "original.text").selectExpr("*", f"{_LINES} AS lines")
+    split = rows.selectExpr("*", "original.text").selectExpr("*", f"{_lines('text')} AS lines")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), line_numbers), line_no -> lines[line_no])"
     return split.selectExpr(
         "doc_id",
@@ -54,13 +59,17 @@ def _cleaned(docs: DataFrame, join: "_Join") -> DataFrame:
     )
 
 
+def _lines(text: str) -> str:
+    return rf"split({text}, '\n')"
+
+
 def _by_document(lines: DataFrame) -> DataFrame:
     places = lines.select("place.*").repartition("doc_id")
     return places.groupBy("doc_id").agg(*exprs("sort_array(collect_list(line_no)) AS line_numbers"))
 
 
 class _Join:
-    """The steps of the join. A line is known by its `place`: a struct of doc_id and line_no, which sorts as lines do."""
+    """The steps of the join. A line is known by its `place`, a struct of doc_id and line_no that sorts as lines do."""
 
     def __init__(self, shingle_words: int, threshold: float):
         if shingle_words < 1 or not 0 < threshold <= 1:
@@ -73,35 +82,64 @@ class _Join:
         lines = scratch.keep(self._sketches(docs))
         earliest = lines.groupBy("digest").agg(*exprs("min(place) AS first", "count(*) AS copies")).where("copies > 1")
         marked = lines.join(scratch.keep(earliest).hint("shuffle_hash"), "digest", "left")
-        copies = marked.where("place > first").select("place")
-        distinct = marked.where("first IS NULL OR place = first").select("place", "prefix")
+        copies, distinct = marked.where("place > first"), marked.where("first IS NULL OR place = first")
 
-        suspects = scratch.keep(self._fetch(docs, scratch.keep(_by_document(_sharing_a_prefix_token(distinct)))))
-        entries = scratch.keep(self._rarest_tokens(suspects))
+        suspects = scratch.keep(self._fetch(docs, scratch.keep(_by_document(self._not_ruled_out(distinct)))))
+        repeats = copies.select("place")
+        for matched in self._near_copies(suspects, scratch):
+            repeats = repeats.union(matched)
+        return repeats
 
-        # One match is enough, and near copies nearly always find it in the first line that holds their token. Only
-        # the lines that do not are paired with the other holders, so a large group is never paired within itself.
-        firsts = entries.groupBy("token").agg(*exprs("min(struct(place, size, remaining)) AS first"))
-        matched = scratch.keep(self._matches(entries, firsts.select("token", "first.*"), suspects))
-        others = self._matches(entries.join(matched, "place", "left_anti"), entries, suspects)
-        return copies.union(matched).union(others)
+    def _near_copies(self, suspects: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+        """The places of the suspects that match an earlier one, round by round.
+
+        One match is enough, and in a large group most lines find it among the first few that hold their tokens. So
+        lines go down the lists in growing steps and stop at a match; once few are left, those take all the rest.
+        """
+        index = probes = scratch.keep(self._rarest_tokens(suspects))
+        ranked = index.selectExpr("*", "row_number() OVER (PARTITION BY token ORDER BY place) AS depth")
+        lengths, entries = scratch.keep(index.groupBy("token").count()), index.count()
+        for reached, depth in pairwise(_DEPTHS):
+            if probes.join(lengths, "token").selectExpr("coalesce(sum(count), 0)").first()[0] <= 4 * entries:
+                break
+            stretch = ranked.where(f"depth > {reached} AND depth <= {depth}")
+            matched = scratch.keep(self._matches(probes, stretch, suspects))
+            probes = scratch.keep(probes.join(matched, "place", "left_anti"))
+            yield matched
+        yield self._matches(probes, index, suspects)
 
     def _sketches(self, docs: DataFrame) -> DataFrame:
-        """place, a digest of the words and the prefix in hash order of every line that has words."""
-        lines = docs.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)").where(f"line RLIKE r'{WORD}'")
-        hashed = self._with_tokens(lines.selectExpr("struct(doc_id, line_no) AS place", "line"))
-        prefix = f"slice(sort_array(tokens), 1, {self._prefix_size('size(tokens)')})"
-        return hashed.selectExpr("place", "unhex(md5(line)) AS digest", f"{prefix} AS prefix")
+        """place, digest, size and the start of the tokens in hash order, for every line that has words.
+
+        The start is a little longer than the prefix, so that a stock phrase in it does not make a line a suspect.
+        """
+        lines = docs.selectExpr("doc_id", f"posexplode({_lines(spaced('text'))}) AS (line_no, line)")
+        hashed = self._with_tokens(lines.where("trim(line) != ''")).selectExpr("*", "size(tokens) AS size")
+        start = f"slice(sort_array(tokens), 1, CAST({self._prefix_size()} * 11L DIV 10 + 1 AS INT)) AS start"
+        return hashed.selectExpr("place", "unhex(md5(line)) AS digest", "size", start)
+
+    def _not_ruled_out(self, lines: DataFrame) -> DataFrame:
+        """The places of the lines that share as many tokens of their start with other starts as a match would.
+
+        Similar lines share one token of their prefixes, and one more for each that both starts go beyond those.
+        """
+        entries = lines.selectExpr("place", "size", "explode(start) AS token")
+        shared = entries.groupBy("token").count().where("count > 1")
+        hits = entries.join(shared.hint("shuffle_hash"), "token", "left_semi").groupBy("place", "size").count()
+        smallest_match = f"(size - {self._prefix_size()} + 1)"
+        needed = f"least({smallest_match}, {self._prefix_size(smallest_match)} DIV 10 + 2)"
+        return hits.where(f"count >= {needed}").select("place")
 
     def _fetch(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
         """place, line and tokens of the wanted lines."""
-        split = docs.join(wanted.hint("shuffle_hash"), "doc_id").selectExpr("*", f"explode(array({_LINES})) AS lines")
+        # Exploding the one-element array keeps the optimizer from copying the split into the lambda.
+        lines = f"explode(array({_lines(spaced('text'))})) AS lines"
+        split = docs.join(wanted.hint("shuffle_hash"), "doc_id").selectExpr("doc_id", "line_numbers", lines)
         picked = "inline(transform(line_numbers, line_no -> named_struct('line_no', line_no, 'line', lines[line_no])))"
-        lines = split.selectExpr("doc_id", picked).selectExpr("struct(doc_id, line_no) AS place", "line")
-        return self._with_tokens(lines)
+        return self._with_tokens(split.selectExpr("doc_id", picked))
 
     def _rarest_tokens(self, suspects: DataFrame) -> DataFrame:
-        """Each line's prefix in the order of rarity: token, place, size and the tokens `remaining` from this one on.
+        """Each line's prefix in the order of rarity: token, place, size, the tokens `remaining` and the `previous`.
 
         Tokens of a single line come first and can match nothing, so they only take up their places.
         """
@@ -109,47 +147,45 @@ class _Join:
         counts = held.groupBy("token").count().where("count > 1")
         counted = held.join(counts.hint("shuffle_hash"), "token").repartition("place").groupBy("place", "size")
         ordered = counted.agg(*exprs("sort_array(collect_list(struct(count, token))).token AS shared"))
-        prefix = f"slice(shared, 1, greatest({self._prefix_size('size')} - size + size(shared), 0))"
-        entries = ordered.selectExpr("place", "size", "size(shared) AS shared", f"posexplode({prefix}) AS (step, token)")
-        return entries.selectExpr("token", "place", "size", "shared - step AS remaining")
+        prefix = f"posexplode(slice(shared, 1, greatest({self._prefix_size()} - size + size(shared), 0)))"
+        entries = ordered.selectExpr("*", f"{prefix} AS (step, token)")
+        previous = "get(shared, step - 1) AS previous"
+        return entries.selectExpr("token", "place", "size", "size(shared) - step AS remaining", previous)
 
     def _matches(self, probes: DataFrame, index: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The places of the probing lines that are similar to an earlier line of the index."""
-        index = index.selectExpr("token", "place AS other", "size AS other_size", "remaining AS other_remaining")
+        """The places of the probing lines that are similar, word for word, to an earlier line of the index."""
+        renamed = (f"{name} AS other_{name}" for name in ("size", "remaining", "previous"))
+        index = index.selectExpr("token", "place AS other", *renamed)
         by_length = f"least(size, other_size) * {self._below}L >= greatest(size, other_size) * {self._above}L"
-        # At the first token that two lines share, no more can follow than remain in either.
-        by_position = self._similar("least(remaining, other_remaining)")
+        # Two lines need only meet at the first token that they share; no more can follow it than remain in either.
+        enough = self._similar("least(remaining, other_remaining)")
+        by_position = f"(previous = other_previous) IS NOT TRUE AND {enough}"
         met = probes.join(index, "token").where(f"other < place AND {by_length} AND {by_position}")
         pairs = met.select("place", "other", "size", "other_size").distinct()
 
-        texts = pairs.join(suspects.selectExpr("place AS other", "line AS other_line"), "other")
-        texts = _with_words(_with_words(texts.join(suspects.select("place", "line"), "place")), "other_")
-        spelled = (self._shingles(words, "concat_ws(' ', {})") for words in ("words", "other_words"))
-        verdict = self._similar(f"size(array_intersect({', '.join(spelled)}))")
-        return texts.where(verdict).select("place").distinct()
+        whole = pairs.join(suspects.toDF("other", "other_line", "other_tokens"), "other").join(suspects, "place")
+        spelled = ", ".join(self._shingles(line, "concat_ws(' ', first, second)") for line in ("line", "other_line"))
+        by_hash, by_word = (self._similar(f"size(array_intersect({two}))") for two in ("tokens, other_tokens", spelled))
+        return whole.where(f"{by_hash} AND {by_word}").select("place").distinct()
 
     def _with_tokens(self, lines: DataFrame) -> DataFrame:
-        tokens = f"array_distinct({self._shingles('words', 'xxhash64({})')}) AS tokens"
-        return _with_words(lines).selectExpr("place", "line", tokens)
-
-    def _shingles(self, words: str, form: str) -> str:
-        shingle = form.format(f"slice({words}, start, {self._width})")
-        return f"transform(sequence(1, greatest(size({words}) - {self._width - 1}, 1)), start -> {shingle})"
-
-    def _prefix_size(self, size: str) -> str:
+        tokens = f"array_distinct({self._shingles('line', 'xxhash64(first, second)')}) AS tokens"
+        return lines.selectExpr("struct(doc_id, line_no) AS place", "line", tokens)
+
+    def _shingles(self, line: str, combined: str) -> str:
+        """A line's shingles, each `combined` from a first and a second that are half as long and may overlap."""
+        filled = f"if(size(runs) < {self._width}, concat(runs, array_repeat('', {self._width} - size(runs))), runs)"
+        shingles, covered = f"transform(array({words_of(line)}), runs -> {filled})[0]", 1
+        while covered < self._width:
+            step = min(covered, self._width - covered)
+            pairs = f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (first, second) -> {combined})"
+            shingles = f"transform(array({shingles}), runs -> slice({pairs}, 1, greatest(size(runs) - {step}, 1)))[0]"
+            covered += step
+        return shingles
+
+    def _prefix_size(self, size: str = "size") -> str:
         """One more than the tokens that a similar line can lack."""
         return f"CAST({size} * {self._below - self._above}L DIV {self._below} + 1 AS INT)"
 
     def _similar(self, overlap: str) -> str:
         return f"{overlap} * {self._above + self._below}L >= (size + other_size) * {self._above}L"
-
-
-def _with_words(lines: DataFrame, side: str = "") -> DataFrame:
-    # Exploding the one-element array keeps the optimizer from copying the split into a lambda, once for each word.
-    return lines.selectExpr("*", f"explode(array(regexp_extract_all({side}line, r'{WORD}', 0))) AS {side}words")
-
-
-def _sharing_a_prefix_token(lines: DataFrame) -> DataFrame:
-    entries = lines.selectExpr("place", "explode(prefix) AS token")
-    shared = entries.groupBy("token").count().where("count > 1")
-    return entries.join(shared.hint("shuffle_hash"), "token", "left_semi").select("place").distinct()

@@ -85,14 +85,15 @@ class PieceModel:
         """The sentencepiece library's processor for the same vocabulary."""
         return SentencePieceProcessor(model_proto=self._content)
 
-    def encode(self, texts: pa.Array, *, ends: bool = True, check: SentencePieceProcessor | None = None) -> pa.Array:
-        """The ids of each text (null: empty), between the begin and the end id if `ends` says so.
+    def encode(self, texts: pa.Array, *, whole: bool = True, check: SentencePieceProcessor | None = None) -> pa.Array:
+        """The ids of each text (null: empty), between the begin and the end id.
 
-        With `check`, the ids of every distinct word are compared with that library's.
+        Texts that are not `whole` but parts of a longer one get neither those two nor the leading space. With `check`,
+        the ids of every distinct word of whole texts are compared with that library's.
         """
         texts = pc.replace_substring(texts.fill_null(""), _SPACE_MARK, " ")
         data, bounds = flat_bytes(texts)
-        if self._dummy_prefix:
+        if whole and self._dummy_prefix:
             filled = np.diff(bounds) > 0
             data, bounds = np.insert(data, bounds[:-1][filled], 0x20), bounds + bounds_of(filled)
         opens = np.zeros(len(data) + 1, bool)
@@ -107,7 +108,7 @@ class PieceModel:
             self._compare_words(spellings, word_ids, check)
         in_order = word_ids.take(words.indices)
         ids, id_bounds = in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[word_bounds.searchsorted(bounds)]
-        if ends:
+        if whole:
             ids = np.insert(ids, np.repeat(id_bounds, 2)[1:-1], np.tile([self.begin_id, self.end_id], len(texts)))
             id_bounds = id_bounds + 2 * np.arange(len(id_bounds))
         return list_array(ids, id_bounds)

@@ -5,12 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from isobarn.llm.jaccard import similarity_groups
 from isobarn.llm.lines import dedup_lines
 from isobarn.llm.mixing import Recipe, plan_mix
+from isobarn.llm.neighbours import nearest_neighbours
 from isobarn.llm.pieces import encode_pieces
+from isobarn.llm.pii import PiiModel
+from isobarn.llm.pii_candidates import BASE_KINDS, KINDS
+from isobarn.llm.pii_examples import made_up_annotations
+from isobarn.llm.quality_model import QualityModel
+from isobarn.llm.quality_rules import judge_documents
 from isobarn.llm.repeats import remove_repeats
 from isobarn.sources.folders import literal_path
 from isobarn.sources.tables import table_path
 
 MIX = Recipe(weights=(3, 1, 2), total=1.5, most_epochs=2)
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 
 
 def read_corpus_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -34,12 +41,25 @@ def near_copy_groups(spark: SparkSession, data: str) -> DataFrame:
     return similarity_groups(read_corpus_table(spark, data, "documents"))
 
 
+def embedding_neighbours(spark: SparkSession, data: str) -> DataFrame:
+    """For every twentieth vector, find the 20 others with the largest inner product."""
+    vectors = read_corpus_table(spark, data, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """Say how many words `MIX` takes of each document."""
     planned = plan_mix(read_corpus_table(spark, data, "documents"), MIX)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
+    """Judge every document by the base rules and by cutoffs that are certified per language on the labels."""
+    judged = judge_documents(read_corpus_table(spark, data, "documents"), read_corpus_table(spark, data, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
+
+
 def repeat_removal(spark: SparkSession, data: str) -> DataFrame:
     """Remove all 100-byte strings that occurred before, and give what each document lost and a digest of the rest."""
     return remove_repeats(read_corpus_table(spark, data, "documents")).selectExpr(
@@ -51,6 +71,27 @@ def repeat_removal(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data: str) -> DataFrame:
+    """Give each document's personal data as kind:start:end, with the counts and a digest of the certain spans."""
+    found = PiiModel.fit(made_up_annotations(spark)).find(read_corpus_table(spark, data, "documents"))
+
+    def listed(spans: str) -> str:
+        text = "concat_ws(':', span.kind, span.start, span.end) AS text"
+        keyed = f"transform({spans}, span -> struct(array_position(array{KINDS}, span.kind), span.start, {text}))"
+        return f"concat_ws(',', sort_array({keyed}).text)"
+
+    counts = (f"bigint(size(filter(spans, span -> span.base AND span.kind = '{k}'))) AS n_{k}" for k in BASE_KINDS)
+    digest = f"sha2({listed('filter(spans, one -> one.base)')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
+
+
 def line_removal(spark: SparkSession, data: str) -> DataFrame:
     """Give every document without the lines that nearly repeat an earlier line."""
     return dedup_lines(read_corpus_table(spark, data, "documents"))
+
+
+def quality_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Score every document with a classifier that has not seen the labels of the `HELD_OUT` third."""
+    docs = read_corpus_table(spark, data, "documents")
+    model = QualityModel.fit(docs, read_corpus_table(spark, data, "labels").where(f"NOT ({HELD_OUT})"))
+    return model.score(docs).selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")

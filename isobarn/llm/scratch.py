@@ -32,15 +32,20 @@ class Scratch:
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Write the rows as Parquet and read them back.
-
-        Nothing needs the shuffle files behind a written table, so they are released at once: a job then takes the disk
-        of its largest phase, not of all phases together.
-        """
-        path = f"{self._folder}/{next(self._numbers)}"
-        with _releasing_shuffles(self._spark):
-            rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(literal_path(path))
+        """The rows, `stored` in this folder."""
+        return stored(rows, f"{self._folder}/{next(self._numbers)}")
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as Parquet to a new folder and read them back.
+
+    Nothing needs the shuffle files behind a written table, so they are released at once: a job then takes the disk of
+    its largest phase, not of all phases together.
+    """
+    spark = rows.sparkSession
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 @contextmanager
