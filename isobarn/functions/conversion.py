@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from isobarn.schemas import DECIMAL, TIMESTAMP
 
-# The exponent is held to three digits: rescaling a value such as 1e-999999999 would stall the task that meets it.
-_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+0*\d{1,3})?+ *+\z"
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _PLAIN_NUMBER = r"-?+\d{1,9}+(?:\.\d++)?+"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d?:\d\d\z"
 _CLOCK = r"\A(?:0[1-9]|1[0-2]):[0-5]\d [AP]M\z"
@@ -14,7 +13,18 @@ _EPOCH = r"\A\d{1,12}\z"
 
 def to_decimal(text: str) -> str:
     """Decimal text (sign, exponent and outer spaces allowed), rounded half away from zero; null if it doesn't fit."""
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS {DECIMAL}) END"
+    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN {checked_decimal(text)} END"
+
+
+def checked_decimal(text: str) -> str:
+    """`to_decimal` for text that is known to be a number.
+
+    Rescaling a value such as 1e-999999999 would stall the task, so the magnitude of one with an exponent is first read
+    as a double: what is zero or tiny gives 0.00, and what is huge null.
+    """
+    plain, size = f"NOT (contains({text}, 'e') OR contains({text}, 'E'))", f"abs(try_cast({text} AS DOUBLE))"
+    moderate = f"CASE WHEN {plain} THEN {text} WHEN {size} < 1e-3 THEN '0' WHEN {size} < 1e11 THEN {text} END"
+    return f"try_cast({moderate} AS {DECIMAL})"
 
 
 def all_decimals(texts: Sequence[str]) -> str:

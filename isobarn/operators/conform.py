@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from isobarn.functions.conversion import all_decimals, to_decimal, to_time
-from isobarn.schemas import DECIMAL, FORECAST, NUMBER_COLUMNS, REQUIRED_COLUMNS, TIMESTAMP
+from isobarn.functions.conversion import all_decimals, checked_decimal, to_decimal, to_time
+from isobarn.schemas import FORECAST, NUMBER_COLUMNS, REQUIRED_COLUMNS, TIMESTAMP
 
 COMPLETE = "({})".format(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
 """The row has every required column. Empty text counts as present."""
@@ -31,7 +31,7 @@ NO_VALUE_TEXTS: Corrections = dict.fromkeys(("", "--", "N/A", "NaN"))
 
 def convert_checked(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The typed forecast columns, dw_source_create_nm and `keep`, for rows already known to be loadable."""
-    typed = {name: f"CAST({name} AS {DECIMAL})" for name in NUMBER_COLUMNS}
+    typed = {name: checked_decimal(name) for name in NUMBER_COLUMNS}
     timed = rows.selectExpr("* EXCEPT (time)", f"CAST(time AS {TIMESTAMP}) AS time")
     return timed.selectExpr(*_forecast_columns(typed), *keep)
 

@@ -19,7 +19,7 @@ _BAND = f"CAST(least(greatest(ceil((double(temp_c) - {_COLDEST}) / {_BAND_DEGREE
 # Scaled to similar sizes, so that one ridge penalty suits them all.
 _FEATURES = ("1D", "double(temp_c) / 10", "double(humidity) / 50", "sqrt(wind_kph) / 3", "double(wind_kph) / 10")
 
-# No weather feels this far from its temperature: larger gaps are sentinels and teach nothing.
+# No weather feels this far from its temperature: a larger gap is clipped, and its row counts the less the larger it is.
 _WIDEST_GAP = 40
 # The weight of a row in the next band; it lets sparse and empty bands lean on their neighbours.
 _NEIGHBOUR_WEIGHT = 0.01
@@ -40,11 +40,12 @@ class FeelsLikeModel:
         """
         width = len(_FEATURES)
         terms = [f"x{index}" for index in range(width)]
-        products = ", ".join(f"sum({left} * {right})" for left in terms for right in (*terms, "gap"))
+        products = ", ".join(f"sum(trust * {left} * {right})" for left in terms for right in (*terms, _clipped("gap")))
         named = (f"{feature} AS {term}" for feature, term in zip(_FEATURES, terms, strict=True))
         per_band = (
             rows.selectExpr(f"{_BAND} AS band", "double(feelslike_c) - double(temp_c) AS gap", *named)
-            .where(f"abs(gap) <= {_WIDEST_GAP}")
+            .where("gap IS NOT NULL")
+            .selectExpr("*", f"pow({_WIDEST_GAP} / greatest(abs(gap), {_WIDEST_GAP}), 4) AS trust")
             .groupBy("band")
             .agg(*exprs(f"array({products}) AS sums"))
             .collect()
@@ -65,5 +66,9 @@ class FeelsLikeModel:
             f"array({', '.join(f'{weight!r}D' for weight in weights)})[band] * {feature}"
             for feature, weights in by_feature
         )
-        predicted = f"double(temp_c) + least(greatest({gap}, -{_WIDEST_GAP}), {_WIDEST_GAP}) AS predicted_c"
+        predicted = f"double(temp_c) + {_clipped(gap)} AS predicted_c"
         return rows.selectExpr("*", f"{_BAND} AS band").selectExpr("* EXCEPT (band)", predicted)
+
+
+def _clipped(gap: str) -> str:
+    return f"least(greatest({gap}, -{_WIDEST_GAP}), {_WIDEST_GAP})"
