@@ -33,6 +33,6 @@ def stream_validation_counts(
 ) -> DataFrame:
     """Route the flat changes into loadable, incomplete and unconvertible rows, and return the counts per load."""
     monitor = Warehouse(spark, warehouse).validation
-    changes = read_stream(spark, data, "forecast_flat", files_per_batch=pace.files_per_batch, spread=True)
+    changes = read_stream(spark, data, "forecast_flat", files_per_batch=pace.files_per_batch, spread=not pace.every)
     follow(changes, "forecast_flat", monitor, monitor.update, pace)
     return monitor.counts()
