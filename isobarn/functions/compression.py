@@ -1,35 +1,56 @@
-"""Unpacking one file, whatever it was compressed with."""
+"""Unpacking one file as a stream, whatever it was compressed with."""
 
 import bz2
+import gzip
+import io
 import zlib
+from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
-# A file becomes one value of one row. One that unpacks to more is set aside, so that it cannot stop the job.
-LARGEST_FILE_BYTES = 1 << 30
+_CHUNK_BYTES = 1 << 20
 
-# The leading bytes of each format.
-_DECOMPRESSORS = {
-    b"\x1f\x8b": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
-    b"BZh": bz2.BZ2Decompressor,
-}
 
+class DamagedError(ValueError):
+    """The file does not unpack to its very end."""
 
-def unpack(data: bytes, largest: int = LARGEST_FILE_BYTES) -> bytes | None:
-    """The content of a gzip, bzip2 or plain file; None unless it unpacks to its very end within `largest` bytes.
+
+def unpacked_chunks(file: BinaryIO) -> Iterator[bytes]:
+    """The content of a seekable gzip, bzip2 or plain file, as its leading bytes show, a megabyte at a time.
 
     Concatenated members form one content. Zero bytes after a member are block padding.
     """
-    start = next((start for magic, start in _DECOMPRESSORS.items() if data.startswith(magic)), None)
-    if start is None:
-        return data
-    content = bytearray()
-    while data:
-        member = start()
+    start = file.read(3)
+    file.seek(0)
+    if start == b"BZh":
+        yield from _bzip2_chunks(file)
+        return
+    content = gzip.GzipFile(fileobj=file, mode="rb") if start.startswith(b"\x1f\x8b") else file
+    try:
+        yield from iter(partial(content.read, _CHUNK_BYTES), b"")
+    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+        raise DamagedError(error) from error
+
+
+def unpack(data: bytes) -> bytes | None:
+    """The whole of `unpacked_chunks`; None if the file is damaged."""
+    try:
+        return b"".join(unpacked_chunks(io.BytesIO(data)))
+    except DamagedError:
+        return None
+
+
+def _bzip2_chunks(file: BinaryIO) -> Iterator[bytes]:
+    """Unlike `bz2.open`, this does not overlook junk after the last member."""
+    member, packed = None, b""
+    while (member and not member.needs_input) or (packed := packed or file.read(_CHUNK_BYTES)):
+        if member is None and not (packed := packed.lstrip(b"\0")):
+            continue
+        member = member or bz2.BZ2Decompressor()
         try:
-            content += member.decompress(data, largest + 1 - len(content))
-        except (OSError, zlib.error):
-            return None
-        if not member.eof or len(content) > largest:
-            return None
-        data = member.unused_data.lstrip(b"\0")
-    return bytes(content)
+            yield member.decompress(packed, _CHUNK_BYTES)
+        except OSError as error:
+            raise DamagedError(error) from error
+        member, packed = (None, member.unused_data) if member.eof else (member, b"")
+    if member:
+        raise DamagedError("the last member is cut off")

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 UNREAD = "STRUCT< >"
 """The type for values that are only counted: it reads nothing of them. The space keeps it from lexing as `<>`."""
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DECIMAL_DIGITS = 38
 _NO_EXTENSIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -43,11 +45,29 @@ def parse(text: str) -> str:
 def parse_for_text(text: str) -> str:
     """Like `parse`, for documents whose numbers will be shown as text.
 
-    A number written with an exponent is held as a double and would show as '1000.0'. The rare documents that may have
-    one are printed and parsed again, which makes it a decimal that shows as '1000'.
+    A number written with an exponent is held as a double and would show as '1.0E7'. In the rare documents that may have
+    one, those are first written out, which makes them decimals. Strings are left alone.
     """
-    reparsed = parse(f"to_json({parse(text)})")
-    return f"coalesce(CASE WHEN {text} RLIKE '[0-9][eE][-+0-9]' THEN {reparsed} END, {parse(text)})"
+    tokens = rf"""regexp_extract_all({text}, r'{_STRING}|\d[\d.]*+(?:[eE][+-]?\d++)?|[^"\d]++', 0)"""
+    rewritten = rf"transform({tokens}, token -> if(token RLIKE r'\A[\d.]++[eE]', {_written_out('token')}, token))"
+    return parse(f"if({text} RLIKE '[0-9][eE][-+0-9]', concat_ws('', {rewritten}), {text})")
+
+
+def _written_out(number: str) -> str:
+    """An unsigned number without its exponent, unless no decimal could hold it."""
+    whole, fraction, exponent = (rf"regexp_extract({number}, r'(\d+)\.?(\d*)[eE](.+)', {n})" for n in (1, 2, 3))
+    zeros = f"'{'0' * _DECIMAL_DIGITS}'"
+    point = f"{_DECIMAL_DIGITS + 1} + length({whole}) + int({exponent})"
+    moved = f"overlay(concat({zeros}, {whole}, {fraction}, {zeros}) PLACING '.' FROM {point} FOR 0)"
+    trimmed = rf"regexp_replace({moved}, r'\A0+(?=\d)|\.?0*+\z', '')"
+    return rf"""CASE WHEN {number} RLIKE r'\A[0.]++[eE]' THEN '0'
+        WHEN abs(double({exponent})) <= {_DECIMAL_DIGITS} THEN {trimmed} ELSE {number} END"""
+
+
+def may_exceed_parser(text: str) -> str:
+    """Whether Spark's parser may have refused the text for its size, its depth or the length of a number or key."""
+    long_token = r'\d{300}|(?<!\\)"(?:[^"\\]|\\.){10000,}+"\s*+:'
+    return f"(octet_length({text}) > 4000000 OR regexp_count({text}, r'[\\[{{]') > 990 OR {text} RLIKE r'{long_token}')"
 
 
 def filled_lines(text: str) -> str:
@@ -109,3 +129,9 @@ def json_type(text: str) -> str:
     return f"""CASE substring({text}, 1, 1)
         WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
+
+
+def variant_type(value: str) -> str:
+    """`json_type` of a variant; null for a null, which is no value at all."""
+    other = json_type(f"to_json({value})")
+    return f"CASE WHEN {is_object(value)} THEN 'object' WHEN {value} IS NOT NULL THEN {other} END"

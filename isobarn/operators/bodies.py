@@ -1,39 +1,126 @@
 """Fetching and unpacking file bodies inside tasks, which Spark's built-in functions cannot do."""
 
+import io
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain, islice
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from isobarn.functions.compression import unpack
+from isobarn.functions.compression import DamagedError, unpacked_chunks
+from isobarn.functions.large_json import check_lines
 
+PIECE_BYTES = 8 << 20
 _BATCH_BYTES = 16 << 20
+# A row of Spark ends at 2 GiB, and that of a file holds its text twice.
+_LARGEST_VALUE_BYTES = 1_000 << 20
 
+_PIECE_TYPES = pa.schema({"body": pa.binary(), "docs_before": pa.int32(), "problem": pa.string()})
 
-def with_body(files: DataFrame, source: str, produce: Callable[[list], Iterable[bytes | None]]) -> DataFrame:
-    """Set the binary column `body` to what `produce` yields for the values of the column `source`, one for one.
+
+class Piece(NamedTuple):
+    """A file's unpacked content, or some of its lines and the number of documents before them, or why there is none."""
+
+    body: bytes | None
+    docs_before: int = 0
+    problem: str | None = None
+
+
+def pieces_of(open_file: Callable[[], BinaryIO]) -> Iterable[Piece]:
+    """A file as one piece or, if it is large and has a document on every line, as many.
+
+    One bad line condemns a file, so a large one is read twice: to check it, and lazily to hand it out.
+    """
+
+    def stretches() -> Iterator[bytes]:
+        with open_file() as file:
+            yield from _cut_between_lines(unpacked_chunks(file))
+
+    try:
+        first_reading = stretches()
+        if len(start := list(islice(first_reading, 2))) < 2:
+            return [Piece(b"".join(start))]
+        docs_before = [0]
+        for stretch in chain(start, first_reading):
+            records = list(check_lines(stretch.decode()))
+            if not all(record.sound for record in records):
+                # After a line that is a value of its own, the file cannot be one value either.
+                return [Piece(None, problem="partly_valid") if docs_before[-1] else Piece(_joined(stretches()))]
+            docs_before.append(docs_before[-1] + len(records))
+    except FileNotFoundError:
+        return [Piece(None, problem="absent")]
+    except DamagedError:
+        return [Piece(None, problem="damaged")]
+    except UnicodeDecodeError:
+        return [Piece(None, problem="not_utf8")]
+    except OverflowError:
+        return [Piece(None, problem="too_large")]
+    pieces = map(Piece, stretches(), docs_before)
+    return (piece for piece in pieces if piece.body.strip(b" \t\r\n")) if docs_before[-1] else [Piece(b"")]
+
+
+def with_pieces(files: DataFrame, source: str, produce: Callable[[list], Iterable[Iterable[Piece]]]) -> DataFrame:
+    """Each row once for every piece that `produce` yields for its value of `source`, with the piece's fields.
 
     A body can be far larger than the name or archive it comes from, so results leave the task in batches cut by
     bytes, not by rows.
     """
-    kept = [column for column in files.schema if column.name != "body"]
-    kept_names = [column.name for column in kept]
+    kept = files.drop("body").schema
 
-    def add_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies, size = [], 0
-            for done, body in enumerate(produce(batch.column(source).to_pylist()), start=1):
-                bodies.append(body)
-                size += len(body or b"")
-                if size >= _BATCH_BYTES or done == batch.num_rows:
-                    rows = batch.select(kept_names).slice(done - len(bodies), len(bodies))
-                    yield rows.append_column("body", pa.array(bodies, pa.binary()))
-                    bodies, size = [], 0
+            produced = enumerate(produce(batch.column(source).to_pylist()))
+            for some in _by_bytes((row, piece) for row, pieces in produced for piece in pieces):
+                rows = batch.select(kept.names).take([row for row, _ in some])
+                added = pa.RecordBatch.from_pylist([piece._asdict() for _, piece in some], _PIECE_TYPES)
+                yield pa.record_batch(rows.columns + added.columns, names=kept.names + _PIECE_TYPES.names)
 
-    return files.mapInArrow(add_bodies, StructType([*kept, StructField("body", BinaryType())]))
+    return files.mapInArrow(add_pieces, StructType([*kept, *from_arrow_schema(_PIECE_TYPES)]))
 
 
 def unpack_bodies(files: DataFrame) -> DataFrame:
-    """Decompress each `body` as its leading bytes show; a damaged one becomes null."""
-    return with_body(files, "body", lambda bodies: map(unpack, bodies))
+    """Replace each `body` by its pieces, decompressed as its leading bytes show."""
+    return with_pieces(files, "body", lambda bodies: (pieces_of(partial(io.BytesIO, body)) for body in bodies))
+
+
+def _cut_between_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    held = bytearray()
+    for chunk in chunks:
+        searched = len(held)
+        held += chunk
+        while cut := held.find(b"\n", max(searched, PIECE_BYTES)) + 1:
+            yield bytes(held[:cut])
+            del held[:cut]
+            searched = 0
+        _require_holdable(held)
+    if held:
+        yield bytes(held)
+
+
+def _joined(stretches: Iterable[bytes]) -> bytes:
+    held = bytearray()
+    for stretch in stretches:
+        held += stretch
+        _require_holdable(held)
+    return bytes(held)
+
+
+def _require_holdable(value: bytearray) -> None:
+    if len(value) > _LARGEST_VALUE_BYTES:
+        raise OverflowError("one document is larger than a row can be")
+
+
+def _by_bytes(pieces: Iterable[tuple[int, Piece]]) -> Iterator[list[tuple[int, Piece]]]:
+    held, size = [], 0
+    for row, piece in pieces:
+        held.append((row, piece))
+        size += len(piece.body or b"")
+        if size >= _BATCH_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from isobarn.functions import exprs
+from isobarn.operators.stored_documents import as_text
 
 _JSON_TYPES = {
     str: "string",
@@ -47,7 +48,8 @@ def path_census(documents: DataFrame) -> DataFrame:
     Spark SQL would need one pass per level of nesting, so the walk through a document is a Python helper. It hands
     back one row per document and path, which Spark sums up before the shuffle.
     """
-    leaves = documents.where("src_json IS NOT NULL").select("src_json", "created_ts").mapInArrow(_leaf_rows, _LEAVES)
+    texts = as_text(documents).where("src_json IS NOT NULL").select("src_json", "created_ts")
+    leaves = texts.mapInArrow(_leaf_rows, _LEAVES)
     return leaves.groupBy("path", "json_type").agg(
         *exprs(
             "sum(occurrences) AS occurrences",

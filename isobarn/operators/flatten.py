@@ -7,11 +7,13 @@ per document, and no join or shuffle.
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from isobarn.functions.json import UNREAD, at, entries, members, parse, parse_for_text, read_as, text_struct
+from isobarn.functions.large_json import within_limits
+from isobarn.operators.stored_documents import holds_variants
 from isobarn.schemas import ASTRO_FIELDS, HOUR_FIELDS, LOCATION_FIELDS, SOURCE_NAME
 
 Pairing = Literal["document", "day"]
@@ -45,12 +47,23 @@ def forecast_hours(hour_type: str) -> str:
 
 
 def parse_documents(documents: DataFrame, *, for_text: bool = False) -> DataFrame:
-    """Replace `src_json`, JSON text or a variant, by the variant `document`."""
-    if isinstance(documents.schema["src_json"].dataType, VariantType):
-        return documents.withColumnRenamed("src_json", "document")
+    """Replace `src_json`, text or variant, by the variant `document` and, where that fails, the text `unparsed`."""
+    if holds_variants(documents):
+        kept_text = "src_text" if "src_text" in documents.columns else "CAST(NULL AS STRING)"
+        return documents.withColumnRenamed("src_json", "document").selectExpr("*", f"{kept_text} AS unparsed")
     parsed = parse_for_text("src_json") if for_text else parse("src_json")
     # Exploding a one-element array keeps the optimizer from copying the parse into later filters.
-    return documents.selectExpr("* EXCEPT (src_json)", f"explode(array({parsed})) AS document")
+    rows = documents.selectExpr("*", f"explode(array({parsed})) AS document")
+    return rows.selectExpr("* EXCEPT (src_json)", "if(document IS NULL, src_json, NULL) AS unparsed")
+
+
+def parsable(rows: DataFrame) -> DataFrame:
+    """Replace `unparsed` by a `src_json` without the parts that are too deep or long for Spark's parser."""
+
+    def reduced(texts: pd.Series) -> pd.Series:
+        return texts.map(within_limits)
+
+    return rows.withColumn("src_json", F.pandas_udf(reduced, "STRING")("unparsed")).drop("unparsed")
 
 
 def flatten(documents: DataFrame, pairing: Pairing = "document", keep: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +72,8 @@ def flatten(documents: DataFrame, pairing: Pairing = "document", keep: Sequence[
     Only objects with a `location` key give rows; one without days or hours gives a row in which that side is null.
     `pairing` says which astronomy an hour gets. With "document" it is paired with that of every day of its document,
     so two days of 24 hours give 96 rows; that is how the flat table is defined. With "day" it gets its own day's.
+
+    If `keep` names `unparsed`, a document that Spark cannot parse gives one row too, with its text in that column.
     """
     rows = _hour_rows(documents, pairing, text_struct(HOUR_FIELDS), keep)
     return rows.selectExpr(*_LEADING_COLUMNS, "one_hour.*", *keep)
@@ -100,7 +115,7 @@ def _hour_rows(documents: DataFrame, pairing: Pairing, hour_type: str, keep: Seq
     paired = "all_hours" if pairing == "document" else "one_day.hours"
     return (
         parse_documents(documents, for_text=True)
-        .where(HAS_LOCATION)
+        .where(f"{HAS_LOCATION} OR unparsed IS NOT NULL" if "unparsed" in keep else HAS_LOCATION)
         .selectExpr(
             *carried,
             f"{read_as('document', '$.location', text_struct(LOCATION_FIELDS.values()))} AS place",

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobarn.functions import exprs
 from isobarn.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.isobarn.broadcastLimitBytes"
@@ -19,6 +20,8 @@ _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _ROW_BYTES = 48
 _COLUMN_BYTES = 24
 
+_ID_RANGES = 32
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `lookup`, which has one row per key, onto `rows`. Null keys match each other.
@@ -46,12 +49,27 @@ def fetch_by_id(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Inner-join `table` with `wanted` on a whole-number `key` that is unique in both.
 
     This lets rows be chosen on their small columns and their bodies be touched last. Ids mostly grow with time, so
-    the range of the wanted ids also lets the scan skip the table's older files.
+    the ranges of the wanted ids also let the scan skip the table's other files, even if a few ids come late.
     """
     wanted = checkpointed(wanted)
-    size, lowest, highest = wanted.selectExpr(_size_bytes(wanted), f"min({key})", f"max({key})").first()
-    nearby = table.where("false" if lowest is None else f"{key} >= {lowest}L AND {key} <= {highest}L")
-    return nearby.join(wanted.hint("broadcast" if size <= _broadcast_limit(table) else "shuffle_hash"), key)
+    ends = exprs(f"min({key})", f"max({key})")
+    size, count, lowest, highest = wanted.agg(*exprs(_size_bytes(wanted), "count(*)"), *ends).first()
+    spans = [] if lowest is None else [(lowest, highest)]
+    if spans and highest - lowest > _ID_RANGES * count:
+        cell = f"{key} DIV {(highest - lowest) // _ID_RANGES}L AS cell"
+        spans = wanted.groupBy(F.expr(cell)).agg(*ends).drop("cell").collect()
+    nearby = table.where(" OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in spans) or "false")
+    return nearby.join(wanted.hint(_strategy(size, table)), key)
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among those of `wanted`, which is read twice."""
+    keys = wanted.select(key)
+    return rows.join(keys.hint(_strategy(keys.selectExpr(_size_bytes(keys)).first()[0], rows)), key, "left_semi")
+
+
+def _strategy(size: int, rows: DataFrame) -> str:
+    return "broadcast" if size <= _broadcast_limit(rows) else "shuffle_hash"
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

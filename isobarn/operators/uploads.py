@@ -1,11 +1,20 @@
 """From uploaded files to documents: which upload of a name counts, and whether its text is sound."""
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from isobarn.functions import exprs
-from isobarn.functions.json import as_string, at, filled_lines, is_object, parse_exact
+from isobarn.functions.json import as_string, at, filled_lines, is_object, may_exceed_parser, parse_exact
+from isobarn.functions.large_json import check_lines, check_record
 from isobarn.operators.joins import fetch_by_id
 
+UNCHECKED = "unchecked"
+
+# The columns of a file that came in pieces, with their values for one that did not.
+_WHOLE_FILE = {"docs_before": "0", "problem": "CAST(NULL AS STRING)"}
+_RECORDS = "ARRAY<STRUCT<text: STRING, sound: BOOLEAN, is_object: BOOLEAN, local_time: STRING>>"
+
 
 def as_uploads(files: DataFrame, upload_id: str = "put_id") -> DataFrame:
     """Staged files under the column names that the ingest uses: filename, upload_id, arrived_ts and body."""
@@ -33,58 +42,76 @@ def attach_bodies(chosen: DataFrame, uploads: DataFrame) -> DataFrame:
     return fetch_by_id(uploads.drop("arrived_ts"), chosen.select("upload_id", "arrived_ts"), "upload_id")
 
 
-def check_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, *, unlimited: bool = False) -> DataFrame:
     """Parse each `body`, text or bytes, once, and add `records`, `good_lines` and `skip_reason`.
 
     A body must be one JSON value or one per non-blank line, with no key repeated within an object. `records` has the
     text and fetch time (location.localtime) of each. One bad record condemns the file; `skip_reason` is then
 
-    * 'damaged': the body is null, as it is after failing to unpack;
+    * the `problem` that kept the body from being read: 'absent', 'damaged' or 'too_large' for a row of Spark;
     * 'not_utf8';
     * 'empty': nothing but spaces, tabs and line ends;
     * 'partly_valid': some lines, `good_lines` of them, are sound objects;
     * 'invalid'.
-    """
-    fetch_time = as_string(at("parsed", "$[0].location.localtime"))
-
-    def record(text: str) -> str:
-        described = f"""named_struct('text', {text}, 'sound', parsed IS NOT NULL,
-            'is_object', {is_object("parsed", "$[0]")}, 'local_time', {fetch_time})"""
-        return f"transform(array({parse_exact(text)}), parsed -> {described})[0]"
 
-    by_line = f"transform({filled_lines('utf8')}, single -> {record('single')})"
-    records = f"transform(array({record('utf8')}), whole -> if(whole.sound, array(whole), {by_line}))"
-    reason = """CASE
-        WHEN body IS NULL THEN 'damaged'
+    Spark's parser also refuses what is very deep or long. Where that may be the cause, the reason is `UNCHECKED`, and
+    the caller gives those few files again with `unlimited`, which parses in Python.
+    """
+    doubtful = "false" if unlimited else may_exceed_parser("CAST(body AS STRING)")
+    reason = f"""CASE
+        WHEN body IS NULL THEN coalesce(problem, 'damaged')
         WHEN records IS NULL THEN 'not_utf8'
         WHEN size(records) = 0 THEN 'empty'
-        WHEN exists(records, item -> NOT item.sound) THEN if(good_lines > 0, 'partly_valid', 'invalid')
+        WHEN forall(records, item -> item.sound) THEN NULL
+        WHEN {doubtful} THEN '{UNCHECKED}'
+        ELSE if(good_lines > 0, 'partly_valid', 'invalid')
     END"""
+    defaults = (f"{value} AS {name}" for name, value in _WHOLE_FILE.items() if name not in files.columns)
+    records = F.array(F.pandas_udf(_records_in_python, _RECORDS)("utf8")) if unlimited else _records_in_an_array()
     return (
-        files.selectExpr("*", "try_validate_utf8(CAST(body AS STRING)) AS utf8")
+        files.selectExpr("*", *defaults, "try_validate_utf8(CAST(body AS STRING)) AS utf8")
         # Exploding the one-element array keeps the optimizer from copying the parse into later filters.
-        .selectExpr("* EXCEPT (utf8)", f"explode({records}) AS records")
-        .selectExpr("*", "size(filter(records, item -> item.is_object)) AS good_lines")
-        .selectExpr("*", f"{reason} AS skip_reason")
+        .withColumn("records", F.explode(records))
+        .selectExpr("* EXCEPT (utf8)", "size(filter(records, item -> item.is_object)) AS good_lines")
+        .selectExpr("* EXCEPT (problem)", f"{reason} AS skip_reason")
     )
 
 
-def split_documents(files: DataFrame) -> DataFrame:
+def split_documents(files: DataFrame, *, unlimited: bool = False) -> DataFrame:
     """One row per document of each sound file, with doc_no (from 1), src_json and local_time.
 
     Every other file gives one row that has a skip_reason instead and keeps its body, as bytes.
     """
-    kept = [name for name in files.columns if name != "body"]
+    kept = [*(name for name in files.columns if name not in ("body", *_WHOLE_FILE)), "docs_before", "skip_reason"]
     return (
-        check_files(files)
+        check_files(files, unlimited=unlimited)
         .selectExpr(
             *kept,
-            "skip_reason",
             "if(skip_reason IS NULL, NULL, CAST(body AS BINARY)) AS body",
             "if(skip_reason IS NULL, records, NULL) AS records",
         )
-        .selectExpr(*kept, "skip_reason", "body", "posexplode_outer(records) AS (position, record)")
+        .selectExpr(*kept, "body", "posexplode_outer(records) AS (position, record)")
         .selectExpr(
-            *kept, "position + 1 AS doc_no", "record.text AS src_json", "record.local_time", "skip_reason", "body"
+            *kept, "body", "docs_before + position + 1 AS doc_no", "record.text AS src_json", "record.local_time"
         )
     )
+
+
+def _records_in_an_array() -> Column:
+    fetch_time = as_string(at("parsed", "$[0].location.localtime"))
+
+    def record(text: str) -> str:
+        described = f"""named_struct('text', {text}, 'sound', parsed IS NOT NULL,
+            'is_object', {is_object("parsed", "$[0]")}, 'local_time', {fetch_time})"""
+        return f"transform(array({parse_exact(text)}), parsed -> {described})[0]"
+
+    by_line = f"transform({filled_lines('utf8')}, single -> {record('single')})"
+    return F.expr(f"transform(array({record('utf8')}), whole -> if(whole.sound, array(whole), {by_line}))")
+
+
+def _records_in_python(texts: pd.Series) -> pd.Series:
+    def records(text: str) -> list[dict]:
+        whole = check_record(text)
+        return [record._asdict() for record in ([whole] if whole.sound else check_lines(text))]
+
+    return pd.Series([None if text is None else records(text) for text in texts], dtype=object)

@@ -15,7 +15,7 @@ def load_flat_table(spark: SparkSession, data: str, warehouse: str | None = None
     """
     flat = Warehouse(spark, warehouse).flat
     flat.adopt(table_path(data, "landing_parked"))
-    flat.load(extracted_changes(spark, data, "forecast_landing", spread=True))
+    flat.load(extracted_changes(data, "forecast_landing", flat.snapshot, spread=True))
     return flat.rows()
 
 
@@ -28,9 +28,8 @@ def widen_flat_table(spark: SparkSession, data: str, warehouse: str | None = Non
     """Flatten landed documents, adding a text column for every hour field that the flat table has none for.
 
     Returns the flat rows there already were, null in the added columns and not rewritten, followed by the new ones.
-    Nested values are kept as JSON text. Should the API send more new fields than a table can sensibly have columns,
-    the rarest stay together in `other_hour_fields`, so nothing is lost.
+    Nested values are kept as JSON text. Loads that do not widen keep further new fields in `other_hour_fields`.
     """
     flat = Warehouse(spark, warehouse).flat
-    flat.load(extracted_changes(spark, data, "forecast_landing", spread=True), widen=True)
+    flat.load(extracted_changes(data, "forecast_landing", flat.snapshot, spread=True), widen=True)
     return new_flat_rows(spark, data).unionByName(flat.wide_rows(), allowMissingColumns=True)

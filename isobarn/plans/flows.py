@@ -6,6 +6,7 @@ from isobarn.functions import exprs
 from isobarn.operators.conform import NO_VALUE_TEXTS, Corrections
 from isobarn.operators.uploads import as_uploads
 from isobarn.schemas import FORECAST, LOCATION
+from isobarn.sources.changes import Changes
 from isobarn.sources.tables import Tables, read_table
 from isobarn.warehouse import Warehouse, tolerating_blocked_runs
 
@@ -39,7 +40,7 @@ def api_replies_to_history(spark: SparkSession, data: Tables, warehouse: str | N
     store = Warehouse(spark, warehouse)
     store.producer.land(
         read_table(spark, data, "api_responses"),
-        on_new_files=lambda files: store.landing.ingest_folder(store.stage_folder, files),
+        on_new_files=lambda files: store.landing.ingest_folder(store.stage_folder, Changes(files)),
     )
     with tolerating_blocked_runs():
         store.advance()

@@ -1,6 +1,5 @@
 """The second hop, flat rows to the type 2 history, in its several modes, and the history's upkeep."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ def load_forecast_history(spark: SparkSession, data: str, warehouse: str | None
     """
     history = _continued_history(spark, data, warehouse)
     with tolerating_blocked_runs():
-        history.load_on_schedule(extracted_changes(spark, data, "forecast_flat", spread=True))
+        history.load_on_schedule(extracted_changes(data, "forecast_flat", history.snapshot, spread=True))
     return history.rows()
 
 
@@ -35,7 +34,8 @@ def merge_batch_with_quarantine(
 ) -> DataFrame:
     """Clear a blocked backlog in one run: quarantine the unconvertible rows, load the rest, and return the history."""
     history = _continued_history(spark, data, warehouse)
-    history.load_with_quarantine(extracted_changes(spark, data, "forecast_flat", spread=True), timestamp(run_ts))
+    waiting = extracted_changes(data, "forecast_flat", history.snapshot, spread=True)
+    history.load_with_quarantine(waiting, timestamp(run_ts))
     return history.rows()
 
 
@@ -47,7 +47,7 @@ def merge_latest_file_only(
     The full history is written; the result shows its keys, temperature and version columns.
     """
     history = _continued_history(spark, data, warehouse)
-    history.load_latest_files(extracted_changes(spark, data, "forecast_flat"), run_ts)
+    history.load_latest_files(extracted_changes(data, "forecast_flat", history.snapshot), run_ts)
     return history.rows().selectExpr(
         *POINT_HOUR,
         "temp_c",
@@ -68,7 +68,8 @@ def release_quarantined_rows(
     `corrections` mends then join the runs they missed; the others stay in quarantine.
     """
     history = _continued_history(spark, data, warehouse)
-    history.load_with_quarantine(extracted_changes(spark, data, "forecast_flat", spread=True), RUN_AFTER_LOAD)
+    waiting = extracted_changes(data, "forecast_flat", history.snapshot, spread=True)
+    history.load_with_quarantine(waiting, RUN_AFTER_LOAD)
     history.release_quarantine(corrections)
     return history.rows()
 
@@ -76,7 +77,11 @@ def release_quarantined_rows(
 def undo_history_loads(
     spark: SparkSession, data: str, warehouse: str | None = None, cut: datetime = UNDO_CUT
 ) -> DataFrame:
-    """Roll the history back to the cut after bad loads: remove what was added since, reopen what was closed since."""
+    """Roll the history back to the cut after bad loads: remove what was added since, reopen what was closed since.
+
+    The files of the undone loads stay taken, or the next scheduled run would bring the bad rows back. To load one
+    again, write it anew with its corrections, or copy it to another name.
+    """
     history = _continued_history(spark, data, warehouse)
     history.undo(cut)
     return history.rows()
@@ -92,15 +97,19 @@ def repair_history_intervals(spark: SparkSession, data: str, warehouse: str | No
 def merge_changed_hours(spark: SparkSession, data: str, warehouse: str | None = None) -> DataFrame:
     """Keep a history per point and hour with a new version only when temperature, precipitation or wind changed."""
     table = Warehouse(spark, warehouse).changed_hours
-    table.merge(extracted_changes(spark, data, "forecast_flat"))
+    table.merge(extracted_changes(data, "forecast_flat", table.snapshot))
     return table.rows()
 
 
 def upsert_latest_forecast(spark: SparkSession, data: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert waiting flat rows into a table of one row per point and hour, which starts out from the history."""
+    """Upsert waiting flat rows into a table of one row per point and hour.
+
+    The table starts out from the history. The rerun queue is taken with the first batch, and not again.
+    """
     table = Warehouse(spark, warehouse).latest_hours
-    new = extracted_changes(spark, data, "forecast_flat")
-    waiting = replace(new, rows=new.rows.unionByName(parked_flat_rows(spark, data)))
+    waiting = extracted_changes(data, "forecast_flat", table.snapshot)
+    if table.snapshot.version == 0:
+        waiting = waiting.with_rows(waiting.rows.unionByName(parked_flat_rows(spark, data)))
     table.upsert(waiting, history=read_table(spark, data, "forecast_history"))
     return table.rows()
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isobarn.functions.json import as_string
+from isobarn.functions.json import as_number, as_string, at, variant_type
 from isobarn.operators.bodies import unpack_bodies
 from isobarn.operators.replies import call_status
 from isobarn.operators.uploads import as_uploads, attach_bodies, first_uploads, standing_uploads
-from isobarn.sources.changes import Changes
-from isobarn.sources.tables import Tables, read_table
+from isobarn.sources.changes import Changes, extracted_changes
+from isobarn.sources.tables import Tables, read_table, table_path
 from isobarn.warehouse import Warehouse
 
 
@@ -69,16 +69,44 @@ def ingest_compressed_files(spark: SparkSession, data: Tables, warehouse: str |
 def backfill_stage_files(spark: SparkSession, data: Tables, warehouse: str | None = None) -> DataFrame:
     """Load the staged files whose names the landing changes and their rerun queue do not know.
 
-    Unlike the ingest on arrival, a backfill sees only what now stands in the stage: the latest upload of each name.
-    Returns the warehouse's landing table, which holds the documents added this way.
+    Unlike the ingest on arrival, a backfill sees only what now stands in the stage: the latest upload of each name. So
+    it also loads a file that was set aside and has been mended since. Returns the documents that backfills have added.
     """
     known = read_table(spark, data, "forecast_landing").select("filename")
     known = known.union(read_table(spark, data, "landing_parked").select("filename")).distinct()
     uploads = as_uploads(read_table(spark, data, "stage_files", spread=True))
     missed = standing_uploads(uploads).join(known, "filename", "left_anti")
     landing = Warehouse(spark, warehouse).landing
-    landing.ingest(Changes(missed), lambda untried: attach_bodies(untried, uploads))
-    return _landed(landing.documents(), "put_id")
+    landing.backfill(missed, lambda unloaded: attach_bodies(unloaded, uploads))
+    return _landed(landing.documents().where("backfilled"), "put_id")
+
+
+def convert_landing_to_variant(spark: SparkSession, data: str, warehouse: str | None = None) -> DataFrame:
+    """Store the landing table and its rerun queue with documents as variants, and return both as read back.
+
+    From then on the warehouse's ingests store variants too, and its flat loads and document reports read any path
+    without parsing. Converting again takes only the landing files that are new.
+    """
+    store = Warehouse(spark, warehouse)
+    new = extracted_changes(data, "forecast_landing", store.landing.snapshot, spread=True, with_deletes=True)
+    store.landing.convert(new)
+    store.flat.adopt(table_path(data, "landing_parked"))
+    store.flat.convert()
+
+    tables = store.tables()
+    landing = tables["forecast_landing"].selectExpr("'landing' AS origin", "*")
+    first_temperature = at("src_json", "$.forecast.forecastday[0].hour[0].temp_c")
+    return landing.unionByName(tables["landing_parked"].selectExpr("'parked' AS origin", "*")).selectExpr(
+        "origin",
+        "filename",
+        "created_ts",
+        "metadata_action",
+        "coalesce(to_json(src_json), src_text) AS src_json",
+        f"{variant_type('src_json')} AS root_type",
+        f"{variant_type(at('src_json', '$.location'))} AS location_type",
+        f"{as_string(at('src_json', '$.location.localtime'))} AS local_time",
+        f"{as_number(first_temperature)} AS first_temp_c",
+    )
 
 
 def _landed(documents: DataFrame, upload_id: str) -> DataFrame:

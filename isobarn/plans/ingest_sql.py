@@ -36,3 +36,19 @@ _NEVER_LOADED = """(
 )"""
 
 BACKFILL_STAGE_FILES = f"SELECT filename, put_id, doc_no, src_json, local_time FROM {file_documents(_NEVER_LOADED)}"
+
+
+def _type_at(path: str) -> str:
+    kind = f"lower(json_type(src_json, '{path}'))"
+    return f"regexp_replace(replace({kind}, 'varchar', 'string'), 'u?bigint|double', 'number')"
+
+
+_FIRST_TEMPERATURE = "$.forecast.forecastday[0].hour[0].temp_c"
+
+CONVERT_LANDING_TO_VARIANT = f"""
+    SELECT origin, filename, created_ts, metadata_action, src_json, {_type_at("$")} AS root_type,
+        {_type_at("$.location")} AS location_type, {string_at("src_json", "$.location.localtime")} AS local_time,
+        CASE WHEN {_type_at(_FIRST_TEMPERATURE)} = 'number'
+            THEN json_extract(src_json, '{_FIRST_TEMPERATURE}')::DOUBLE END AS first_temp_c
+    FROM (SELECT 'landing' AS origin, * FROM forecast_landing UNION ALL SELECT 'parked', * FROM landing_parked)
+"""

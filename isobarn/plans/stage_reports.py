@@ -9,9 +9,10 @@ from isobarn.functions import exprs
 from isobarn.functions.times import seconds_between
 from isobarn.operators.joins import join_lookup
 from isobarn.operators.replies import FILE_PREFIX, FILE_SUFFIX
-from isobarn.operators.uploads import check_files
+from isobarn.operators.uploads import UNCHECKED, check_files
 from isobarn.operators.versions import ACTIVE
 from isobarn.session import checkpointed
+from isobarn.sources import stage
 from isobarn.sources.tables import Tables, inserts, read_table
 
 _DAILY_FILE = rf"(?s)\A(.*)/{FILE_PREFIX}((?!0000)\d{{4}}-\d\d-\d\d){re.escape(FILE_SUFFIX)}\z"
@@ -32,10 +33,20 @@ def list_stage_files(spark: SparkSession, data: Tables) -> DataFrame:
     )
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files below a stage folder, flat or nested, with stored size and time of last change, opening none."""
+    return stage.list_files(spark, folder).withColumnRenamed("put_ts", "last_modified")
+
+
 def skipped_file_report(spark: SparkSession, data: Tables) -> DataFrame:
     """Name every upload that would give no documents, say why, and whether a later upload mends the file."""
     checked = check_files(read_table(spark, data, "stage_files", spread=True))
-    verdicts = checkpointed(checked.select("put_id", "filename", "put_ts", "good_lines", "skip_reason"))
+    upload, verdict = ("put_id", "filename", "put_ts"), ("good_lines", "skip_reason")
+    body_in_doubt = f"if(skip_reason = '{UNCHECKED}', body, NULL) AS body"
+    verdicts = checkpointed(checked.selectExpr(*upload, *verdict, body_in_doubt))
+    doubtful, verdicts = verdicts.where("body IS NOT NULL").drop(*verdict), verdicts.where("body IS NULL").drop("body")
+    if not doubtful.isEmpty():
+        verdicts = verdicts.union(checkpointed(check_files(doubtful, unlimited=True).select(*upload, *verdict)))
     last_good = (
         verdicts.groupBy("filename")
         .agg(*exprs("max(if(skip_reason IS NULL, struct(put_ts, put_id), NULL)) AS good", "count(skip_reason) AS bad"))

@@ -1,13 +1,19 @@
 """Batches of new rows that know their place in a feed, which is what lets a load take each of them exactly once."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
+from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from isobarn.schemas import Schema
 from isobarn.sources.folders import Folder
 from isobarn.sources.snapshots import Snapshot
-from isobarn.sources.tables import inserts, read_table, table_path
+from isobarn.sources.tables import inserts, read_files, read_table, table_path
+
+_OPEN_REQUESTS = 16
 
 
 @dataclass(frozen=True)
@@ -16,31 +22,52 @@ class Changes:
 
     A load publishes `position` together with its result and skips changes at or before the position it has reached in
     `feed`. Changes without a feed are taken every time they are given. `replayed` says that the feed delivers the
-    rows again after a failure, so that the load need not park them.
+    rows again after a failure, so that the load need not park them. `bookmarks` are published with the position.
     """
 
     rows: DataFrame
     feed: str | None = None
     position: int = 1
     replayed: bool = False
+    bookmarks: Mapping[str, Any] = field(default_factory=dict)
+
+    def with_rows(self, rows: DataFrame) -> "Changes":
+        """The same place in the feed, with rows that were made from these."""
+        return replace(self, rows=rows)
 
     def applied_in(self, snapshot: Snapshot) -> bool:
         """Whether the snapshot already accounts for these rows."""
         return self.feed is not None and self.position <= _position(snapshot, self.feed)
 
     @property
-    def notes(self) -> dict[str, int]:
+    def notes(self) -> dict[str, Any]:
         """What a load publishes to record that it took these rows."""
-        return {} if self.feed is None else {_note(self.feed): self.position}
+        return {} if self.feed is None else {_note(self.feed): self.position, **self.bookmarks}
 
 
-def extracted_changes(spark: SparkSession, data: str, name: str, *, spread: bool = False) -> Changes:
-    """The inserts in an input table that holds unconsumed changes only.
+def extracted_changes(
+    data: str, name: str, consumer: Snapshot, *, spread: bool = False, with_deletes: bool = False
+) -> Changes:
+    """The inserts in those files of an input table that the consumer has not taken yet.
 
-    Each extract is taken whole and once. A folder that keeps gaining files is a stream; see `isobarn.streaming`.
+    A file is new if its path is, or if it was written anew with other content. One that was only touched is not.
     """
-    rows = inserts(read_table(spark, data, name, spread=spread))
-    return Changes(rows, Folder(spark, table_path(data, name)).fingerprint())
+    spark = consumer.spark
+    feed = Folder(spark, table_path(data, name)).path
+    taken = consumer.notes.get(f"files of {feed}", {})
+
+    def describe(path: str) -> dict:
+        file, known = Folder(spark, path), taken.get(path, {})
+        stamp = file.stamp()
+        return known if known.get("stamp") == stamp else {"stamp": stamp, "digest": file.tail_digest()}
+
+    paths = sorted(unquote(uri) for uri in read_table(spark, data, name).inputFiles())
+    with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
+        present = dict(zip(paths, pool.map(describe, paths), strict=True))
+    new = [path for path in paths if taken.get(path, {}).get("digest") != present[path]["digest"]]
+    rows = read_files(spark, new, name, spread=spread)
+    position = _position(consumer, feed) + bool(new)
+    return Changes(rows if with_deletes else inserts(rows), feed, position, bookmarks={f"files of {feed}": present})
 
 
 def appended_changes(source: Snapshot, table: str, schema: Schema, consumer: Snapshot) -> Changes:

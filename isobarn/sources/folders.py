@@ -1,10 +1,14 @@
 """Small control files on any file system that the Spark session can reach."""
 
+import hashlib
+import os
 import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_TAIL_BYTES = 64 << 10
+
 
 def literal_path(path: str) -> str:
     """The path escaped so that Spark's readers do not take any of it for a pattern."""
@@ -45,12 +49,19 @@ class Folder:
         summary = self._files.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
-    def fingerprint(self) -> str:
-        """A text that changes when the files at the path are written anew, found without visiting each of them."""
-        files = self._files.listFiles(self._path, True)
-        modified = files.next().getModificationTime() if files.hasNext() else 0
-        count, size = self.measure()
-        return f"{self.path}, {count} files, {size} bytes, modified {modified}"
+    def stamp(self) -> list[int]:
+        """The size and the time of last change of the file at the path."""
+        status = self._files.getFileStatus(self._path)
+        return [status.getLen(), status.getModificationTime()]
+
+    def tail_digest(self) -> str:
+        """A digest of the end of the file at the path, where Parquet keeps the sizes and ranges of all its columns."""
+        stream = self._files.open(self._path)
+        try:
+            stream.seek(max(self.stamp()[0] - _TAIL_BYTES, 0))
+            return hashlib.sha256(bytes(stream.readAllBytes())).hexdigest()[:32]
+        finally:
+            stream.close()
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
@@ -69,5 +80,11 @@ class Folder:
         finally:
             stream.close()
         target = self._new_path(self._path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self._path.toUri().getScheme() == "file":
+            # A rename would replace the file of a rival that got there first. A link cannot.
+            try:
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            finally:
+                self._files.delete(draft, False)
+        elif self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")

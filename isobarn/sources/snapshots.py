@@ -78,17 +78,18 @@ class Snapshot:
         return Part(path)
 
     def write_split(
-        self, rows: DataFrame, label: str, *, name: str = "part", file_format: str = "parquet", gather: bool = False
+        self, rows: DataFrame, label: str, *, name: str = "part", file_format: str = "parquet", gather: str = ""
     ) -> list[Part]:
         """Write rows in one pass to one new part per value of the SQL expression `label`: a state, a date or a week.
 
         Every task writes a file for each label it meets. `gather` is for labels with more than a handful of values:
-        it first brings a label's rows together, and adaptive execution splits the large ones again.
+        rows are first brought together by that expression, and adaptive execution splits the large groups again.
         """
         path = self._new_path()
         marked = rows.withColumn(name, F.expr(label))
-        arranged = marked.hint("rebalance", name) if gather else marked
-        arranged.write.partitionBy(name).format(file_format).save(path)
+        if gather:
+            marked = marked.withColumn("gathered", F.expr(gather)).hint("rebalance", "gathered").drop("gathered")
+        marked.write.partitionBy(name).format(file_format).save(path)
         prefix = f"{name}="
         written = [entry for entry in Folder(self.spark, path).names() if entry.startswith(prefix)]
         return [Part(f"{path}/{entry}", unquote(entry.removeprefix(prefix))) for entry in written]

@@ -5,6 +5,7 @@ chosen name, and hold the whole listing in one process. Here the listing is a Da
 before are dropped by a join before any file is opened.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -15,9 +16,11 @@ from itertools import batched
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isobarn.functions.compression import unpack
-from isobarn.operators.bodies import with_body
+from isobarn.operators.bodies import Piece, pieces_of, with_pieces
+from isobarn.session import checkpointed
 from isobarn.sources.folders import Folder
 
 # The stage's own subfolders: files being written, and files whose names are no safe relative path.
@@ -28,6 +31,11 @@ _LONGEST_SEGMENT_BYTES = 240
 # Object stores answer slowly but in parallel, so each task keeps this many requests going.
 _OPEN_REQUESTS = 16
 
+# What one task reads. Opening a file counts as so many bytes, which is all that is known of a file that was not listed.
+_TASK_BYTES = 128 << 20
+_OPENING_BYTES = 64 << 10
+_ENTRIES_PER_BATCH = 10_000
+
 _ENTRIES = "filename STRING, is_folder BOOLEAN, size_bytes BIGINT, put_ts TIMESTAMP_NTZ"
 _ENTRY_TYPES = pa.schema(
     {"filename": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "put_ts": pa.timestamp("us")}
@@ -37,31 +45,46 @@ _ENTRY_TYPES = pa.schema(
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """filename (relative to the folder), size_bytes and put_ts (last change, UTC) of every file at any depth.
 
-    Each top-level subfolder, usually a place, is listed by the task that it is dealt to.
+    Names stream through the tasks in batches. Those at the top level are dealt out at once; the tasks that get them
+    look up sizes and times, and walk the subfolders. No file is opened.
     """
     uri = Folder(spark, folder).uri
-    tasks = spark.sparkContext.defaultParallelism
     root = spark.sql("SELECT '' AS filename, true AS is_folder, 0L AS size_bytes, NULL::TIMESTAMP_NTZ AS put_ts")
-    top_level = root.mapInArrow(partial(_open_folders, uri, False), _ENTRIES).repartition(tasks, "filename")
-    return top_level.mapInArrow(partial(_open_folders, uri, True), _ENTRIES).drop("is_folder")
+    top_level = _dealt(root.mapInArrow(partial(_list_top_level, uri), _ENTRIES))
+    return top_level.mapInArrow(partial(_list_below, uri), _ENTRIES).drop("is_folder")
+
+
+def read_pieces(files: DataFrame, folder: str) -> DataFrame:
+    """The files that `filename` names as `pieces_of` gives them, in as many tasks as their number and sizes need."""
+    uri = Folder(files.sparkSession, folder).uri
+
+    def fetch(filenames: list[str]) -> Iterator[Iterable[Piece]]:
+        store, root = _connect(uri)
+        return _concurrently(lambda filename: pieces_of(partial(_open, store, root, filename)), filenames)
+
+    files = checkpointed(files)
+    size = "size_bytes" if "size_bytes" in files.columns else "0"
+    total = files.selectExpr(f"coalesce(sum({size} + {_OPENING_BYTES}), 0)").first()[0]
+    return with_pieces(_dealt(files.drop("size_bytes"), total // _TASK_BYTES + 1), "filename", fetch)
 
 
 def read_bodies(files: DataFrame, folder: str) -> DataFrame:
-    """Add `body`: the unpacked bytes of the file that `filename` names, null if its compression is damaged."""
-    spark = files.sparkSession
-    uri = Folder(spark, folder).uri
+    """Add `body`: all unpacked bytes of the file that `filename` names, null if its compression is damaged.
+
+    It is a column like any other, so a query that does not use it opens no file.
+    """
+    uri = Folder(files.sparkSession, folder).uri
 
-    def fetch(filenames: list[str]) -> Iterator[bytes | None]:
+    def fetch(filenames: pa.Array) -> pa.Array:
         store, root = _connect(uri)
 
-        def read(filename: str) -> bytes:
-            with store.open_input_stream(f"{root}/{stored_path(filename)}", compression=None) as stream:
-                return stream.read()
+        def read(filename: str) -> bytes | None:
+            with _open(store, root, filename) as file:
+                return unpack(file.read())
 
-        return map(unpack, _concurrently(read, filenames))
+        return pa.array(_concurrently(read, filenames.to_pylist()), pa.binary())
 
-    # A list of names is tiny next to the files, so Spark would size these tasks far too large.
-    return with_body(files.repartition(spark.sparkContext.defaultParallelism, "filename"), "filename", fetch)
+    return _dealt(files).withColumn("body", F.arrow_udf(fetch, "BINARY")("filename"))
 
 
 def as_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +96,8 @@ def as_table(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("xxhash64(filename) AS put_id", "filename", "put_ts", "CAST(body AS STRING) AS body")
 
 
-def write_files(files: DataFrame, folder: str, render: Callable[[str], str] = str) -> None:
-    """Store each row's `body`, passed through `render`, under its `filename`, replacing a file of that name.
+def write_files(files: DataFrame, folder: str, render: Callable[[str], str] | None = None) -> None:
+    """Store each row's `body`, bytes or text that `render` may change, under its `filename`, replacing any such file.
 
     Names must be unique. A file appears whole or not at all, so a retried task only writes the same files again.
     """
@@ -83,14 +106,16 @@ def write_files(files: DataFrame, folder: str, render: Callable[[str], str] = st
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _connect(uri)
 
-        def put(file: dict[str, str]) -> None:
-            _put(store, root, stored_path(file["filename"]), render(file["body"]).encode())
+        def put(file: dict) -> None:
+            content = render(file["body"].decode()).encode() if render else file["body"]
+            _put(store, root, stored_path(file["filename"]), content)
 
         for batch in batches:
             written = sum(1 for _ in _concurrently(put, batch.to_pylist()))
             yield pa.record_batch({"written": [written]})
 
-    files.select("filename", "body").mapInArrow(put_all, "written BIGINT").write.format("noop").mode("append").save()
+    contents = files.selectExpr("filename", "CAST(body AS BINARY) AS body")
+    contents.mapInArrow(put_all, "written BIGINT").write.format("noop").mode("append").save()
 
 
 def stored_path(filename: str) -> str:
@@ -138,22 +163,59 @@ def _put(store: fs.FileSystem, root: str, path: str, content: bytes) -> None:
         store.move(draft, target)
 
 
-def _open_folders(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder by its entries or, if recursive, by all files below it."""
+def _dealt(names: DataFrame, least_tasks: int = 1) -> DataFrame:
+    """A list of names is tiny next to the files, so Spark would size its tasks far too large."""
+    return names.repartition(max(names.sparkSession.sparkContext.defaultParallelism, least_tasks), "filename")
+
+
+def _open(store: fs.FileSystem, root: str, filename: str) -> pa.NativeFile:
+    path = f"{root}/{stored_path(filename)}"
+    try:
+        return store.open_input_file(path)
+    except OSError as error:
+        if store.get_file_info(path).is_file:
+            raise
+        raise FileNotFoundError(path) from error
+
+
+def _entries(store: fs.FileSystem, root: str, folder: str, *, recursive: bool) -> Iterator[dict]:
+    """What a folder holds, by path within the stage. A mounted folder is read lazily, and gives names alone."""
+    place = f"{root}/{folder}".rstrip("/")
+    if store.type_name != "local":
+        for info in store.get_file_info(fs.FileSelector(place, allow_not_found=True, recursive=recursive)):
+            yield _described(info, root)
+    elif os.path.isdir(place):
+        with os.scandir(place) as entries:
+            for entry in entries:
+                path = posixpath.join(folder, entry.name)
+                yield {"filename": path, "is_folder": entry.is_dir()}
+                if recursive and entry.is_dir():
+                    yield from _entries(store, root, path, recursive=True)
+
+
+def _described(info: fs.FileInfo, root: str) -> dict:
+    facts = {"size_bytes": info.size, "put_ts": info.mtime_ns // 1000} if info.is_file else {}
+    return {"filename": info.path.removeprefix(f"{root}/"), "is_folder": not info.is_file, **facts}
+
+
+def _list_top_level(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = _connect(uri)
+    folders = (folder for batch in batches for folder in batch["filename"].to_pylist())
+    return _in_batches(entry for folder in folders for entry in _entries(store, root, folder, recursive=False))
+
+
+def _list_below(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = _connect(uri)
+
+    def files(top: dict) -> Iterator[dict]:
+        for entry in _entries(store, root, top["filename"], recursive=True) if top["is_folder"] else [top]:
+            if not entry["is_folder"] and entry.get("size_bytes") is None:
+                entry = _described(store.get_file_info(f"{root}/{entry['filename']}"), root)
+            if not entry["is_folder"] and not entry["filename"].startswith(_DRAFTS):
+                yield {**entry, "filename": _filename(entry["filename"])}
+
+    return _in_batches(file for batch in batches for top in batch.to_pylist() for file in files(top))
+
 
-    def entries(folder: str) -> Iterator[dict]:
-        selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-        for info in store.get_file_info(selector):
-            path = info.path.removeprefix(f"{root}/")
-            if info.is_file and not path.startswith(_DRAFTS):
-                changed = info.mtime_ns // 1000
-                yield {"filename": _filename(path), "is_folder": False, "size_bytes": info.size, "put_ts": changed}
-            elif info.type == fs.FileType.Directory and not recursive:
-                yield {"filename": path, "is_folder": True}
-
-    for batch in batches:
-        rows = batch.to_pylist()
-        found = (entry for row in rows for entry in (entries(row["filename"]) if row["is_folder"] else [row]))
-        for some in batched(found, 10_000):
-            yield pa.RecordBatch.from_pylist(list(some), _ENTRY_TYPES)
+def _in_batches(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some), _ENTRY_TYPES) for some in batched(entries, _ENTRIES_PER_BATCH))

@@ -1,6 +1,6 @@
 """The input tables, read with their declared schemas as batches or streams."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,13 @@ def read_table(spark: SparkSession, data: Tables, name: str, *, spread: bool = F
         if name not in data:
             raise LookupError(f"this job needs the table {name}, which is not among {', '.join(data)}")
         return data[name]
-    path = table_path(data, name)
-    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(literal_path(path))
-    return _spread(rows, path) if spread else rows
+    return read_files(spark, [table_path(data, name)], name, spread=spread)
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], name: str, *, spread: bool = False) -> DataFrame:
+    """Some files or folders of an input table. Several occupy several cores as they are."""
+    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(*map(literal_path, paths))
+    return _spread(rows, paths[0]) if spread and len(paths) == 1 else rows
 
 
 def read_stream(

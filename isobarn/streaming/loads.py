@@ -1,7 +1,5 @@
 """The ingest and the two hops, run incrementally."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
@@ -10,6 +8,7 @@ from isobarn.operators.joins import fetch_by_id
 from isobarn.operators.uploads import as_uploads, attach_bodies, first_uploads
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import inserts, read_stream, read_table, table_path
+from isobarn.streaming.announced import ingest_announced
 from isobarn.streaming.follow import CATCH_UP, Pace, follow
 from isobarn.warehouse import Warehouse, tolerating_blocked_runs
 
@@ -29,7 +28,7 @@ def auto_ingest_stream(
         # Redeliveries are folded before the join, however many one notice has.
         first_notices = notices.rows.groupBy("upload_id").agg(*exprs("min(sent_ts) AS arrived_ts"))
         announced = first_uploads(fetch_by_id(uploads.select("upload_id", "filename"), first_notices, "upload_id"))
-        landing.ingest(replace(notices, rows=announced), lambda untried: attach_bodies(untried, uploads))
+        landing.ingest(notices.with_rows(announced), lambda untried: attach_bodies(untried, uploads))
 
     notices = read_stream(spark, data, "file_notices", files_per_batch=pace.files_per_batch)
     created = notices.where("event_name = 'created' AND put_id IS NOT NULL")
@@ -39,6 +38,18 @@ def auto_ingest_stream(
     )
 
 
+def auto_ingest_folder_stream(
+    spark: SparkSession, data: str, stage: str, warehouse: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load files from a real stage folder as their arrival notices come in, and return the landing table.
+
+    Each announced name is opened once, whatever its compression, and the folder is never listed. Files that are bad or
+    absent are set aside with the reason.
+    """
+    notices = read_stream(spark, data, "file_notices", files_per_batch=pace.files_per_batch)
+    return ingest_announced(notices.where("event_name = 'created'"), stage, Warehouse(spark, warehouse), pace)
+
+
 def load_flat_table_stream(
     spark: SparkSession, data: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -68,14 +79,14 @@ def landing_to_history_stream(
 ) -> DataFrame:
     """Chain both hops: follow the landing changes through the flat table into the history, and return the history.
 
-    Each landing day is one strict run. The second hop keeps its own position in the flat table's commits. When
-    catching up it runs after the last batch, so that it sees whole days; otherwise after every batch.
+    Each landing day is one strict run, in whatever order and pieces its rows come. The second hop keeps its own
+    position in the flat table's commits. When catching up it runs after the last batch, otherwise after every batch.
     """
     store = Warehouse(spark, warehouse)
 
     def second_hop() -> None:
         with tolerating_blocked_runs():
-            store.history.load(store.flat.changes_for(store.history))
+            store.history.follow(store.flat)
 
     def first_hop(documents: Changes) -> None:
         store.flat.load(documents, end_of_day("created_ts"))

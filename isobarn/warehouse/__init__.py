@@ -1,11 +1,11 @@
 """A warehouse: one folder that holds every table the loads write, layer by layer."""
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions.times import end_of_day
+from isobarn.operators.stored_documents import variant_schema
 from isobarn.schemas import LANDING
 from isobarn.session import new_folder
 from isobarn.sources import stage
@@ -105,20 +105,22 @@ class Warehouse:
         `BlockedRunError` once the runs before a blocked one are loaded.
         """
         landed = self.landing.changes_for(self.flat)
-        arrivals = landed.rows.selectExpr("filename", "src_json", "arrived_ts AS created_ts")
-        self.flat.load(replace(landed, rows=arrivals), end_of_day("created_ts"))
-        return self.history.load(self.flat.changes_for(self.history))
+        arrivals = landed.rows.selectExpr("* EXCEPT (created_ts)", "arrived_ts AS created_ts")
+        self.flat.load(landed.with_rows(arrivals), end_of_day("created_ts"))
+        return self.history.follow(self.flat)
 
     def tables(self) -> dict[str, DataFrame]:
         """The warehouse's tables under the names of the input tables, to give to a report in place of a folder."""
+        columns = variant_schema(LANDING) if self.landing.holds_variants else LANDING
+        action = "if(deleted, 'DELETE', 'INSERT') AS metadata_action"
         inserted = {
-            "forecast_landing": self.landing.documents().select(*LANDING),
             "landing_parked": self.flat.parked(),
             "forecast_flat": self.flat.rows(),
             "flat_parked": self.history.parked(),
         }
         return {
             "stage_files": stage.as_table(self.spark, self.stage_folder),
+            "forecast_landing": self.landing.stored_documents().selectExpr(*columns, action),
             **{name: rows.selectExpr("*", "'INSERT' AS metadata_action") for name, rows in inserted.items()},
             "forecast_history": self.history.rows(),
             "task_runs": self.run_log.runs(),

@@ -23,7 +23,7 @@ class ExportLayer(Layer):
         """Export history rows, replacing the dates among them and no others."""
         with step("write documents"):
             written = self.snapshot.write_split(
-                nest(history), "forecast_date", name="forecast_date", file_format="text", gather=True
+                nest(history), "forecast_date", name="forecast_date", file_format="text", gather="forecast_date"
             )
         dates = {part.label for part in written}
         kept = [part for part in self.snapshot.parts("documents") if part.label not in dates]

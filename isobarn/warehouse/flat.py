@@ -8,22 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobarn.functions.times import timestamp, utc_now
-from isobarn.operators.flatten import flatten, flatten_wide, hour_keys
-from isobarn.schemas import FLAT, HOUR_FIELDS, LANDING
+from isobarn.operators.flatten import flatten, flatten_wide, hour_keys, parsable
+from isobarn.operators.stored_documents import as_text, as_variant, variant_schema
+from isobarn.schemas import FLAT, HOUR_FIELDS, LANDING, Schema
 from isobarn.sources.changes import Changes, appended_changes
+from isobarn.sources.snapshots import Part, labelled
 from isobarn.warehouse.layer import Layer, QueuedLayer, logged
 from isobarn.warehouse.run_log import Outcome, step
 
-# Keys are data, and a faulty API could send millions. Those beyond this many stay in `other_hour_fields`.
-MOST_ADDED_COLUMNS = 200
-
 _RESERVED_NAMES = frozenset({*FLAT, "other_hour_fields", "metadata_action", "all_fields"})
 
 
 class FlatLayer(QueuedLayer):
     """The append-only flat table and the first hop's rerun queue."""
 
-    QUEUE_SCHEMA = LANDING
+    @property
+    def queue_schema(self) -> Schema:
+        """The columns of a parked document."""
+        return variant_schema(LANDING) if self.holds_variants else LANDING
 
     def adopt(self, parked_path: str) -> None:
         """Let a new layer begin with the documents that an earlier system left parked."""
@@ -51,28 +53,48 @@ class FlatLayer(QueuedLayer):
     def load(self, documents: Changes, load_time: str | None = None, *, widen: bool = False) -> Outcome:
         """Append the hours of new and parked documents and empty the queue; on failure append nothing and park all.
 
-        `load_time` is SQL over a document's columns for dw_createts; the default is now. With `widen`, every hour key
-        that has no column yet gets one. Once added, a column is filled by all later loads.
+        `load_time` is SQL for dw_createts over a document's columns and `is_new`; the default is now. With `widen`,
+        every hour key that has no column yet gets one. Once added, a column is filled by all later loads.
         """
         documents = self._untaken(documents)
         if documents is None:
             return Outcome.SKIPPED
         with step("build work set"):
-            work = self._work_set(documents)
+            new, parked = self._new_rows(documents), self.parked()
+            work = new.selectExpr("*", "true AS is_new").union(parked.selectExpr("*", "false"))
         with self._parking_on_failure(documents), step("load table"):
             added = self._with_new_keys(work) if widen else self.added_columns
-            stamped = work.selectExpr("filename", "src_json", f"{load_time or timestamp(utc_now())} AS dw_createts")
-            keep = ["dw_createts"]
-            part = self.snapshot.write(flatten_wide(stamped, added, keep) if added else flatten(stamped, keep=keep))
-        tables = {"flat": [*self.snapshot.parts("flat"), part], "parked": []}
+            parts = self._write(work.selectExpr("*", f"{load_time or timestamp(utc_now())} AS dw_createts"), added)
+            if unparsed := labelled(parts, "unparsed"):
+                columns = {"filename": "STRING", "dw_createts": FLAT["dw_createts"], "unparsed": "STRING"}
+                parts += self._write(parsable(self.snapshot.read_parts(unparsed, columns)), added)
+        tables = {"flat": self.snapshot.parts("flat") + labelled(parts, "flat"), "parked": []}
         self._publish(tables, {**documents.notes, "added columns": added})
         return Outcome.DONE
 
+    @logged("convert_queue")
+    def convert(self) -> Outcome:
+        """Keep parked documents as variants from now on."""
+        if self.holds_variants:
+            return Outcome.SKIPPED
+        with step("convert documents"):
+            parts = [self.snapshot.write(as_variant(self.parked()))] if self.snapshot.parts("parked") else []
+        self._publish({"parked": parts}, {"variants": True})
+        return Outcome.DONE
+
+    def _new_rows(self, changes: Changes) -> DataFrame:
+        return super()._new_rows(changes.with_rows((as_variant if self.holds_variants else as_text)(changes.rows)))
+
+    def _write(self, documents: DataFrame, added: dict[str, str]) -> list[Part]:
+        """Write the flat rows and, apart from them, the documents that Spark's parser could not take."""
+        keep = ["dw_createts", "unparsed"]
+        rows = flatten_wide(documents, added, keep) if added else flatten(documents, keep=keep)
+        return self.snapshot.write_split(rows, "if(unparsed IS NULL, 'flat', 'unparsed')")
+
     def _with_new_keys(self, documents: DataFrame) -> dict[str, str]:
         added = self.added_columns
         unknown = hour_keys(documents).where(~F.col("key").isin(*HOUR_FIELDS, *added.values()))
-        commonest = unknown.orderBy(F.desc("documents"), "key").take(MOST_ADDED_COLUMNS - len(added))
-        for key in sorted(row.key for row in commonest):
+        for key in sorted(row.key for row in unknown.collect()):
             added[_column_name(key, {*_RESERVED_NAMES, *added})] = key
         return added
 

@@ -1,13 +1,17 @@
 """The history layer, filled by the second hop: typed forecast rows in type 2 versions.
 
-Active and closed rows are kept apart. A load rewrites the active rows and appends those it closes, so its cost follows
-the size of the batch and of the present forecast, not the length of the history. Each closed part is labelled with the
-last time any of its rows changed, which lets an undo, a repair or a late load leave older parts as they are.
+Active and closed rows are kept apart, and active ones in buckets by a hash of their location. A load rewrites the
+buckets that it touches and appends the rows it closes, so its cost does not follow the length of the history. Each
+closed part is labelled with the last time any of its rows changed, which lets an undo, a repair or a late load leave
+older parts as they are.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isobarn.functions.times import HISTORY_SCHEDULE, DailySchedule, timestamp
 from isobarn.operators import runs, versions
@@ -26,9 +30,13 @@ from isobarn.schemas import FLAT, HISTORY, LOCATION, POINT, TIMESTAMP, VERSION
 from isobarn.session import checkpointed
 from isobarn.sources.changes import Changes
 from isobarn.sources.snapshots import Part, labelled
+from isobarn.warehouse.flat import FlatLayer
 from isobarn.warehouse.layer import QueuedLayer, TableParts, logged
 from isobarn.warehouse.run_log import BlockedRunError, Outcome, step
 
+BUCKETS_SETTING = "spark.isobarn.activeBuckets"
+_DEFAULT_BUCKETS = 8
+
 QUARANTINE = {**FLAT, "run_ts": TIMESTAMP}
 REPAIRS = {
     **{name: HISTORY[name] for name in (*VERSION, *STATE_COLUMNS)},
@@ -40,7 +48,7 @@ REPAIRS = {
 class HistoryLayer(QueuedLayer):
     """The history, the second hop's rerun queue and its quarantine."""
 
-    QUEUE_SCHEMA = FLAT
+    queue_schema = FLAT
 
     def adopt(self, history_path: str, parked_path: str | None = None) -> None:
         """Let a new layer continue an existing history and rerun queue.
@@ -72,12 +80,16 @@ class HistoryLayer(QueuedLayer):
         noted = self.snapshot.notes.get("last run")
         return datetime.fromisoformat(noted) if noted else None
 
-    def load_on_schedule(self, changes: Changes, schedule: DailySchedule = HISTORY_SCHEDULE) -> Outcome:
-        """`load` with each row in the first scheduled run after its load time that has not taken place yet."""
+    def scheduled_run(self, schedule: DailySchedule = HISTORY_SCHEDULE) -> str:
+        """SQL for the first scheduled run after a flat row's load time that has not taken place yet."""
         waiting_since = "dw_createts"
         if self.last_run is not None:
             waiting_since = f"greatest(dw_createts, {timestamp(self.last_run + timedelta(microseconds=1))})"
-        return self.load(changes, schedule.next_due(waiting_since))
+        return schedule.next_due(waiting_since)
+
+    def load_on_schedule(self, changes: Changes, schedule: DailySchedule = HISTORY_SCHEDULE) -> Outcome:
+        """`load` with each row in its `scheduled_run`."""
+        return self.load(changes, self.scheduled_run(schedule))
 
     @logged("history_load")
     def load(self, changes: Changes, run_time: str = "dw_createts") -> Outcome:
@@ -109,8 +121,43 @@ class HistoryLayer(QueuedLayer):
         self._publish_run(tables, changes, found.last_run)
 
         if found.bad_rows:
-            cause = f"{found.bad_rows} rows cannot be converted; the runs from {found.first_bad_run} on are parked"
-            raise BlockedRunError("convert rows", cause)
+            raise BlockedRunError(f"{found.bad_rows} rows cannot be converted", found.first_bad_run)
+        return Outcome.DONE
+
+    @logged("history_load")
+    def follow(self, flat: FlatLayer) -> Outcome:
+        """The strict load of a flat table whose load times are the runs, with the same result in any batches.
+
+        The history always holds the runs before the first with an unconvertible value, and the queue all others. So a
+        late row joins its own run, and a bad one takes back that run and all later ones if they were published.
+        """
+        changes = flat.changes_for(self)
+        if changes.applied_in(self.snapshot):
+            return Outcome.SKIPPED
+        work = changes.rows.selectExpr("*", "dw_createts AS run_ts")
+        tally, found = _check(work)
+        if found.first_run is None:
+            return Outcome.SKIPPED
+
+        noted = self.snapshot.parts("parked") and self.snapshot.notes.get("blocked")
+        was_blocked = datetime.fromisoformat(noted) if noted else datetime.max
+        blocked = min(was_blocked, found.first_bad_run or datetime.max)
+        tables, is_blocked = {}, f"dw_createts >= {timestamp(blocked)}"
+        if found.first_run < was_blocked:
+            typed = convert_checked(work.where(f"{COMPLETE} AND NOT {is_blocked}"), keep=["run_ts"])
+            loaded = _loaded_versions(tally).where(f"dw_create_ts < {timestamp(blocked)}")
+            tables |= self._merge(typed, loaded, found.first_run, blocked if blocked < was_blocked else None)
+        if blocked < was_blocked:
+            tables["parked"] = [self._write_parked(flat.rows().where(is_blocked))]
+            if self.snapshot.parts("quarantine"):
+                with step("park rows"):
+                    tables["quarantine"] = [self.snapshot.write(self.quarantined().where(f"NOT {is_blocked}"))]
+        elif found.last_run >= blocked:
+            tables["parked"] = [*self.snapshot.parts("parked"), self._write_parked(work.where(is_blocked))]
+        self._publish_run(tables, changes, found.last_run, blocked=blocked.isoformat())
+
+        if found.last_run >= blocked:
+            raise BlockedRunError(f"{found.bad_rows or 'parked'} rows cannot be converted", blocked)
         return Outcome.DONE
 
     @logged("history_load")
@@ -208,18 +255,46 @@ class HistoryLayer(QueuedLayer):
         self._publish(tables)
         return Outcome.DONE
 
-    def _merge(self, typed: DataFrame, loaded: DataFrame, first_run: datetime) -> TableParts:
-        """Write, but do not publish, the history after the runs in `typed`, whose versions are `loaded`."""
+    def _merge(
+        self, typed: DataFrame, loaded: DataFrame, first_run: datetime, withdrawn_from: datetime | None = None
+    ) -> TableParts:
+        """Write, but do not publish, the history after the runs in `typed`, whose versions are `loaded`.
+
+        Published runs from `withdrawn_from` on, which is not before `first_run`, are taken back.
+        """
         with step("load table"):
-            standing, opened, touched = self.active(), versions.open_versions(typed), []
-            if self.last_run is not None and first_run <= self.last_run:
-                # Late rows: wind the history back to their run, and merge what was added since along with them.
+            late = self.last_run is not None and first_run <= self.last_run
+            withdrawing = late and withdrawn_from is not None and withdrawn_from <= self.last_run
+            spared = [] if withdrawing else self._buckets_without(loaded)
+            parts = [part for part in self.snapshot.parts("active") if part not in spared]
+            standing = self.snapshot.read_parts(parts, HISTORY).where(ACTIVE)
+            opened, touched = versions.open_versions(typed), []
+            if late:
+                # Wind the history back to the late rows' run, and merge what was added since along with them.
                 touched = [part for part in self._closed_since(first_run) if part.label is not None]
-                recent = self._with_closed(touched)
+                closed = self.snapshot.read_parts(touched, HISTORY)
+                is_spared = F.expr(self._bucket).isin([int(part.label) for part in spared])
+                recent = standing.union(closed.where(~is_spared))
                 again = versions.added_since(recent, first_run)
-                standing, opened = versions.undo_since(recent, first_run), opened.unionByName(again)
-                loaded = loaded.unionByName(again.select(*VERSION)).distinct()
-            return self._write(versions.apply_loads(standing, opened, loaded), replacing=touched)
+                again = again.where(f"dw_create_ts < {timestamp(withdrawn_from)}") if withdrawing else again
+                standing = versions.undo_since(recent, first_run).union(closed.where(is_spared))
+                opened, loaded = opened.unionByName(again), loaded.unionByName(again.select(*VERSION)).distinct()
+            return self._write(versions.apply_loads(standing, opened, loaded), replacing=touched, sparing=spared)
+
+    @property
+    def _buckets(self) -> int:
+        """The number of buckets. It is read from the session once, when the history is first written."""
+        return self.snapshot.notes.get("buckets") or int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+
+    @property
+    def _bucket(self) -> str:
+        return f"pmod(xxhash64({', '.join(LOCATION)}), {self._buckets})"
+
+    def _buckets_without(self, locations: DataFrame) -> list[Part]:
+        """The active parts that hold none of the locations. An adopted one has no label to tell."""
+        parts = [part for part in self.snapshot.parts("active") if (part.label or "").isdigit()]
+        hit = {row[0] for row in locations.selectExpr(self._bucket).distinct().collect()} if parts else set()
+        return [part for part in parts if int(part.label) not in hit]
 
     def _closed_since(self, moment: datetime) -> list[Part]:
         """The closed parts that may hold rows added or closed since the moment. An adopted one has no label to tell."""
@@ -233,20 +308,24 @@ class HistoryLayer(QueuedLayer):
             return self.snapshot.read_parts(parts, HISTORY)
         return self.active().union(self.snapshot.read_parts(parts, HISTORY).where(f"NOT {ACTIVE}"))
 
-    def _write(self, rows: DataFrame, replacing: list[Part]) -> TableParts:
-        """Write rows that take the place of all active rows and of some closed parts."""
-        written = self.snapshot.write_split(rows, f"if({ACTIVE}, 'active', 'closed')")
+    def _write(self, rows: DataFrame, replacing: list[Part], sparing: Sequence[Part] = ()) -> TableParts:
+        """Write rows that take the place of some closed parts and of all active ones that are not spared."""
+        label = f"if({ACTIVE}, CAST({self._bucket} AS STRING), 'closed')"
+        written = self.snapshot.write_split(rows, label, gather=self._bucket)
         kept = [part for part in self.snapshot.parts("closed") if part not in replacing]
         closed = [Part(part.path, self._last_change(part).isoformat()) for part in labelled(written, "closed")]
-        return {"active": labelled(written, "active"), "closed": kept + closed}
+        return {"active": [*sparing, *(part for part in written if part.label != "closed")], "closed": kept + closed}
 
     def _last_change(self, part: Part) -> datetime:
         rows = self.snapshot.read_parts([part], dict.fromkeys(("dw_create_ts", "dw_last_update_ts"), TIMESTAMP))
         return rows.selectExpr("max(greatest(dw_create_ts, dw_last_update_ts))").first()[0]
 
-    def _publish_run(self, tables: TableParts, changes: Changes, run_ts: datetime | None) -> None:
+    def _publish(self, tables: TableParts, notes: Mapping[str, Any] | None = None) -> None:
+        super()._publish(tables, {**(notes or {}), "buckets": self._buckets})
+
+    def _publish_run(self, tables: TableParts, changes: Changes, run_ts: datetime | None, **notes: str) -> None:
         latest = max(filter(None, (self.last_run, run_ts)), default=None)
-        self._publish(tables, {**changes.notes, "last run": latest and latest.isoformat()})
+        self._publish(tables, {**changes.notes, **notes, "last run": latest and latest.isoformat()})
 
 
 def _check(work: DataFrame) -> tuple[DataFrame, runs.Findings]:

@@ -75,4 +75,4 @@ def _split_weeks(parts: list[Part], batch: DataFrame) -> tuple[list[Part], list[
 
 
 def _write_weeks(snapshot: Snapshot, rows: DataFrame) -> list[Part]:
-    return snapshot.write_split(rows, _WEEK, name="week", gather=True)
+    return snapshot.write_split(rows, _WEEK, name="week", gather=_WEEK)

@@ -4,26 +4,40 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from isobarn.functions.json import as_string, at
 from isobarn.functions.times import timestamp, utc_now
-from isobarn.operators.uploads import attach_bodies, first_uploads, split_documents
-from isobarn.schemas import LANDING, TIMESTAMP
+from isobarn.operators.joins import semi_join
+from isobarn.operators.stored_documents import as_text, as_variant, variant_schema
+from isobarn.operators.uploads import UNCHECKED, attach_bodies, first_uploads, split_documents
+from isobarn.schemas import LANDING, TIMESTAMP, Schema
+from isobarn.session import checkpointed
 from isobarn.sources import stage
 from isobarn.sources.changes import Changes, appended_changes
-from isobarn.sources.snapshots import labelled
+from isobarn.sources.snapshots import Part, labelled
 from isobarn.warehouse.layer import Layer, logged
 from isobarn.warehouse.run_log import Outcome, step
 
+Fetch = Callable[[DataFrame], DataFrame]
+"""Adds the `body` to uploads."""
+
 _ORIGIN = {"upload_id": "BIGINT", "arrived_ts": TIMESTAMP}
-DOCUMENTS = {**LANDING, **_ORIGIN, "doc_no": "INT", "local_time": "STRING"}
+_MARKS = {"backfilled": "BOOLEAN", "deleted": "BOOLEAN"}
+DOCUMENTS = {**LANDING, **_ORIGIN, "doc_no": "INT", "local_time": "STRING", **_MARKS}
 SKIPPED = {"filename": "STRING", "skip_reason": "STRING", "body": "BINARY", "created_ts": TIMESTAMP, **_ORIGIN}
+_UNCHECKED_FILES = {"filename": "STRING", **_ORIGIN, "body": "BINARY", "docs_before": "INT"}
+_TABLE = f"if(skip_reason IS NULL, 'documents', if(skip_reason = '{UNCHECKED}', skip_reason, 'skipped'))"
 
 
 class LandingLayer(Layer):
-    """Two append-only tables, `documents` and `skipped`."""
+    """Two tables that grow with every ingest, `documents` and `skipped`."""
 
     def documents(self) -> DataFrame:
-        """Every landed document, with the upload it came from."""
-        return self.snapshot.read("documents", DOCUMENTS)
+        """Every landed document as JSON text, with the upload it came from."""
+        return as_text(self.stored_documents().where("deleted IS NOT TRUE"))
+
+    def stored_documents(self) -> DataFrame:
+        """The documents as they are kept, as text or variants, and the deletes that came with a converted table."""
+        return self.snapshot.read("documents", self._schemas["documents"])
 
     def skipped(self) -> DataFrame:
         """The files that gave no documents, and why."""
@@ -31,38 +45,115 @@ class LandingLayer(Layer):
 
     def changes_for(self, consumer: Layer) -> Changes:
         """The documents that the consumer has not taken yet."""
-        return appended_changes(self.snapshot, "documents", DOCUMENTS, consumer.snapshot)
+        changes = appended_changes(self.snapshot, "documents", self._schemas["documents"], consumer.snapshot)
+        return changes.with_rows(changes.rows.where("deleted IS NOT TRUE"))
 
     @logged("ingest")
-    def ingest(self, uploads: Changes, fetch: Callable[[DataFrame], DataFrame]) -> Outcome:
+    def ingest(self, uploads: Changes, fetch: Fetch) -> Outcome:
         """Load those of the uploads (filename, upload_id, arrived_ts; one per name) whose names were never tried.
 
-        `fetch` adds the `body`. It sees only the untried uploads, so the bodies of the others are left alone.
+        `fetch` sees only those, so the bodies of the others are left alone. Of two uploads that arrive at one instant
+        the lower id counts, even if a batch ends between them: it then takes the other's place in these tables.
         """
         if uploads.applied_in(self.snapshot):
             return Outcome.SKIPPED
-        loaded_names = self.documents().where("doc_no = 1").select("filename")
-        untried = uploads.rows.join(loaded_names.union(self.skipped().select("filename")), "filename", "left_anti")
-        with step("load files"):
-            rows = split_documents(fetch(untried))
-            written = self.snapshot.write_split(
-                rows.selectExpr("*", f"{timestamp(utc_now())} AS created_ts"),
-                "if(skip_reason IS NULL, 'documents', 'skipped')",
-            )
-        if not written:
-            return Outcome.SKIPPED
-        tables = {name: self.snapshot.parts(name) + labelled(written, name) for name in ("documents", "skipped")}
-        self._publish(tables, uploads.notes)
-        return Outcome.DONE
+        tables, untried = {name: self.snapshot.parts(name) for name in self._schemas}, uploads.rows
+        if any(tables.values()):
+            with step("choose files"):
+                offered = checkpointed(uploads.rows)
+                tried = checkpointed(self._tried(offered))
+                lost = "(tried.arrived_ts = arrived_ts AND tried.upload_id > upload_id) IS TRUE"
+                untried = offered.join(tried.where(f"NOT ({lost})"), "filename", "left_anti")
+                tables = self._without(tried.where(lost))
+        return self._append(tables, fetch, untried, uploads.notes)
+
+    @logged("backfill")
+    def backfill(self, uploads: DataFrame, fetch: Fetch) -> Outcome:
+        """Load the uploads whose names have no documents yet, though another upload of the name was set aside."""
+        tables = {name: self.snapshot.parts(name) for name in self._schemas}
+        if any(tables.values()):
+            with step("choose files"):
+                uploads = checkpointed(uploads)
+                settled = self._tried(uploads).where("tried.loaded OR tried.upload_id <=> upload_id")
+                uploads = uploads.join(settled, "filename", "left_anti")
+        return self._append(tables, fetch, uploads, {}, backfilled=True)
 
     def ingest_first_uploads(self, uploads: DataFrame) -> Outcome:
         """Load the first upload of each untried name from a table of uploads with their bodies."""
         return self.ingest(Changes(first_uploads(uploads)), lambda untried: attach_bodies(untried, uploads))
 
-    def ingest_folder(self, folder: str, files: DataFrame | None = None) -> Outcome:
+    def ingest_folder(self, folder: str, files: Changes | None = None) -> Outcome:
         """Load the untried files of a folder, compressed or not: all of them, or the uploads that `files` names."""
         if files is None:
-            files = stage.list_files(self.spark, folder).selectExpr(
-                "filename", "CAST(NULL AS BIGINT) AS upload_id", "put_ts AS arrived_ts"
-            )
-        return self.ingest(Changes(files), lambda untried: stage.read_bodies(untried, folder))
+            columns = ("filename", "CAST(NULL AS BIGINT) AS upload_id", "put_ts AS arrived_ts", "size_bytes")
+            files = Changes(stage.list_files(self.spark, folder).selectExpr(*columns))
+        return self.ingest(files, lambda untried: stage.read_pieces(untried, folder))
+
+    @logged("convert_landing")
+    def convert(self, changes: Changes) -> Outcome:
+        """Keep all documents as variants from now on, and add the inserts and deletes of another landing table."""
+        if self.holds_variants and changes.applied_in(self.snapshot):
+            return Outcome.SKIPPED
+        parts = self.snapshot.parts("documents")
+        with step("convert documents"):
+            if not self.holds_variants:
+                # One new part for each old one, because consumers count the parts that they have taken.
+                parts = [self.snapshot.write(as_variant(self.snapshot.read_parts([part], DOCUMENTS))) for part in parts]
+            if not changes.applied_in(self.snapshot):
+                described = as_variant(changes.rows).selectExpr(
+                    "* EXCEPT (metadata_action)",
+                    "created_ts AS arrived_ts",
+                    "1 AS doc_no",
+                    f"{as_string(at('src_json', '$.location.localtime'))} AS local_time",
+                    "metadata_action = 'DELETE' AS deleted",
+                )
+                parts.append(self.snapshot.write(described))
+        self._publish({"documents": parts}, {**changes.notes, "variants": True})
+        return Outcome.DONE
+
+    @property
+    def _schemas(self) -> dict[str, Schema]:
+        return {"documents": variant_schema(DOCUMENTS) if self.holds_variants else DOCUMENTS, "skipped": SKIPPED}
+
+    def _tried(self, uploads: DataFrame) -> DataFrame:
+        """The uploads whose names were tried before, each with that attempt as `tried`.
+
+        All names ever tried are far more than a batch, so they are cut down to its names before anything is shuffled.
+        """
+
+        def attempts(rows: DataFrame, loaded: bool) -> DataFrame:
+            return rows.selectExpr("filename", f"struct(upload_id, arrived_ts, {loaded} AS loaded) AS tried")
+
+        earlier = attempts(self.stored_documents().where("doc_no = 1"), True).union(attempts(self.skipped(), False))
+        return uploads.join(semi_join(earlier, uploads, "filename"), "filename")
+
+    def _without(self, files: DataFrame) -> dict[str, list[Part]]:
+        """The tables without the rows of some files. The parts that hold any are replaced where they stand."""
+        tables, counts = {}, dict(files.groupBy("tried.loaded").count().collect())
+        for name, schema in self._schemas.items():
+            tables[name] = parts = self.snapshot.parts(name)
+            sought = counts.get(name == "documents", 0)
+            for place in reversed(range(len(parts))):
+                if sought <= 0:
+                    break
+                rows = self.snapshot.read_parts([parts[place]], schema)
+                if found := semi_join(rows.select("filename"), files, "filename").distinct().count():
+                    parts[place] = self.snapshot.write(rows.join(files, "filename", "left_anti"))
+                    sought -= found
+        return tables
+
+    def _append(
+        self, tables: dict[str, list[Part]], fetch: Fetch, uploads: DataFrame, notes: dict, *, backfilled: bool = False
+    ) -> Outcome:
+        def write(rows: DataFrame) -> list[Part]:
+            marked = rows.selectExpr("*", f"{timestamp(utc_now())} AS created_ts", f"{backfilled} AS backfilled")
+            return self.snapshot.write_split(as_variant(marked) if self.holds_variants else marked, _TABLE)
+
+        with step("load files"):
+            written = write(split_documents(fetch(uploads)))
+            if unchecked := labelled(written, UNCHECKED):
+                written += write(split_documents(self.snapshot.read_parts(unchecked, _UNCHECKED_FILES), unlimited=True))
+        if not written:
+            return Outcome.SKIPPED
+        self._publish({name: parts + labelled(written, name) for name, parts in tables.items()}, notes)
+        return Outcome.DONE

@@ -3,7 +3,7 @@
 import functools
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any, ClassVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,11 @@ class Layer:
         self.run_log = run_log
         self.snapshot = Snapshot.latest(spark, folder)
 
+    @property
+    def holds_variants(self) -> bool:
+        """Whether the layer's documents, if it has any, were converted from JSON text to variants."""
+        return self.snapshot.notes.get("variants", False)
+
     def _publish(self, tables: TableParts, notes: Mapping[str, Any] | None = None) -> None:
         with step("publish"):
             self.snapshot = self.snapshot.publish(tables, notes)
@@ -57,11 +62,11 @@ class QueuedLayer(Layer):
     therefore in exactly one place: not yet taken, parked or loaded.
     """
 
-    QUEUE_SCHEMA: ClassVar[Schema]
+    queue_schema: Schema
 
     def parked(self) -> DataFrame:
         """The rerun queue; a queue that was never written is empty."""
-        return self.snapshot.read("parked", self.QUEUE_SCHEMA)
+        return self.snapshot.read("parked", self.queue_schema)
 
     def _adopt(self, paths: Mapping[str, str | None]) -> None:
         """Start a new layer from Parquet tables that stay where they are; those that don't exist start empty.
@@ -83,10 +88,10 @@ class QueuedLayer(Layer):
 
     def _new_rows(self, changes: Changes) -> DataFrame:
         """The changes in the queue's columns. Other types are refused: a zoned timestamp would shift runs unseen."""
-        rows = changes.rows.selectExpr(*self.QUEUE_SCHEMA)
+        rows = changes.rows.selectExpr(*self.queue_schema)
         for name, kind in rows.dtypes:
-            if kind != self.QUEUE_SCHEMA[name].lower():
-                raise TypeError(f"{name} is {kind.upper()}, not {self.QUEUE_SCHEMA[name]}")
+            if kind != self.queue_schema[name].lower():
+                raise TypeError(f"{name} is {kind.upper()}, not {self.queue_schema[name]}")
         return rows
 
     def _work_set(self, changes: Changes) -> DataFrame:
@@ -94,7 +99,7 @@ class QueuedLayer(Layer):
 
     def _write_parked(self, rows: DataFrame) -> Part:
         with step("park rows"):
-            return self.snapshot.write(rows.selectExpr(*self.QUEUE_SCHEMA))
+            return self.snapshot.write(rows.selectExpr(*self.queue_schema))
 
     @contextmanager
     def _parking_on_failure(self, changes: Changes) -> Iterator[None]:
@@ -103,6 +108,6 @@ class QueuedLayer(Layer):
             yield
         except StepError:
             if not changes.replayed:
-                queue = [*self.snapshot.parts("parked"), self._write_parked(changes.rows)]
+                queue = [*self.snapshot.parts("parked"), self._write_parked(self._new_rows(changes))]
                 self._publish({"parked": queue}, changes.notes)
             raise

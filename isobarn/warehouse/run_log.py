@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from enum import StrEnum
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,10 @@ class StepError(RuntimeError):
 class BlockedRunError(StepError):
     """A strict history run met unconvertible values. Earlier runs are loaded; it and later ones are parked."""
 
+    def __init__(self, cause: str, first_run: datetime):
+        super().__init__("convert rows", f"{cause}; the runs from {first_run} on are parked")
+        self.first_run = first_run
+
 
 @contextmanager
 def step(name: str) -> Iterator[None]:
@@ -76,6 +81,12 @@ class RunLog:
         }
         self._folder.create_text(f"{started:%Y%m%d-%H%M%S}-{run['run_id']}.json", json.dumps(run))
 
+    def since(self, moment: datetime) -> list[dict]:
+        """The runs that started at or after a recent moment, in that order."""
+        names = [name for name in self._folder.names() if name >= f"{moment:%Y%m%d-%H%M%S}"]
+        runs = sorted((json.loads(self._folder.read_text(name)) for name in names), key=itemgetter("started_ts"))
+        return [run for run in runs if datetime.fromisoformat(run["started_ts"]) >= moment]
+
     def runs(self) -> DataFrame:
         """All runs so far."""
         if not self._folder.exists():

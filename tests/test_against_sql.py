@@ -21,6 +21,8 @@ from isobarn.plans import (
     ingest_sql,
     models,
     models_sql,
+    scheduled,
+    scheduled_sql,
     stage_reports,
     stage_reports_sql,
     task_reports,
@@ -34,6 +36,8 @@ STATEMENTS = {
     ingest.producer_call_status: ingest_sql.PRODUCER_CALL_STATUS,
     ingest.ingest_stage_files: ingest_sql.INGEST_STAGE_FILES,
     ingest.backfill_stage_files: ingest_sql.BACKFILL_STAGE_FILES,
+    ingest.convert_landing_to_variant: ingest_sql.CONVERT_LANDING_TO_VARIANT,
+    scheduled.run_scheduled_tasks: scheduled_sql.RUN_SCHEDULED_TASKS,
     stage_reports.list_stage_files: stage_reports_sql.LIST_STAGE_FILES,
     stage_reports.skipped_file_report: stage_reports_sql.SKIPPED_FILE_REPORT,
     stage_reports.overwritten_file_report: stage_reports_sql.OVERWRITTEN_FILE_REPORT,

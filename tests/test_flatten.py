@@ -11,7 +11,7 @@ from isobarn.plans.flat_loads import load_flat_table, widen_flat_table
 from isobarn.schemas import FLAT
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import landed_documents, new_flat_rows
-from isobarn.warehouse import Outcome, StepError, Warehouse, flat
+from isobarn.warehouse import Outcome, StepError, Warehouse
 from tests.builders import day, document, flat_row, hour, landed, landed_frame, write_tables
 from tests.compare import assert_same_rows, values
 
@@ -115,16 +115,12 @@ def test_widening_adds_a_column_per_new_hour_key(spark, tmp_path):
     ]
 
 
-def test_added_columns_stay_and_keys_beyond_the_limit_are_kept_together(spark, store, monkeypatch):
-    monkeypatch.setattr(flat, "MOST_ADDED_COLUMNS", 1)
-    first = landed_frame(spark, landed(document(day(hour(snow=1, hail=2)))), landed(document(day(hour(snow=3)))))
-    store.flat.load(Changes(first), widen=True)
-    store.flat.load(Changes(landed_frame(spark, landed(document(day(hour(snow=4, fog=5)))))))
-    assert values(store.flat.wide_rows(), "snow", "other_hour_fields") == [
-        ("1", '{"hail":2}'),
-        ("3", None),
-        ("4", '{"fog":5}'),
-    ]
+def test_every_new_key_gets_a_column_that_later_loads_fill(spark, store):
+    fields = {f"new_{number:03}": number for number in range(205)}
+    store.flat.load(Changes(landed_frame(spark, landed(document(day(hour(**fields)))))), widen=True)
+    store.flat.load(Changes(landed_frame(spark, landed(document(day(hour(new_204=4, fog=5)))))))
+    assert store.flat.wide_rows().columns == [*FLAT, *fields, "other_hour_fields"]
+    assert values(store.flat.wide_rows(), "new_204", "other_hour_fields") == [("204", None), ("4", '{"fog":5}')]
 
 
 def test_widening_leaves_the_standard_columns_as_they_are(spark, any_data):

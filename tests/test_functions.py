@@ -10,7 +10,8 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from isobarn.functions import conversion, times
-from isobarn.functions.json import is_json, parse_exact
+from isobarn.functions.json import is_json, parse_exact, parse_for_text, read_as
+from isobarn.functions.large_json import check_record
 from isobarn.functions.zones import to_utc
 from isobarn.schemas import TIMESTAMP
 from tests import awkward
@@ -61,8 +62,21 @@ def test_numbers_are_read_as_python_decimals_are(spark, texts):
         assert readable == (number is not None), text
 
 
-def test_an_enormous_exponent_is_refused_instead_of_stalling_the_task(spark):
-    assert evaluate(spark, "STRING", ["1e-999999999"], conversion.to_decimal("x")) == [("1e-999999999", None)]
+def test_any_exponent_is_read_without_stalling_the_task(spark):
+    expected = {
+        **dict.fromkeys(["0e38", "0.0e50", "1e-1000", "1e-999999999", "-0E+99999999999999999999"], Decimal("0.00")),
+        **dict.fromkeys(["1e10", "1e999999999", "1e2147483647", "-1e99999999999999999999"]),
+        "5e-3": Decimal("0.01"),
+        f" 125{'0' * 1000}e-1002 ": Decimal("1.25"),
+    }
+    for convert in (conversion.to_decimal, conversion.checked_decimal):
+        assert dict(evaluate(spark, "STRING", expected, convert("x"))) == expected
+
+
+def test_json_numbers_show_as_plain_decimals_and_strings_as_they_are(spark):
+    expected = {"1e7": "10000000", "1e-4": "0.0001", "-1.250E+2": "-125", "0.015e1": "0.15", "0e50": "0", "12.0": "12"}
+    expected |= {"1e-9": "0.000000001", '"1e7"': "1e7", r'["\"1e7",2.5e7,true]': r'["\"1e7",25000000,true]'}
+    assert dict(evaluate(spark, "STRING", expected, read_as(parse_for_text("x"), "$", "STRING"))) == expected
 
 
 def test_only_real_times_in_the_one_format_are_read(spark):
@@ -92,6 +106,13 @@ def test_json_checks_agree_with_python(spark, texts):
         assert sound == python_parses(text, repeats_allowed=False), text
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(json_like, st.sampled_from([0, 98, 99, 100, 199]), st.integers(-1, 1))
+def test_the_check_in_shallow_parts_agrees_with_python(text, depth, surplus):
+    nested = "[" * depth + text + "]" * (depth + surplus)
+    assert check_record(nested).sound == python_parses(nested, repeats_allowed=False)
+
+
 def test_the_next_due_run_across_both_clock_changes(spark):
     schedule = times.HISTORY_SCHEDULE
     starts = (datetime(2024, 3, 9), datetime(2024, 11, 2))

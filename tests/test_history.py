@@ -5,17 +5,28 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from isobarn.functions.times import timestamp
 from isobarn.operators.versions import STATE_COLUMNS, apply_loads, open_versions
-from isobarn.plans import flat_checks, history_checks, history_loads, task_reports
-from isobarn.schemas import FLAT, HISTORY
+from isobarn.plans import flat_checks, flat_loads, history_checks, history_loads, task_reports
+from isobarn.schemas import FLAT, HISTORY, INPUT_TABLES
 from isobarn.sources.changes import Changes
 from isobarn.sources.snapshots import Snapshot
 from isobarn.sources.tables import read_table
 from isobarn.warehouse import BlockedRunError, Outcome, StepError, Warehouse
-from tests.builders import OPEN_END, add_file, arrow_table, flat_frame, flat_row, history_row, write_tables
+from tests.builders import (
+    OPEN_END,
+    add_file,
+    arrow_table,
+    document,
+    flat_frame,
+    flat_row,
+    history_row,
+    landed,
+    write_tables,
+)
 from tests.compare import assert_same_rows, values
 
 
@@ -93,6 +104,56 @@ def test_loads_undo_and_late_rows_leave_older_closed_parts_alone(spark, store):
     assert history.snapshot.parts("closed")[:1] == oldest
 
 
+def test_a_batch_for_one_location_leaves_the_other_buckets_alone(spark, store):
+    history, regions = store.history, "abcdefghijklmnop"
+    rows = [on(march, region, filename="old.json") for march in (10, 13) for region in regions]
+    history.load(batch(spark, *rows))
+    before = set(history.snapshot.parts("active"))
+    for row in (on(14, "a", filename="old.json"), on(11, "a", filename="old.json")):
+        history.load(batch(spark, row))
+        rows.append(row)
+        assert len(before - set(history.snapshot.parts("active"))) == 1 < len(before)
+    assert_same_rows(history.rows(), by_update_and_insert(rows))
+
+
+def test_a_hot_bucket_is_written_by_several_tasks(spark, store):
+    rows = flat_frame(spark, *(on(10, temp_c=str(number)) for number in range(400))).repartition(4)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    try:
+        store.history.load(Changes(rows))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(store.history.snapshot.parts("active")) == 1 < len(store.history.active().inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (flat_loads.load_flat_table, "forecast_landing", lambda region: landed(document(region=region))),
+        (history_loads.load_forecast_history, "forecast_flat", flat_row),
+    ],
+)
+def test_each_input_file_is_loaded_once_unless_it_is_written_anew(spark, tmp_path, store, job, table, row):
+    data = tmp_path / "the data %20"
+    add_file(data, table, [row("a")])
+    (first,) = (data / f"{table}.parquet").iterdir()
+    assert values(job(spark, str(data), store.folder), "region") == ["a"]
+
+    first.touch()
+    assert values(job(spark, str(data), store.folder), "region") == ["a"]
+    add_file(data, table, [row("b")])
+    assert values(job(spark, str(data), store.folder), "region") == ["a", "b"]
+    pq.write_table(arrow_table(INPUT_TABLES[table], [row("c")]), first)
+    assert values(job(spark, str(data), store.folder), "region") == ["a", "b", "c"]
+
+
+def test_an_upsert_takes_the_parked_rows_once(spark, tmp_path, store):
+    data = write_tables(tmp_path / "data", flat_parked=[on(27, temp_c="1")], forecast_flat=[on(28, temp_c="2")])
+    history_loads.upsert_latest_forecast(spark, data, store.folder)
+    add_file(data, "forecast_flat", [on(29, "South", temp_c="3")])
+    assert values(history_loads.upsert_latest_forecast(spark, data, store.folder), "temp_c") == [2, 3]
+
+
 def test_a_bad_value_blocks_until_the_backlog_is_cleared(spark, store):
     history = store.history
     with pytest.raises(BlockedRunError, match="^convert rows: 1 rows"):
@@ -167,8 +228,8 @@ def test_a_failed_write_leaves_the_history_and_parks_the_rows(spark, store, monk
     store.history.load(batch(spark, on(10)))
     write_split = Snapshot.write_split
 
-    def fail_after_writing(*arguments):
-        write_split(*arguments)
+    def fail_after_writing(*arguments, **options):
+        write_split(*arguments, **options)
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(StepError, match="^load table: made-up failure"):

@@ -4,6 +4,7 @@ import bz2
 import gzip
 import json
 import os
+import random
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -39,7 +40,8 @@ def test_unpacking(pack):
     assert unpack(pack(TEXT)[:-1]) is None
     assert unpack(pack(TEXT) + pack(TEXT)[:20]) is None
     assert unpack(pack(TEXT) + b"junk") is None
-    assert (unpack(pack(b"x" * 10), largest=10), unpack(pack(b"x" * 11), largest=10)) == (b"x" * 10, None)
+    long = random.Random(1).randbytes(1_500_000) + b"x" * 5_000_000
+    assert unpack(pack(long) + b"\0" + pack(long)) == long + long
 
 
 def test_bodies_stay_with_their_rows_when_batches_are_cut(spark, monkeypatch):
@@ -88,9 +90,38 @@ def test_bad_archives_are_set_aside_with_their_reasons(spark, store):
     assert values(store.landing.skipped().where("upload_id = 7"), "body") == [b"junk"]
 
 
-@pytest.mark.parametrize(
-    "job", [ingest.ingest_stage_files, ingest.backfill_stage_files, flows.files_to_active_forecast]
-)
+def test_large_archives_load_in_pieces_or_not_at_all(spark, store, monkeypatch):
+    monkeypatch.setattr(bodies, "PIECE_BYTES", 20)
+    monkeypatch.setattr(bodies, "_LARGEST_VALUE_BYTES", 500)
+    lines = b"".join(b'{"n": %d}\r\n' % n + b" " * (n % 50) + b"\n" for n in range(200))
+    contents = [lines, lines + b"{", lines + b"\xff", b" \n" * 99]
+    contents += [b"[\n" + b"1,\n" * 99 + b"2]", b"[\n" + b"1,\n" * 999]
+    files = [archive(n, str(n), gzip.compress(content)) for n, content in enumerate(contents)]
+    tables = {"stage_archives": frame(spark, "stage_archives", [*files, archive(6, "6", bz2.compress(lines)[:-3])])}
+
+    assert max(values(bodies.unpack_bodies(tables["stage_archives"].where("archive_id = 0")), "length(body)")) < 99
+    result = ingest.ingest_compressed_files(spark, tables, store.folder).orderBy("archive_id", "doc_no").collect()
+    expected = [*((0, n + 1, {"n": n}) for n in range(200)), (4, 1, [1] * 99 + [2])]
+    assert [(row.archive_id, row.doc_no, json.loads(row.src_json)) for row in result] == expected
+    reasons = {1: "partly_valid", 2: "not_utf8", 3: "empty", 5: "too_large", 6: "damaged"}
+    assert dict(values(store.landing.skipped(), "upload_id", "skip_reason")) == reasons
+
+
+def test_json_beyond_the_limits_of_the_parser_goes_through_all_layers(spark, store, tmp_path):
+    extras = ["[" * 20_000 + "]" * 20_000, "9" * 5_000, f'"{"x" * 20_000_001}"', f'{{"{"k" * 60_000}": 1}}']
+    sound = [document(region=str(n))[:-1] + f', "extra": {extra}}}' for n, extra in enumerate(extras)]
+    unsound = ["[" * 2_000 + "]" * 1_999, "[" * 2_000 + '{"a": 1, "a": 2}' + "]" * 2_000, sound[0] + "\n{"]
+    files = [upload(n, str(n), body) for n, body in enumerate(sound + unsound)]
+    tables = write_tables(tmp_path / "data", stage_files=files)
+    reasons = {4: "invalid", 5: "invalid", 6: "partly_valid"}
+
+    assert dict(values(stage_reports.skipped_file_report(spark, tables), "put_id", "reason")) == reasons
+    assert values(flows.files_to_active_forecast(spark, tables, store.folder), "region") == ["0", "1", "2", "3"]
+    assert values(store.landing.documents(), "src_json") == sound
+    assert dict(values(store.landing.skipped(), "upload_id", "skip_reason")) == reasons
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_stage_files, flows.files_to_active_forecast])
 def test_a_name_is_tried_once_across_runs(spark, tmp_path, job):
     first = [upload(1, "good.json", document()), upload(2, "bad.json", "{")]
     again = [upload(3, "good.json", document(region="Changed")), upload(4, "bad.json", document(region="Mended"))]
@@ -101,12 +132,36 @@ def test_a_name_is_tried_once_across_runs(spark, tmp_path, job):
     assert_same_rows(after, before)
 
 
-def test_a_backfill_adds_standing_uploads_and_keeps_earlier_rows(spark, tmp_path, store):
-    early = [upload(1, "early.json", "1")]
+def test_a_backfill_adds_missed_and_mended_files_once_and_keeps_earlier_rows(spark, tmp_path, store):
+    early = [upload(1, "early.json", "1"), upload(5, "mended.json", "{"), upload(7, "bad.json", "{")]
     later = [upload(2, "known.json", "2"), upload(3, "missed.json", "3"), upload(4, "missed.json", "4")]
+    later += [upload(6, "mended.json", "6"), upload(8, "early.json", "8")]
     ingest.ingest_stage_files(spark, write_tables(tmp_path / "early", stage_files=early), store.folder)
     data = write_tables(tmp_path / "all", stage_files=early + later, landing_parked=[landed("0", "known.json")])
-    assert values(ingest.backfill_stage_files(spark, data, store.folder), "src_json") == ["1", "4"]
+    for _ in range(2):
+        assert values(ingest.backfill_stage_files(spark, data, store.folder), "src_json") == ["4", "6"]
+    assert values(store.landing.documents(), "src_json") == ["1", "4", "6"]
+    assert values(store.landing.skipped(), "upload_id") == [5, 7]
+
+
+def test_a_flat_folder_is_listed_in_batches_and_read_in_tasks_by_its_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stage, "_ENTRIES_PER_BATCH", 7)
+    monkeypatch.setattr(stage, "_TASK_BYTES", 100_000)
+    for number in range(50):
+        put(tmp_path, f"{number}.json", b" " * 34_464)
+    listed = stage.list_files(spark, str(tmp_path))
+    assert max(values(listed.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) < 50
+    pieces = stage.read_pieces(listed, str(tmp_path))
+    assert pieces.rdd.getNumPartitions() >= 50 == pieces.count()
+
+
+def test_reports_on_names_open_no_file_of_a_folder(spark, store, monkeypatch):
+    for date in ("01", "04"):
+        put(store.stage_folder, f"north/forecast_details_2024-03-{date}.json", PACKED)
+    monkeypatch.setattr(stage, "_open", None)
+    assert values(stage_reports.missing_daily_files(spark, store.tables()), "missing_days") == [2]
+    listed = stage_reports.list_folder(spark, store.stage_folder)
+    assert values(listed, "size_bytes", "last_modified") == [(len(PACKED), datetime(2024, 3, 28, 7))] * 2
 
 
 def test_a_folder_is_ingested_under_its_own_names(spark, store, tmp_path):

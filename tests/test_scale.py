@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 
 from isobarn.operators.flatten import flatten
-from isobarn.operators.joins import fetch_by_id, join_lookup
+from isobarn.operators.joins import fetch_by_id, join_lookup, semi_join
 from isobarn.operators.streaks import failure_streaks
 from isobarn.operators.uploads import split_documents
 from isobarn.plans import document_reports, flat_checks, forecasts, history_checks, stage_reports, task_reports
@@ -61,6 +61,17 @@ def test_bodies_are_fetched_from_a_range_of_ids_without_a_shuffle(spark, sample_
     assert values(fetched, "put_id") == values(wanted, "put_id")
 
 
+def test_one_late_id_does_not_make_the_scan_read_all_between(spark, sample_data):
+    wanted = spark.sql("VALUES (3L), (9000000L), (9000001L) AS t(put_id)")
+    plan = plan_of(fetch_by_id(read_table(spark, sample_data, "stage_files"), wanted, "put_id"))
+    assert "LessThanOrEqual(put_id,3)" in plan and "GreaterThanOrEqual(put_id,9000000)" in plan
+
+
+def test_tried_names_are_cut_down_to_a_batch_without_a_shuffle(spark, sample_data):
+    names = read_table(spark, sample_data, "stage_files").select("filename")
+    assert "hashpartitioning" not in plan_of(semi_join(names, spark.sql("SELECT 'a' AS filename"), "filename"))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_too_many_wanted_ids_are_not_broadcast(spark):
     assert "Broadcast" not in plan_of(fetch_by_id(spark.range(10), spark.range(5), "id"))

@@ -52,7 +52,7 @@ def test_a_split_write_labels_its_parts(spark, empty):
 
 
 def test_gathering_gives_a_small_label_one_file(spark, empty):
-    parts = empty.write_split(spark.range(0, 100, 1, 5), "id % 10", gather=True)
+    parts = empty.write_split(spark.range(0, 100, 1, 5), "id % 10", gather="id % 10")
     assert len(empty.read_parts(parts, IDS).inputFiles()) == len(parts) == 10
 
 

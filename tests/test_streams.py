@@ -8,21 +8,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from isobarn.operators import versions
+from isobarn.plans import flows
+from isobarn.sources import stage, tables
 from isobarn.sources.snapshots import Snapshot
 from isobarn.streaming import loads, monitors
 from isobarn.streaming.follow import Pace
 from isobarn.warehouse import StepError, Warehouse
 from tests import awkward
-from tests.builders import add_file, document, flat_row, landed, write_tables
+from tests.builders import add_file, day, document, flat_row, hour, landed, notice, upload, write_tables
 from tests.compare import values
 from tests.test_against_sql import assert_matches_sql
+from tests.test_ingest import PACKED, TEXT, put
 
 # Each job with the table it follows and, if its result depends on it, the order in which the rows must arrive.
 STREAMS = [
-    (loads.auto_ingest_stream, "file_notices", lambda row: (row["sent_ts"], row["put_id"] or 0)),
+    (loads.auto_ingest_stream, "file_notices", lambda row: row["sent_ts"]),
     (loads.load_flat_table_stream, "forecast_landing", None),
     (loads.load_forecast_history_stream, "forecast_flat", None),
-    (loads.landing_to_history_stream, "forecast_landing", lambda row: row["created_ts"]),
+    (loads.landing_to_history_stream, "forecast_landing", None),
     (monitors.stream_active_forecast, "forecast_flat", None),
     (monitors.stream_file_arrivals, "file_notices", None),
     (monitors.stream_validation_counts, "forecast_flat", None),
@@ -76,6 +79,58 @@ def test_the_chain_resumes_after_a_failure_in_its_second_hop(spark, awkward_data
     assert_matches_sql(job(spark, awkward_data, str(tmp_path)), job, awkward_data)
 
 
+@pytest.mark.parametrize("job", [loads.landing_to_history_stream, flows.files_to_active_forecast])
+def test_late_rows_join_their_own_day_and_a_bad_one_takes_it_back(spark, tmp_path, store, job):
+    data = write_tables(tmp_path / "data")
+    # Each arrival's day and value, with the days then in the history (and when they were closed) and in the queue.
+    steps = [
+        (27, 1, [(27, None)], []),
+        (29, 1, [(27, 29), (29, None)], []),
+        (29, "N/A", [(27, None)], [29, 29]),
+        (28, 1, [(27, 28), (28, None)], [29, 29]),
+        (30, 1, [(27, 28), (28, None)], [29, 29, 30]),
+        (27, "N/A", [], [27, 27, 28, 29, 29, 30]),
+    ]
+    for number, (march, uv, versions_held, parked) in enumerate(steps):
+        text, moment = document(day(hour(uv=uv))), f"2024-03-{march} 07:00"
+        add_file(data, "forecast_landing", [landed(text, created_ts=moment)])
+        add_file(data, "stage_files", [upload(number, f"{number}.json", text, moment)])
+        job(spark, data, store.folder)
+        history = Warehouse(spark, store.folder).history
+        assert values(history.rows(), "day(dw_create_ts)", "day(dw_last_update_ts)") == versions_held
+        assert values(history.parked(), "day(dw_createts)") == parked
+
+
+def test_a_restart_between_notices_of_one_instant_does_not_change_the_winner(spark, tmp_path, store):
+    files = [upload(1, "a", "1"), upload(2, "a", "2"), upload(3, "b", "3"), upload(4, "b", "{"), upload(5, "c", "{")]
+    files += [upload(6, "c", "6"), upload(7, "d", "7"), upload(8, "d", "8")]
+    data = write_tables(tmp_path / "data", stage_files=files)
+    for put_ids in ([2, 4, 6, 7], [1, 3, 5, 8]):
+        add_file(data, "file_notices", [notice(put_id, put_id, "2024-03-28 07:00") for put_id in put_ids])
+        result = loads.auto_ingest_stream(spark, data, store.folder)
+    assert values(result, "put_id") == [1, 3, 7]
+    assert values(store.landing.skipped(), "upload_id") == [5]
+
+
+def test_announced_files_come_from_a_folder_that_is_never_listed(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(stage, "list_files", None)
+    folder, data = str(tmp_path / "stage"), write_tables(tmp_path / "data")
+    for name, content in {"_a.json": TEXT, "x/b.gz": PACKED, "cut.gz": PACKED[:-4], "unannounced": TEXT}.items():
+        put(folder, name, content)
+    for names in (["_a.json", "_a.json", "gone", "x"], ["x/b.gz", "cut.gz", "_a.json", "gone", "_a.json/c"]):
+        add_file(data, "file_notices", [notice(1, None, "2024-03-28 07:00", filename=name) for name in names])
+        result = loads.auto_ingest_folder_stream(spark, data, folder, store.folder)
+    assert values(result, "filename", "src_json") == [("_a.json", document()), ("x/b.gz", document())]
+    reasons = [("_a.json/c", "absent"), ("cut.gz", "damaged"), ("gone", "absent"), ("x", "absent")]
+    assert values(store.landing.skipped(), "filename", "skip_reason") == reasons
+
+
+def test_a_running_monitor_does_not_size_its_tasks_by_the_table_it_starts_on(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(tables, "_spread", None)
+    monkeypatch.setattr(monitors, "follow", lambda *_: None)
+    assert monitors.stream_validation_counts(spark, sample_data, pace=Pace(every="1 hour")).isEmpty()
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="file_notices"):
         monitors.stream_file_arrivals(spark, str(tmp_path))
