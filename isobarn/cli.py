@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from isobarn.functions.times import utc_now
 from isobarn.plans import (
     document_reports,
     flat_checks,
@@ -18,6 +19,7 @@ from isobarn.plans import (
     history_loads,
     ingest,
     models,
+    scheduled,
     stage_reports,
     task_reports,
 )
@@ -25,10 +27,11 @@ from isobarn.session import session_builder
 from isobarn.sources.tables import Tables
 from isobarn.streaming import loads, monitors
 from isobarn.streaming.follow import Pace
-from isobarn.warehouse import Warehouse
+from isobarn.warehouse import Outcome, Warehouse
 
 _JOB_MODULES = (
     flows,
+    scheduled,
     ingest,
     flat_loads,
     history_loads,
@@ -73,6 +76,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
     for parameter in parameters:
         if parameter.name == "warehouse":
             command.add_argument("--warehouse", help="the warehouse to write to (default: a new one)")
+        elif parameter.name == "stage":
+            command.add_argument("--stage", required=True, help="the folder that holds the announced files")
         elif parameter.name == "pace":
             command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
             command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
@@ -88,7 +93,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job that the arguments name.
+
+    For a scheduler's sake, a load ends by printing 'Done' or 'Skipped', or fails with the name of the step at fault.
+    """
     options = vars(build_parser().parse_args(arguments))
     name, data, output = options.pop("job"), options.pop("data"), options.pop("output")
     spark = session_builder(f"isobarn {name}").getOrCreate()
@@ -100,8 +108,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["warehouse"] = Warehouse(spark, options["warehouse"]).folder
         print(f"warehouse: {options['warehouse']}")
 
+    started = utc_now()
     result = jobs()[name](spark, data, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show()
+    if "warehouse" in options or name == "clear_backlog":
+        print(_status(Warehouse(spark, options.get("warehouse", data)).run_log.since(started)))
+
+
+def _status(runs: Sequence[dict]) -> Outcome:
+    """A job returns its table even if a run was blocked, so its status is taken from what its runs have logged."""
+    if failed := [run for run in runs if run["run_state"] == "FAILED"]:
+        raise SystemExit(f"Failed: {failed[-1]['task_name']}: {failed[-1]['error_message']}")
+    return Outcome.SKIPPED if {run["run_state"] for run in runs} == {"SKIPPED"} else Outcome.DONE

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from isobarn import cli
-from tests.builders import document, history_row, landed, write_tables
+from tests.builders import add_file, document, flat_row, history_row, landed, write_tables
 from tests.compare import values
 
 
@@ -47,3 +47,15 @@ def test_a_report_reads_the_warehouse_that_a_load_wrote(tmp_path, capsys):
     capsys.readouterr()
     cli.main(["location_version_timeline", warehouse, "--from-warehouse"])
     assert "Streamed" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_load_tells_the_scheduler_how_it_went(tmp_path, capsys):
+    data = write_tables(tmp_path / "data", forecast_flat=[flat_row()])
+    arguments = ["load_forecast_history", data, "--warehouse", str(tmp_path / "warehouse")]
+    for status in ("Done", "Skipped"):
+        cli.main(arguments)
+        assert capsys.readouterr().out.splitlines()[-1] == status
+    add_file(data, "forecast_flat", [flat_row(uv="N/A")])
+    with pytest.raises(SystemExit, match="^Failed: history_load: convert rows: 1 rows"):
+        cli.main(arguments)
