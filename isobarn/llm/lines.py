@@ -81,11 +81,10 @@ class _Join:
         """The place of every line that matches an earlier one."""
         lines = scratch.keep(self._sketches(docs))
         earliest = lines.groupBy("digest").agg(*exprs("min(place) AS first", "count(*) AS copies")).where("copies > 1")
-        marked = lines.join(scratch.keep(earliest).hint("shuffle_hash"), "digest", "left")
-        copies, distinct = marked.where("place > first"), marked.where("first IS NULL OR place = first")
-
-        suspects = scratch.keep(self._fetch(docs, scratch.keep(_by_document(self._not_ruled_out(distinct)))))
-        repeats = copies.select("place")
+        copies = lines.join(earliest.hint("shuffle_hash"), "digest").where("place > first")
+        repeats = scratch.keep(copies.select("place"))
+        wanted = _by_document(self._not_ruled_out(lines, scratch).join(repeats, "place", "left_anti"))
+        suspects = scratch.keep(self._fetch(docs, scratch.keep(wanted)))
         for matched in self._near_copies(suspects, scratch):
             repeats = repeats.union(matched)
         return repeats
@@ -118,13 +117,14 @@ class _Join:
         start = f"slice(sort_array(tokens), 1, CAST({self._prefix_size()} * 11L DIV 10 + 1 AS INT)) AS start"
         return hashed.selectExpr("place", "unhex(md5(line)) AS digest", "size", start)
 
-    def _not_ruled_out(self, lines: DataFrame) -> DataFrame:
+    def _not_ruled_out(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """The places of the lines that share as many tokens of their start with other starts as a match would.
 
         Similar lines share one token of their prefixes, and one more for each that both starts go beyond those.
         """
         entries = lines.selectExpr("place", "size", "explode(start) AS token")
-        shared = entries.groupBy("token").count().where("count > 1")
+        tokens = lines.dropDuplicates(["digest"]).selectExpr("explode(start) AS token")
+        shared = scratch.keep(tokens.groupBy("token").count().where("count > 1").select("token"))
         hits = entries.join(shared.hint("shuffle_hash"), "token", "left_semi").groupBy("place", "size").count()
         smallest_match = f"(size - {self._prefix_size()} + 1)"
         needed = f"least({smallest_match}, {self._prefix_size(smallest_match)} DIV 10 + 2)"
