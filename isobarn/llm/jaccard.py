@@ -18,6 +18,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobarn.functions import exprs
-from isobarn.llm.arrays import owners_of, pair_codes, repeated, run_starts, scramble, seen_before, text_batches
+from isobarn.llm.arrays import owners_of, pair_codes, repeated, run_starts, scramble, seen_before, sums_of, text_batches
 from isobarn.llm.components import connected_components
 from isobarn.llm.documents import one_per_id, shares_needed, texts_of, with_ids
 from isobarn.llm.parcels import Parcels
@@ -35,7 +36,8 @@ from isobarn.llm.shingles import ShingleSets
 from isobarn.session import checkpointed
 
 # Within a bucket, 32 bits tell signatures apart well enough: a collision only sends a set on to the index.
-_SUBSETS = Parcels(signature=np.uint32, doc_id=np.int64, cut=np.int64)
+_SUBSETS = Parcels(signature=np.uint32, doc_id=np.int64, cut=np.int8, spare=np.int32, size=np.int32)
+_BALANCES = Parcels(doc_id=np.int64, cut=np.int8, spare=np.int32, size=np.int32)
 # A list of the index is known by the sum of its members' hashed ids, so lists with the same members count as one.
 _LIST_FIELDS = {"holders": np.int64, "holder_list": np.uint64, "supersets": np.int64, "superset_list": np.uint64}
 _ENTRIES = Parcels(signature=np.uint64, block=np.int32, deleted=np.bool_, sets=np.int32, members=np.uint64)
@@ -140,38 +142,43 @@ def _describe_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _without_partners(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """doc_id and n_shingles of the documents that have, in each of their cuts, a subset of their own for every unit."""
+    """doc_id and n_shingles of the documents that have, in each of their cuts, a subset of their own for every unit.
+
+    A cut starts with a balance of its spare segments and loses one for each subset that turns out to be shared.
+    """
     buckets = shares_needed(docs, "octet_length(text)", 2 * similarity.task_shingles * _TEXT_BYTES_PER_SUBSET)
 
     def send_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = ShingleSets.hashed(batch["text"], similarity.shingle_words)
             cuts = Cuts.of(sets, similarity.ratio)
-            # All that is needed of a cut later: the set's size, the units, whether there are two cuts, and which it is.
-            labels = sets.sizes[cuts.sets] << 33 | cuts.units << 2 | repeated(cuts.sets) << 1 | seen_before(cuts.sets)
+            ids, numbers = batch["doc_id"].to_numpy()[cuts.sets], seen_before(cuts.sets)
             signatures = cuts.subset_signatures()
-            first = ~seen_before(signatures)
-            owners = owners_of(cuts.bounds)[first]
-            yield _SUBSETS.pack(
-                (signatures[first] >> 32) % buckets,
-                signature=signatures[first],
-                doc_id=batch["doc_id"].to_numpy()[cuts.sets[owners]],
-                cut=np.where(repeated(signatures)[first], _NO_CUT, labels[owners]),
-            )
-
-    def count_own(parcels: pa.Table) -> pa.Table:
-        subsets = _SUBSETS.unpack(parcels)
-        own = ~repeated(subsets.signature) & (subsets.cut != _NO_CUT)
-        ids, cuts = subsets.doc_id[own], subsets.cut[own]
-        starts = run_starts(ids, cuts)
-        return pa.table({"doc_id": ids[starts], "cut": cuts[starts], "own": np.diff(starts, append=len(ids))})
-
-    parcels = docs.mapInArrow(send_subsets, _SUBSETS.schema)
-    counts = parcels.groupBy("bucket").applyInArrow(count_own, "doc_id BIGINT, cut BIGINT, own BIGINT")
-    per_cut = counts.repartition("doc_id").groupBy("doc_id", "cut").agg(*exprs("sum(own) AS own"))
-    free = per_cut.where("own >= ((cut >> 2) & 2147483647)").groupBy("doc_id")
-    verdicts = free.agg(*exprs("max(cut >> 33) AS n_shingles", "count(*) > max((cut >> 1) & 1) AS all_free"))
-    return verdicts.where("all_free").drop("all_free")
+            shared, first = repeated(signatures), ~seen_before(signatures)
+            spare, sizes = sums_of(~shared, cuts.bounds) - cuts.units, sets.sizes[cuts.sets]
+            yield _SUBSETS.pack(scramble(ids) % buckets, doc_id=ids, cut=numbers, spare=spare, size=sizes)
+
+            # A subset that is shared within the batch is paid for already. It is sent once, for other batches to meet.
+            owners, signatures = owners_of(cuts.bounds)[first], signatures[first]
+            cut = np.where(shared[first], _NO_CUT, numbers[owners])
+            yield _SUBSETS.pack((signatures >> 32) % buckets, signature=signatures, doc_id=ids[owners], cut=cut)
+
+    def charge(parcels: pa.Table) -> pa.Table:
+        records = pd.DataFrame(vars(_SUBSETS.unpack(parcels)))
+        openings, subsets = records[records["size"] > 0], records[records["size"] == 0]
+        losses = subsets[repeated(subsets.signature) & (subsets.cut != _NO_CUT)].assign(spare=-1)
+        balances = pd.concat([openings, losses]).groupby(["doc_id", "cut"], as_index=False)[["spare", "size"]].sum()
+        columns = {name: values.to_numpy() for name, values in balances.items()}
+        return pa.table(_BALANCES.pack(scramble(columns["doc_id"]) % buckets, **columns))
+
+    def settle(parcels: pa.Table) -> pa.Table:
+        balances = pd.DataFrame(vars(_BALANCES.unpack(parcels))).groupby(["doc_id", "cut"]).sum()
+        lowest = balances.groupby("doc_id").min()
+        sizes = lowest["size"][lowest.spare >= 0]
+        return pa.table({"doc_id": sizes.index.to_numpy(), "n_shingles": sizes.to_numpy(np.int64)})
+
+    charged = docs.mapInArrow(send_subsets, _SUBSETS.schema).groupBy("bucket").applyInArrow(charge, _BALANCES.schema)
+    return charged.groupBy("bucket").applyInArrow(settle, "doc_id BIGINT, n_shingles BIGINT")
 
 
 def _index_and_probe(sets: DataFrame, similarity: Similarity) -> DataFrame:

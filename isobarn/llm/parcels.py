@@ -20,17 +20,17 @@ class Parcels:
         self.schema = ", ".join(["bucket BIGINT", *(f"{name} BINARY" for name in fields)])
 
     def pack(self, buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-        """One row for each bucket that has records."""
+        """One row for each bucket that has records. Fields that are not given are zero."""
         # A stable sort keeps like records together, which compresses well; on narrow numbers it is a radix sort.
         order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
         buckets = buckets[order].astype(np.int64)
         starts = run_starts(buckets)
         bounds = np.append(starts, len(order))
-        packed = {
-            name: binary_array(columns[name][order].astype(kind, copy=False), bounds).cast(pa.binary())
-            for name, kind in self._fields.items()
-        }
-        return pa.record_batch({"bucket": buckets[starts], **packed})
+        packed = {"bucket": buckets[starts]}
+        for name, kind in self._fields.items():
+            values = columns[name][order].astype(kind, copy=False) if name in columns else np.zeros(len(order), kind)
+            packed[name] = binary_array(values, bounds).cast(pa.binary())
+        return pa.record_batch(packed)
 
     def unpack(self, rows: pa.Table) -> SimpleNamespace:
         """The records of all rows, as one array per field."""
