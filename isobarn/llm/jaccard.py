@@ -10,11 +10,12 @@ A signature held by a great many sets is summed up before every shuffle, so it n
 texts have no shingles and link with nothing. For null and repeated ids, see `one_per_id`.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,7 @@ _LIST_FIELDS = {"holders": np.int64, "holder_list": np.uint64, "supersets": np.i
 _ENTRIES = Parcels(signature=np.uint64, block=np.int32, deleted=np.bool_, sets=np.int32, members=np.uint64)
 _LISTS = Parcels(signature=np.uint64, **_LIST_FIELDS)
 _NO_CUT = -1
+_AS_OTHER = ("doc_id AS other_id", "n_shingles AS other_shingles", "component_id AS other_component")
 _TEXT_BYTES_PER_SUBSET = 12
 
 
@@ -97,20 +99,29 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> Simi
 def similarity_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest id reachable by links) and copy_of.
 
-    Each set is first compared with the most typical member of every list that it probes, which joins a group of near
-    copies in linear work. The rest of each list is then compared only where that could still join two components.
+    A link within a component changes nothing, so a group of near copies is not paired within itself. Each set is first
+    compared with one leader of every list that it probes: the most typical member and then, while many pairs are open
+    and it halves them, ones drawn by lot. Last, all pairs that could still join two components are compared.
     """
     with Scratch(docs.sparkSession) as scratch:
         members, sets = _distinct_sets(docs, similarity, scratch)
-        entries = scratch.keep(_index_and_probe(sets, similarity))
-
-        def links_among(pairs: DataFrame) -> DataFrame:
-            return _verify(scratch.keep(pairs), sets, similarity).select("doc_id", "other_id")
-
-        components = connected_components(links_among(_pairs_with_leaders(entries, similarity)), scratch)
-        entries = scratch.keep(_in_components(entries, "doc_id", components))
-        further = links_among(_pairs_across_components(entries, similarity))
-        groups = _in_components(members, "copy_of", connected_components(components.union(further), scratch))
+        entries = scratch.keep(_index_and_probe(sets, similarity)).selectExpr("*", "doc_id AS component_id")
+        components = entries.select("doc_id", "component_id").limit(0)
+
+        def joined_by(pairs: DataFrame) -> DataFrame:
+            links = _verify(scratch.keep(pairs), sets, similarity).select("doc_id", "other_id")
+            return connected_components(components.union(links), scratch)
+
+        few, open_pairs, leading = entries.where("probes").count(), math.inf, "own_subsets"
+        for turn in count():
+            components = joined_by(_pairs_with_leaders(entries, leading, similarity))
+            before, (entries, open_pairs) = open_pairs, _on_mixed_lists(entries, components, scratch)
+            if not few < open_pairs < before / 2:
+                break
+            leading = f"xxhash64(list_id, doc_id, {turn})"
+        if open_pairs:
+            components = joined_by(_pairs_across_components(entries, similarity))
+        groups = _in_components(members, "copy_of", components)
         return checkpointed(groups.select("doc_id", "n_shingles", "component_id", "copy_of"))
 
 
@@ -288,11 +299,22 @@ def _totals(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return totals
 
 
-def _pairs_with_leaders(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each probe with the member of its list that has the least of its own: among near copies, the original."""
-    leader = "min(struct(own_subsets, doc_id AS other_id, n_shingles AS other_shingles)) AS leader"
+def _pairs_with_leaders(entries: DataFrame, leading: str, similarity: Similarity) -> DataFrame:
+    """Each probe with the member of its list for which `leading` is least, if that lies in another component."""
+    leader = f"min(struct({leading} AS lead, {', '.join(_AS_OTHER)})) AS leader"
     leaders = entries.where("NOT probes").groupBy("list_id").agg(*exprs(leader)).select("list_id", "leader.*")
-    return _candidates(entries.where("probes").join(leaders, "list_id").where("doc_id != other_id"), similarity)
+    met = entries.where("probes").join(leaders, "list_id")
+    return _candidates(met.where("component_id != other_component"), similarity)
+
+
+def _on_mixed_lists(entries: DataFrame, components: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
+    """The entries of the lists on which a probe meets another component, and about how many pairs they would give."""
+    entries = scratch.keep(_in_components(entries.drop("component_id"), "doc_id", components))
+    sides = exprs("double(count_if(probes)) AS asking", "count_if(NOT probes) AS listed")
+    across = F.expr("(sum(asking) * sum(listed) - sum(asking * listed)) / 2 AS pairs")
+    lists = entries.groupBy("list_id", "component_id").agg(*sides).groupBy("list_id")
+    mixed = scratch.keep(lists.agg(across, F.expr("count(*) > 1 AND sum(asking) > 0 AS mixed")).where("mixed"))
+    return scratch.keep(entries.join(mixed, "list_id", "left_semi")), mixed.selectExpr("sum(pairs)").first()[0] or 0
 
 
 def _pairs_across_components(entries: DataFrame, similarity: Similarity) -> DataFrame:
@@ -300,9 +322,7 @@ def _pairs_across_components(entries: DataFrame, similarity: Similarity) -> Data
 
     A set's probes find all its partners, so one direction is enough. Components are paired before their members are.
     """
-    postings = entries.where("NOT probes").selectExpr(
-        "list_id", "component_id AS other_component", "doc_id AS other_id", "n_shingles AS other_shingles"
-    )
+    postings = entries.where("NOT probes").selectExpr("list_id", *_AS_OTHER)
     keys = ["list_id", "other_component"]
     open_probes = entries.where("probes").join(postings.select(keys).distinct(), "list_id")
     return _candidates(open_probes.where("other_component < component_id").join(postings, keys), similarity)
