@@ -1,6 +1,6 @@
 """Intermediate tables of a job with several phases, kept where they outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from typing import Self
@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from isobarn.session import new_folder
 from isobarn.sources.folders import literal_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PHASE_SETTINGS = (
+    # Nothing needs the shuffle files behind a written table. Released at once, they let a job take the disk of its
+    # largest phase, not of all phases together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # A task that is run again may get its rows in other batches, and sum them up differently. Spark then repeats the
+    # stage that reads them instead of mixing the two attempts.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 
 class Scratch:
@@ -37,22 +45,20 @@ class Scratch:
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as Parquet to a new folder and read them back.
-
-    Nothing needs the shuffle files behind a written table, so they are released at once: a job then takes the disk of
-    its largest phase, not of all phases together.
-    """
+    """Write the rows as Parquet to a new folder and read them back."""
     spark = rows.sparkSession
-    with _releasing_shuffles(spark):
+    with _switched_on(spark, _PHASE_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _switched_on(spark: SparkSession, settings: Iterable[str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name in before:
+            spark.conf.set(name, "true")
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
