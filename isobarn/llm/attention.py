@@ -62,7 +62,8 @@ class GatedAttention:
         by_rating = by_share * ((hidden - pooled[bags]) @ weights["score"])
         by_product = np.outer(by_rating, weights["rate"])
         by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
-        by_hidden = np.outer(by_share, weights["score"]) + by_content @ weights["attend"].T + by_gate @ weights["gate"].T
+        by_hidden = np.outer(by_share, weights["score"])
+        by_hidden += by_content @ weights["attend"].T + by_gate @ weights["gate"].T
         by_encoding = by_hidden * (1 - hidden**2)
         return {
             "encode": instances.T @ by_encoding,

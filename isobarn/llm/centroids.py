@@ -54,7 +54,7 @@ class CentroidGraph:
     def search(self, point: np.ndarray, ratio: float, sizes: np.ndarray, least_size: int) -> np.ndarray:
         """The clusters at most `ratio` times as far as the nearest, and more until their sizes reach `least_size`.
 
-        The walk follows the links of every centroid that is within that bound or among the best few, until none is left.
+        The walk follows the links of every centroid within that bound or among the best few, until none is left.
         """
         seen = np.zeros(len(self.centroids), bool)
         found, distances = np.zeros(0, np.int64), np.zeros(0, np.float32)

@@ -60,7 +60,7 @@ _DIGESTS = pa.schema(
 
 
 class Budget(NamedTuple):
-    """A window has `tokens` at most. Of those that the system turn leaves, half may go to `history_turns` earlier turns.
+    """A window has `tokens` at most. Half of what the system turn leaves may go to `history_turns` earlier turns.
 
     A conversation is formatted in sections of `section_turns` turn numbers, so a long one is shared by many tasks.
     """
@@ -173,7 +173,7 @@ def _encoded(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[_
 
 
 def _spans(section: Iterable[_Turn], budget: Budget) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
-    """The repeated and the new turns of each window. Even if many rows share a number, only so many are held at once."""
+    """The repeated and the new turns of each window. Even if many rows share a number, only so many are held."""
     system, turns = [], []
     for some in batched(section, 2 * budget.section_turns + 1):
         system += [turn for turn in some if turn.use == _AS_SYSTEM]

@@ -56,7 +56,7 @@ class PiiModel:
     def find(self, docs: DataFrame) -> DataFrame:
         """Per document: doc_id and its `spans` (start, end, kind, base, probability) in order of their start.
 
-        Positions are code points, the end exclusive. Base spans all stay and may overlap; another span is left out if it
+        Positions are code points, the end exclusive. Base spans all stay and may overlap; another is left out if it
         lies within one that stays. A null text has none. For null and repeated ids, see `one_per_id`.
         """
         texts = one_per_id(texts_of(docs))

@@ -79,7 +79,7 @@ FEATURES = tuple(f"feature_{number}" for number in range(len(_MEASURES)))
 def candidates(texts: DataFrame) -> DataFrame:
     """doc_id, kind, start, end (code points, end exclusive), `base` and `FEATURES` of every match of every generator.
 
-    A generator's matches are leftmost and do not overlap, but those of different ones do. `base` marks the certain ones.
+    A generator's matches are leftmost and do not overlap, but those of different ones do. `base` marks certain ones.
     The texts are not shuffled: positions are running sums over the lengths of the matches and of the gaps between them.
     """
 

@@ -1,4 +1,4 @@
-"""Annotated texts to train on where there are no real ones: made-up personal data and look-alikes amid made-up words."""
+"""Annotated texts to train on where there are no real ones: made-up personal data, look-alikes and words."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ _PATTERNS = (
     (True, _KEYS, ['token = "', "api_key=", "secret: ", "Bearer ", "password is ", "ACCESS_KEY='"]),
     (False, [*_CARDS, *_PHONES, "###-##-####"], ["order ", "Invoice no. ", "tracking: ", "serial ", "part #", "ref "]),
     (False, _KEYS, ["commit ", "checksum: ", "sha256=", "build ", "md5 ", ""]),
-    (False, ["##", "###", "19##", "#####", "#.#", "##.##", "#,###,###", "########", "###-###", "## ## ##"], ["", "p. "]),
+    (False, ["##", "###", "19##", "#####", "#.#", "##.##", "#,###,###", "########", "###-###", "## ## ##"], [""]),
     (False, ["20##-0#-1#", "19##-20##", "20##-0#-1# 1#", "1#:3#:0#", "978-#-###-#####-#"], ["", "", "on "]),
     (False, ["19## 19## 20## 20##", "### ### ###", "# ### ### ###"], ["total ", "page "]),
     (False, ["#.#.9###.##", "##.#.3####.###", "#." + "#" * 15, "1" + "#" * 9, "1" + "#" * 12], ["", "", "version "]),
@@ -44,8 +44,9 @@ def made_up_annotations(spark: SparkSession, count: int = 12_000) -> DataFrame:
         return f"{options}[pmod(xxhash64(id, '{purpose}'), size({options}))]"
 
     def filled(options: str) -> str:
+        lot = f"xxhash64(id, '{options}', place)"
         choices = " ".join(
-            f"WHEN '{mark}' THEN substr('{letters}', int(pmod(xxhash64(id, '{options}', place), {len(letters)})) + 1, 1)"
+            f"WHEN '{mark}' THEN substr('{letters}', int(pmod({lot}, {len(letters)})) + 1, 1)"
             for mark, letters in _ALPHABETS.items()
         )
         marks = f"split({pick(options, options)}, '')"

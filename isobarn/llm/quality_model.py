@@ -32,7 +32,7 @@ from isobarn.session import checkpointed
 
 # Kinds of byte: one for each of these, and a last one for all others.
 _KINDS = (*string.ascii_lowercase, *string.punctuation, string.ascii_uppercase, string.digits, " ", "\n")
-_KIND_OF_BYTE = np.array([next((n for n, kind in enumerate(_KINDS) if chr(b) in kind), len(_KINDS)) for b in range(256)])
+_KIND_OF_BYTE = np.array([[*(chr(byte) in kind for kind in _KINDS), True] for byte in range(256)]).argmax(axis=1)
 _FEATURES = len(WordSignals._fields) + 2 + len(_KINDS) + 1
 
 
@@ -65,7 +65,8 @@ class QualityModel:
             for batch in text_batches(batches):
                 features, bounds = encode_passages(batch["text"], passage_words)
                 bags = binary_array(features.ravel(), bounds * _FEATURES).cast(pa.binary())
-                yield pa.record_batch({"lot": batch["lot"], "good": batch["good"], "size": np.diff(bounds), "bag": bags})
+                sizes = np.diff(bounds)
+                yield pa.record_batch({"lot": batch["lot"], "good": batch["good"], "size": sizes, "bag": bags})
 
         bags = checkpointed(sample.mapInArrow(encode, "lot BIGINT, good BOOLEAN, size BIGINT, bag BINARY"))
         bags = bags.where(f"size <= {most_passages}")
@@ -87,7 +88,8 @@ class QualityModel:
             for batch in text_batches(batches):
                 features, bounds = encode_passages(batch["text"], self.passage_words)
                 scores, shares = self.network.predict(features, bounds)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "attention": list_array(shares, bounds)})
+                attention = list_array(shares, bounds)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "attention": attention})
 
         return texts_of(docs).mapInArrow(predict, "doc_id BIGINT, score DOUBLE, attention ARRAY<DOUBLE>")
 

@@ -68,7 +68,7 @@ class SuffixSorter:
 
 
 class _Order:
-    """Positions sorted so far. `tied` lists the places that still have equals, `heads` the first place of each's tie."""
+    """Positions sorted so far. `tied` lists the places that still have equals, `heads` where their ties begin."""
 
     def __init__(self, positions: np.ndarray):
         self.positions = positions.copy()

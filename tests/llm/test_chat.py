@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import compress
 
 import pytest
 from hypothesis import given
@@ -65,7 +66,7 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark):
         assert library.decode(window.ids) == window.text
 
         answers = "".join(text for role, text in turns[window.repeated_turns :] if role == "assistant")
-        assert library.decode([one for one, masked in zip(window.ids, window.loss_mask, strict=True) if masked]) == answers
+        assert library.decode([*compress(window.ids, window.loss_mask)]) == answers
         done += len(turns) - window.repeated_turns
     assert done == 100
 

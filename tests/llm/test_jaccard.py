@@ -23,7 +23,8 @@ def shingles(text, width=5):
 
 def all_links(sets, threshold=Fraction(4, 5)):
     pairs = combinations([number for number in sorted(sets) if sets[number]], 2)
-    return {(b, a) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    meeting = ((a, b) for a, b in pairs if not sets[a].isdisjoint(sets[b]))
+    return {(b, a) for a, b in meeting if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
 
 
 def smallest_reachable(ids, links):
@@ -35,7 +36,7 @@ def smallest_reachable(ids, links):
 
 
 def families(seed):
-    """Copies at all distances around the threshold, chains of them, and short texts around one common passage."""
+    """Copies at all distances around the threshold, chains and a crowd of them, and texts around one passage."""
     rng = random.Random(seed)
     texts, passage = list(ODD_TEXTS), prose(rng, 40)
     for length in (5, 8, 9, 13, 20, 31, 44, 66, 100, 150, 400):
@@ -44,6 +45,8 @@ def families(seed):
         texts += [" ".join(link := link[1 + length // 14 :] + prose(rng, 1 + length // 14)) for _ in range(4)]
         texts += [" ".join(original).replace("k", "K"), "\n".join(original[: round(length * 0.83)])]
     texts += [" ".join(passage + prose(rng, rng.randint(1, 12))) for _ in range(30)]
+    crowd = prose(rng, 150)
+    texts += [" ".join(edited(rng, crowd, 3)) for _ in range(80)]
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 

@@ -32,6 +32,7 @@ def overlapping_lines(seed):
         lines += [rng.choice(" \t").join(edited(rng, original, rng.randint(0, 3))) for _ in range(12)]
         lines += [" ".join(link := link[1 + length // 15 :] + prose(rng, 1 + length // 15)) for _ in range(6)]
         lines += [" ".join(original[: round(length * share)]) for share in (0.7, 0.8, 0.85, 0.9)]
+    lines += [" ".join(edited(rng, original, 3)) for _ in range(60)]
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5))]
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))

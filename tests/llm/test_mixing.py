@@ -21,7 +21,8 @@ def reshared(sizes, weights, total, most_epochs=2):
     while rest := [source for source in sizes if source not in targets]:
         level = (total * sum(sizes.values()) - sum(targets.values())) / sum(weights[source] for source in rest)
         full = {source: most_epochs * sizes[source] for source in rest}
-        targets |= {s: cap for s, cap in full.items() if level * weights[s] > cap} or {s: level * weights[s] for s in rest}
+        shares = {source: level * weights[source] for source in rest}
+        targets |= {source: cap for source, cap in full.items() if shares[source] > cap} or shares
     return targets
 
 

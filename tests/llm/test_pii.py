@@ -29,8 +29,8 @@ BASE_RULES = {
 
 
 def base_spans(text):
-    matches = ((kind, sound, m) for kind, (pattern, sound) in BASE_RULES.items() for m in re.finditer(pattern, text or ""))
-    return [(kind, *match.span()) for kind, sound, match in matches if sound(match[0])]
+    for kind, (pattern, sound) in BASE_RULES.items():
+        yield from ((kind, *match.span()) for match in re.finditer(pattern, text or "") if sound(match[0]))
 
 
 @pytest.fixture(scope="module")
