@@ -80,11 +80,18 @@ class Folder:
         finally:
             stream.close()
         target = self._new_path(self._path, name)
-        if self._path.toUri().getScheme() == "file":
-            # A rename would replace the file of a rival that got there first. A link cannot.
-            try:
-                os.link(draft.toUri().getPath(), target.toUri().getPath())
-            finally:
-                self._files.delete(draft, False)
+        if self._path.toUri().getScheme() == "file" and _linked(draft.toUri().getPath(), target.toUri().getPath()):
+            self._files.delete(draft, False)
         elif self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+def _linked(existing: str, name: str) -> bool:
+    """Give a mounted file a second name, if the mount can. Unlike a rename, that never replaces a rival's file."""
+    try:
+        os.link(existing, name)
+    except FileExistsError:
+        raise
+    except OSError:
+        return False
+    return True
