@@ -1,6 +1,7 @@
 """Preparing text corpora for training language models: filtering, deduplication, mixing, formatting and tokenizing.
 
 Operators take DataFrames and read only the columns that they name, so further columns never get in their way. A word
-is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return. Nothing else in
-the library depends on this package.
+is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return. A text of any
+length is processed whole, and a table without rows gives a result without rows. What becomes of nulls, ties and
+repeated rows is stated with each operator. Nothing else in the library depends on this package.
 """
