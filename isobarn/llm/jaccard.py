@@ -4,7 +4,7 @@
    holds has no partner. That settles most of a corpus without indexing it.
 2. The others are folded to one document per distinct set. Their subsets and one-deletion neighbourhoods are indexed,
    and each set spends its units where the index lists are shortest.
-3. The sets on the probed lists are compared word for word.
+3. The sets on the probed lists are compared word for word (see `verification`).
 
 A signature held by a great many sets is summed up before every shuffle, so it never fills a task. Null and wordless
 texts have no shingles and link with nothing. For null and repeated ids, see `one_per_id`.
@@ -12,10 +12,8 @@ texts have no shingles and link with nothing. For null and repeated ids, see `on
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobarn.functions import exprs
-from isobarn.llm.arrays import owners_of, pair_codes, repeated, run_starts, scramble, seen_before, sums_of, text_batches
+from isobarn.llm.arrays import owners_of, pair_codes, repeated, scramble, seen_before, sums_of, text_batches
 from isobarn.llm.components import connected_components
 from isobarn.llm.documents import one_per_id, shares_needed, texts_of, with_ids
 from isobarn.llm.parcels import Parcels
 from isobarn.llm.pigeonhole import Cuts
 from isobarn.llm.scratch import Scratch
-from isobarn.llm.shingles import ShingleSets
+from isobarn.llm.shingles import ShingleSets, Similarity
+from isobarn.llm.verification import verified_links
 from isobarn.session import checkpointed
 
 # Within a bucket, 32 bits tell signatures apart well enough: a collision only sends a set on to the index.
@@ -44,27 +43,10 @@ _LIST_FIELDS = {"holders": np.int64, "holder_list": np.uint64, "supersets": np.i
 _ENTRIES = Parcels(signature=np.uint64, block=np.int32, deleted=np.bool_, sets=np.int32, members=np.uint64)
 _LISTS = Parcels(signature=np.uint64, **_LIST_FIELDS)
 _NO_CUT = -1
-_AS_OTHER = ("doc_id AS other_id", "n_shingles AS other_shingles", "component_id AS other_component")
+_UNLINKED = ("doc_id AS component_id", "false AS inside")
 _TEXT_BYTES_PER_SUBSET = 12
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents link. `task_shingles` only sets how much one task holds at a time."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    task_shingles: int = 400_000
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold as a fraction, so that pairs exactly at it are not lost to rounding."""
-        return Fraction(self.threshold).limit_denominator(10_000)
-
+# So many open pairs for each probe cost less to compare than a further round of leaders does.
+_FEW_PER_PROBE = 20
 
 NEAR_COPIES = Similarity()
 
@@ -91,9 +73,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> Simi
     """All links between documents. n near copies have n (n - 1) / 2; `similarity_groups` does without them."""
     with Scratch(docs.sparkSession) as scratch:
         members, sets = _distinct_sets(docs, similarity, scratch)
-        entries = scratch.keep(_index_and_probe(sets, similarity)).selectExpr("*", "doc_id AS component_id")
-        links = _verify(scratch.keep(_pairs_across_components(entries, similarity)), sets, similarity)
-        return SimilarPairs(checkpointed(members), checkpointed(links))
+        entries = scratch.keep(_index_and_probe(sets, similarity)).selectExpr("*", *_UNLINKED)
+        return SimilarPairs(checkpointed(members), checkpointed(verified_links(entries, sets, similarity, scratch)))
 
 
 def similarity_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
@@ -105,22 +86,22 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES) ->
     """
     with Scratch(docs.sparkSession) as scratch:
         members, sets = _distinct_sets(docs, similarity, scratch)
-        entries = scratch.keep(_index_and_probe(sets, similarity)).selectExpr("*", "doc_id AS component_id")
+        entries = scratch.keep(_index_and_probe(sets, similarity)).selectExpr("*", *_UNLINKED)
         components = entries.select("doc_id", "component_id").limit(0)
 
-        def joined_by(pairs: DataFrame) -> DataFrame:
-            links = _verify(scratch.keep(pairs), sets, similarity).select("doc_id", "other_id")
+        def joined_by(some: DataFrame, whole_lists: bool) -> DataFrame:
+            links = verified_links(some, sets, similarity, scratch, whole_lists=whole_lists).drop("jaccard")
             return connected_components(components.union(links), scratch)
 
-        few, open_pairs, leading = entries.where("probes").count(), math.inf, "own_subsets"
+        few, open_pairs, leading = _FEW_PER_PROBE * entries.where("probes").count(), math.inf, "own_subsets"
         for turn in count():
-            components = joined_by(_pairs_with_leaders(entries, leading, similarity))
+            components = joined_by(_with_leaders_only(entries, leading, scratch), whole_lists=False)
             before, (entries, open_pairs) = open_pairs, _on_mixed_lists(entries, components, scratch)
             if not few < open_pairs < before / 2:
                 break
             leading = f"xxhash64(list_id, doc_id, {turn})"
         if open_pairs:
-            components = joined_by(_pairs_across_components(entries, similarity))
+            components = joined_by(entries, whole_lists=True)
         groups = _in_components(members, "copy_of", components)
         return checkpointed(groups.select("doc_id", "n_shingles", "component_id", "copy_of"))
 
@@ -299,78 +280,26 @@ def _totals(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return totals
 
 
-def _pairs_with_leaders(entries: DataFrame, leading: str, similarity: Similarity) -> DataFrame:
-    """Each probe with the member of its list for which `leading` is least, if that lies in another component."""
-    leader = f"min(struct({leading} AS lead, {', '.join(_AS_OTHER)})) AS leader"
-    leaders = entries.where("NOT probes").groupBy("list_id").agg(*exprs(leader)).select("list_id", "leader.*")
-    met = entries.where("probes").join(leaders, "list_id")
-    return _candidates(met.where("component_id != other_component"), similarity)
+def _with_leaders_only(entries: DataFrame, leading: str, scratch: Scratch) -> DataFrame:
+    """All probes, and of each list only the member for which `leading` is least."""
+    leader = F.expr(f"min(struct({leading} AS lead, {', '.join(entries.columns)})) AS leader")
+    leaders = entries.where("NOT probes").groupBy("list_id").agg(leader).select("leader.*").drop("lead")
+    return entries.where("probes").union(scratch.keep(leaders))
 
 
 def _on_mixed_lists(entries: DataFrame, components: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
-    """The entries of the lists on which a probe meets another component, and about how many pairs they would give."""
-    entries = scratch.keep(_in_components(entries.drop("component_id"), "doc_id", components))
+    """The entries of the probed lists that have several components, and about how many pairs lie across those."""
+    entries = scratch.keep(_in_components(entries.drop("component_id", "inside"), "doc_id", components))
     sides = exprs("double(count_if(probes)) AS asking", "count_if(NOT probes) AS listed")
-    across = F.expr("(sum(asking) * sum(listed) - sum(asking * listed)) / 2 AS pairs")
-    lists = entries.groupBy("list_id", "component_id").agg(*sides).groupBy("list_id")
-    mixed = scratch.keep(lists.agg(across, F.expr("count(*) > 1 AND sum(asking) > 0 AS mixed")).where("mixed"))
-    return scratch.keep(entries.join(mixed, "list_id", "left_semi")), mixed.selectExpr("sum(pairs)").first()[0] or 0
-
-
-def _pairs_across_components(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each probe with the members of its list that lie in a lower component.
-
-    A set's probes find all its partners, so one direction is enough. Components are paired before their members are.
-    """
-    postings = entries.where("NOT probes").selectExpr("list_id", *_AS_OTHER)
-    keys = ["list_id", "other_component"]
-    open_probes = entries.where("probes").join(postings.select(keys).distinct(), "list_id")
-    return _candidates(open_probes.where("other_component < component_id").join(postings, keys), similarity)
-
-
-def _candidates(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each pair once, if the sizes allow a link."""
-    sizes, ratio = "n_shingles, other_shingles", similarity.ratio
-    near = pairs.where(f"least({sizes}) * {ratio.denominator} >= greatest({sizes}) * {ratio.numerator}")
-    return near.selectExpr(
-        "greatest(doc_id, other_id) AS doc_id",
-        "least(doc_id, other_id) AS other_id",
-        "n_shingles + other_shingles AS shingles",
-    ).distinct()
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """doc_id, other_id and jaccard of the pairs that link.
-
-    Pairs are dealt over a square of tiles by both ids, and a text travels once to each tile that needs it, not once
-    for each pair.
-    """
-    side = int(shares_needed(pairs, "shingles", 2 * similarity.task_shingles) ** 0.5) + 1
-    tile = f"pmod(xxhash64(doc_id), {side}) * {side} + pmod(xxhash64(other_id), {side}) AS tile"
-    needed = pairs.selectExpr(tile, "explode(array(doc_id, other_id)) AS needed_id").distinct()
-    texts = needed.join(sets.selectExpr("doc_id AS needed_id", "text"), "needed_id")
-    ratio = similarity.ratio
-
-    def compare(tile_pairs: pa.Table, tile_texts: pa.Table) -> pa.Table:
-        tile_pairs, tile_texts = tile_pairs.drop_columns("tile").sort_by("doc_id"), tile_texts.sort_by("needed_id")
-        exact = ShingleSets.exact(tile_texts["text"], similarity.shingle_words)
-        left, right = (np.searchsorted(tile_texts["needed_id"].to_numpy(), ids.to_numpy()) for ids in tile_pairs)
-        common = _intersection_sizes(exact, left, right)
-        union = exact.sizes[left] + exact.sizes[right] - common
-        scored = tile_pairs.append_column("jaccard", pa.array(common / union))
-        return scored.filter(common * ratio.denominator >= union * ratio.numerator)
-
-    tiles = pairs.selectExpr(tile, "doc_id AS doc_id", "other_id AS other_id").groupBy("tile")
-    return tiles.cogroup(texts.groupBy("tile")).applyInArrow(compare, "doc_id BIGINT, other_id BIGINT, jaccard DOUBLE")
-
-
-def _intersection_sizes(sets: ShingleSets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    common = np.zeros(len(left), np.int64)
-    last_holder = np.full(sets.tokens.max() + 1, -1)
-    for start, stop in pairwise([*run_starts(left), len(left)]):
-        last_holder[sets.of(left[start])] = start
-        common[start:stop] = [np.count_nonzero(last_holder[sets.of(other)] == start) for other in right[start:stop]]
-    return common
+    facts = exprs(
+        "(sum(asking) * sum(listed) - sum(asking * listed)) / 2 AS pairs",
+        "max_by(component_id, listed) AS largest",
+        "count(*) > 1 AND sum(asking) > 0 AS mixed",
+    )
+    lists = entries.groupBy("list_id", "component_id").agg(*sides).groupBy("list_id").agg(*facts)
+    mixed = scratch.keep(lists.where("mixed"))
+    kept = entries.join(mixed, "list_id").selectExpr(*entries.columns, "component_id = largest AS inside")
+    return scratch.keep(kept), mixed.selectExpr("sum(pairs)").first()[0] or 0
 
 
 def _in_components(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:

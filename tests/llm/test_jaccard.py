@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from isobarn.llm import jaccard
 from isobarn.llm.components import connected_components
 from isobarn.llm.jaccard import Similarity, drop_near_copies, similar_pairs, similarity_groups
 from isobarn.llm.pigeonhole import Cuts
@@ -51,7 +52,10 @@ def families(seed):
 
 
 @pytest.mark.parametrize(("width", "threshold", "task_shingles"), [(5, 0.8, 400_000), (5, 0.8, 500), (1, 0.5, 900)])
-def test_groups_equal_those_of_all_pairs(spark, width, threshold, task_shingles):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, task_shingles):
+    if task_shingles == 500:
+        # Small as it is, the crowd then gets the further rounds of leaders that a large one would.
+        monkeypatch.setattr(jaccard, "_FEW_PER_PROBE", 0)
     texts = families(task_shingles)
     sets = {number: shingles(text, width) for number, text in texts.items()}
     lowest = smallest_reachable(sets, all_links(sets, Fraction(str(threshold))))
