@@ -1,8 +1,8 @@
 """Removing lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join in Spark SQL.
 
-The join is PPJoin (Xiao, Wang, Lin and Yu, 2008). If all sets list their tokens in one order, two similar sets share a
-token within a short prefix of each. That holds for any order, so it is used twice: in the order of the tokens' hashes,
-which needs no counts, to set aside the lines that match nothing; then in the order of rarity, to pair the rest.
+The join is PPJoin (Xiao, Wang, Lin and Yu, 2008): if all sets list their tokens from the rarest on, two similar sets
+share one within a short prefix of each. Most lines have a whole prefix of tokens that no other line holds. Counting a
+part of the token space is enough to prove that, so only the remaining lines have all their tokens counted and ordered.
 """
 
 from collections.abc import Iterator
@@ -79,12 +79,15 @@ class _Join:
 
     def repeated_lines(self, docs: DataFrame, scratch: Scratch) -> DataFrame:
         """The place of every line that matches an earlier one."""
-        lines = scratch.keep(self._sketches(docs))
-        earliest = lines.groupBy("digest").agg(*exprs("min(place) AS first", "count(*) AS copies")).where("copies > 1")
-        copies = lines.join(earliest.hint("shuffle_hash"), "digest").where("place > first")
-        repeats = scratch.keep(copies.select("place"))
-        wanted = _by_document(self._not_ruled_out(lines, scratch).join(repeats, "place", "left_anti"))
+        lines = docs.selectExpr("doc_id", f"posexplode({_lines(spaced('text'))}) AS (line_no, line)")
+        lines = lines.where("trim(line) != ''").selectExpr("*", "xxhash64(line) AS owner")
+        digest = "xxhash64(owner, line) AS digest"
+        places = scratch.keep(lines.selectExpr("struct(doc_id, line_no) AS place", "owner", digest))
+        firsts = scratch.keep(places.groupBy("owner", "digest").agg(*exprs("min(place) AS place")))
+        wanted = _by_document(firsts.join(self._without_match(lines), "owner", "left_anti"))
         suspects = scratch.keep(self._fetch(docs, scratch.keep(wanted)))
+
+        repeats = places.select("place").join(firsts.hint("shuffle_hash"), "place", "left_anti")
         for matched in self._near_copies(suspects, scratch):
             repeats = repeats.union(matched)
         return repeats
@@ -107,28 +110,22 @@ class _Join:
             yield matched
         yield self._matches(probes, index, suspects)
 
-    def _sketches(self, docs: DataFrame) -> DataFrame:
-        """place, digest, size and the start of the tokens in hash order, for every line that has words.
+    def _without_match(self, lines: DataFrame) -> DataFrame:
+        """The `owner` of each line that is proven to have a prefix of its own, copies aside.
 
-        The start is a little longer than the prefix, so that a stock phrase in it does not make a line a suspect.
+        All lines report the tokens in one part of the hash space, a little larger than a prefix's share. A token that
+        only one reports is that line's own. This runs over all words, so it uses no lambdas, which Spark interprets.
         """
-        lines = docs.selectExpr("doc_id", f"posexplode({_lines(spaced('text'))}) AS (line_no, line)")
-        hashed = self._with_tokens(lines.where("trim(line) != ''")).selectExpr("*", "size(tokens) AS size")
-        start = f"slice(sort_array(tokens), 1, CAST({self._prefix_size()} * 11L DIV 10 + 1 AS INT)) AS start"
-        return hashed.selectExpr("place", "unhex(md5(line)) AS digest", "size", start)
-
-    def _not_ruled_out(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """The places of the lines that share as many tokens of their start with other starts as a match would.
+        split = lines.selectExpr("owner", f"explode(array({words_of('line')})) AS words")
+        sized = split.selectExpr("*", f"greatest(size(words) - {self._width - 1}, 1) AS size")
+        starts = sized.selectExpr("*", "explode(sequence(0, size - 1)) AS start")
+        shingle = ", ".join(f"get(words, start + {step})" for step in range(self._width))
+        tokens = starts.selectExpr("owner", "size", f"xxhash64({shingle}) AS token")
+        reported = tokens.where(f"pmod(token, 100) < {110 - 100 * self._above // self._below}")
 
-        Similar lines share one token of their prefixes, and one more for each that both starts go beyond those.
-        """
-        entries = lines.selectExpr("place", "size", "explode(start) AS token")
-        tokens = lines.dropDuplicates(["digest"]).selectExpr("explode(start) AS token")
-        shared = scratch.keep(tokens.groupBy("token").count().where("count > 1").select("token"))
-        hits = entries.join(shared.hint("shuffle_hash"), "token", "left_semi").groupBy("place", "size").count()
-        smallest_match = f"(size - {self._prefix_size()} + 1)"
-        needed = f"least({smallest_match}, {self._prefix_size(smallest_match)} DIV 10 + 2)"
-        return hits.where(f"count >= {needed}").select("place")
+        holders = exprs("min(owner) AS owner", "max(owner) AS last", "max(size) AS size")
+        own = reported.groupBy("token").agg(*holders).where("owner = last").groupBy("owner", "size").count()
+        return own.where(f"count >= {self._prefix_size()}").select("owner")
 
     def _fetch(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
         """place, line and tokens of the wanted lines."""
@@ -136,21 +133,25 @@ class _Join:
         lines = f"explode(array({_lines(spaced('text'))})) AS lines"
         split = docs.join(wanted.hint("shuffle_hash"), "doc_id").selectExpr("doc_id", "line_numbers", lines)
         picked = "inline(transform(line_numbers, line_no -> named_struct('line_no', line_no, 'line', lines[line_no])))"
-        return self._with_tokens(split.selectExpr("doc_id", picked))
+        tokens = f"array_distinct({self._shingles('line', 'xxhash64(first, second)')}) AS tokens"
+        return split.selectExpr("doc_id", picked).selectExpr("struct(doc_id, line_no) AS place", "line", tokens)
 
     def _rarest_tokens(self, suspects: DataFrame) -> DataFrame:
         """Each line's prefix in the order of rarity: token, place, size, the tokens `remaining` and the `previous`.
 
         Tokens of a single line come first and can match nothing, so they only take up their places.
         """
-        held = suspects.selectExpr("place", "size(tokens) AS size", "explode(tokens) AS token")
+        held = suspects.selectExpr("place.*", "size(tokens) AS size", "explode(tokens) AS token")
         counts = held.groupBy("token").count().where("count > 1")
-        counted = held.join(counts.hint("shuffle_hash"), "token").repartition("place").groupBy("place", "size")
-        ordered = counted.agg(*exprs("sort_array(collect_list(struct(count, token))).token AS shared"))
+        # The count goes into a token's top bits, on a logarithmic scale, so that plain numbers sort by rarity.
+        ranked = "shiftleft(bigint(3 * log2(count)), 56) | shiftrightunsigned(xxhash64(token), 8) AS token"
+        line = ("doc_id", "line_no", "size")
+        counted = held.join(counts.hint("shuffle_hash"), "token").selectExpr(*line, ranked)
+        ordered = counted.repartition(*line).groupBy(*line).agg(*exprs("sort_array(collect_list(token)) AS shared"))
         prefix = f"posexplode(slice(shared, 1, greatest({self._prefix_size()} - size + size(shared), 0)))"
         entries = ordered.selectExpr("*", f"{prefix} AS (step, token)")
-        previous = "get(shared, step - 1) AS previous"
-        return entries.selectExpr("token", "place", "size", "size(shared) - step AS remaining", previous)
+        place, previous = "struct(doc_id, line_no) AS place", "get(shared, step - 1) AS previous"
+        return entries.selectExpr("token", place, "size", "size(shared) - step AS remaining", previous)
 
     def _matches(self, probes: DataFrame, index: DataFrame, suspects: DataFrame) -> DataFrame:
         """The places of the probing lines that are similar, word for word, to an earlier line of the index."""
@@ -163,15 +164,12 @@ class _Join:
         met = probes.join(index, "token").where(f"other < place AND {by_length} AND {by_position}")
         pairs = met.select("place", "other", "size", "other_size").distinct()
 
-        whole = pairs.join(suspects.toDF("other", "other_line", "other_tokens"), "other").join(suspects, "place")
+        whole = pairs.join(suspects.toDF("other", "other_line", "other_tokens").hint("shuffle_hash"), "other")
+        whole = whole.join(suspects.hint("shuffle_hash"), "place")
         spelled = ", ".join(self._shingles(line, "concat_ws(' ', first, second)") for line in ("line", "other_line"))
         by_hash, by_word = (self._similar(f"size(array_intersect({two}))") for two in ("tokens, other_tokens", spelled))
         return whole.where(f"{by_hash} AND {by_word}").select("place").distinct()
 
-    def _with_tokens(self, lines: DataFrame) -> DataFrame:
-        tokens = f"array_distinct({self._shingles('line', 'xxhash64(first, second)')}) AS tokens"
-        return lines.selectExpr("struct(doc_id, line_no) AS place", "line", tokens)
-
     def _shingles(self, line: str, combined: str) -> str:
         """A line's shingles, each `combined` from a first and a second that are half as long and may overlap."""
         filled = f"if(size(runs) < {self._width}, concat(runs, array_repeat('', {self._width} - size(runs))), runs)"
@@ -183,9 +181,9 @@ class _Join:
             covered += step
         return shingles
 
-    def _prefix_size(self, size: str = "size") -> str:
-        """One more than the tokens that a similar line can lack."""
-        return f"CAST({size} * {self._below - self._above}L DIV {self._below} + 1 AS INT)"
+    def _prefix_size(self) -> str:
+        """One more than the tokens, of `size`, that a similar line can lack."""
+        return f"CAST(size * {self._below - self._above}L DIV {self._below} + 1 AS INT)"
 
     def _similar(self, overlap: str) -> str:
         return f"{overlap} * {self._above + self._below}L >= (size + other_size) * {self._above}L"
