@@ -59,7 +59,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = 40
     docs = one_per_id(docs)
     with Scratch(docs.sparkSession) as scratch:
         runs = scratch.keep(_runs_that_may_repeat(docs, length, bucket_suffixes))
-        fragments = scratch.keep(_earliest(_fragments(docs, runs, length)))
+        # Written in between, so that the shuffles of the texts and of their fragments never take disk together.
+        fragments = scratch.keep(_earliest(scratch.keep(_fragments(docs, runs, length))))
         buckets = _in_buckets(fragments, length, bucket_suffixes, scratch).groupBy("bucket")
         originals = buckets.applyInArrow(lambda rows: _originals(rows, length), "doc_id BIGINT, start INT, windows INT")
         edges = checkpointed(_repeat_edges(runs, scratch.keep(originals)))
