@@ -16,7 +16,7 @@ from isobarn.llm.piece_model import PieceMismatchError, PieceModel, read_model
 Check = Literal["words", "texts", "nothing"]
 
 # The larger a batch, the more of its words are repeats that need no agenda of their own.
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 _DECODED_ROWS = 256
 
 
