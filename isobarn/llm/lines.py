@@ -68,6 +68,16 @@ def _by_document(lines: DataFrame) -> DataFrame:
     return places.groupBy("doc_id").agg(*exprs("sort_array(collect_list(line_no)) AS line_numbers"))
 
 
+def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """place and line of the wanted lines, with their words one space apart."""
+    # Exploding the one-element array keeps the optimizer from copying the split into the lambda.
+    lines = f"explode(array({_lines('text')})) AS lines"
+    split = docs.join(wanted.hint("shuffle_hash"), "doc_id").selectExpr("doc_id", "line_numbers", lines)
+    place, words = "struct(doc_id, line_no) AS place", words_of(spaced("line"))
+    picked = "inline(transform(line_numbers, line_no -> named_struct('line_no', line_no, 'line', lines[line_no])))"
+    return split.selectExpr("doc_id", picked).selectExpr(place, f"array_join({words}, ' ') AS line")
+
+
 class _Join:
     """The steps of the join. A line is known by its `place`, a struct of doc_id and line_no that sorts as lines do."""
 
@@ -85,7 +95,7 @@ class _Join:
         places = scratch.keep(lines.selectExpr("struct(doc_id, line_no) AS place", "owner", digest))
         firsts = scratch.keep(places.groupBy("owner", "digest").agg(*exprs("min(place) AS place")))
         wanted = _by_document(firsts.join(self._without_match(lines), "owner", "left_anti"))
-        suspects = scratch.keep(self._fetch(docs, scratch.keep(wanted)))
+        suspects = scratch.keep(_fetch(docs, scratch.keep(wanted)))
 
         repeats = places.select("place").join(firsts.hint("shuffle_hash"), "place", "left_anti")
         for matched in self._near_copies(suspects, scratch):
@@ -98,62 +108,67 @@ class _Join:
         One match is enough, and in a large group most lines find it among the first few that hold their tokens. So
         lines go down the lists in growing steps and stop at a match; once few are left, those take all the rest.
         """
-        index = probes = scratch.keep(self._rarest_tokens(suspects))
+        index = scratch.keep(self._rarest_tokens(suspects))
+        lists = index.groupBy("token").agg(*exprs("count(*) AS length", "min(place) AS head")).where("length > 1")
+        index = scratch.keep(index.join(lists.hint("shuffle_hash"), "token"))
+        listed = suspects.join(index.select("place").distinct().hint("shuffle_hash"), "place", "left_semi")
+        tokens = f"transform({self._shingles('line')}, shingle -> xxhash64(shingle)) AS tokens"
+        listed = scratch.keep(listed.selectExpr("place", "line", tokens))
+
         ranked = index.selectExpr("*", "row_number() OVER (PARTITION BY token ORDER BY place) AS depth")
-        lengths, entries = scratch.keep(index.groupBy("token").count()), index.count()
+        probes, entries = index.where("place > head"), index.count()
         for reached, depth in pairwise(_DEPTHS):
-            if probes.join(lengths, "token").selectExpr("coalesce(sum(count), 0)").first()[0] <= 4 * entries:
+            if probes.selectExpr("coalesce(sum(length), 0)").first()[0] <= 4 * entries:
                 break
             stretch = ranked.where(f"depth > {reached} AND depth <= {depth}")
-            matched = scratch.keep(self._matches(probes, stretch, suspects))
+            matched = scratch.keep(self._matches(probes, stretch, listed))
             probes = scratch.keep(probes.join(matched, "place", "left_anti"))
             yield matched
-        yield self._matches(probes, index, suspects)
+        yield self._matches(probes, index, listed)
 
     def _without_match(self, lines: DataFrame) -> DataFrame:
         """The `owner` of each line that is proven to have a prefix of its own, copies aside.
 
         All lines report the tokens in one part of the hash space, a little larger than a prefix's share. A token that
-        only one reports is that line's own. This runs over all words, so it uses no lambdas, which Spark interprets.
+        only one reports is that line's own.
         """
-        split = lines.selectExpr("owner", f"explode(array({words_of('line')})) AS words")
-        sized = split.selectExpr("*", f"greatest(size(words) - {self._width - 1}, 1) AS size")
-        starts = sized.selectExpr("*", "explode(sequence(0, size - 1)) AS start")
-        shingle = ", ".join(f"get(words, start + {step})" for step in range(self._width))
-        tokens = starts.selectExpr("owner", "size", f"xxhash64({shingle}) AS token")
-        reported = tokens.where(f"pmod(token, 100) < {110 - 100 * self._above // self._below}")
-
+        reported = self._tokens(lines, "owner").where(f"pmod(token, 100) < {110 - 100 * self._above // self._below}")
         holders = exprs("min(owner) AS owner", "max(owner) AS last", "max(size) AS size")
         own = reported.groupBy("token").agg(*holders).where("owner = last").groupBy("owner", "size").count()
         return own.where(f"count >= {self._prefix_size()}").select("owner")
 
-    def _fetch(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
-        """place, line and tokens of the wanted lines."""
-        # Exploding the one-element array keeps the optimizer from copying the split into the lambda.
-        lines = f"explode(array({_lines(spaced('text'))})) AS lines"
-        split = docs.join(wanted.hint("shuffle_hash"), "doc_id").selectExpr("doc_id", "line_numbers", lines)
-        picked = "inline(transform(line_numbers, line_no -> named_struct('line_no', line_no, 'line', lines[line_no])))"
-        tokens = f"array_distinct({self._shingles('line', 'xxhash64(first, second)')}) AS tokens"
-        return split.selectExpr("doc_id", picked).selectExpr("struct(doc_id, line_no) AS place", "line", tokens)
+    def _tokens(self, lines: DataFrame, *kept: str) -> DataFrame:
+        """The kept columns and a hashed `token` for each of a line's `size` shingles, repeated ones included.
+
+        This runs over all words, so it uses no lambdas, which Spark interprets.
+        """
+        split = lines.selectExpr(*kept, f"explode(array({words_of('line')})) AS words")
+        sized = split.selectExpr("*", f"greatest(size(words) - {self._width - 1}, 1) AS size")
+        starts = sized.selectExpr("*", "explode(sequence(0, size - 1)) AS start")
+        shingle = ", ".join(f"get(words, start + {step})" for step in range(self._width))
+        return starts.selectExpr(*kept, "size", f"xxhash64({shingle}) AS token")
 
     def _rarest_tokens(self, suspects: DataFrame) -> DataFrame:
         """Each line's prefix in the order of rarity: token, place, size, the tokens `remaining` and the `previous`.
 
-        Tokens of a single line come first and can match nothing, so they only take up their places.
+        Tokens that occur once come first and can match nothing, so they only take up their places. Any token that a
+        line repeats is among the others, which is where the line's size is corrected.
         """
-        held = suspects.selectExpr("place.*", "size(tokens) AS size", "explode(tokens) AS token")
+        held = self._tokens(suspects.select("place.*", "line"), "doc_id", "line_no")
         counts = held.groupBy("token").count().where("count > 1")
         # The count goes into a token's top bits, on a logarithmic scale, so that plain numbers sort by rarity.
         ranked = "shiftleft(bigint(3 * log2(count)), 56) | shiftrightunsigned(xxhash64(token), 8) AS token"
         line = ("doc_id", "line_no", "size")
         counted = held.join(counts.hint("shuffle_hash"), "token").selectExpr(*line, ranked)
-        ordered = counted.repartition(*line).groupBy(*line).agg(*exprs("sort_array(collect_list(token)) AS shared"))
+        gathered = exprs("array_distinct(sort_array(collect_list(token))) AS shared", "int(count(*)) AS occurrences")
+        ordered = counted.repartition(*line).groupBy(*line).agg(*gathered)
+        ordered = ordered.withColumn("size", F.expr("size - occurrences + size(shared)"))
         prefix = f"posexplode(slice(shared, 1, greatest({self._prefix_size()} - size + size(shared), 0)))"
         entries = ordered.selectExpr("*", f"{prefix} AS (step, token)")
         place, previous = "struct(doc_id, line_no) AS place", "get(shared, step - 1) AS previous"
         return entries.selectExpr("token", place, "size", "size(shared) - step AS remaining", previous)
 
-    def _matches(self, probes: DataFrame, index: DataFrame, suspects: DataFrame) -> DataFrame:
+    def _matches(self, probes: DataFrame, index: DataFrame, lines: DataFrame) -> DataFrame:
         """The places of the probing lines that are similar, word for word, to an earlier line of the index."""
         renamed = (f"{name} AS other_{name}" for name in ("size", "remaining", "previous"))
         index = index.selectExpr("token", "place AS other", *renamed)
@@ -164,22 +179,17 @@ class _Join:
         met = probes.join(index, "token").where(f"other < place AND {by_length} AND {by_position}")
         pairs = met.select("place", "other", "size", "other_size").distinct()
 
-        whole = pairs.join(suspects.toDF("other", "other_line", "other_tokens").hint("shuffle_hash"), "other")
-        whole = whole.join(suspects.hint("shuffle_hash"), "place")
-        spelled = ", ".join(self._shingles(line, "concat_ws(' ', first, second)") for line in ("line", "other_line"))
+        whole = pairs.join(lines.toDF("other", "other_line", "other_tokens").hint("shuffle_hash"), "other")
+        whole = whole.join(lines.hint("shuffle_hash"), "place")
+        spelled = f"{self._shingles('line')}, {self._shingles('other_line')}"
         by_hash, by_word = (self._similar(f"size(array_intersect({two}))") for two in ("tokens, other_tokens", spelled))
         return whole.where(f"{by_hash} AND {by_word}").select("place").distinct()
 
-    def _shingles(self, line: str, combined: str) -> str:
-        """A line's shingles, each `combined` from a first and a second that are half as long and may overlap."""
-        filled = f"if(size(runs) < {self._width}, concat(runs, array_repeat('', {self._width} - size(runs))), runs)"
-        shingles, covered = f"transform(array({words_of(line)}), runs -> {filled})[0]", 1
-        while covered < self._width:
-            step = min(covered, self._width - covered)
-            pairs = f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (first, second) -> {combined})"
-            shingles = f"transform(array({shingles}), runs -> slice({pairs}, 1, greatest(size(runs) - {step}, 1)))[0]"
-            covered += step
-        return shingles
+    def _shingles(self, line: str) -> str:
+        """The shingles, as text, of a line whose words are one space apart."""
+        run = " ".join(["[^ ]++"] * self._width)
+        runs = f"regexp_extract_all({line}, '(?<![^ ])(?=({run}))[^ ]++', 1)"
+        return f"if(substring_index({line}, ' ', {self._width}) = {line}, array({line}), {runs})"
 
     def _prefix_size(self) -> str:
         """One more than the tokens, of `size`, that a similar line can lack."""

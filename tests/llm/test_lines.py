@@ -32,6 +32,7 @@ def overlapping_lines(seed):
         lines += [rng.choice(" \t").join(edited(rng, original, rng.randint(0, 3))) for _ in range(12)]
         lines += [" ".join(link := link[1 + length // 15 :] + prose(rng, 1 + length // 15)) for _ in range(6)]
         lines += [" ".join(original[: round(length * share)]) for share in (0.7, 0.8, 0.85, 0.9)]
+        lines += ["  ".join(original * times) for times in (2, 7)]
     lines += [" ".join(edited(rng, original, 3)) for _ in range(60)]
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5))]
@@ -48,8 +49,9 @@ def test_removals_equal_those_by_all_pairs(spark, width, threshold):
 def test_very_long_lines_and_texts_of_very_many_lines(spark):
     long = [f"w{number}" for number in range(50_004)]
     texts = [" ".join(long), " ".join(long[:40_004]), " ".join(long[10_001:]), "\n".join(long[:10_000] * 2)]
+    texts += [" ".join([*"abcdefghijklmn", letter * 300_000]) for letter in "xy"]
     found = dedup_lines(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.text for row in found] == [texts[0], "", texts[2], "\n".join(long[:10_000])]
+    assert [row.text for row in found] == [texts[0], "", texts[2], "\n".join(long[:10_000]), texts[4], ""]
 
 
 def test_documents_keep_their_columns_and_go_only_if_they_lose_all_words(spark):
