@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from isobarn.functions import exprs
+from isobarn.functions.large_json import within_limits
 from isobarn.operators.stored_documents import as_text
 
 _JSON_TYPES = {
@@ -27,9 +28,16 @@ _BATCH_ROWS = 50_000
 
 
 def count_leaves(text: str) -> Counter[tuple[str, str]]:
-    """How often a document has each (path, JSON type) at a scalar, a null or an empty array or object."""
+    """How often a document has each (path, JSON type) at a scalar, a null or an empty array or object.
+
+    A document of many thousand levels, which Python cannot parse either, ends in a null at its hundredth.
+    """
+    try:
+        root = json.loads(text, parse_int=float)
+    except RecursionError:
+        root = json.loads(within_limits(text), parse_int=float)
     leaves = []
-    pending = [("$", json.loads(text, parse_int=float))]
+    pending = [("$", root)]
     while pending:
         path, value = pending.pop()
         kind = type(value)

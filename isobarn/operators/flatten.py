@@ -61,11 +61,21 @@ def parsable(rows: DataFrame) -> DataFrame:
     """Replace `unparsed` by a `src_json` without the parts that are too deep or long for Spark's parser."""
 
     def reduced(texts: pd.Series) -> pd.Series:
-        return texts.map(within_limits)
+        return texts.map(within_limits, na_action="ignore")
 
     return rows.withColumn("src_json", F.pandas_udf(reduced, "STRING")("unparsed")).drop("unparsed")
 
 
+def readable(documents: DataFrame, *, for_text: bool = False) -> DataFrame:
+    """The rows with every `src_json` as a variant, in one pass, for jobs that write nothing to come back to.
+
+    Python sees only the texts that Spark's parser refuses; their too deep or too long parts become JSON nulls.
+    """
+    rows = parsable(parse_documents(documents, for_text=for_text)).withColumnRenamed("src_json", "reduced")
+    either = f"explode(array(coalesce(document, {parse_for_text('reduced')}))) AS src_json"
+    return rows.selectExpr("* EXCEPT (document, reduced)", either).drop("src_text")
+
+
 def flatten(documents: DataFrame, pairing: Pairing = "document", keep: Sequence[str] = ()) -> DataFrame:
     """The flat columns from filename to windchill_f, followed by the input columns named in `keep`.
 
@@ -103,7 +113,7 @@ def hour_keys(documents: DataFrame) -> DataFrame:
     """Every `key` that the hours of flattenable documents use, with the number of `documents` that use it."""
     hours = forecast_hours(f"MAP<STRING, {UNREAD}>")
     keys = f"array_distinct(flatten(transform({hours}, one_hour -> coalesce(map_keys(one_hour), array()))))"
-    used = parse_documents(documents).where(HAS_LOCATION).selectExpr(f"explode({keys}) AS key")
+    used = parse_documents(readable(documents)).where(HAS_LOCATION).selectExpr(f"explode({keys}) AS key")
     return used.groupBy("key").agg(F.expr("count(*) AS documents"))
 
 

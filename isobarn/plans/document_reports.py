@@ -1,11 +1,14 @@
-"""Reports on landed documents as they are, before flattening fixes a schema for them."""
+"""Reports on landed documents as they are, before flattening fixes a schema for them.
+
+A document beyond the limits of Spark's parser is reported too, with nulls for its too deep or too long parts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isobarn.functions import exprs
 from isobarn.functions.json import UNREAD, as_string, entries, is_object, json_type, member_count, members
 from isobarn.operators.census import path_census
-from isobarn.operators.flatten import DAYS_PATH, HAS_LOCATION, forecast_days, parse_documents
+from isobarn.operators.flatten import DAYS_PATH, HAS_LOCATION, forecast_days, parse_documents, readable
 from isobarn.operators.scoring import forecast_errors
 from isobarn.sources.tables import Tables, landed_documents
 
@@ -13,7 +16,7 @@ from isobarn.sources.tables import Tables, landed_documents
 def document_sections(spark: SparkSession, data: Tables) -> DataFrame:
     """Split landed objects into their top-level sections, whatever they are, leaving out the current conditions."""
     return (
-        parse_documents(landed_documents(spark, data))
+        parse_documents(readable(landed_documents(spark, data)))
         .selectExpr("filename", "created_ts", f"explode({entries('document')}) AS (section, content)")
         .where("section != 'current'")
         .selectExpr("*", f"{member_count('content')} AS members", "to_json(content) AS value_json")
@@ -28,7 +31,7 @@ def tagged_day_payloads(spark: SparkSession, data: Tables) -> DataFrame:
     days = members("document", DAYS_PATH, "STRUCT<date: VARIANT, astro: VARIANT, hour: VARIANT>")
     payloads = "stack(2, 'astro', one_day.astro, 'hourly', one_day.hour) AS (tag, payload)"
     return (
-        parse_documents(landed_documents(spark, data))
+        parse_documents(readable(landed_documents(spark, data)))
         .selectExpr("filename", f"explode({days}) AS one_day")
         .selectExpr("filename", f"{as_string('one_day.date')} AS day_date", payloads)
         .selectExpr(
@@ -52,7 +55,7 @@ def document_shape_audit(spark: SparkSession, data: Tables) -> DataFrame:
         ELSE 'single_day'
     END"""
     return (
-        parse_documents(landed_documents(spark, data))
+        parse_documents(readable(landed_documents(spark, data)))
         .selectExpr("*", f"{forecast_days(UNREAD)} AS all_days")
         .selectExpr(
             "CAST(created_ts AS DATE) AS load_date",
@@ -83,7 +86,7 @@ def document_path_census(spark: SparkSession, data: Tables) -> DataFrame:
 def forecast_error_vs_current(spark: SparkSession, data: Tables) -> DataFrame:
     """Score temperature forecasts per country against the conditions that later documents report for their points."""
     return (
-        forecast_errors(landed_documents(spark, data))
+        forecast_errors(readable(landed_documents(spark, data)))
         .selectExpr("country", "abs(error) AS miss")
         .groupBy("country")
         .agg(*exprs("count(*) AS observations", "avg(miss) AS mean_abs_error", "max(miss) AS max_abs_error"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isobarn.operators.flatten import flatten
+from isobarn.operators.flatten import flatten, readable
 from isobarn.sources.changes import extracted_changes
 from isobarn.sources.tables import Tables, landed_documents, new_flat_rows, table_path
 from isobarn.warehouse import Warehouse
@@ -21,7 +21,7 @@ def load_flat_table(spark: SparkSession, data: str, warehouse: str | None = None
 
 def flatten_by_day(spark: SparkSession, data: Tables) -> DataFrame:
     """Flatten landed documents with each hour beside its own day's astronomy, so that several days don't multiply."""
-    return flatten(landed_documents(spark, data), "day")
+    return flatten(readable(landed_documents(spark, data), for_text=True), "day")
 
 
 def widen_flat_table(spark: SparkSession, data: str, warehouse: str | None = None) -> DataFrame:

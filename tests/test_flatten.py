@@ -6,8 +6,9 @@ from dataclasses import replace
 import pytest
 
 from isobarn.functions.times import utc_now
-from isobarn.operators.flatten import flatten
-from isobarn.plans.flat_loads import load_flat_table, widen_flat_table
+from isobarn.operators.flatten import flatten, hour_keys
+from isobarn.plans import document_reports
+from isobarn.plans.flat_loads import flatten_by_day, load_flat_table, widen_flat_table
 from isobarn.schemas import FLAT
 from isobarn.sources.changes import Changes
 from isobarn.sources.tables import landed_documents, new_flat_rows
@@ -127,3 +128,18 @@ def test_widening_leaves_the_standard_columns_as_they_are(spark, any_data):
     standard = [name for name in FLAT if name != "dw_createts"]
     expected = new_flat_rows(spark, any_data).select(standard).union(flatten(landed_documents(spark, any_data)))
     assert_same_rows(widen_flat_table(spark, any_data).select(standard), expected)
+
+
+def test_documents_beyond_the_limits_of_the_parser_are_reported_like_others(spark):
+    # Made-up sections that are valid JSON, but too deep or too long for Spark.
+    extras = {"plain": "1", "deep": "[" * 50_000 + "]" * 50_000, "long": "9" * 5_000}
+    texts = [document(TWO_HOURS, region=name)[:-1] + f', "extra": {extra}}}' for name, extra in extras.items()]
+    documents = landed_frame(spark, *map(landed, texts))
+    tables = {"forecast_landing": documents.selectExpr("*", "'INSERT' AS metadata_action")}
+
+    assert values(flatten_by_day(spark, tables), "region") == sorted([*extras] * 2)
+    assert values(document_reports.document_shape_audit(spark, tables), "shape", "documents") == [("single_day", 3)]
+    assert values(document_reports.document_sections(spark, tables), "section").count("extra") == 3
+    assert dict(values(hour_keys(documents), "key", "documents"))["time"] == 3
+    census = document_reports.document_path_census(spark, tables)
+    assert dict(values(census, "path", "documents"))["$.location.region"] == 3
