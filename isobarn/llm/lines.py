@@ -19,6 +19,8 @@ from isobarn.session import checkpointed
 
 # Up to 1,000, Spark cuts a ranking short in every task before it shuffles, so no task gets a whole long list.
 _DEPTHS = (0, 2, 8, 32, 128, 512)
+# Tokens that are looked up by broadcast. No other can then hold more than one row in so many.
+_FREQUENT_TOKENS = 10_000
 
 
 def dedup_lines(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -78,6 +80,21 @@ def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return split.selectExpr("doc_id", picked).selectExpr(place, f"array_join({words}, ' ') AS line")
 
 
+def _with_tally(rows: DataFrame, scratch: Scratch, *measures: str) -> DataFrame:
+    """The rows whose token occurs more than once, with that token's `count` and further aggregates of its rows.
+
+    Rows of the most frequent tokens get them before the shuffle, and are salted so that they do not meet in one task.
+    """
+    facts = F.struct(*exprs("count(*) AS count", *measures)).alias("facts")
+    tally = scratch.keep(rows.groupBy("token").agg(facts).where("facts.count > 1").selectExpr("*", "0 AS salt"))
+    frequent = tally.orderBy(F.desc("facts.count"), "token").limit(_FREQUENT_TOKENS)
+    marked = rows.join(F.broadcast(frequent.selectExpr("token", "facts AS known")), "token", "left")
+    salted = marked.withColumn("salt", F.when(F.isnull("known"), 0).otherwise(F.hash(*rows.columns)))
+    joined = salted.join(tally.hint("shuffle_hash"), ["token", "salt"], "left")
+    found = joined.withColumn("facts", F.coalesce("known", "facts")).where("facts IS NOT NULL")
+    return found.select(*rows.columns, "facts.*")
+
+
 class _Join:
     """The steps of the join. A line is known by its `place`, a struct of doc_id and line_no that sorts as lines do."""
 
@@ -108,9 +125,8 @@ class _Join:
         One match is enough, and in a large group most lines find it among the first few that hold their tokens. So
         lines go down the lists in growing steps and stop at a match; once few are left, those take all the rest.
         """
-        index = scratch.keep(self._rarest_tokens(suspects))
-        lists = index.groupBy("token").agg(*exprs("count(*) AS length", "min(place) AS head")).where("length > 1")
-        index = scratch.keep(index.join(lists.hint("shuffle_hash"), "token"))
+        prefixes = scratch.keep(self._rarest_tokens(suspects, scratch))
+        index = scratch.keep(_with_tally(prefixes, scratch, "min(place) AS head"))
         listed = suspects.join(index.select("place").distinct().hint("shuffle_hash"), "place", "left_semi")
         tokens = f"transform({self._shingles('line')}, shingle -> xxhash64(shingle)) AS tokens"
         listed = scratch.keep(listed.selectExpr("place", "line", tokens))
@@ -118,7 +134,7 @@ class _Join:
         ranked = index.selectExpr("*", "row_number() OVER (PARTITION BY token ORDER BY place) AS depth")
         probes, entries = index.where("place > head"), index.count()
         for reached, depth in pairwise(_DEPTHS):
-            if probes.selectExpr("coalesce(sum(length), 0)").first()[0] <= 4 * entries:
+            if probes.selectExpr("coalesce(sum(count), 0)").first()[0] <= 4 * entries:
                 break
             stretch = ranked.where(f"depth > {reached} AND depth <= {depth}")
             matched = scratch.keep(self._matches(probes, stretch, listed))
@@ -148,18 +164,17 @@ class _Join:
         shingle = ", ".join(f"get(words, start + {step})" for step in range(self._width))
         return starts.selectExpr(*kept, "size", f"xxhash64({shingle}) AS token")
 
-    def _rarest_tokens(self, suspects: DataFrame) -> DataFrame:
+    def _rarest_tokens(self, suspects: DataFrame, scratch: Scratch) -> DataFrame:
         """Each line's prefix in the order of rarity: token, place, size, the tokens `remaining` and the `previous`.
 
         Tokens that occur once come first and can match nothing, so they only take up their places. Any token that a
         line repeats is among the others, which is where the line's size is corrected.
         """
         held = self._tokens(suspects.select("place.*", "line"), "doc_id", "line_no")
-        counts = held.groupBy("token").count().where("count > 1")
         # The count goes into a token's top bits, on a logarithmic scale, so that plain numbers sort by rarity.
         ranked = "shiftleft(bigint(3 * log2(count)), 56) | shiftrightunsigned(xxhash64(token), 8) AS token"
         line = ("doc_id", "line_no", "size")
-        counted = held.join(counts.hint("shuffle_hash"), "token").selectExpr(*line, ranked)
+        counted = _with_tally(held, scratch).selectExpr(*line, ranked)
         gathered = exprs("array_distinct(sort_array(collect_list(token))) AS shared", "int(count(*)) AS occurrences")
         ordered = counted.repartition(*line).groupBy(*line).agg(*gathered)
         ordered = ordered.withColumn("size", F.expr("size - occurrences + size(shared)"))

@@ -40,7 +40,9 @@ def overlapping_lines(seed):
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (1, 0.8), (2, 0.5)])
-def test_removals_equal_those_by_all_pairs(spark, width, threshold):
+def test_removals_equal_those_by_all_pairs(spark, monkeypatch, width, threshold):
+    # So few that the counts of some tokens come by broadcast and those of the others by shuffle.
+    monkeypatch.setattr("isobarn.llm.lines._FREQUENT_TOKENS", 20)
     texts = overlapping_lines(width)
     found = dedup_lines(documents(spark, texts), width, threshold).collect()
     assert sorted(map(tuple, found)) == by_all_pairs(texts, width, Fraction(str(threshold)))
