@@ -9,9 +9,12 @@ TEXT = "coalesce(make_valid_utf8(text), '') AS text"
 
 def spaced(text: str) -> str:
     """SQL for the text with all white space but line feeds made a space."""
-    for blank in (r"\t", r"\u000b", r"\u000c", r"\r"):
-        text = f"replace({text}, '{blank}', ' ')"
-    return text
+    blanks, replaced = (r"\t", r"\u000b", r"\u000c", r"\r"), text
+    for blank in blanks:
+        replaced = f"replace({replaced}, '{blank}', ' ')"
+    # Few texts have any, and `contains` scans much faster than `replace`.
+    found = " OR ".join(f"contains({text}, '{blank}')" for blank in blanks)
+    return f"if({found}, {replaced}, {text})"
 
 
 def words_of(line: str) -> str:

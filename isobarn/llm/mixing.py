@@ -17,7 +17,7 @@ from isobarn.llm.scratch import Scratch
 from isobarn.operators.joins import join_lookup
 from isobarn.session import checkpointed
 
-_ONE_LINE = r"replace(coalesce(text, ''), '\n', ' ')"
+_ONE_LINE = rf"replace(coalesce({spaced('text')}, ''), '\n', ' ')"
 
 # `held` and `next` each have `mass` of their `size` words. The move goes either way as far as it can, so that one of
 # them ends up full or empty; the chances of the two ways are in inverse proportion to their lengths.
@@ -64,7 +64,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, seed: int = 0, fan_in: int = 64) -
     if fan_in < 2:
         raise ValueError("the nodes of the tree need at least two children")
     docs = one_per_id(docs.select("doc_id", "source", "text"))
-    size = f"CAST(size({words_of(spaced(_ONE_LINE))}) AS BIGINT) AS size"
+    size = f"CAST(size({words_of(_ONE_LINE)}) AS BIGINT) AS size"
     with Scratch(docs.sparkSession) as scratch:
         sized = scratch.keep(docs.selectExpr("doc_id", "source", size))
         sources = sized.groupBy("source").agg(*exprs("sum(size) AS source_size", "count(*) AS documents"))
