@@ -1,8 +1,12 @@
 """Removing lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join in Spark SQL.
 
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008): if all sets list their tokens from the rarest on, two similar sets
-share one within a short prefix of each. Most lines have a whole prefix of tokens that no other line holds. Counting a
-part of the token space is enough to prove that, so only the remaining lines have all their tokens counted and ordered.
+share one within a short prefix of each. Most lines have a whole prefix of tokens that no other line holds, so the work
+narrows in three exact steps:
+
+1. A screen over all lines proves that for most of them, from about one run of words in seven.
+2. The remaining suspects have all their tokens counted, which proves it for most of the rest.
+3. Only the lines left then are ordered by rarity, joined on their prefixes and verified.
 """
 
 from collections.abc import Iterator
@@ -21,6 +25,12 @@ from isobarn.session import checkpointed
 _DEPTHS = (0, 2, 8, 32, 128, 512)
 # Tokens that are looked up by broadcast. No other can then hold more than one row in so many.
 _FREQUENT_TOKENS = 10_000
+_PLACE = ["doc_id", "line_no"]
+_MOST_LINES = 1 << 31
+# The screen picks runs by the lengths of so many words.
+_DIP_WORDS = 4
+# More than a sum of doubles can be off by, so rounding never clears a line.
+_ROUNDING = 1e-6
 
 
 def dedup_lines(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -70,27 +80,40 @@ def _by_document(lines: DataFrame) -> DataFrame:
     return places.groupBy("doc_id").agg(*exprs("sort_array(collect_list(line_no)) AS line_numbers"))
 
 
+def _first_places(places: DataFrame) -> DataFrame:
+    """owner and the first place of each distinct line."""
+    # As one number, places are aggregated by hashing; the minimum of a struct would take a sort.
+    offset = f"CAST(doc_id AS DECIMAL(19)) * {_MOST_LINES}BD"
+    least = exprs("min(doc_id) AS doc_id", f"min({offset} + line_no) AS number")
+    firsts = places.select("owner", "digest", "place.*").groupBy("owner", "digest").agg(*least)
+    return firsts.selectExpr("owner", f"struct(doc_id, int(number - {offset}) AS line_no) AS place")
+
+
 def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """place and line of the wanted lines, with their words one space apart."""
-    # Exploding the one-element array keeps the optimizer from copying the split into the lambda.
+    """doc_id, line_no and the `spaced` line of the wanted lines."""
+    # Exploding the one-element array keeps the optimizer from splitting the text again for each line.
     lines = f"explode(array({_lines('text')})) AS lines"
     split = docs.join(wanted.hint("shuffle_hash"), "doc_id").selectExpr("doc_id", "line_numbers", lines)
-    place, words = "struct(doc_id, line_no) AS place", words_of(spaced("line"))
-    picked = "inline(transform(line_numbers, line_no -> named_struct('line_no', line_no, 'line', lines[line_no])))"
-    return split.selectExpr("doc_id", picked).selectExpr(place, f"array_join({words}, ' ') AS line")
+    picked = split.selectExpr("doc_id", "lines", "explode(line_numbers) AS line_no")
+    return picked.selectExpr("doc_id", "line_no", f"{spaced('lines[line_no]')} AS line")
+
+
+def _hashed_run(length: int) -> str:
+    """SQL for the hash of so many `words` from `start` on, or of as many as there are."""
+    return f"xxhash64({', '.join(f'get(words, start + {step})' for step in range(length))})"
 
 
-def _with_tally(rows: DataFrame, scratch: Scratch, *measures: str) -> DataFrame:
-    """The rows whose token occurs more than once, with that token's `count` and further aggregates of its rows.
+def _with_tally(rows: DataFrame, tally: DataFrame) -> DataFrame:
+    """The rows whose token has a `count` above one in the tally, with the tally's other columns.
 
     Rows of the most frequent tokens get them before the shuffle, and are salted so that they do not meet in one task.
     """
-    facts = F.struct(*exprs("count(*) AS count", *measures)).alias("facts")
-    tally = scratch.keep(rows.groupBy("token").agg(facts).where("facts.count > 1").selectExpr("*", "0 AS salt"))
+    facts = F.struct(*tally.drop("token").columns).alias("facts")
+    tally = tally.where("count > 1").select("token", facts)
     frequent = tally.orderBy(F.desc("facts.count"), "token").limit(_FREQUENT_TOKENS)
     marked = rows.join(F.broadcast(frequent.selectExpr("token", "facts AS known")), "token", "left")
-    salted = marked.withColumn("salt", F.when(F.isnull("known"), 0).otherwise(F.hash(*rows.columns)))
-    joined = salted.join(tally.hint("shuffle_hash"), ["token", "salt"], "left")
+    salted = marked.withColumn("key", F.when(F.isnull("known"), F.col("token")).otherwise(F.xxhash64(*rows.columns)))
+    joined = salted.join(tally.selectExpr("token AS key", "facts").hint("shuffle_hash"), "key", "left")
     found = joined.withColumn("facts", F.coalesce("known", "facts")).where("facts IS NOT NULL")
     return found.select(*rows.columns, "facts.*")
 
@@ -110,9 +133,8 @@ class _Join:
         lines = lines.where("trim(line) != ''").selectExpr("*", "xxhash64(line) AS owner")
         digest = "xxhash64(owner, line) AS digest"
         places = scratch.keep(lines.selectExpr("struct(doc_id, line_no) AS place", "owner", digest))
-        firsts = scratch.keep(places.groupBy("owner", "digest").agg(*exprs("min(place) AS place")))
-        wanted = _by_document(firsts.join(self._without_match(lines), "owner", "left_anti"))
-        suspects = scratch.keep(_fetch(docs, scratch.keep(wanted)))
+        firsts = scratch.keep(_first_places(places))
+        suspects = scratch.keep(_fetch(docs, scratch.keep(_by_document(self._screened(firsts, lines)))))
 
         repeats = places.select("place").join(firsts.hint("shuffle_hash"), "place", "left_anti")
         for matched in self._near_copies(suspects, scratch):
@@ -125,11 +147,12 @@ class _Join:
         One match is enough, and in a large group most lines find it among the first few that hold their tokens. So
         lines go down the lists in growing steps and stop at a match; once few are left, those take all the rest.
         """
-        prefixes = scratch.keep(self._rarest_tokens(suspects, scratch))
-        index = scratch.keep(_with_tally(prefixes, scratch, "min(place) AS head"))
-        listed = suspects.join(index.select("place").distinct().hint("shuffle_hash"), "place", "left_semi")
-        tokens = f"transform({self._shingles('line')}, shingle -> xxhash64(shingle)) AS tokens"
-        listed = scratch.keep(listed.selectExpr("place", "line", tokens))
+        tally = scratch.keep(self._tally(suspects))
+        sharing = scratch.keep(self._with_shared_prefix(suspects, tally))
+        listed = scratch.keep(self._by_rarity(sharing, tally))
+        prefixes = scratch.keep(self._prefixes(listed))
+        lists = scratch.keep(prefixes.groupBy("token").agg(*exprs("count(*) AS count", "min(place) AS head")))
+        index = scratch.keep(_with_tally(prefixes, lists))
 
         ranked = index.selectExpr("*", "row_number() OVER (PARTITION BY token ORDER BY place) AS depth")
         probes, entries = index.where("place > head"), index.count()
@@ -142,46 +165,74 @@ class _Join:
             yield matched
         yield self._matches(probes, index, listed)
 
-    def _without_match(self, lines: DataFrame) -> DataFrame:
-        """The `owner` of each line that is proven to have a prefix of its own, copies aside.
+    def _screened(self, firsts: DataFrame, lines: DataFrame) -> DataFrame:
+        """The `firsts` without those that are proven to have a prefix of their own, copies aside.
 
-        All lines report the tokens in one part of the hash space, a little larger than a prefix's share. A token that
-        only one reports is that line's own.
+        A run one word shorter than a shingle lies in two shingles, or in one at a line's end. If no other line has the
+        run, none has those. All lines report the runs that begin with a dip: a word, a shorter one, and two that get no
+        shorter. Dips are never neighbours, so no shingle is counted twice. Shingles too short for one are not screened.
         """
-        reported = self._tokens(lines, "owner").where(f"pmod(token, 100) < {110 - 100 * self._above // self._below}")
-        holders = exprs("min(owner) AS owner", "max(owner) AS last", "max(size) AS size")
-        own = reported.groupBy("token").agg(*holders).where("owner = last").groupBy("owner", "size").count()
-        return own.where(f"count >= {self._prefix_size()}").select("owner")
+        if self._width <= _DIP_WORDS:
+            return firsts
+        runs = self._split(lines, "owner").selectExpr("*", "explode(sequence(0, size)) AS start")
+        first, second, third, fourth = (f"octet_length(get(words, start + {step}))" for step in range(_DIP_WORDS))
+        dips = runs.where(f"{first} > {second} AND {second} <= {third} AND {third} <= {fourth}")
+        shingles = f"CASE WHEN size(words) < {self._width} THEN 0 WHEN start IN (0, size) THEN 1 ELSE 2 END"
+        reported = dips.selectExpr("owner", f"{_hashed_run(self._width - 1)} AS run", f"{shingles} / size AS share")
+        holders = exprs("min(owner) AS owner", "max(owner) AS last", "max(share) AS share")
+        own = reported.groupBy("run").agg(*holders).where("owner = last").selectExpr("owner", "share", "0 AS lines")
+        # Different lines with one hash would pool their shares, so they are counted and stay suspects.
+        totals = own.union(firsts.selectExpr("owner", "0D", "1")).groupBy("owner")
+        totals = totals.agg(*exprs("sum(share) AS share", "sum(lines) AS lines"))
+        cleared = totals.where(f"lines = 1 AND share > {1 - self._above / self._below + _ROUNDING}D")
+        return firsts.join(cleared.hint("shuffle_hash"), "owner", "left_anti")
+
+    def _split(self, lines: DataFrame, *kept: str) -> DataFrame:
+        """The kept columns, each line's `words`, and as `size` the number of its shingles, repeated ones included."""
+        split = lines.selectExpr(*kept, f"explode(array({words_of('line')})) AS words")
+        return split.selectExpr("*", f"greatest(size(words) - {self._width - 1}, 1) AS size")
 
-    def _tokens(self, lines: DataFrame, *kept: str) -> DataFrame:
-        """The kept columns and a hashed `token` for each of a line's `size` shingles, repeated ones included.
+    def _tokens(self, lines: DataFrame) -> DataFrame:
+        """doc_id, line_no and a hashed `token` for each shingle, repeated ones included.
 
-        This runs over all words, so it uses no lambdas, which Spark interprets.
+        Like all steps that run over every word, it uses no lambdas, which Spark interprets.
         """
-        split = lines.selectExpr(*kept, f"explode(array({words_of('line')})) AS words")
-        sized = split.selectExpr("*", f"greatest(size(words) - {self._width - 1}, 1) AS size")
-        starts = sized.selectExpr("*", "explode(sequence(0, size - 1)) AS start")
-        shingle = ", ".join(f"get(words, start + {step})" for step in range(self._width))
-        return starts.selectExpr(*kept, "size", f"xxhash64({shingle}) AS token")
+        starts = self._split(lines, *_PLACE).selectExpr("*", "explode(sequence(0, size - 1)) AS start")
+        return starts.selectExpr(*_PLACE, f"{_hashed_run(self._width)} AS token")
+
+    def _tally(self, suspects: DataFrame) -> DataFrame:
+        """Each token with its `count`. One that occurs once gives the doc_id and line_no of its line instead."""
+        holder = (f"if(count(*) = 1, min({name}), NULL) AS {name}" for name in _PLACE)
+        tally = self._tokens(suspects).groupBy("token").agg(*exprs("count(*) AS count", *holder))
+        return tally.withColumn("token", F.expr("if(count > 1, token, NULL)"))
 
-    def _rarest_tokens(self, suspects: DataFrame, scratch: Scratch) -> DataFrame:
-        """Each line's prefix in the order of rarity: token, place, size, the tokens `remaining` and the `previous`.
+    def _with_shared_prefix(self, suspects: DataFrame, tally: DataFrame) -> DataFrame:
+        """The suspects whose own tokens do not fill a prefix, with their `size` and their words one space apart."""
+        own = tally.where("count = 1").groupBy(_PLACE).agg(*exprs("count(*) AS own"))
+        split = self._split(suspects.join(own.hint("shuffle_hash"), _PLACE, "left"), *_PLACE, "own")
+        sharing = split.where(f"coalesce(own, 0) < {self._prefix_size()}")
+        return sharing.selectExpr(*_PLACE, "size", "array_join(words, ' ') AS line")
+
+    def _by_rarity(self, lines: DataFrame, tally: DataFrame) -> DataFrame:
+        """place, line, the `size` of its set, and its `shared` tokens from the rarest on.
 
         Tokens that occur once come first and can match nothing, so they only take up their places. Any token that a
         line repeats is among the others, which is where the line's size is corrected.
         """
-        held = self._tokens(suspects.select("place.*", "line"), "doc_id", "line_no")
         # The count goes into a token's top bits, on a logarithmic scale, so that plain numbers sort by rarity.
-        ranked = "shiftleft(bigint(3 * log2(count)), 56) | shiftrightunsigned(xxhash64(token), 8) AS token"
-        line = ("doc_id", "line_no", "size")
-        counted = _with_tally(held, scratch).selectExpr(*line, ranked)
+        ranked = "shiftleft(bigint(3 * log2(count)), 56) | shiftrightunsigned(token, 8) AS token"
+        counted = _with_tally(self._tokens(lines), tally.select("token", "count")).selectExpr(*_PLACE, ranked)
         gathered = exprs("array_distinct(sort_array(collect_list(token))) AS shared", "int(count(*)) AS occurrences")
-        ordered = counted.repartition(*line).groupBy(*line).agg(*gathered)
-        ordered = ordered.withColumn("size", F.expr("size - occurrences + size(shared)"))
+        ordered = counted.repartition(*_PLACE).groupBy(_PLACE).agg(*gathered).join(lines.hint("shuffle_hash"), _PLACE)
+        size = "size - occurrences + size(shared) AS size"
+        return ordered.selectExpr("struct(doc_id, line_no) AS place", "line", size, "shared")
+
+    def _prefixes(self, listed: DataFrame) -> DataFrame:
+        """The shared tokens of each line's prefix: token, place, size, the tokens `remaining` and the `previous`."""
         prefix = f"posexplode(slice(shared, 1, greatest({self._prefix_size()} - size + size(shared), 0)))"
-        entries = ordered.selectExpr("*", f"{prefix} AS (step, token)")
-        place, previous = "struct(doc_id, line_no) AS place", "get(shared, step - 1) AS previous"
-        return entries.selectExpr("token", place, "size", "size(shared) - step AS remaining", previous)
+        entries = listed.selectExpr("place", "size", "shared", f"{prefix} AS (step, token)")
+        previous = "get(shared, step - 1) AS previous"
+        return entries.selectExpr("token", "place", "size", "size(shared) - step AS remaining", previous)
 
     def _matches(self, probes: DataFrame, index: DataFrame, lines: DataFrame) -> DataFrame:
         """The places of the probing lines that are similar, word for word, to an earlier line of the index."""
@@ -194,10 +245,11 @@ class _Join:
         met = probes.join(index, "token").where(f"other < place AND {by_length} AND {by_position}")
         pairs = met.select("place", "other", "size", "other_size").distinct()
 
-        whole = pairs.join(lines.toDF("other", "other_line", "other_tokens").hint("shuffle_hash"), "other")
+        lines = lines.select("place", "line", "shared")
+        whole = pairs.join(lines.toDF("other", "other_line", "other_shared").hint("shuffle_hash"), "other")
         whole = whole.join(lines.hint("shuffle_hash"), "place")
         spelled = f"{self._shingles('line')}, {self._shingles('other_line')}"
-        by_hash, by_word = (self._similar(f"size(array_intersect({two}))") for two in ("tokens, other_tokens", spelled))
+        by_hash, by_word = (self._similar(f"size(array_intersect({two}))") for two in ("shared, other_shared", spelled))
         return whole.where(f"{by_hash} AND {by_word}").select("place").distinct()
 
     def _shingles(self, line: str) -> str:

@@ -48,6 +48,22 @@ def test_removals_equal_those_by_all_pairs(spark, monkeypatch, width, threshold)
     assert sorted(map(tuple, found)) == by_all_pairs(texts, width, Fraction(str(threshold)))
 
 
+@pytest.mark.parametrize("width", [5, 6])
+def test_the_screen_clears_no_line_that_is_just_at_the_threshold(spark, width):
+    # Words of all lengths put dips everywhere, at the ends of lines too. The ids lie at both ends of their range.
+    rng, pairs = random.Random(width), []
+    for _ in range(300):
+        lacking = rng.randint(1, 4)
+        line = [f"{rng.getrandbits(rng.randint(16, 60)):x}" for _ in range(5 * lacking + width - 1)]
+        before = rng.randint(0, lacking)
+        part = line[before : len(line) - lacking + before - rng.choice((0, 0, 1))]
+        pairs.append(rng.sample([" ".join(line), " ".join(part)], 2))
+    texts = dict(zip((-(2**63), 2**63 - 1), map("\n".join, zip(*pairs, strict=True)), strict=True))
+    expected = by_all_pairs(texts, width)
+    assert 150 < len(expected[1][3]) < 250
+    assert sorted(map(tuple, dedup_lines(documents(spark, texts), width).collect())) == expected
+
+
 def test_very_long_lines_and_texts_of_very_many_lines(spark):
     long = [f"w{number}" for number in range(50_004)]
     texts = [" ".join(long), " ".join(long[:40_004]), " ".join(long[10_001:]), "\n".join(long[:10_000] * 2)]
