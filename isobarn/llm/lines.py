@@ -25,7 +25,6 @@ from isobarn.session import checkpointed
 _DEPTHS = (0, 2, 8, 32, 128, 512)
 # Tokens that are looked up by broadcast. No other can then hold more than one row in so many.
 _FREQUENT_TOKENS = 10_000
-_PLACE = ["doc_id", "line_no"]
 _MOST_LINES = 1 << 31
 # The screen picks runs by the lengths of so many words.
 _DIP_WORDS = 4
@@ -90,12 +89,16 @@ def _first_places(places: DataFrame) -> DataFrame:
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """doc_id, line_no and the `spaced` line of the wanted lines."""
+    """place and the `spaced` line of the wanted lines, with a `line_id` that holds once they are written.
+
+    One number is cheaper than a place to carry with every token, and lets Spark group by a radix sort.
+    """
     # Exploding the one-element array keeps the optimizer from splitting the text again for each line.
     lines = f"explode(array({_lines('text')})) AS lines"
     split = docs.join(wanted.hint("shuffle_hash"), "doc_id").selectExpr("doc_id", "line_numbers", lines)
     picked = split.selectExpr("doc_id", "lines", "explode(line_numbers) AS line_no")
-    return picked.selectExpr("doc_id", "line_no", f"{spaced('lines[line_no]')} AS line")
+    place, line = "struct(doc_id, line_no) AS place", f"{spaced('lines[line_no]')} AS line"
+    return picked.selectExpr("monotonically_increasing_id() AS line_id", place, line)
 
 
 def _hashed_run(length: int) -> str:
@@ -193,25 +196,25 @@ class _Join:
         return split.selectExpr("*", f"greatest(size(words) - {self._width - 1}, 1) AS size")
 
     def _tokens(self, lines: DataFrame) -> DataFrame:
-        """doc_id, line_no and a hashed `token` for each shingle, repeated ones included.
+        """line_id and a hashed `token` for each shingle, repeated ones included.
 
         Like all steps that run over every word, it uses no lambdas, which Spark interprets.
         """
-        starts = self._split(lines, *_PLACE).selectExpr("*", "explode(sequence(0, size - 1)) AS start")
-        return starts.selectExpr(*_PLACE, f"{_hashed_run(self._width)} AS token")
+        starts = self._split(lines, "line_id").selectExpr("*", "explode(sequence(0, size - 1)) AS start")
+        return starts.selectExpr("line_id", f"{_hashed_run(self._width)} AS token")
 
     def _tally(self, suspects: DataFrame) -> DataFrame:
-        """Each token with its `count`. One that occurs once gives the doc_id and line_no of its line instead."""
-        holder = (f"if(count(*) = 1, min({name}), NULL) AS {name}" for name in _PLACE)
-        tally = self._tokens(suspects).groupBy("token").agg(*exprs("count(*) AS count", *holder))
-        return tally.withColumn("token", F.expr("if(count > 1, token, NULL)"))
+        """Each token with its `count`. One that occurs once gives its line_id instead."""
+        tally = self._tokens(suspects).groupBy("token").agg(*exprs("count(*) AS count", "min(line_id) AS holder"))
+        token, line_id = "if(count > 1, token, NULL) AS token", "if(count = 1, holder, NULL) AS line_id"
+        return tally.selectExpr(token, "count", line_id)
 
     def _with_shared_prefix(self, suspects: DataFrame, tally: DataFrame) -> DataFrame:
         """The suspects whose own tokens do not fill a prefix, with their `size` and their words one space apart."""
-        own = tally.where("count = 1").groupBy(_PLACE).agg(*exprs("count(*) AS own"))
-        split = self._split(suspects.join(own.hint("shuffle_hash"), _PLACE, "left"), *_PLACE, "own")
+        own = tally.where("count = 1").groupBy("line_id").agg(*exprs("count(*) AS own"))
+        split = self._split(suspects.join(own.hint("shuffle_hash"), "line_id", "left"), "line_id", "place", "own")
         sharing = split.where(f"coalesce(own, 0) < {self._prefix_size()}")
-        return sharing.selectExpr(*_PLACE, "size", "array_join(words, ' ') AS line")
+        return sharing.selectExpr("line_id", "place", "size", "array_join(words, ' ') AS line")
 
     def _by_rarity(self, lines: DataFrame, tally: DataFrame) -> DataFrame:
         """place, line, the `size` of its set, and its `shared` tokens from the rarest on.
@@ -221,11 +224,11 @@ class _Join:
         """
         # The count goes into a token's top bits, on a logarithmic scale, so that plain numbers sort by rarity.
         ranked = "shiftleft(bigint(3 * log2(count)), 56) | shiftrightunsigned(token, 8) AS token"
-        counted = _with_tally(self._tokens(lines), tally.select("token", "count")).selectExpr(*_PLACE, ranked)
+        counted = _with_tally(self._tokens(lines), tally.select("token", "count")).selectExpr("line_id", ranked)
         gathered = exprs("array_distinct(sort_array(collect_list(token))) AS shared", "int(count(*)) AS occurrences")
-        ordered = counted.repartition(*_PLACE).groupBy(_PLACE).agg(*gathered).join(lines.hint("shuffle_hash"), _PLACE)
+        ordered = counted.repartition("line_id").groupBy("line_id").agg(*gathered)
         size = "size - occurrences + size(shared) AS size"
-        return ordered.selectExpr("struct(doc_id, line_no) AS place", "line", size, "shared")
+        return ordered.join(lines.hint("shuffle_hash"), "line_id").selectExpr("place", "line", size, "shared")
 
     def _prefixes(self, listed: DataFrame) -> DataFrame:
         """The shared tokens of each line's prefix: token, place, size, the tokens `remaining` and the `previous`."""
