@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -39,6 +39,15 @@ def check_lines(text: str) -> Iterator[Record]:
     return (check_record(line) for line in text.split("\n") if line.strip(" \t\r"))
 
 
+def has_key(text: str, key: str) -> bool | None:
+    """Whether the text is an object with that key, or None unless it is one JSON value. Keys may repeat."""
+    try:
+        *_, value = map(_parse, _shallow_parts(text))
+    except ValueError:
+        return None
+    return isinstance(value, dict) and key in value
+
+
 def within_limits(text: str) -> str:
     """A sound text as Spark can parse it: without its deepest levels and longest strings, and long numbers quoted."""
 
@@ -76,6 +85,10 @@ def _parse_strictly(text: str) -> object:
             raise ValueError("a key is repeated")
         return entries
 
+    return _parse(text, to_object)
+
+
+def _parse(text: str, to_object: Callable[[list[tuple[str, object]]], dict] = dict) -> object:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 

@@ -2,9 +2,12 @@
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from isobarn.functions.json import is_json
+from isobarn.functions.json import is_json, may_exceed_parser
+from isobarn.functions.large_json import has_key
 
 # A daily file is named <place>/forecast_details_<yyyy-MM-dd>.json.
 FILE_PREFIX = "forecast_details_"
@@ -33,8 +36,8 @@ def call_status(responses: DataFrame) -> DataFrame:
         ELSE coalesce(error_text, if(body IS NULL, 'no reply', 'the reply is not JSON'))
     END"""
     return (
-        with_target_file(responses)
-        .selectExpr("*", f"{is_json('body')} AS stored")
+        _judged(with_target_file(responses))
+        .selectExpr("*", "has_location IS NOT NULL AS stored")
         .selectExpr(
             "call_id",
             "called_ts",
@@ -42,14 +45,35 @@ def call_status(responses: DataFrame) -> DataFrame:
             "forecast_date",
             "if(stored, 200, 500) AS status_code",
             "if(stored, 'Success', 'Failure') AS status",
-            "stored AND NOT coalesce(array_contains(json_object_keys(body), 'location'), false) AS wrong_payload",
+            "stored AND NOT has_location AS wrong_payload",
             f"{message} AS message",
         )
     )
 
 
+def _judged(responses: DataFrame) -> DataFrame:
+    """Add `has_location`, which is null unless the body is JSON.
+
+    Python gets only the bodies that Spark's parser may have refused for their size or depth.
+    """
+
+    def recheck(bodies: pa.Array) -> pa.Array:
+        return pa.array([body and has_key(body, "location") for body in bodies.to_pylist()], pa.bool_())
+
+    judged = responses.selectExpr("*", f"{is_json('body')} AS parsed").selectExpr(
+        "* EXCEPT (parsed)",
+        "if(parsed, array_contains(json_object_keys(body), 'location') IS TRUE, NULL) AS has_location",
+        f"if(NOT parsed AND {may_exceed_parser('body')}, body, NULL) AS doubtful",
+    )
+    rechecked = F.arrow_udf(recheck, "BOOLEAN")("doubtful")
+    return judged.withColumn("has_location", F.coalesce("has_location", rechecked)).drop("doubtful")
+
+
 def without_repeated_keys(text: str) -> str:
-    """JSON text that the ingest accepts: where an object repeats a key, its last value stays. Other text is kept."""
+    """JSON text that the ingest accepts: where an object repeats a key, its last value stays.
+
+    Other text is kept as it is, and so is JSON that is too deep, or has too long a number, for Python's parser.
+    """
     repeats = False
 
     def to_object(pairs: list[tuple[str, object]]) -> dict:
@@ -58,5 +82,8 @@ def without_repeated_keys(text: str) -> str:
         repeats = repeats or len(entries) < len(pairs)
         return entries
 
-    value = json.loads(text, object_pairs_hook=to_object)
-    return json.dumps(value) if repeats else text
+    try:
+        value = json.loads(text, object_pairs_hook=to_object)
+        return json.dumps(value) if repeats else text
+    except (RecursionError, ValueError):
+        return text

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from isobarn.functions import conversion, times
 from isobarn.functions.json import is_json, parse_exact, parse_for_text, read_as
-from isobarn.functions.large_json import check_record
+from isobarn.functions.large_json import check_record, has_key
 from isobarn.functions.zones import to_utc
 from isobarn.schemas import TIMESTAMP
 from tests import awkward
@@ -111,6 +111,7 @@ def test_json_checks_agree_with_python(spark, texts):
 def test_the_check_in_shallow_parts_agrees_with_python(text, depth, surplus):
     nested = "[" * depth + text + "]" * (depth + surplus)
     assert check_record(nested).sound == python_parses(nested, repeats_allowed=False)
+    assert (has_key(nested, "a") is not None) == python_parses(nested, repeats_allowed=True)
 
 
 def test_the_next_due_run_across_both_clock_changes(spark):

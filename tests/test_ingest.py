@@ -234,6 +234,18 @@ def test_landing_a_date_again_replaces_that_file_only(spark, store):
     assert values(stage_reports.list_stage_files(spark, store.tables()), "size_bytes") == [1, 1, 1]
 
 
+def test_replies_beyond_the_limits_of_the_parser_are_stored_if_they_are_json(spark, store):
+    deep = "[" * 20_000 + "]" * 20_000
+    forecasts = [document()[:-1] + f', "extra": {extra}}}' for extra in (deep, "9" * 5_000)]
+    replies = [*forecasts, deep, deep[:-1], deep + " x", None]
+    tables = {"api_responses": frame(spark, "api_responses", [call(n, str(n), body) for n, body in enumerate(replies)])}
+
+    statuses = values(ingest.producer_call_status(spark, tables), "call_id", "status_code", "wrong_payload")
+    assert statuses == [(0, 200, False), (1, 200, False), (2, 200, True), *((n, 500, False) for n in (3, 4, 5))]
+    files = ingest.land_api_responses(spark, tables, store.folder).collect()
+    assert {file.call_id: file.body for file in files} == dict(enumerate(replies[:3]))
+
+
 def test_the_first_reply_is_loaded_although_the_last_stays_in_the_stage(spark, store):
     repeated_key = document().replace('"region": "North"', '"region": "Lost", "region": "First"')
     calls = [call(1, "a", repeated_key), call(2, "a", document(region="Last"), "2024-03-28 08:00")]
